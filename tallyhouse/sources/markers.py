@@ -1,0 +1,32 @@
+"""Empty files that record a finished step, on any file system that Spark can write to."""
+
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def create(spark: SparkSession, location: str) -> None:
+    """Create an empty file and its parent folders, unless the file is there already."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the entries of ``folder``; none if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    if file_system.exists(path):
+        entries = file_system.listStatusIterator(path)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
