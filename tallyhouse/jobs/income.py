@@ -60,6 +60,7 @@ def compare_models(spark: SparkSession, lines: str, seed: int = DEFAULT_SEED) ->
         experiment = income.run_experiment(records, "line_id", classifiers, seed)
     _report(experiment)
     better = max(classifiers, key=lambda name: experiment.holdouts[name].auc_roc or 0.0)
+    log.info("the better model is the %s", better)
     sizes = (experiment.train_rows + experiment.test_rows, experiment.train_rows, experiment.test_rows)
     return literal_table(
         spark,

@@ -18,7 +18,8 @@ from tallyhouse.operators.splits import DEFAULT_SEED
 DEFAULT_PENALTY = 0.01
 DECISION_THRESHOLD = 0.5
 
-# Declaring two classes spares MLlib a pass over the labels, and holds even if only one occurs.
+# Declaring the classes spares a forest a pass over the labels, and gives it two even if only one
+# occurs. A logistic regression must not be told: it would then take all zeros for all ones.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 Item = TypeVar("Item")
@@ -45,10 +46,10 @@ def random_forest(trees: int = 100, max_depth: int = 5, seed: int = DEFAULT_SEED
 
 def fit_classifier(classifier: Estimator, rows: DataFrame) -> Model:
     """Fit on the ``features`` and ``label`` of ``rows``. MLlib reads them several times, so hold them."""
-    examples = rows.select(FEATURES, F.col("label").alias("label", metadata=_TWO_CLASSES))
+    examples = rows.select(FEATURES, "label")
     if isinstance(classifier, RandomForestClassifier):
         # Growing trees costs far more per row than reading does, so even a small input needs all cores.
-        examples = spread_over_cores(examples)
+        examples = spread_over_cores(examples.withMetadata("label", _TWO_CLASSES))
     return classifier.fit(examples)
 
 

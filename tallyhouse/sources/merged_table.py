@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.caching import held
 from tallyhouse.sources import markers
 from tallyhouse.sources.parquet import read_parquet, write_parquet
+from tallyhouse.sources.tables import literal_table
 
 
 def table_location(folder: str) -> str:
@@ -50,7 +51,7 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The rows as stored now. Read again after a merge."""
         if self._is_new():
-            return self._spark.createDataFrame([], self._schema)
+            return literal_table(self._spark, [], self._schema)
         return read_parquet(self._spark, self._rows, self._schema)
 
     def add(self, delivery_id: str, delivery: DataFrame) -> bool:

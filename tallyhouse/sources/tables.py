@@ -55,8 +55,8 @@ GRADIENTS = Table("gradients", "round_id bigint, worker int, gradient array<doub
 FEATURE_MATRIX = Table("feature_matrix", "sample_id bigint, features array<float>")
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of Python rows. Passed as Arrow, it needs no Python workers and has a known size."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
