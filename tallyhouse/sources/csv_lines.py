@@ -31,13 +31,17 @@ def _typed(text: Column, field_type: str) -> Column:
     return decimal_number(text) if field_type == "double" else whole_number(text, field_type)
 
 
-def _unpadded(field: Column) -> Column:
-    return F.nullif(F.trim(field), F.lit(""))
+def _unpadded(field: str) -> Column:
+    return F.expr(f"nullif(trim({field}), '')")
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    # Exploding a one-element array keeps later filters from repeating the split for every field.
-    return lines.withColumn("fields", F.explode(F.array(F.split("line", ","))))
+def _evaluated_once(value: Column) -> Column:
+    """The value, in a form that Spark does not copy into every filter on it.
+
+    A pushed-down filter would parse the line again for each field that it looks at. No filter is
+    pushed below the explosion of a one-element array.
+    """
+    return F.explode(F.array(value))
 
 
 def parse_quoted(lines: DataFrame, schema: str) -> DataFrame:
@@ -64,22 +68,24 @@ def check_plain(lines: DataFrame, schema: str) -> DataFrame:
     'bad_number' with the first offending field in ``bad_column``.
     """
     types = _field_types(schema)
-    texts = {name: _unpadded(F.get("fields", place)) for place, name in enumerate(types)}
-    values = {name: _typed(texts[name], kind) for name, kind in types.items()}
+    texts = {f"_text_{name}": _unpadded(f"get(_fields, {place})") for place, name in enumerate(types)}
+    record = F.struct(*(_typed(F.col(f"_text_{name}"), kind).alias(name) for name, kind in types.items()))
     misfits = [
-        F.when(texts[name].isNotNull() & values[name].isNull(), name)
+        F.when(F.isnotnull(f"_text_{name}") & F.isnull(f"record.{name}"), name)
         for name, kind in types.items()
         if kind != "string"
     ]
-    is_whole = F.size("fields") == len(types)
-    bad_column = F.when(is_whole, F.coalesce(*misfits, F.lit(None).cast("string")))
-    return _with_fields(without_blank_lines(lines)).select(
-        "line_id",
-        "line",
-        F.size("fields").alias("num_fields"),
-        F.when(~is_whole, "field_count").when(bad_column.isNotNull(), "bad_number").alias("reason"),
-        bad_column.alias("bad_column"),
-        F.struct(*(value.alias(name) for name, value in values.items())).alias("record"),
+    is_whole = F.col("num_fields") == len(types)
+    reason = F.when(~is_whole, "field_count").when(F.isnotnull("bad_column"), "bad_number")
+    # Each step reads the columns of the one before. As a single expression, the parsing would be
+    # repeated, and compile to a method too long for the JVM to optimise.
+    return (
+        without_blank_lines(lines)
+        .withColumn("_fields", F.split("line", ","))
+        .withColumns({"num_fields": F.size("_fields"), **texts})
+        .withColumn("record", record)
+        .withColumn("bad_column", F.when(is_whole, F.coalesce(*misfits, F.lit(None).cast("string"))))
+        .select("line_id", "line", "num_fields", _evaluated_once(reason).alias("reason"), "bad_column", "record")
     )
 
 
@@ -108,10 +114,10 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         .when(text.isNotNull(), double_rank)
     )
     found = (
-        _with_fields(lines)
+        lines.select(_evaluated_once(F.split("line", ",")).alias("fields"))
         .where(F.size("fields") == len(names))
         .select(F.posexplode("fields").alias("ordinal", "field"))
-        .withColumn("text", _unpadded(F.col("field")))
+        .withColumn("text", _unpadded("field"))
         .groupBy("ordinal")
         .agg(F.max(rank).alias("rank"), F.count_if(text.isNull()).alias("nulls"))
     )
