@@ -10,34 +10,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from tallyhouse.operators.salting import SALT, hot_keys, join_null_safe, with_every_salt, with_salt
 from tallyhouse.settings import broadcast_limit, shuffle_partitions
-from tallyhouse.sources.workspace import checkpoint
 
 _WORD_BYTES = 8
+_FEW_ROWS = 1000
 _PIECES_PER_PARTITION = 4
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
-    """About the room that a value takes in Spark's row format."""
-    word = F.lit(_WORD_BYTES).cast("bigint")
+def _value_bytes(value: Column, data_type: DataType) -> Column | int:
+    """About the room that a value takes in Spark's row format: a word, and any content of varying size."""
     if isinstance(data_type, StringType | BinaryType):
-        content = F.octet_length(value)
+        content = F.octet_length(value).cast("bigint")
     elif isinstance(data_type, ArrayType):
-        content = F.aggregate(value, word, lambda total, item: total + _value_bytes(item, data_type.elementType))
+        header = F.lit(_WORD_BYTES).cast("bigint")
+        content = F.aggregate(value, header, lambda total, item: total + _value_bytes(item, data_type.elementType))
     elif isinstance(data_type, MapType):
         entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
         content = _value_bytes(F.map_entries(value), ArrayType(entry))
     elif isinstance(data_type, StructType):
-        content = sum((_value_bytes(value[field.name], field.dataType) for field in data_type), word)
+        content = _row_bytes(value, data_type)
     else:
-        return word
-    return word + F.zeroifnull(content)
+        return _WORD_BYTES
+    return F.zeroifnull(content) + _WORD_BYTES
+
+
+def _row_bytes(row: DataFrame | Column, fields: StructType) -> Column:
+    return F.lit(sum((_value_bytes(row[field.name], field.dataType) for field in fields), _WORD_BYTES))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the uncompressed table, in one pass, against the session's broadcast limit."""
-    (size,) = table.select(F.struct("*").alias("row")).agg(F.sum(_value_bytes(F.col("row"), table.schema))).first()
-    return (size or 0) <= broadcast_limit(table.sparkSession)
+    """Measure the whole, uncompressed table against the session's broadcast limit."""
+    sizes = table.select(_row_bytes(table, table.schema).alias("bytes"))
+    # Most lookups have so few rows that adding up their sizes is not worth a shuffle.
+    found = sizes.take(_FEW_ROWS + 1)
+    if len(found) > _FEW_ROWS:
+        found = sizes.agg(F.sum("bytes")).collect()
+    return sum(size for (size,) in found) <= broadcast_limit(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -66,34 +75,13 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     """Give each row the other columns of its key's row in ``per_key``; null is a key like any other.
 
     If ``per_key`` is small, ``rows`` are not shuffled at all. If not, frequent keys are salted so
-    that none of them fills a task. ``per_key`` is read twice: pass a stored or checkpointed table.
+    that none of them fills a task. ``per_key`` is read more than once: pass a stored or
+    checkpointed table.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     if fits_broadcast(per_key):
-        return _join_null_safe(rows, F.broadcast(per_key), keys, how)
-    hot = F.broadcast(checkpoint(_hot_keys(rows, keys)))
-    salts = F.coalesce("_salts", F.lit(1))
-    # The partition number, unlike a hash of the row, parts exact copies; and unlike a random
-    # number, it is the same when a lost task runs again.
-    salted_rows = _join_null_safe(rows, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copies = _join_null_safe(per_key, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = _join_null_safe(salted_rows.drop("_salts"), copies.drop("_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold more than one even piece of the rows, and how many pieces each needs.
-
-    There cannot be more such keys than pieces, however large the table is.
-    """
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    return counts.select(*keys, F.ceil(share * pieces).cast("int").alias("_salts")).where(F.col("_salts") > 1)
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+        return join_null_safe(rows, F.broadcast(per_key), keys, how)
+    hot = hot_keys(rows, keys, _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    copies = with_every_salt(per_key, hot).hint("merge")
+    return join_null_safe(with_salt(rows, hot), copies, [*keys, SALT], how).drop(SALT)

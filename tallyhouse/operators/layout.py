@@ -1,8 +1,12 @@
 """Choose how rows lie in partitions, and measure how they do. No row is lost, added or changed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.salting import SALT, hot_keys, with_salt
+
 
 def partition_count(rows: DataFrame) -> int:
     """The number of partitions. To know it, Spark runs any shuffles in the plan."""
@@ -18,9 +22,15 @@ def group_by_key(rows: DataFrame, key: str, partitions: int) -> DataFrame:
     return rows.repartition(partitions, key)
 
 
-def cluster_by_key(rows: DataFrame, key: str) -> DataFrame:
-    """Keep each key's rows together, but split a frequent key into partitions of the advisory size."""
-    return rows.hint("rebalance", key)
+def cluster_by_key(rows: DataFrame, key: str, partitions: int, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Put each key's rows into as few neighbouring partitions as its share of the rows needs.
+
+    A first pass counts the keys. A frequent key is then dealt out by the values of ``spread_by``
+    and by the partitions that its rows come from.
+    """
+    salted = with_salt(rows, hot_keys(rows, [key], partitions), spread_by)
+    first_partition = F.pmod(F.hash(key), F.lit(partitions))
+    return salted.repartitionById(partitions, (first_partition + F.col(SALT)) % partitions).drop(SALT)
 
 
 def spread_evenly(rows: DataFrame, partitions: int) -> DataFrame:

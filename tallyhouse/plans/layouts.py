@@ -9,6 +9,7 @@ from tallyhouse.ml.scaling import DEFAULT_PARTITION_COUNTS
 from tallyhouse.operators import layout
 from tallyhouse.plans.trip_inputs import load_clean, load_valid
 from tallyhouse.sources.tables import CENSUS
+from tallyhouse.trips.cleaning import PICKUP_TIME
 from tallyhouse.trips.measures import measures
 
 BOROUGH_PARTITIONS = 50
@@ -22,8 +23,8 @@ def trips_grouped_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_clustered_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each borough's trips together but split the large boroughs, and report the layout."""
-    clustered = layout.cluster_by_key(load_clean(spark, data_dir), "pickup_borough")
+    """Lay the clean trips out in 50 partitions, a large borough in several, and report the layout."""
+    clustered = layout.cluster_by_key(load_clean(spark, data_dir), "pickup_borough", BOROUGH_PARTITIONS, [PICKUP_TIME])
     return layout.rows_per_partition(clustered, "pickup_borough").withColumnRenamed("num_rows", "num_trips")
 
 

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import fits_broadcast
-from tallyhouse.sources.workspace import checkpoint
+from tallyhouse.operators.running_totals import sorted_stretches
 from tallyhouse.trips.cleaning import UNKNOWN, clean_trips, enrich, fill_gaps, valid_trips
 from tallyhouse.trips.rankings import UNRANKED_BOROUGHS
 
@@ -45,11 +46,8 @@ FROM per_zone JOIN zones ON pulocationid = locationid
 GROUP BY service_zone
 """
 
-# A stretch spans totals within 0.4% of each other. No logarithm of a finite double reaches 710,
-# so infinity and NaN share the last stretch.
 _TRIPS_PER_TOTAL = """
-SELECT pickup_borough, total_amount, floor(least(ln(total_amount), 710) * 256) AS stretch,
-       count(*) AS trips, sum(fare_amount) AS fares
+SELECT pickup_borough, total_amount, count(*) AS trips, sum(fare_amount) AS fares
 FROM clean_trips
 WHERE NOT array_contains(:unranked, pickup_borough)
 GROUP BY pickup_borough, total_amount
@@ -57,17 +55,17 @@ GROUP BY pickup_borough, total_amount
 
 _RANK_IN_BOROUGH = """
 WITH stretches AS (
-    SELECT pickup_borough, stretch,
-           sum(sum(trips)) OVER (PARTITION BY pickup_borough ORDER BY stretch DESC) - sum(trips) AS trips_above,
+    SELECT pickup_borough, _stretch,
+           sum(sum(trips)) OVER (PARTITION BY pickup_borough ORDER BY _stretch) - sum(trips) AS trips_above,
            sum(sum(fares)) OVER borough / sum(sum(trips)) OVER borough AS avg_fare
     FROM {{totals}}
-    GROUP BY pickup_borough, stretch
+    GROUP BY pickup_borough, _stretch
     WINDOW borough AS (PARTITION BY pickup_borough)
 ), ranks AS (
     SELECT pickup_borough, total_amount, round(avg_fare, 2) AS borough_avg_fare,
            1 + trips_above - trips
-             + sum(trips) OVER (PARTITION BY pickup_borough, stretch ORDER BY total_amount DESC) AS rank_in_borough
-    FROM {{totals}} JOIN stretches USING (pickup_borough, stretch)
+             + sum(trips) OVER (PARTITION BY pickup_borough, _stretch ORDER BY total_amount DESC) AS rank_in_borough
+    FROM {{totals}} JOIN stretches USING (pickup_borough, _stretch)
 )
 SELECT /*+ {strategy}(ranks) */
        pickup_borough, pickup_zone, trip_distance, fare_amount, total_amount, rank_in_borough, borough_avg_fare
@@ -115,6 +113,7 @@ def rank_in_borough(spark: SparkSession) -> DataFrame:
     Instead the distinct totals are ranked, stretch by stretch, and joined back to the trips:
     by broadcast if they are few enough, else by a merge join that Spark splits where it is skewed.
     """
-    totals = checkpoint(spark.sql(_TRIPS_PER_TOTAL, args={"unranked": list(UNRANKED_BOROUGHS)}))
+    per_total = spark.sql(_TRIPS_PER_TOTAL, args={"unranked": list(UNRANKED_BOROUGHS)})
+    totals = sorted_stretches(per_total, ["pickup_borough"], [F.desc("total_amount")])
     strategy = "BROADCAST" if fits_broadcast(totals) else "MERGE"
     return spark.sql(_RANK_IN_BOROUGH.format(strategy=strategy), totals=totals)

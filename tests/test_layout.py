@@ -28,12 +28,12 @@ def test_clustering_keeps_every_trip(spark, data_dir):
     assert_rows(report.groupBy("pickup_borough").sum("num_trips"), _trips_per_borough(data_dir))
 
 
-def test_clustering_splits_only_the_frequent_key(spark):
-    rows = spark.range(0, 200_000, 1, 8).withColumn("key", F.when(F.col("id") % 1000 == 0, 1).otherwise(2))
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
-        placed = layout.cluster_by_key(rows, "key").withColumn("partition", F.spark_partition_id()).toPandas()
-    partitions = placed.groupby("key").partition.nunique()
-    assert partitions[1] == 1 < partitions[2]
+@pytest.mark.parametrize("source_partitions, spread_by", [(1, ["id"]), (20, [])])
+def test_clustering_splits_only_the_frequent_key(spark, source_partitions, spread_by):
+    rows = spark.range(0, 200_000, 1, source_partitions).withColumn("key", F.when(F.col("id") % 1000 == 0, 1))
+    placed = layout.rows_per_partition(layout.cluster_by_key(rows, "key", 10, spread_by), "key").collect()
+    assert [row.num_rows for row in placed if row.key == 1] == [200]
+    assert [row.num_rows for row in placed if row.key is None] == pytest.approx([19_980] * 10, rel=0.05)
 
 
 def test_rebalanced_census_is_even(spark, data_dir):
