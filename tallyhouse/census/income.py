@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.census.records import CATEGORY_COLUMNS, NUMERIC_COLUMNS, is_complete, is_usable
-from tallyhouse.ml.classifiers import converged_logistic_regression, fit_classifier, predict, random_forest
-from tallyhouse.ml.encoding import FEATURES, FeatureEncoding, count_unknown, fit_encoding
+from tallyhouse.ml.classifiers import (
+    converged_logistic_regression,
+    fit_classifier,
+    laid_out_for,
+    predict,
+    random_forest,
+)
+from tallyhouse.ml.encoding import FeatureEncoding, fit_encoding
 from tallyhouse.ml.holdout import Holdout, train_and_test
+from tallyhouse.ml.pipeline import FEATURES, count_unknown, feature_pipeline, model_slots
 from tallyhouse.operators.caching import held
 from tallyhouse.operators.quality import trim_text
-from tallyhouse.operators.splits import DEFAULT_SEED, TEST, TRAIN, part, split_sizes, with_split
+from tallyhouse.operators.splits import DEFAULT_SEED, TRAIN, part, with_split
 from tallyhouse.sources import markers
 from tallyhouse.sources.tables import literal_table
 
-_UNUSABLE = "unusable"
 _STORED_MARKER = "_SUCCESS"
 
 
@@ -33,13 +39,14 @@ class Experiment:
 
 @dataclass(frozen=True)
 class IncomeModel:
-    """A feature encoding and the classifier that was fitted on it."""
+    """A feature encoding, and a pipeline that applies it and then the classifier fitted on it."""
 
     encoding: FeatureEncoding
-    classifier: Model
+    pipeline: PipelineModel
 
-    def pipeline(self) -> PipelineModel:
-        return PipelineModel([*self.encoding.stages, self.classifier])
+    @property
+    def classifier(self) -> Model:
+        return self.pipeline.stages[-1]
 
 
 def fit_census_encoding(trimmed: DataFrame) -> FeatureEncoding:
@@ -47,42 +54,41 @@ def fit_census_encoding(trimmed: DataFrame) -> FeatureEncoding:
     return fit_encoding(trimmed.where(is_complete()), CATEGORY_COLUMNS, NUMERIC_COLUMNS)
 
 
-def _training_encoding(training: DataFrame) -> FeatureEncoding:
-    encoding = fit_census_encoding(training)
-    if not encoding.num_records:
-        raise ValueError("there are no usable records to train on")
-    return encoding
-
-
-def split_and_encode(prepared: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The usable records, split 80/20, with features that only the train rows have shaped."""
-    usable = with_split(prepared.where(is_usable()), key, seed=seed)
-    return _training_encoding(part(usable, TRAIN)).transform(usable)
+def training_examples(prepared: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The 80% of the usable records that ``run_experiment`` trains on, with their ``features``."""
+    train = part(with_split(prepared.where(is_usable()), key, seed=seed), TRAIN)
+    return feature_pipeline(fit_census_encoding(train)).transform(train)
 
 
 def run_experiment(
     prepared: DataFrame, key: str, classifiers: Mapping[str, Estimator], seed: int = DEFAULT_SEED
 ) -> Experiment:
-    """Fit all the classifiers on the same train rows and measure them on the same test rows."""
-    drawn = with_split(prepared, key, seed=seed)
-    sizes = split_sizes(drawn.select(F.when(is_usable(), F.col("split")).otherwise(_UNUSABLE).alias("split")))
-    holdouts = train_and_test(split_and_encode(prepared, key, seed), key, classifiers)
-    return Experiment(sizes.get(TRAIN, 0), sizes.get(TEST, 0), sizes.get(_UNUSABLE, 0), holdouts)
+    """Split the usable records 80/20, fit all the classifiers on one part and measure them on the other.
+
+    Only the train rows shape the features.
+    """
+    usable = with_split(prepared.where(is_usable()), key, seed=seed)
+    encoding = fit_census_encoding(part(usable, TRAIN))
+    examples = feature_pipeline(encoding).transform(laid_out_for(usable, classifiers.values()))
+    holdouts = train_and_test(examples, key, classifiers)
+    (test_rows,) = {holdout.test_rows for holdout in holdouts.values()}
+    return Experiment(encoding.num_records, test_rows, prepared.count() - encoding.num_records - test_rows, holdouts)
 
 
 def fit_on_all(prepared: DataFrame, classifier: Estimator) -> IncomeModel:
     """Fit encoding and classifier on every usable record."""
     usable = prepared.where(is_usable())
-    encoding = _training_encoding(usable)
-    with held(encoding.transform(usable).select("label", FEATURES)) as examples:
-        return IncomeModel(encoding, fit_classifier(classifier, examples))
+    encoding = fit_census_encoding(usable)
+    features = feature_pipeline(encoding)
+    with held(features.transform(laid_out_for(usable, [classifier])).select("label", FEATURES)) as examples:
+        return IncomeModel(encoding, PipelineModel([*features.stages, fit_classifier(classifier, examples)]))
 
 
 def logistic_coefficients(prepared: DataFrame) -> DataFrame:
     """What each scaled feature weighs in the converged logistic model, and the intercept."""
     model = fit_on_all(prepared, converged_logistic_regression())
     weights = model.classifier.coefficients.toArray().tolist()
-    rows = [(slot.column_name, slot.category, slot.std, weight) for slot, weight in zip(model.encoding.slots, weights)]
+    rows = [(row.column_name, row.category, row.feature_std, weights[row.slot]) for row in model_slots(model.encoding)]
     return literal_table(
         prepared.sparkSession,
         [*rows, ("intercept", None, None, model.classifier.intercept)],
@@ -94,8 +100,9 @@ def forest_importance(prepared: DataFrame) -> DataFrame:
     """Each column's share of the impurity that the random forest removes, its indicators taken together."""
     model = fit_on_all(prepared, random_forest())
     importance = dict.fromkeys((*CATEGORY_COLUMNS, *NUMERIC_COLUMNS), 0.0)
-    for slot, share in zip(model.encoding.slots, model.classifier.featureImportances.toArray().tolist()):
-        importance[slot.column_name] += share
+    shares = model.classifier.featureImportances.toArray().tolist()
+    for row in model_slots(model.encoding):
+        importance[row.column_name] += shares[row.slot]
     return literal_table(
         prepared.sparkSession,
         [(name, model.encoding.num_records, share) for name, share in importance.items()],
@@ -105,7 +112,7 @@ def forest_importance(prepared: DataFrame) -> DataFrame:
 
 def store_model(spark: SparkSession, model: IncomeModel, location: str) -> None:
     """Store encoding, scaling and classifier as one MLlib pipeline, replacing what is there."""
-    model.pipeline().write().overwrite().save(location)
+    model.pipeline.write().overwrite().save(location)
     markers.create(spark, f"{location}/{_STORED_MARKER}")
 
 

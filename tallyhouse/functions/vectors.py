@@ -1,4 +1,4 @@
-"""Expressions over numeric arrays and ML vectors."""
+"""Expressions over numeric arrays."""
 
 import math
 
@@ -25,13 +25,3 @@ def one_hot(index: Column, width: Column) -> Column:
     zero = F.lit(0)
     marked = F.concat(F.array_repeat(zero, index), F.array(F.lit(1)), F.array_repeat(zero, width - index - 1))
     return F.when(index < width, marked).otherwise(F.array_repeat(zero, width))
-
-
-def nonzero_entries(vector: str) -> Column:
-    """The non-zero entries of a sparse or dense ML vector, as an array of (slot, value)."""
-    parts = F.unwrap_udt(vector)
-    entries = F.transform(
-        parts["values"],
-        lambda value, place: F.struct(F.coalesce(parts["indices"][place], place).alias("slot"), value.alias("value")),
-    )
-    return F.filter(entries, lambda entry: entry["value"] != 0)

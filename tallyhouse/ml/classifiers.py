@@ -1,6 +1,6 @@
 """Binary classifiers over a ``features`` vector and a 0/1 ``label``."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.ml.encoding import FEATURES
+from tallyhouse.ml.pipeline import FEATURES
 from tallyhouse.operators.layout import spread_over_cores
 from tallyhouse.operators.splits import DEFAULT_SEED
 
@@ -44,12 +44,21 @@ def random_forest(trees: int = 100, max_depth: int = 5, seed: int = DEFAULT_SEED
     return RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="sqrt")
 
 
+def laid_out_for(rows: DataFrame, classifiers: Iterable[Estimator]) -> DataFrame:
+    """The rows, in enough partitions for the classifiers.
+
+    Growing and walking trees costs far more per row than reading does, so for a forest even a small
+    input needs all cores. The short steps of a logistic regression would only be slowed by that.
+    """
+    has_forest = any(isinstance(classifier, RandomForestClassifier) for classifier in classifiers)
+    return spread_over_cores(rows) if has_forest else rows
+
+
 def fit_classifier(classifier: Estimator, rows: DataFrame) -> Model:
     """Fit on the ``features`` and ``label`` of ``rows``. MLlib reads them several times, so hold them."""
     examples = rows.select(FEATURES, "label")
     if isinstance(classifier, RandomForestClassifier):
-        # Growing trees costs far more per row than reading does, so even a small input needs all cores.
-        examples = spread_over_cores(examples.withMetadata("label", _TWO_CLASSES))
+        examples = examples.withMetadata("label", _TWO_CLASSES)
     return classifier.fit(examples)
 
 

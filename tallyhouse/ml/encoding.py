@@ -1,152 +1,116 @@
-"""Turn category and numeric columns into scaled feature vectors.
+"""Turn category and numeric columns into sparse feature vectors.
 
 The vector has one 0/1 indicator for each known value of each category column, most frequent
 first, followed by the numeric columns. A null or unknown category sets no indicator.
 
 Fitting takes a single aggregation, because an indicator's mean and deviation follow from its
-count. What is fitted is then applied by stock MLlib transformers, so a stored pipeline can be
-loaded without this library.
+count. What is fitted is a table and is applied by joins, so a column may have any number of values.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import accumulate
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.vectors import nonzero_entries, one_hot
-from tallyhouse.operators.categories import category_values
-from tallyhouse.operators.joins import join_per_key
-from tallyhouse.sources.tables import literal_table
-
-UNSCALED_FEATURES = "unscaled_features"
-FEATURES = "features"
-# Every task holds the whole vocabulary, as it later holds the whole model.
-MAX_SLOTS = 250_000
-
-_TERMS = "category_terms"
-_INDICATORS = "category_indicators"
-
-
-@dataclass(frozen=True)
-class Slot:
-    """One position of the feature vector. ``category`` is None for a numeric column."""
-
-    column_name: str
-    category: str | None
-    mean: float
-    std: float
+from tallyhouse.functions.vectors import one_hot
+from tallyhouse.operators.categories import category_values, frequency_order
+from tallyhouse.operators.joins import fits_broadcast, join_per_key
+from tallyhouse.operators.running_totals import number_within
 
 
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """What ``fit_encoding`` learned. It applies to any table that has the same columns."""
+    """What ``fit_encoding`` learned. It applies to any table that has the same columns.
+
+    ``slots`` has a row for each position of the vector: ``slot``, its source ``column_name``, the
+    ``category`` that it indicates (null for a number), its ``category_index`` within the column,
+    and its ``feature_mean`` and sample ``feature_std``. ``widths`` counts each column's slots.
+    """
 
     categories: tuple[str, ...]
     numbers: tuple[str, ...]
-    slots: tuple[Slot, ...]
+    slots: DataFrame
+    widths: Mapping[str, int]
     num_records: int
 
     @property
     def width(self) -> int:
-        return len(self.slots)
-
-    def vocabulary(self, column: str) -> list[str]:
-        """The known values of a category column, in slot order."""
-        return [slot.category for slot in self.slots if slot.column_name == column]
-
-    @cached_property
-    def stages(self) -> list[Transformer]:
-        """Transformers that add ``unscaled_features`` and, the last of them, ``features``.
-
-        A null number becomes NaN in the vector.
-        """
-        stages, parts = [], list(self.numbers)
-        known_terms = [f"{name}={value}" for name in self.categories for value in self.vocabulary(name)]
-        if known_terms:
-            terms = ", ".join(f"coalesce(concat('{name}=', `{name}`), '')" for name in self.categories)
-            stages.append(SQLTransformer(statement=f"SELECT *, array({terms}) AS {_TERMS} FROM __THIS__"))
-            stages.append(CountVectorizerModel.from_vocabulary(known_terms, _TERMS, _INDICATORS, binary=True))
-            parts.insert(0, _INDICATORS)
-        factors = [1 / slot.std if slot.std else 0.0 for slot in self.slots] or [0.0] * len(self.numbers)
-        return [
-            *stages,
-            VectorAssembler(inputCols=parts, outputCol=UNSCALED_FEATURES, handleInvalid="keep"),
-            ElementwiseProduct(scalingVec=factors, inputCol=UNSCALED_FEATURES, outputCol=FEATURES),
-        ]
-
-    def transform(self, records: DataFrame) -> DataFrame:
-        """Add the vectors ``unscaled_features`` and ``features``, the latter divided by the deviations."""
-        return PipelineModel(self.stages).transform(records)
-
-    def as_lists(self, records: DataFrame, key: str, vector: str = FEATURES) -> DataFrame:
-        """Each record's vector as plain columns: ``width``, its non-zero ``slots`` and their ``slot_values``."""
-        entries = self.transform(records).select(key, nonzero_entries(vector).alias("entries"))
-        return entries.select(
-            key,
-            F.lit(self.width).alias("width"),
-            F.col("entries.slot").alias("slots"),
-            F.col("entries.value").alias("slot_values"),
-        )
+        return sum(self.widths.values())
 
     def one_hot(self, records: DataFrame, key: str) -> DataFrame:
         """One row per record and category column, with the value's number and indicators.
 
         A null or unknown value gets the number ``width`` and no indicator.
         """
-        vocabularies = {name: self.vocabulary(name) for name in self.categories}
-        known = literal_table(
-            records.sparkSession,
-            [(name, value, index) for name, values in vocabularies.items() for index, value in enumerate(values)],
-            "column_name string, category string, category_index int",
-        )
-        width = F.coalesce(*(F.when(F.col("column_name") == name, len(values)) for name, values in vocabularies.items()))
-        values = category_values(records, self.categories, keep=[key])
+        known = self.slots.select("column_name", "category", "category_index")
+        width = F.coalesce(*(F.when(F.col("column_name") == name, self.widths[name]) for name in self.categories))
+        values = category_values(records, self.categories, keep=[key]).withColumn("width", width)
         return (
             join_per_key(values, known, ["column_name", "category"], "left")
-            .select(key, "column_name", F.coalesce("category_index", width).alias("category_index"), width.alias("width"))
+            .select(key, "column_name", F.coalesce("category_index", "width").alias("category_index"), "width")
             .withColumn("one_hot", one_hot(F.col("category_index"), F.col("width")))
         )
 
-    def slot_table(self, spark: SparkSession) -> DataFrame:
-        """Each slot with its source, and its mean and sample deviation over the fitted records."""
-        return literal_table(
-            spark,
-            [(place, slot.column_name, slot.category, slot.mean, slot.std) for place, slot in enumerate(self.slots)],
-            "slot int, column_name string, category string, feature_mean double, feature_std double",
-        )
-
-
-def count_unknown(encoded: DataFrame, categories: Sequence[str]) -> Column:
-    """How many of an encoded record's category columns set no indicator."""
-    known = F.size(F.unwrap_udt(_INDICATORS)["indices"]) if _INDICATORS in encoded.columns else F.lit(0)
-    return len(categories) - known
+    def as_lists(self, records: DataFrame, key: str, *, scaled: bool) -> DataFrame:
+        """Each record's vector as plain columns: ``width``, its non-zero ``slots`` and their ``slot_values``.
 
+        If ``scaled``, a value is divided by its slot's deviation, and a constant slot gives 0.
+        """
+        divisor = F.col("feature_std") if scaled else F.lit(1.0)
+        in_use = self.slots.select("column_name", "category", "slot", divisor.alias("divisor")).where("divisor > 0")
+        all_small = fits_broadcast(in_use)
+        entries = []
+        for name in self.categories:
+            slot, value = f"`_slot_{name}`", f"`_value_{name}`"
+            known = in_use.where(F.col("column_name") == name)
+            known = known.selectExpr(f"category AS `{name}`", f"slot AS {slot}", f"1 / divisor AS {value}")
+            if all_small:
+                records = records.join(F.broadcast(known), name, "left")
+            else:
+                records = join_per_key(records, known, [name], "left")
+            entries.append((slot, value))
+        number_slots = sorted(in_use.where("category IS NULL").select("slot", "column_name", "divisor").collect())
+        entries += [(slot, f"`{name}` / {divided_by!r}D") for slot, name, divided_by in number_slots]
+        # Removing a marker value from an array is compiled, whereas filtering it would be interpreted.
+        slots = ", ".join(f"if({value} <> 0, {slot}, -1)" for slot, value in entries)
+        values = ", ".join(f"coalesce({value}, 0)" for _, value in entries)
+        return records.selectExpr(
+            f"`{key}`",
+            f"{self.width} AS width",
+            f"array_remove(array({slots}), -1) AS slots",
+            f"array_remove(array({values}), 0D) AS slot_values",
+        )
 
-def fit_encoding(
-    records: DataFrame, categories: Sequence[str], numbers: Sequence[str] = (), max_slots: int = MAX_SLOTS
-) -> FeatureEncoding:
-    """Learn vocabularies and deviations from ``records``, whose ``numbers`` must not be null.
 
-    Raises, rather than drop rare values, if the vector would be wider than ``max_slots``.
-    """
+def fit_encoding(records: DataFrame, categories: Sequence[str], numbers: Sequence[str] = ()) -> FeatureEncoding:
+    """Learn vocabularies and deviations from ``records``, whose ``numbers`` must not be null."""
     columns = [*categories, *numbers]
-    tallies = _tally(records, categories, numbers).take(max_slots + len(categories) + 1)
-    filled = [row for row in tallies if row.category is not None or row.place >= len(categories)]
-    if len(filled) > max_slots:
-        raise ValueError(f"the columns {list(categories)} have too many values for {max_slots} feature slots")
-    num_records = sum(row.records for row in tallies if row.place == 0)
-    filled.sort(key=lambda row: (row.place, -row.records, row.category))
-    slots = tuple(_slot(columns[row.place], row, num_records) for row in filled)
-    return FeatureEncoding(tuple(categories), tuple(numbers), slots, num_records)
+    # A column's nulls are tallied too, so that its tallies add up to the records. They come last.
+    order = [F.isnull("category"), *frequency_order()]
+    tallies = number_within(_tally(records, categories, numbers), ["place"], order, "category_index")
+    is_slot = F.isnotnull("category") | (F.col("place") >= len(categories))
+
+    widths, num_records = dict.fromkeys(columns, 0), 0
+    for place, width, tallied in tallies.groupBy("place").agg(F.count_if(is_slot), F.sum("num_records")).collect():
+        widths[columns[place]], num_records = width, tallied
+
+    first_slots = F.lit([0, *accumulate(widths.values())])
+    share, spread = _indicator_moments(num_records)
+    slots = tallies.where(is_slot).select(
+        (first_slots[F.col("place")] + F.col("category_index")).alias("slot"),
+        F.lit(columns)[F.col("place")].alias("column_name"),
+        "category",
+        "category_index",
+        F.nvl2("category", share, "mean").alias("feature_mean"),
+        F.nvl2("category", spread, "std").alias("feature_std"),
+    )
+    return FeatureEncoding(tuple(categories), tuple(numbers), slots, widths, num_records)
 
 
 def _tally(records: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
-    """One row per value of each category column, and one per numeric column."""
+    """One row per value of each category column, and one per numeric column; ``place`` tells the column."""
     cells = [f"struct(`{name}` AS category, double(NULL) AS number)" for name in categories]
     cells += [f"struct(string(NULL) AS category, double(`{name}`) AS number)" for name in numbers]
     # Merging the tasks' variances can leave a trace of float error even for a constant column.
@@ -155,13 +119,12 @@ def _tally(records: DataFrame, categories: Sequence[str], numbers: Sequence[str]
         records.selectExpr(f"posexplode(array({', '.join(cells)})) AS (place, cell)")
         .select("place", "cell.*")
         .groupBy("place", "category")
-        .agg(F.count("*").alias("records"), F.avg("number").alias("mean"), std.alias("std"))
+        .agg(F.count("*").alias("num_records"), F.avg("number").alias("mean"), std.alias("std"))
     )
 
 
-def _slot(column_name: str, tally: Row, num_records: int) -> Slot:
-    if tally.category is None:
-        return Slot(column_name, None, tally.mean, tally.std)
-    ones, zeros = tally.records, num_records - tally.records
-    variance = ones * zeros / (num_records * (num_records - 1)) if zeros else 0.0
-    return Slot(column_name, tally.category, ones / num_records, math.sqrt(variance))
+def _indicator_moments(num_records: int) -> tuple[Column, Column]:
+    """The mean and sample deviation of a slot that is 1 in a tally's records and 0 in the others."""
+    ones = F.col("num_records")
+    mean = ones / max(num_records, 1)
+    return mean, F.sqrt(mean * (num_records - ones) / max(num_records - 1, 1))

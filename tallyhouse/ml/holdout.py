@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ml.classifiers import fit_classifier, predict, side_by_side
 from tallyhouse.ml.curves import exact_areas
-from tallyhouse.ml.encoding import FEATURES
+from tallyhouse.ml.pipeline import FEATURES
 from tallyhouse.operators.caching import held
 from tallyhouse.operators.splits import TEST, TRAIN, part
 from tallyhouse.sources.workspace import checkpoint
@@ -21,6 +21,7 @@ class Holdout:
 
     model: Model
     scores: DataFrame
+    test_rows: int
     auc_roc: float | None
     auc_pr: float | None
 
@@ -37,7 +38,7 @@ def train_and_test(rows: DataFrame, key: str, classifiers: Mapping[str, Estimato
             model = fit_classifier(classifier, part(examples, TRAIN))
             scores = checkpoint(predict(model, examples).select(key, "split", "label", "probability", "prediction"))
             tested = part(scores, TEST).withColumn("score", F.col("probability"))
-            areas = exact_areas(tested, ["split"]).select("auc_roc", "auc_pr").first()
-            return Holdout(model, scores, *(areas or (None, None)))
+            measured = exact_areas(tested, ["split"]).selectExpr("positives + negatives", "auc_roc", "auc_pr").first()
+            return Holdout(model, scores, *(measured or (0, None, None)))
 
         return dict(zip(classifiers, side_by_side(rows.sparkSession, run, list(classifiers.values()))))

@@ -1,0 +1,52 @@
+"""A fitted encoding as a pipeline of stock MLlib transformers, which gives classifiers their vectors.
+
+A stored pipeline can therefore be loaded without this library, and scores streams as well as tables.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, SQLTransformer, VectorAssembler
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from tallyhouse.ml.encoding import FeatureEncoding
+
+FEATURES = "features"
+# MLlib sends a whole model to every task, so its width has to be bounded.
+MAX_MODEL_WIDTH = 250_000
+
+_TERMS = "category_terms"
+_INDICATORS = "category_indicators"
+_UNSCALED = "unscaled_features"
+
+
+def model_slots(encoding: FeatureEncoding, max_width: int = MAX_MODEL_WIDTH) -> list[Row]:
+    """The rows of ``encoding.slots`` in order. Raises, rather than drop rare values, if they are too many."""
+    if encoding.width > max_width:
+        raise ValueError(f"the columns have too many values for a model of {max_width} features: {encoding.widths}")
+    return sorted(encoding.slots.collect(), key=lambda row: row.slot)
+
+
+def feature_pipeline(encoding: FeatureEncoding) -> PipelineModel:
+    """A pipeline that adds the vector ``features``, scaled to unit deviation. A null number becomes NaN."""
+    slots = model_slots(encoding)
+    if not slots:
+        raise ValueError("there are no usable records to train on")
+    stages, parts = [], list(encoding.numbers)
+    known_terms = [f"{slot.column_name}={slot.category}" for slot in slots if slot.category is not None]
+    if known_terms:
+        terms = ", ".join(f"coalesce(concat('{name}=', `{name}`), '')" for name in encoding.categories)
+        stages.append(SQLTransformer(statement=f"SELECT *, array({terms}) AS {_TERMS} FROM __THIS__"))
+        stages.append(CountVectorizerModel.from_vocabulary(known_terms, _TERMS, _INDICATORS, binary=True))
+        parts.insert(0, _INDICATORS)
+    factors = [1 / slot.feature_std if slot.feature_std else 0.0 for slot in slots]
+    stages.append(VectorAssembler(inputCols=parts, outputCol=_UNSCALED, handleInvalid="keep"))
+    stages.append(ElementwiseProduct(scalingVec=factors, inputCol=_UNSCALED, outputCol=FEATURES))
+    return PipelineModel(stages)
+
+
+def count_unknown(encoded: DataFrame, categories: Sequence[str]) -> Column:
+    """How many of a record's category columns set no indicator in the pipeline."""
+    known = F.size(F.unwrap_udt(_INDICATORS)["indices"]) if _INDICATORS in encoded.columns else F.lit(0)
+    return len(categories) - known

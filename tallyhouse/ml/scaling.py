@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.ml.classifiers import fit_classifier, logistic_regression
-from tallyhouse.ml.encoding import FEATURES
+from tallyhouse.ml.pipeline import FEATURES
 from tallyhouse.operators.caching import held
 from tallyhouse.operators.layout import spread_evenly
 from tallyhouse.sources.tables import literal_table

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ml.classifiers import converged_logistic_regression, fit_classifier, predict, side_by_side
 from tallyhouse.ml.curves import exact_areas
-from tallyhouse.ml.encoding import FEATURES, fit_encoding
+from tallyhouse.ml.encoding import fit_encoding
+from tallyhouse.ml.pipeline import FEATURES, feature_pipeline
 from tallyhouse.operators.caching import held
 from tallyhouse.operators.splits import DEFAULT_SEED, with_fold
 from tallyhouse.sources.tables import literal_table
@@ -54,8 +55,8 @@ def _held_out_scores(
     folded: DataFrame, fold: int, categories: Sequence[str], numbers: Sequence[str], penalties: Sequence[float]
 ) -> DataFrame:
     is_held_out = F.col("fold") == fold
-    encoding = fit_encoding(folded.where(~is_held_out), categories, numbers)
-    with held(encoding.transform(folded).select("fold", "label", FEATURES)) as examples:
+    pipeline = feature_pipeline(fit_encoding(folded.where(~is_held_out), categories, numbers))
+    with held(pipeline.transform(folded).select("fold", "label", FEATURES)) as examples:
 
         def scores_at(penalty: float) -> DataFrame:
             model = fit_classifier(converged_logistic_regression(penalty), examples.where(~is_held_out))

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.running_totals import running_totals, sorted_stretches
+from tallyhouse.operators.running_totals import number_within
 
 
 def category_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -13,8 +13,13 @@ def category_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return rows.unpivot(list(keep), list(columns), "column_name", "category")
 
 
+def frequency_order() -> list[Column]:
+    """The order in which a column's values are numbered: most frequent first, ties by code point."""
+    return [F.desc("num_records"), F.asc("category")]
+
+
 def category_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Number each column's non-null values from 0, most frequent first, ties by code point.
+    """Number each column's non-null values from 0, in ``frequency_order``.
 
     One pass counts all the columns, and a column may have any number of different values.
     """
@@ -22,9 +27,6 @@ def category_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         category_values(rows, columns)
         .where(F.col("category").isNotNull())
         .groupBy("column_name", "category")
-        .agg(F.count("*").alias("num_records"), F.lit(1).alias("values"))
+        .agg(F.count("*").alias("num_records"))
     )
-    by, order = ["column_name"], [F.desc("num_records"), "category"]
-    numbered = running_totals(sorted_stretches(counts, by, order), by, order, ["values"])
-    index = (F.col("values_so_far") - 1).cast("int")
-    return numbered.select("column_name", "category", "num_records", index.alias("category_index"))
+    return number_within(counts, ["column_name"], frequency_order(), "category_index")

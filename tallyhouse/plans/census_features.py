@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.census.income import fit_census_encoding
 from tallyhouse.census.records import CATEGORY_COLUMNS, NUMERIC_COLUMNS, is_complete
-from tallyhouse.ml.encoding import UNSCALED_FEATURES, fit_encoding
+from tallyhouse.ml.encoding import fit_encoding
 from tallyhouse.operators.categories import category_index
 from tallyhouse.operators.quality import trim_text
 from tallyhouse.plans.census_profiles import CATEGORY_VALUES_SQL
@@ -76,7 +76,7 @@ SELECT *, [(place = category_index)::INT FOR place IN range(width)] AS one_hot F
 
 def feature_scale_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every slot of the feature vector with its source, mean and standard deviation."""
-    return fit_census_encoding(trim_text(CENSUS.read(spark, data_dir))).slot_table(spark)
+    return fit_census_encoding(trim_text(CENSUS.read(spark, data_dir))).slots.drop("category_index")
 
 
 FEATURE_SCALE_STATS_SQL = f"{WITH_SLOTS_SQL} SELECT * FROM slots"
@@ -87,7 +87,7 @@ def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     census = trim_text(CENSUS.read(spark, data_dir))
     encoding = fit_census_encoding(census)
     log.info("%d records are left out for a missing number", census.count() - encoding.num_records)
-    return encoding.as_lists(census.where(is_complete()), "record_id", UNSCALED_FEATURES)
+    return encoding.as_lists(census.where(is_complete()), "record_id", scaled=False)
 
 
 ASSEMBLED_FEATURES_SQL = f"""{WITH_SLOTS_SQL}
@@ -102,7 +102,8 @@ GROUP BY record_id
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit encoding and scaling on the census, and turn the new records into model-ready vectors."""
     encoding = fit_census_encoding(trim_text(CENSUS.read(spark, data_dir)))
-    return encoding.as_lists(trim_text(CENSUS_INTAKE.read(spark, data_dir)).where(is_complete()), "intake_id")
+    intake = trim_text(CENSUS_INTAKE.read(spark, data_dir)).where(is_complete())
+    return encoding.as_lists(intake, "intake_id", scaled=True)
 
 
 SCALED_FEATURES_SQL = f"""{WITH_SLOTS_SQL}, fresh AS ({_CELLS.format(table="census_intake", key="intake_id")})

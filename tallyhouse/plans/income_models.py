@@ -7,7 +7,6 @@ from tallyhouse.census.records import CATEGORY_COLUMNS, NUMERIC_COLUMNS, is_usab
 from tallyhouse.jobs import income as jobs
 from tallyhouse.ml.scaling import partition_sweep
 from tallyhouse.ml.tuning import cross_validate_penalties
-from tallyhouse.operators.splits import TRAIN, part
 from tallyhouse.sources.tables import CENSUS, CENSUS_INTAKE, CENSUS_LINES
 from tallyhouse.sources.workspace import scratch_folder
 
@@ -52,5 +51,4 @@ def income_penalty_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_fit_partition_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time the logistic fit in 1, 2, 4, 8 and 16 partitions, and name the fastest."""
-    encoded = income.split_and_encode(prepare(CENSUS.read(spark, data_dir)), "record_id")
-    return partition_sweep(part(encoded, TRAIN))
+    return partition_sweep(income.training_examples(prepare(CENSUS.read(spark, data_dir)), "record_id"))

@@ -3,13 +3,11 @@
 from math import inf, nan
 
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import Bands
 from tallyhouse.functions.numeric import percent, round_half_up
 from tallyhouse.functions.rules import per_batch, per_value
-from tallyhouse.functions.vectors import nonzero_entries
 from tallyhouse.sources.tables import literal_table
 from tallyhouse.trips.tiers import FARE_TIERS, tier_agreement, tier_by_batch_rule, tier_by_value_rule
 from tests.helpers import assert_rows, rows_of
@@ -65,8 +63,3 @@ def test_rounding_goes_away_from_zero_and_leaves_special_values(spark):
 
 def test_a_percentage_of_zero_is_null(spark):
     assert rows_of(_fares(spark, 0.0, 4.0).select(percent(F.lit(1), "fare_amount"))) == [(None,), (25.0,)]
-
-
-def test_nonzero_entries_of_dense_and_sparse_vectors_are_alike(spark):
-    vectors = spark.createDataFrame([(Vectors.dense(0, 2, 0, -1),), (Vectors.sparse(4, {0: 0, 1: 2, 3: -1}),)], ["v"])
-    assert [row[0] for row in vectors.select(nonzero_entries("v")).collect()] == [[(1, 2.0), (3, -1.0)]] * 2

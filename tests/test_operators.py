@@ -1,16 +1,12 @@
-"""Running totals, top ranks, splits, validity checks, caching and the feature encoding."""
+"""Running totals, top ranks, splits, validity checks and caching."""
 
 import math
 from itertools import accumulate
 
 import pytest
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tallyhouse.ml.encoding import fit_encoding
 from tallyhouse.operators.caching import held
 from tallyhouse.operators.categories import category_index
 from tallyhouse.operators.quality import keep_positive, reject_non_positive
@@ -97,33 +93,3 @@ def test_rows_that_the_caller_cached_stay_cached(spark):
             pass
         assert outer.storageLevel == StorageLevel.DISK_ONLY
     assert nothing_is_cached(spark)
-
-
-def test_the_encoding_equals_an_indexer_encoder_assembler_and_scaler(spark):
-    schema = "colour string, size int"
-    known = literal_table(spark, [("red", 1), ("blue", 4), ("red", 0), ("amber", 9), (None, 2)], schema)
-    fresh = literal_table(spark, [("blue", 3), ("amber", 0), ("unseen", 1), (None, 7)], schema)
-    stock = Pipeline(
-        stages=[
-            StringIndexer(inputCol="colour", outputCol="index", handleInvalid="keep"),
-            OneHotEncoder(inputCol="index", outputCol="indicators"),
-            VectorAssembler(inputCols=["indicators", "size"], outputCol="assembled"),
-            StandardScaler(inputCol="assembled", outputCol="features"),
-        ]
-    ).fit(known)
-    found = fit_encoding(known, ["colour"], ["size"]).transform(fresh).select(vector_to_array("features"))
-    assert_rows(found, rows_of(stock.transform(fresh).select(vector_to_array("features"))), ordered=True)
-
-
-def test_too_wide_an_encoding_is_refused_rather_than_cut(spark):
-    codes = spark.range(11).selectExpr("nullif(string(id), '0') AS code")
-    assert fit_encoding(codes, ["code"], max_slots=10).width == 10
-    with pytest.raises(ValueError, match="too many values"):
-        fit_encoding(codes, ["code"], max_slots=9)
-
-
-def test_an_encoding_without_any_category_value_holds_only_the_numbers(spark):
-    records = literal_table(spark, [(1, None, 3)], "id int, colour string, size int")
-    encoding = fit_encoding(records, ["colour"], ["size"])
-    assert rows_of(encoding.as_lists(records, "id", "unscaled_features")) == [(1, 1, [0], [3.0])]
-    assert rows_of(encoding.as_lists(records, "id")) == [(1, 1, [], [])]

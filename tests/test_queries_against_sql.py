@@ -18,6 +18,7 @@ JOINING_QUERIES = [
     "sql_rank_in_borough",
     "age_category_join",
     "one_hot_encoding",
+    "scaled_features",
     "stream_clean_trips",
 ]
 
