@@ -21,7 +21,7 @@ from tallyhouse.ml.pipeline import FEATURES, count_unknown, feature_pipeline, mo
 from tallyhouse.operators.caching import held
 from tallyhouse.operators.quality import trim_text
 from tallyhouse.operators.splits import DEFAULT_SEED, TRAIN, part, with_split
-from tallyhouse.sources import markers
+from tallyhouse.sources import folders
 from tallyhouse.sources.tables import literal_table
 
 _STORED_MARKER = "_SUCCESS"
@@ -112,13 +112,14 @@ def forest_importance(prepared: DataFrame) -> DataFrame:
 
 def store_model(spark: SparkSession, model: IncomeModel, location: str) -> None:
     """Store encoding, scaling and classifier as one MLlib pipeline, replacing what is there."""
+    folders.require_replaceable(spark, location, expected=("metadata", "stages"))
     model.pipeline.write().overwrite().save(location)
-    markers.create(spark, f"{location}/{_STORED_MARKER}")
+    folders.mark(spark, f"{location}/{_STORED_MARKER}")
 
 
 def is_stored(spark: SparkSession, location: str) -> bool:
     """Whether ``store_model`` ran to its end for this location."""
-    return markers.exists(spark, f"{location}/{_STORED_MARKER}")
+    return folders.exists(spark, f"{location}/{_STORED_MARKER}")
 
 
 def load_model(spark: SparkSession, location: str) -> PipelineModel:

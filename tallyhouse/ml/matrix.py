@@ -1,5 +1,7 @@
 """Dense feature matrices too large for one machine: one row per sample, with a ``features`` array."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from tallyhouse.functions.vectors import is_finite_vector
 from tallyhouse.operators.splits import DEFAULT_SEED
 
 DEFAULT_WIDTH = 50
+# 128 MiB of floats.
+VALUES_PER_PARTITION = 2**25
 
 
 def _sign_label() -> Column:
@@ -19,7 +23,8 @@ def generate(spark: SparkSession, rows: int, width: int = DEFAULT_WIDTH, seed: i
     """A labelled matrix of standard normal floats. A row depends only on the seed and its ``row_id``."""
     if width < 2:
         raise ValueError("the label needs at least two features")
-    ids = spark.range(rows).toDF("row_id")
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(rows * width / VALUES_PER_PARTITION))
+    ids = spark.range(rows, numPartitions=partitions).toDF("row_id")
     return ids.withColumn("features", normal_vector("row_id", width, seed)).withColumn("label", _sign_label())
 
 
@@ -47,7 +52,5 @@ def centre(matrix: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     rows = complete_rows(matrix, width)
     means = rows.select(F.posexplode("features")).groupBy("pos").agg(F.avg("col").alias("mean"))
     mean_vector = means.agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]).scalar()
-    return (
-        rows.withColumn("centred", mean_vector)
-        .withColumn("centred", F.zip_with("features", "centred", lambda value, mean: value - mean))
-    )
+    centred = F.zip_with("features", "_means", lambda value, mean: value - mean)
+    return rows.withColumn("_means", mean_vector).withColumn("centred", centred).drop("_means")

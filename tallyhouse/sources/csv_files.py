@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.folders import require_replaceable
+
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
 
@@ -14,6 +16,7 @@ def write_single_csv(report: DataFrame, location: str, order: Sequence[Column |
     One task writes the file, so this is meant for aggregated reports. The shuffle ahead of it
     lets the work that makes the report keep all its tasks.
     """
+    require_replaceable(report.sparkSession, location)
     single = report.repartition(1)
     if order:
         single = single.sortWithinPartitions(*order)

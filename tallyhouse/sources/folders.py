@@ -1,10 +1,16 @@
-"""Empty files that record a finished step, on any file system that Spark can write to."""
+"""Look into folders and leave marker files in them, on any file system that Spark can write to."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Collection, Iterator
+from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What Spark puts into an output folder: bookkeeping, data files, their checksums and column=value folders.
+_SPARK_OUTPUT = re.compile(r"\.?(_|part-|spark-staging-)|[^=]+=")
+_ENTRIES_INSPECTED = 100
+
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -17,7 +23,7 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def create(spark: SparkSession, location: str) -> None:
+def mark(spark: SparkSession, location: str) -> None:
     """Create an empty file and its parent folders, unless the file is there already."""
     file_system, path = _resolve(spark, location)
     file_system.createNewFile(path)
@@ -30,3 +36,13 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
         entries = file_system.listStatusIterator(path)
         while entries.hasNext():
             yield entries.next().getPath().getName()
+
+
+def require_replaceable(spark: SparkSession, location: str, expected: Collection[str] = ()) -> None:
+    """Raise if ``location`` is plainly not an earlier output, since overwriting would delete what is there.
+
+    This guards against a mistyped location. ``expected`` names further entries that an output may have.
+    """
+    for name in islice(names_in(spark, location), _ENTRIES_INSPECTED):
+        if not _SPARK_OUTPUT.match(name) and name not in expected:
+            raise FileExistsError(f"refusing to replace {location}: {name} was not written by Spark")

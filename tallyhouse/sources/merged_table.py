@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.caching import held
-from tallyhouse.sources import markers
+from tallyhouse.sources import folders
 from tallyhouse.sources.parquet import read_parquet, write_parquet
 from tallyhouse.sources.tables import literal_table
 
@@ -83,22 +83,22 @@ class MergedTable:
     ) -> bool:
         marker = f"delivery-{quote(delivery_id, safe='')}"
         self._publish_staged()
-        if markers.exists(self._spark, f"{self._applied}/{marker}"):
+        if folders.exists(self._spark, f"{self._applied}/{marker}"):
             return False
         delivery = delivery.select(*self._schema.names).to(self._schema)
         if self._is_new():
             # Nothing is stored that could be lost, so a retry can simply write again.
             write_parquet(delivery, self._rows, self._folder_per, rebalance=True)
-            markers.create(self._spark, f"{self._applied}/{marker}")
+            folders.mark(self._spark, f"{self._applied}/{marker}")
             return True
         with held(delivery):
             write_parquet(merge(self._touched_by(delivery), delivery), self._staged)
-        markers.create(self._spark, f"{self._ready}/{marker}")
+        folders.mark(self._spark, f"{self._ready}/{marker}")
         self._publish_staged()
         return True
 
     def _is_new(self) -> bool:
-        return not any(markers.names_in(self._spark, self._applied))
+        return not any(folders.names_in(self._spark, self._applied))
 
     def _touched_by(self, delivery: DataFrame) -> DataFrame:
         """The stored rows of the delivery's folders. One value per folder is collected."""
@@ -109,8 +109,8 @@ class MergedTable:
         return self.read().where(folder.isin(values) | (folder.isNull() & F.lit(None in values)))
 
     def _publish_staged(self) -> None:
-        for marker in markers.names_in(self._spark, self._ready):
-            if not markers.exists(self._spark, f"{self._applied}/{marker}"):
+        for marker in folders.names_in(self._spark, self._ready):
+            if not folders.exists(self._spark, f"{self._applied}/{marker}"):
                 staged = read_parquet(self._spark, self._staged, self._schema)
                 write_parquet(staged, self._rows, self._folder_per, rebalance=True, keep_other_folders=True)
-                markers.create(self._spark, f"{self._applied}/{marker}")
+                folders.mark(self._spark, f"{self._applied}/{marker}")

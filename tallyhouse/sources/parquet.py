@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from tallyhouse.sources.folders import require_replaceable
+
 
 def is_parquet(location: str) -> bool:
     """Whether the name of the file or folder marks it as Parquet."""
@@ -23,6 +25,8 @@ def write_parquet(
     still written by many tasks. With ``keep_other_folders`` only the folders that receive rows
     are replaced.
     """
+    if not (folder_per and keep_other_folders):
+        require_replaceable(rows.sparkSession, location)
     folders = [folder_per] if folder_per else []
     if rebalance:
         rows = rows.hint("rebalance", *folders)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.clock import hour_start
 from tallyhouse.operators.quality import all_positive, count_valid, with_loss
-from tallyhouse.sources import markers
+from tallyhouse.sources import folders
 from tallyhouse.sources.merged_table import MergedTable, table_location
 from tallyhouse.sources.parquet import read_parquet, write_parquet
 from tallyhouse.sources.tables import TRIPS, literal_table
@@ -59,7 +59,7 @@ def follow_borough_summary(
     arriving = arriving_files(spark, trips, TRIPS.schema, files_per_batch)
     summary = reports.borough_summary(cleaning.clean_trips(arriving, read_zones(spark, zones)))
     table = table_location(output)
-    if not markers.exists(spark, table):
+    if not folders.exists(spark, table):
         write_parquet(literal_table(spark, [], summary.schema), table)
     writer = summary.writeStream.outputMode("complete").foreachBatch(
         lambda rows, _: write_parquet(rows, table, rebalance=True)

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.ml import matrix
 from tallyhouse.ml.descent import gradient_descent
+from tallyhouse.operators.layout import partition_count
 from tallyhouse.plans import matrices
 from tallyhouse.sources.tables import FEATURE_MATRIX, literal_table
 from tests.exact_models import ExactLogistic, sigmoid
@@ -37,10 +38,12 @@ def test_generated_features_are_independent_standard_normal_draws(spark, large_d
     assert (rows.label == (values[:, 0] + values[:, 1] > 0)).all()
 
 
-def test_a_generated_row_depends_only_on_seed_and_id(spark):
+def test_a_generated_row_depends_only_on_seed_and_id(spark, monkeypatch):
     few = matrix.generate(spark, 5, width=3, seed=-1).collect()
-    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "3"}):
-        assert matrix.generate(spark, 50, width=3, seed=-1).collect()[:5] == few
+    monkeypatch.setattr(matrix, "VALUES_PER_PARTITION", 3)
+    many = matrix.generate(spark, 50, width=3, seed=-1)
+    assert partition_count(many) >= 50
+    assert many.collect()[:5] == few
     assert matrix.generate(spark, 5, width=3, seed=2).collect() != few
     assert {len(row.features) for row in few} == {3}
 

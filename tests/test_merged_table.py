@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.sources import markers, merged_table
+from tallyhouse.sources import folders, merged_table
 from tallyhouse.sources.merged_table import MergedTable
 from tallyhouse.sources.tables import literal_table
 from tests.helpers import assert_rows
@@ -44,7 +44,7 @@ def _stop_before_step(monkeypatch, step):
         return run
 
     monkeypatch.setattr(merged_table, "write_parquet", guarded(merged_table.write_parquet))
-    monkeypatch.setattr(markers, "create", guarded(markers.create))
+    monkeypatch.setattr(folders, "mark", guarded(folders.mark))
 
 
 def test_a_delivery_counts_once_and_leaves_other_folders_alone(table, delivery, tmp_path):

@@ -37,6 +37,22 @@ def test_a_rewrite_replaces_all_folders_whatever_the_session_says(spark, tmp_pat
     assert len(list(tmp_path.glob("code=*"))) == 3
 
 
+@pytest.mark.parametrize("write", [publish_parquet, write_single_csv])
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_files_that_spark_did_not_write_are_never_replaced(spark, tmp_path, write, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write(spark.range(3), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_what_a_stopped_write_left_behind_is_replaced(spark, tmp_path):
+    (tmp_path / "_temporary" / "0").mkdir(parents=True)
+    (tmp_path / "id=7").mkdir()
+    (tmp_path / "part-00000.parquet").touch()
+    assert_rows(publish_parquet(spark.range(2), str(tmp_path)), [(0,), (1,)])
+
+
 def test_text_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     lines = ["" if number % 50 == 0 else f"line {number} é" for number in range(1, 901)]
     (tmp_path / "a.csv").write_text("\n".join(lines[:200]) + "\n", "utf-8")
