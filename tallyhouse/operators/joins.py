@@ -82,6 +82,11 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     if fits_broadcast(per_key):
         return join_null_safe(rows, F.broadcast(per_key), keys, how)
+    return join_salted(rows, per_key, keys, how)
+
+
+def join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_per_key`` for a table that is too large to broadcast. A first pass finds the frequent keys."""
     hot = hot_keys(rows, keys, _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     copies = with_every_salt(per_key, hot).hint("merge")
     return join_null_safe(with_salt(rows, hot), copies, [*keys, SALT], how).drop(SALT)

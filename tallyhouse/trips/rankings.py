@@ -40,9 +40,10 @@ def top_trips_per_borough(clean: DataFrame, count: int = 5) -> DataFrame:
     )
     leaders = leading_values(tallies, ["pickup_borough"], "total_amount", "num_trips", count, "rank_in_borough")
     top_trips = join_per_key(trips, checkpoint(leaders.join(averages, "pickup_borough")), keys)
-    # Sorting samples its input first; the rebalance keeps that from scanning the trips again.
+    # Sorting samples its input first; the rebalance keeps that from scanning the trips again. The
+    # partition number lets the sort split even a great many equal trips among tasks.
     order = ["pickup_borough", "rank_in_borough", "pickup_zone", "trip_distance", "fare_amount"]
-    return top_trips.hint("rebalance").orderBy(*order)
+    return top_trips.hint("rebalance").orderBy(*order, F.spark_partition_id())
 
 
 def top_zones_per_borough(clean: DataFrame, count: int = 5) -> DataFrame:

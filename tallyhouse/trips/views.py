@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.operators.joins import fits_broadcast, join_salted
 from tallyhouse.operators.running_totals import sorted_stretches
 from tallyhouse.trips.cleaning import UNKNOWN, clean_trips, enrich, fill_gaps, valid_trips
 from tallyhouse.trips.rankings import UNRANKED_BOROUGHS
@@ -53,23 +53,27 @@ WHERE NOT array_contains(:unranked, pickup_borough)
 GROUP BY pickup_borough, total_amount
 """
 
-_RANK_IN_BOROUGH = """
+_RANK_PER_TOTAL = """
 WITH stretches AS (
     SELECT pickup_borough, _stretch,
            sum(sum(trips)) OVER (PARTITION BY pickup_borough ORDER BY _stretch) - sum(trips) AS trips_above,
            sum(sum(fares)) OVER borough / sum(sum(trips)) OVER borough AS avg_fare
-    FROM {{totals}}
+    FROM {totals}
     GROUP BY pickup_borough, _stretch
     WINDOW borough AS (PARTITION BY pickup_borough)
-), ranks AS (
-    SELECT pickup_borough, total_amount, round(avg_fare, 2) AS borough_avg_fare,
-           1 + trips_above - trips
-             + sum(trips) OVER (PARTITION BY pickup_borough, _stretch ORDER BY total_amount DESC) AS rank_in_borough
-    FROM {{totals}} JOIN stretches USING (pickup_borough, _stretch)
 )
-SELECT /*+ {strategy}(ranks) */
-       pickup_borough, pickup_zone, trip_distance, fare_amount, total_amount, rank_in_borough, borough_avg_fare
-FROM clean_trips JOIN ranks USING (pickup_borough, total_amount)
+SELECT pickup_borough, total_amount,
+       1 + trips_above - trips
+         + sum(trips) OVER (PARTITION BY pickup_borough, _stretch ORDER BY total_amount DESC) AS rank_in_borough,
+       round(avg_fare, 2) AS borough_avg_fare
+FROM {totals} JOIN stretches USING (pickup_borough, _stretch)
+"""
+
+_RANKED_COLUMNS = ("pickup_borough", "pickup_zone", "trip_distance", "fare_amount", "total_amount")
+
+_RANK_IN_BOROUGH = f"""
+SELECT /*+ BROADCAST(ranks) */ {", ".join(_RANKED_COLUMNS)}, rank_in_borough, borough_avg_fare
+FROM clean_trips JOIN {{ranks}} AS ranks USING (pickup_borough, total_amount)
 """
 
 
@@ -111,9 +115,12 @@ def rank_in_borough(spark: SparkSession) -> DataFrame:
 
     ``rank() OVER (PARTITION BY pickup_borough ...)`` would sort most of the table in one task.
     Instead the distinct totals are ranked, stretch by stretch, and joined back to the trips:
-    by broadcast if they are few enough, else by a merge join that Spark splits where it is skewed.
+    by broadcast if they are few enough, else by a join that salts the frequent totals.
     """
     per_total = spark.sql(_TRIPS_PER_TOTAL, args={"unranked": list(UNRANKED_BOROUGHS)})
     totals = sorted_stretches(per_total, ["pickup_borough"], [F.desc("total_amount")])
-    strategy = "BROADCAST" if fits_broadcast(totals) else "MERGE"
-    return spark.sql(_RANK_IN_BOROUGH.format(strategy=strategy), totals=totals)
+    ranks = spark.sql(_RANK_PER_TOTAL, totals=totals)
+    # The ranks have a row for each total, and one column fewer.
+    if fits_broadcast(totals):
+        return spark.sql(_RANK_IN_BOROUGH, ranks=ranks)
+    return join_salted(spark.table("clean_trips").select(*_RANKED_COLUMNS), ranks, ["pickup_borough", "total_amount"])
