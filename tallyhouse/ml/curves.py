@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.ml.classifiers import DECISION_THRESHOLD
 from tallyhouse.operators.joins import join_per_key
 from tallyhouse.operators.running_totals import falling_stretches, quantile_cuts, running_totals
+from tallyhouse.operators.sketches import approx_quantiles
 from tallyhouse.sources.workspace import checkpoint
 
 _COUNTS = ("positives", "negatives")
@@ -84,9 +85,9 @@ def binned_areas(scores: DataFrame, by: Sequence[str], points: int = 1000) -> Da
         raise ValueError("a curve needs at least two points")
     usable = _usable(scores)
     per_label = points // 2
-    fractions = F.expr(f"array({', '.join(f'{(step + 0.5) / per_label}D' for step in range(per_label))})")
-    quantiles = usable.groupBy(*by, "label").agg(F.percentile_approx("score", fractions, 5 * points).alias("edges"))
-    edges = quantiles.groupBy(*by).agg(F.sort_array(F.flatten(F.collect_list("edges"))).alias("edges"))
+    fractions = [(step + 0.5) / per_label for step in range(per_label)]
+    quantiles = approx_quantiles(usable, [*by, "label"], "score", fractions, size=8 * points)
+    edges = quantiles.groupBy(*by).agg(F.sort_array(F.flatten(F.collect_list("quantiles"))).alias("edges"))
     placed = _with_edges_reached(join_per_key(usable, checkpoint(edges), by), 2 * per_label)
     on_edge = F.get("edges", F.col("reached") - 1).eqNullSafe(F.col("score"))
     bins = placed.groupBy(*by, (2 * F.col("reached") - on_edge.cast("int")).alias("bin")).agg(*_label_counts())

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.sketches import approx_quantiles
 from tallyhouse.settings import shuffle_partitions
 from tallyhouse.sources.tables import literal_table
 from tallyhouse.sources.workspace import checkpoint
@@ -28,8 +29,8 @@ _FEW_ROWS = 1000
 def quantile_cuts(rows: DataFrame, value: str) -> list[float]:
     """Values that cut a numeric column into a few equal parts for each shuffle partition."""
     parts = _STRETCHES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    quantiles = rows.approxQuantile(value, [part / parts for part in range(1, parts)], 0.25 / parts)
-    return sorted({cut for cut in quantiles if math.isfinite(cut)})
+    found = approx_quantiles(rows, [], value, [part / parts for part in range(1, parts)], size=8 * parts).collect()
+    return sorted({cut for row in found for cut in row.quantiles if math.isfinite(cut)})
 
 
 def falling_stretches(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:

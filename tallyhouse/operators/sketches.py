@@ -1,36 +1,58 @@
-"""Approximate aggregates. Tasks exchange sketches of a fixed size, however large a group is."""
+"""Approximate aggregates. Tasks exchange sketches of a fixed size, however large a group is.
 
-from collections.abc import Sequence
+A large table has hundreds of thousands of partitions, each with a sketch of every frequent group.
+So that no task has to merge them all, they are merged in two steps.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SKETCHES_PER_MERGE = 1000
+# A quantile sketch of size k misses a value's place by at most about 3/k of the group.
+QUANTILE_SKETCH_SIZE = 16_384
+_QUANTILE_SKETCH_SIZES = range(8, 2**16)
 _REGISTER_BITS = 14
-_QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(value: Column) -> Column:
-    """An aggregate: about how many different non-null values there are, to within some 0.8%.
+def _sketch_groups(rows: DataFrame, by: Sequence[str], build: Column, merge: Callable[[str], Column]) -> DataFrame:
+    """Each group's ``num_rows`` and ``sketch``. An empty table has no groups."""
+    return (
+        rows.withColumn("_source", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy(*by, "_source")
+        .agg(F.count("*").alias("num_rows"), build.alias("sketch"))
+        .groupBy(*by)
+        .agg(F.sum("num_rows").alias("num_rows"), merge("sketch").alias("sketch"))
+        .where(F.col("num_rows") > 0)
+    )
+
+
+def approx_distinct(rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
+    """Each group's exact ``num_rows``, and its ``num_distinct`` non-null values to within some 0.8%.
 
     The estimate depends only on the set of values, not on their order or their repeats.
     """
-    sketch = F.hll_sketch_agg(value, _REGISTER_BITS)
-    # A sketch that was never merged estimates from its update history; a merged one from its
-    # registers alone.
-    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+    groups = _sketch_groups(rows, by, F.hll_sketch_agg(value, _REGISTER_BITS), F.hll_union_agg)
+    # A sketch that was never merged with another estimates from its update history; a merged one
+    # from its registers alone.
+    return groups.select(*by, "num_rows", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("num_distinct"))
 
 
-def approx_percentiles(rows: DataFrame, by: Sequence[str], value: str, percentiles: Sequence[int]) -> DataFrame:
-    """One row per group and ``percentile``, with the exact ``num_values`` and the ``value`` near it.
+def approx_quantiles(
+    rows: DataFrame, by: Sequence[str], value: str, fractions: Sequence[float], size: int = QUANTILE_SKETCH_SIZE
+) -> DataFrame:
+    """Each group's exact ``num_rows``, and the array ``quantiles`` of its own values near the ``fractions``.
 
-    The value is one of the group's own, some 0.01% of the group away from the exact place.
-    Null and NaN are left out.
+    Null and NaN are left out. The sketch is exact up to ``size`` rows; beyond that it draws at
+    random, so runs may differ within its error.
     """
-    fractions = [percentile / 100 for percentile in percentiles]
-    return (
-        rows.where(F.col(value).isNotNull() & ~F.isnan(value))
-        .groupBy(*by)
-        .agg(F.count("*").alias("num_values"), F.percentile_approx(value, fractions, _QUANTILE_ACCURACY).alias("found"))
-        .select(*by, "num_values", F.posexplode("found").alias("place", "value"))
-        .select(*by, F.lit(list(percentiles))[F.col("place")].alias("percentile"), "num_values", "value")
+    size = min(max(size, _QUANTILE_SKETCH_SIZES[0]), _QUANTILE_SKETCH_SIZES[-1])
+    groups = _sketch_groups(
+        rows.where(F.isnotnull(value) & ~F.isnan(value)),
+        by,
+        F.kll_sketch_agg_double(F.col(value).cast("double"), size),
+        lambda sketch: F.kll_merge_agg_double(sketch, size),
     )
+    ranks = F.expr(f"array({', '.join(f'{fraction!r}D' for fraction in fractions)})")
+    return groups.select(*by, "num_rows", F.kll_sketch_get_quantile_double("sketch", ranks).alias("quantiles"))

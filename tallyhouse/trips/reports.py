@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import Bands
 from tallyhouse.operators.ranking import share_within
-from tallyhouse.operators.sketches import approx_percentiles
+from tallyhouse.operators.sketches import approx_quantiles
 from tallyhouse.trips.cleaning import DISTANCE_CATEGORIES, fill_gaps, with_zone
 from tallyhouse.trips.measures import CENTS, summarise
 from tallyhouse.trips.tiers import FARE_TIERS, tier_by_cuts
@@ -95,5 +95,8 @@ def fare_tier_shares(clean: DataFrame, tiers: Bands = FARE_TIERS) -> DataFrame:
 
 def fare_quantiles(clean: DataFrame, percentiles: Sequence[int] = FARE_PERCENTILES) -> DataFrame:
     """Estimated fare percentiles for each borough, which a few keyed-in fares cannot distort."""
-    found = approx_percentiles(clean, ["pickup_borough"], "fare_amount", percentiles)
-    return found.withColumnsRenamed({"num_values": "num_trips", "value": "fare"})
+    fractions = [percentile / 100 for percentile in percentiles]
+    found = approx_quantiles(clean, ["pickup_borough"], "fare_amount", fractions)
+    percentile = F.lit(list(percentiles))[F.col("place")].alias("percentile")
+    fares = found.select("*", F.posexplode("quantiles").alias("place", "fare"))
+    return fares.select("pickup_borough", percentile, F.col("num_rows").alias("num_trips"), "fare")

@@ -41,6 +41,5 @@ def fare_against_route_average(valid: DataFrame) -> DataFrame:
 def routes_per_day(valid: DataFrame) -> DataFrame:
     """Each day's exact number of trips and estimated number of different routes."""
     route_hash = F.when(_has_route(), F.xxhash64(*ROUTE))
-    return valid.groupBy(pickup_date()).agg(
-        F.count("*").alias("num_trips"), approx_distinct(route_hash).alias("approx_routes")
-    )
+    days = approx_distinct(valid.select(pickup_date(), *ROUTE), ["pickup_date"], route_hash)
+    return days.withColumnsRenamed({"num_rows": "num_trips", "num_distinct": "approx_routes"})

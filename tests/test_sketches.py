@@ -3,7 +3,9 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators import sketches
 from tallyhouse.plans import trip_reports
 from tallyhouse.plans.trip_inputs import WITH_CLEAN_SQL, load_valid
 from tallyhouse.trips.routes import routes_per_day
@@ -42,3 +44,13 @@ def test_route_estimates_ignore_repeats_and_layout(spark, large_dir):
     valid = load_valid(spark, large_dir)
     once = rows_of(routes_per_day(valid.coalesce(1)).drop("num_trips"))
     assert_rows(routes_per_day(valid.union(valid).repartition(5)).drop("num_trips"), once)
+
+
+def test_sketches_keep_their_accuracy_when_merged_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 5)
+    count, fractions = 2_000_000, [0.01, 0.25, 0.5, 0.99]
+    rows = spark.range(0, count, 1, 24).select((F.col("id") * 7919 % count).alias("value"))
+    assert sketches.approx_quantiles(rows, [], "value", fractions).collect() == [
+        (count, pytest.approx([count * fraction for fraction in fractions], abs=0.0004 * count))
+    ]
+    assert sketches.approx_distinct(rows, [], F.col("value")).collect() == [(count, pytest.approx(count, rel=0.03))]
