@@ -11,11 +11,10 @@ def is_weekend(time: str) -> Column:
     return F.weekday(time) >= _SATURDAY
 
 
-def hour_start(time: str) -> Column:
-    """The time cut down to the full hour, as ``timestamp_ntz``.
+def hour_start(date: str, hour: str) -> Column:
+    """The start of an hour of a day, as ``timestamp_ntz``.
 
-    ``date_trunc`` would pass through the session's time zone and move times that do not exist
-    there because of daylight saving.
+    Cutting a time down with ``date_trunc`` would pass through the session's time zone and move
+    times that do not exist there because of daylight saving.
     """
-    midnight = F.col(time).cast("date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(hours=F.hour(time))
+    return F.col(date).cast("timestamp_ntz") + F.make_dt_interval(hours=hour)

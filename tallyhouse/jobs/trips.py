@@ -7,21 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import Bands
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.quality import all_positive, null_counts, reject_non_positive
 from tallyhouse.sources.csv_files import read_csv, write_single_csv
 from tallyhouse.sources.merged_table import MergedTable
 from tallyhouse.sources.parquet import publish_parquet, write_parquet
 from tallyhouse.sources.workspace import checkpoint
 from tallyhouse.trips import cleaning, reports
-from tallyhouse.trips.measures import CENTS, measures, summarise
+from tallyhouse.trips.measures import CENTS, measures, summarise_by_zone
 from tallyhouse.trips.zones import read_zones
 
 log = logging.getLogger(__name__)
 
 # The quick summary's looser checks, and its coarser distance categories in miles.
-QUICK_POSITIVE_COLUMNS = ("fare_amount", "trip_distance")
+QUICK_POSITIVE = ("fare_amount", "trip_distance")
 QUICK_CATEGORIES = Bands((5, 15), ("Short", "Medium", "Long"))
 
+_DAILY_KEYS = ("pickup_date", "pickup_borough")
+
 
 @dataclass(frozen=True)
 class TripQuality:
@@ -54,7 +57,7 @@ def publish_borough_summary(
     so the same aggregation also counts the nulls and the losses.
     """
     raw = spark.read.parquet(trips)
-    flagged = cleaning.with_zone(cleaning.enrich(raw), read_zones(spark, zones)).withColumns(
+    flagged = cleaning.with_zone(cleaning.enrich(raw), broadcast_if_small(read_zones(spark, zones))).withColumns(
         {"is_valid": all_positive(cleaning.POSITIVE_COLUMNS), "lacks_borough": F.isnull("pickup_borough")}
     )
     groups = checkpoint(
@@ -86,10 +89,8 @@ def _report_quality(groups: DataFrame) -> TripQuality:
 
 def publish_quick_summary(spark: SparkSession, trips: str, zones: str, output: str) -> DataFrame:
     """Publish one CSV file of revenue by borough and three categories, from loosely checked trips."""
-    clean = cleaning.clean_trips(
-        spark.read.parquet(trips), read_zones(spark, zones), QUICK_POSITIVE_COLUMNS, QUICK_CATEGORIES
-    )
-    summary = reports.borough_summary(clean, ["total_revenue", "avg_fare", "avg_tip_pct"])
+    enriched = cleaning.enrich(cleaning.valid_trips(spark.read.parquet(trips), QUICK_POSITIVE), QUICK_CATEGORIES)
+    summary = reports.borough_summary(enriched, read_zones(spark, zones), ["total_revenue", "avg_fare", "avg_tip_pct"])
     order = [F.desc("total_revenue"), *reports.SUMMARY_KEYS]
     write_single_csv(summary, output, order)
     return read_csv(spark, output, summary.schema).orderBy(*order)
@@ -97,9 +98,9 @@ def publish_quick_summary(spark: SparkSession, trips: str, zones: str, output: s
 
 def export_zone_revenue(spark: SparkSession, trips: str, zones: str, output: str) -> DataFrame:
     """Export revenue per pickup zone as one CSV file, and return the file as read back."""
-    clean = cleaning.clean_trips(spark.read.parquet(trips), read_zones(spark, zones))
-    report = summarise(clean, ["pickup_borough", "pickup_zone"], ["total_revenue", "avg_fare"], CENTS)
-    write_single_csv(report, output, ["pickup_borough", "pickup_zone"])
+    valid, by = cleaning.valid_trips(spark.read.parquet(trips)), cleaning.PICKUP_NAMES
+    report = summarise_by_zone(valid, read_zones(spark, zones), by, ["total_revenue", "avg_fare"], CENTS)
+    write_single_csv(report, output, by)
     return read_csv(spark, output, report.schema)
 
 
@@ -119,7 +120,7 @@ def quarantine_trips(spark: SparkSession, trips: str, output: str) -> DataFrame:
 
 def archive_by_day(spark: SparkSession, trips: str, output: str) -> DataFrame:
     """Rewrite all raw trips into one folder per pickup day, and return what each day holds."""
-    dated = spark.read.parquet(trips).select("*", cleaning.pickup_date())
+    dated = cleaning.with_pickup_date(spark.read.parquet(trips))
     archive = publish_parquet(dated, output, "pickup_date", rebalance=True)
     return archive.groupBy("pickup_date").agg(
         F.count("*").alias("num_trips"),
@@ -133,7 +134,7 @@ def _daily_summary(spark: SparkSession, table: str) -> MergedTable:
         spark,
         table,
         "pickup_date date, pickup_borough string, num_trips bigint, total_revenue double, total_fare double",
-        keys=["pickup_date", "pickup_borough"],
+        keys=_DAILY_KEYS,
         folder_per="pickup_date",
     )
 
@@ -144,8 +145,8 @@ def merge_into_daily_summary(spark: SparkSession, trips: str, zones: str, table:
     The first delivery creates the table; later ones rewrite only the days that they touch. A
     ``delivery_id`` counts once, however often it is applied.
     """
-    clean = cleaning.clean_trips(spark.read.parquet(trips), read_zones(spark, zones))
-    sums = summarise(clean, [cleaning.pickup_date(), "pickup_borough"], ["total_revenue", "total_fare"])
+    dated = cleaning.with_pickup_date(cleaning.valid_trips(spark.read.parquet(trips)))
+    sums = summarise_by_zone(dated, read_zones(spark, zones), _DAILY_KEYS, ["total_revenue", "total_fare"])
     if not _daily_summary(spark, table).add(delivery_id, sums):
         log.info("delivery %s is already in the summary", delivery_id)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.tables import TRIPS, ZONES
 from tallyhouse.trips import cleaning
-from tallyhouse.trips.zones import read_zones
 
 ENRICHED_COLUMNS = (
     "tpep_pickup_datetime",
@@ -24,10 +23,6 @@ ENRICHED_COLUMNS = (
 CLEAN_COLUMNS = (*ENRICHED_COLUMNS, "pickup_borough", "pickup_zone")
 
 
-def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_zones(spark, ZONES.location(data_dir))
-
-
 def load_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.valid_trips(TRIPS.read(spark, data_dir))
 
@@ -37,7 +32,7 @@ def load_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_trips(TRIPS.read(spark, data_dir), load_zones(spark, data_dir))
+    return cleaning.clean_trips(TRIPS.read(spark, data_dir), ZONES.read(spark, data_dir))
 
 
 IS_VALID_SQL = "fare_amount > 0 AND trip_distance > 0 AND total_amount > 0 AND passenger_count > 0"

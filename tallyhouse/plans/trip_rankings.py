@@ -41,7 +41,7 @@ ORDER BY pickup_borough, rank_in_borough, pickup_zone, trip_distance, fare_amoun
 
 def top_zones_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's five busiest pickup zones, ties included."""
-    return rankings.top_zones_per_borough(load_clean(spark, data_dir))
+    return rankings.top_zones_per_borough(load_valid(spark, data_dir), ZONES.read(spark, data_dir))
 
 
 TOP_ZONES_PER_BOROUGH_SQL = f"""{WITH_CLEAN_SQL}

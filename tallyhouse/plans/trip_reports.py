@@ -9,11 +9,9 @@ from tallyhouse.plans.trip_inputs import (
     load_clean,
     load_enriched,
     load_valid,
-    load_zones,
 )
-from tallyhouse.sources.tables import TRIPS
+from tallyhouse.sources.tables import ZONES
 from tallyhouse.trips import reports, routes
-from tallyhouse.trips.cleaning import clean_trips
 from tallyhouse.trips.suite import stacked_reports
 
 # An everyday fare, and one that only a keying error reaches.
@@ -22,7 +20,8 @@ FARE_THRESHOLDS = (5, 3000)
 
 def borough_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and averages by pickup borough and distance category."""
-    return reports.borough_summary(load_clean(spark, data_dir)).orderBy(reports.borough_summary_order())
+    summary = reports.borough_summary(load_enriched(spark, data_dir), ZONES.read(spark, data_dir))
+    return summary.orderBy(reports.borough_summary_order())
 
 
 BOROUGH_CATEGORY_SUMMARY_SQL = f"""{WITH_CLEAN_SQL}
@@ -65,7 +64,7 @@ ORDER BY pickup_hour NULLS FIRST
 
 def revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and average tip for each pickup borough, with unmatched trips apart."""
-    return reports.revenue_by_borough(load_enriched(spark, data_dir), load_zones(spark, data_dir))
+    return reports.revenue_by_borough(load_enriched(spark, data_dir), ZONES.read(spark, data_dir))
 
 
 REVENUE_BY_BOROUGH_SQL = f"""{WITH_ENRICHED_SQL}
@@ -79,7 +78,7 @@ ORDER BY total_revenue DESC, pickup_borough NULLS FIRST
 
 def avg_fare_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average fare as a grid of pickup boroughs by distance categories."""
-    return reports.avg_fare_pivot(load_clean(spark, data_dir))
+    return reports.avg_fare_pivot(load_enriched(spark, data_dir), ZONES.read(spark, data_dir))
 
 
 AVG_FARE_PIVOT_SQL = f"""{WITH_CLEAN_SQL}
@@ -96,7 +95,7 @@ ORDER BY pickup_borough
 
 def borough_total_above_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's takings from fares above an everyday and an extreme threshold."""
-    return reports.total_above_fare(load_clean(spark, data_dir), FARE_THRESHOLDS)
+    return reports.total_above_fare(load_valid(spark, data_dir), ZONES.read(spark, data_dir), FARE_THRESHOLDS)
 
 
 BOROUGH_TOTAL_ABOVE_FARE_SQL = f"""{WITH_CLEAN_SQL}
@@ -109,7 +108,7 @@ GROUP BY ALL
 
 def trip_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category, hour, borough and borough-by-category reports from one pass over the trips."""
-    return stacked_reports(load_clean(spark, data_dir))
+    return stacked_reports(load_enriched(spark, data_dir), ZONES.read(spark, data_dir))
 
 
 TRIP_REPORT_SUITE_SQL = f"""{WITH_CLEAN_SQL}
@@ -124,8 +123,7 @@ GROUP BY GROUPING SETS ((trip_category), (pickup_hour), (pickup_borough), (picku
 
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue from each pickup borough to each drop-off borough."""
-    zones = load_zones(spark, data_dir)
-    return reports.borough_flows(clean_trips(TRIPS.read(spark, data_dir), zones), zones)
+    return reports.borough_flows(load_valid(spark, data_dir), ZONES.read(spark, data_dir))
 
 
 BOROUGH_FLOWS_SQL = f"""{WITH_CLEAN_SQL}

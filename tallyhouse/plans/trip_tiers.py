@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.trip_inputs import FARE_TIER_SQL, WITH_CLEAN_SQL, load_clean
-from tallyhouse.sources.tables import TRIPS
+from tallyhouse.plans.trip_inputs import FARE_TIER_SQL, WITH_CLEAN_SQL, load_valid
+from tallyhouse.sources.tables import TRIPS, ZONES
 from tallyhouse.trips import reports, tiers
 from tallyhouse.trips.tiers import FARE_TIERS
 
@@ -49,7 +49,7 @@ FROM (SELECT {FARE_TIER_SQL} AS fare_tier, count(*) AS num_trips FROM trips GROU
 
 def fare_tier_share_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each borough's trips and revenue divide among the fare tiers."""
-    return reports.fare_tier_shares(load_clean(spark, data_dir))
+    return reports.fare_tier_shares(load_valid(spark, data_dir), ZONES.read(spark, data_dir))
 
 
 FARE_TIER_SHARE_BY_BOROUGH_SQL = f"""{WITH_CLEAN_SQL}

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.trip_inputs import WITH_CLEAN_SQL, WITH_ENRICHED_SQL, WITH_VALID_SQL, load_zones
+from tallyhouse.plans.trip_inputs import WITH_CLEAN_SQL, WITH_ENRICHED_SQL, WITH_VALID_SQL
 from tallyhouse.plans.trip_reports import BOROUGH_TOTAL_ABOVE_FARE_SQL, FARE_THRESHOLDS
-from tallyhouse.sources.tables import TRIPS
+from tallyhouse.sources.tables import TRIPS, ZONES
 from tallyhouse.trips import views
 
 
 def _register_both_views(spark: SparkSession, data_dir: str) -> None:
-    views.register_views(TRIPS.read(spark, data_dir), load_zones(spark, data_dir))
+    views.register_views(TRIPS.read(spark, data_dir), ZONES.read(spark, data_dir))
 
 
 def sql_revenue_by_borough_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tallyhouse.sources.parquet import read_parquet, write_parquet
 from tallyhouse.sources.tables import TRIPS, literal_table
 from tallyhouse.streaming.files import Stream, append_to_table, arriving_files, start
 from tallyhouse.trips import cleaning, reports
-from tallyhouse.trips.measures import summarise
+from tallyhouse.trips.measures import CENTS, summarise
 from tallyhouse.trips.zones import read_zones
 
 
@@ -57,7 +57,8 @@ def follow_borough_summary(
     replaces the whole stored summary.
     """
     arriving = arriving_files(spark, trips, TRIPS.schema, files_per_batch)
-    summary = reports.borough_summary(cleaning.clean_trips(arriving, read_zones(spark, zones)))
+    clean = cleaning.clean_trips(arriving, read_zones(spark, zones))
+    summary = summarise(clean, reports.SUMMARY_KEYS, reports.SUMMARY_MEASURES, CENTS)
     table = table_location(output)
     if not folders.exists(spark, table):
         write_parquet(literal_table(spark, [], summary.schema), table)
@@ -82,8 +83,9 @@ def follow_hourly_zone_demand(
 
     def sums(batch: DataFrame) -> DataFrame:
         timed = cleaning.valid_trips(batch).where(F.col(cleaning.PICKUP_TIME).isNotNull())
-        by = [cleaning.pickup_date(), hour_start(cleaning.PICKUP_TIME).alias("hour_start"), "pulocationid"]
-        return summarise(timed, by, ["total_revenue"])
+        by = ["pickup_date", F.hour(cleaning.PICKUP_TIME).alias("pickup_hour"), "pulocationid"]
+        hours = summarise(cleaning.with_pickup_date(timed), by, ["total_revenue"])
+        return hours.withColumn("hour_start", hour_start("pickup_date", "pickup_hour"))
 
     writer = _add_each_batch(arriving_files(spark, trips, TRIPS.schema, files_per_batch), sums, table)
     return Stream(start(writer, output, every), lambda: table.read().drop("pickup_date"))
@@ -102,7 +104,8 @@ def follow_filter_loss(
     )
 
     def sums(batch: DataFrame) -> DataFrame:
-        return count_valid(batch, all_positive(cleaning.POSITIVE_COLUMNS), [cleaning.pickup_date(), "vendorid"])
+        dated = cleaning.with_pickup_date(batch)
+        return count_valid(dated, all_positive(cleaning.POSITIVE_COLUMNS), ["pickup_date", "vendorid"])
 
     writer = _add_each_batch(arriving_files(spark, trips, TRIPS.schema, files_per_batch), sums, table)
     return Stream(start(writer, output, every), lambda: with_loss(table.read()))

@@ -1,4 +1,4 @@
-"""From raw trips to the clean trips that reports start from. No step shuffles the trips.
+"""From raw trips to the trips that reports start from.
 
 *Valid* trips pass the positivity checks. *Enriched* trips are valid trips with derived columns.
 *Clean* trips are enriched trips with their pickup zone's names and no gaps in the added columns.
@@ -6,17 +6,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import Bands
 from tallyhouse.functions.clock import is_weekend
 from tallyhouse.functions.numeric import percent, round_half_up
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.quality import keep_positive
 
 PICKUP_TIME = "tpep_pickup_datetime"
 UNKNOWN = "Unknown"
 ZONE_ID = {"pickup": "pulocationid", "dropoff": "dolocationid"}
+PICKUP_NAMES = ("pickup_borough", "pickup_zone")
 
 # What must be above 0 in a valid trip.
 POSITIVE_COLUMNS = ("fare_amount", "trip_distance", "total_amount", "passenger_count")
@@ -26,9 +28,9 @@ DISTANCE_CATEGORIES = Bands((1, 5, 15), ("Short", "Medium", "Long", "Very Long")
 AIRPORT_ZONES = (132, 138)
 
 
-def pickup_date() -> Column:
-    """The wall-clock date on which the trip started."""
-    return F.col(PICKUP_TIME).cast("date").alias("pickup_date")
+def with_pickup_date(trips: DataFrame) -> DataFrame:
+    """Add ``pickup_date``: the wall-clock date on which the trip started."""
+    return trips.withColumn("pickup_date", F.col(PICKUP_TIME).cast("date"))
 
 
 def valid_trips(trips: DataFrame, positive: Sequence[str] = POSITIVE_COLUMNS) -> DataFrame:
@@ -59,14 +61,13 @@ def with_zone(trips: DataFrame, zones: DataFrame, end: str = "pickup") -> DataFr
 def fill_gaps(trips: DataFrame) -> DataFrame:
     """Call missing boroughs and zones 'Unknown', and take a null or NaN tip_pct as 0."""
     fillers = {f"{end}_{name}": UNKNOWN for end in ZONE_ID for name in ("borough", "zone")} | {"tip_pct": 0.0}
-    return trips.fillna({name: filler for name, filler in fillers.items() if name in trips.columns})
+    present = {name: fillers[name] for name in trips.columns if name in fillers}
+    return trips.fillna(present) if present else trips
 
 
-def clean_trips(
-    trips: DataFrame,
-    zones: DataFrame,
-    positive: Sequence[str] = POSITIVE_COLUMNS,
-    categories: Bands = DISTANCE_CATEGORIES,
-) -> DataFrame:
-    """Validate, enrich and name the pickup zone of raw trips, in a batch or a stream."""
-    return fill_gaps(with_zone(enrich(valid_trips(trips, positive), categories), zones))
+def clean_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Validate, enrich and name the pickup zone of raw trips, in a batch or a stream.
+
+    The trips are not shuffled, as long as the lookup is within the broadcast limit.
+    """
+    return fill_gaps(with_zone(enrich(valid_trips(trips)), broadcast_if_small(zones)))

@@ -1,32 +1,71 @@
-"""The measures that trip reports share, each defined once."""
+"""The measures that trip reports share, each defined once.
+
+A measure can be taken from trips, or from *subtotals* of trips, which hold the sums and counts
+behind it. Nulls are skipped and NaN spreads. Tasks aggregate before any shuffle, so a large group
+costs no more than a small one.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.trips.cleaning import PICKUP_NAMES, fill_gaps, with_zone
+
 CENTS = 2
 
-_MEASURES = {
-    "total_revenue": (F.sum, "total_amount"),
-    "total_fare": (F.sum, "fare_amount"),
-    "avg_fare": (F.avg, "fare_amount"),
-    "avg_tip_pct": (F.avg, "tip_pct"),
-    "avg_distance": (F.avg, "trip_distance"),
-}
+# The trip column that each measure adds up or averages.
+_SUMS = {"total_revenue": "total_amount", "total_fare": "fare_amount"}
+_MEANS = {"avg_fare": "fare_amount", "avg_tip_pct": "tip_pct", "avg_distance": "trip_distance"}
+
+
+def _named(measure: Column, name: str, decimals: int | None) -> Column:
+    return (measure if decimals is None else F.round(measure, decimals)).alias(name)
 
 
 def measures(names: Sequence[str], decimals: int | None = None) -> list[Column]:
-    """The aggregate ``num_trips`` followed by the named ones. Nulls are skipped and NaN spreads."""
-    aggregates = [F.count("*").alias("num_trips")]
-    for name in names:
-        function, column = _MEASURES[name]
-        aggregates.append((function(column) if decimals is None else F.round(function(column), decimals)).alias(name))
-    return aggregates
+    """Aggregates of trips: ``num_trips``, followed by the named measures."""
+    named = [_named(F.avg(_MEANS[name]) if name in _MEANS else F.sum(_SUMS[name]), name, decimals) for name in names]
+    return [F.count("*").alias("num_trips"), *named]
 
 
 def summarise(
     trips: DataFrame, by: Sequence[Column | str], names: Sequence[str] = (), decimals: int | None = None
 ) -> DataFrame:
-    """``measures`` for each group. Tasks aggregate before the shuffle, so a large group costs no more."""
+    """``num_trips`` and the named measures for each group of trips."""
     return trips.groupBy(*by).agg(*measures(names, decimals))
+
+
+def subtotals(trips: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """For each group what ``roll_up`` needs to give the named measures for any coarser grouping."""
+    sums = [F.sum((_SUMS | _MEANS)[name]).alias(f"{name}_sum") for name in names]
+    counts = [F.count(_MEANS[name]).alias(f"{name}_count") for name in names if name in _MEANS]
+    return trips.groupBy(*by).agg(F.count("*").alias("num_trips"), *sums, *counts)
+
+
+def rolled_up(name: str, decimals: int | None = None) -> Column:
+    """A measure as an aggregate of subtotals."""
+    total = F.sum(f"{name}_sum")
+    return _named(F.try_divide(total, F.sum(f"{name}_count")) if name in _MEANS else total, name, decimals)
+
+
+def roll_up(parts: DataFrame, by: Sequence[str], names: Sequence[str], decimals: int | None = None) -> DataFrame:
+    """What ``summarise`` gives for the trips behind the subtotals ``parts``."""
+    return parts.groupBy(*by).agg(F.sum("num_trips").alias("num_trips"), *(rolled_up(name, decimals) for name in names))
+
+
+def zone_subtotals(trips: DataFrame, zones: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The ``subtotals`` that the trips would give once named and with gaps filled, by ``by`` and pickup zone.
+
+    The trips are summed per zone id first and only the sums meet the lookup. That saves a third of
+    the work of naming every trip, and leaves no busy zone to skew the join.
+    """
+    keys = ["pulocationid", *(name for name in by if name not in ("pulocationid", *PICKUP_NAMES))]
+    return fill_gaps(with_zone(subtotals(fill_gaps(trips), keys, names), zones))
+
+
+def summarise_by_zone(
+    trips: DataFrame, zones: DataFrame, by: Sequence[str], names: Sequence[str], decimals: int | None = None
+) -> DataFrame:
+    """``summarise`` for trips that lack the ``pickup_borough`` or ``pickup_zone`` named in ``by``."""
+    return roll_up(zone_subtotals(trips, zones, by, names), by, names, decimals)

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_per_key
 from tallyhouse.operators.ranking import leading_values, rank_within, share_within
 from tallyhouse.sources.workspace import checkpoint
-from tallyhouse.trips.cleaning import PICKUP_TIME, UNKNOWN
-from tallyhouse.trips.measures import CENTS, summarise
+from tallyhouse.trips.cleaning import PICKUP_NAMES, PICKUP_TIME, UNKNOWN
+from tallyhouse.trips.measures import CENTS, rolled_up, subtotals, summarise, summarise_by_zone
 
 # Borough names that stand for no part of the city, and are left out of rankings by borough.
 UNRANKED_BOROUGHS = (UNKNOWN, "EWR")
 
 
-def _in_ranked_boroughs(clean: DataFrame) -> DataFrame:
-    return clean.where(~F.col("pickup_borough").isin(*UNRANKED_BOROUGHS))
+def _in_ranked_boroughs(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("pickup_borough").isin(*UNRANKED_BOROUGHS))
 
 
 def most_expensive_trips(clean: DataFrame, count: int = 10) -> DataFrame:
@@ -34,10 +34,8 @@ def top_trips_per_borough(clean: DataFrame, count: int = 5) -> DataFrame:
         "pickup_borough", "pickup_zone", "trip_distance", "fare_amount", "total_amount"
     )
     keys = ["pickup_borough", "total_amount"]
-    tallies = checkpoint(summarise(trips, keys, ["total_fare"]))
-    averages = tallies.groupBy("pickup_borough").agg(
-        F.round(F.sum("total_fare") / F.sum("num_trips"), CENTS).alias("borough_avg_fare")
-    )
+    tallies = checkpoint(subtotals(trips, keys, ["avg_fare"]))
+    averages = tallies.groupBy("pickup_borough").agg(rolled_up("avg_fare", CENTS).alias("borough_avg_fare"))
     leaders = leading_values(tallies, ["pickup_borough"], "total_amount", "num_trips", count, "rank_in_borough")
     top_trips = join_per_key(trips, checkpoint(leaders.join(averages, "pickup_borough")), keys)
     # Sorting samples its input first; the rebalance keeps that from scanning the trips again. The
@@ -46,11 +44,9 @@ def top_trips_per_borough(clean: DataFrame, count: int = 5) -> DataFrame:
     return top_trips.hint("rebalance").orderBy(*order, F.spark_partition_id())
 
 
-def top_zones_per_borough(clean: DataFrame, count: int = 5) -> DataFrame:
+def top_zones_per_borough(valid: DataFrame, zones: DataFrame, count: int = 5) -> DataFrame:
     """Each borough's pickup zones down to rank ``count`` by trips, with revenue and share."""
-    per_zone = summarise(
-        _in_ranked_boroughs(clean), ["pulocationid", "pickup_borough", "pickup_zone"], ["total_revenue"]
-    )
+    per_zone = _in_ranked_boroughs(summarise_by_zone(valid, zones, ["pulocationid", *PICKUP_NAMES], ["total_revenue"]))
     return per_zone.withColumns(
         {
             "share_of_borough": share_within("num_trips", ["pickup_borough"]),

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import Bands
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ranking import share_within
 from tallyhouse.operators.sketches import approx_quantiles
 from tallyhouse.trips.cleaning import DISTANCE_CATEGORIES, fill_gaps, with_zone
-from tallyhouse.trips.measures import CENTS, summarise
+from tallyhouse.trips.measures import CENTS, roll_up, rolled_up, subtotals, summarise, summarise_by_zone, zone_subtotals
 from tallyhouse.trips.tiers import FARE_TIERS, tier_by_cuts
 
 SUMMARY_KEYS = ("pickup_borough", "trip_category")
@@ -17,9 +18,9 @@ SUMMARY_MEASURES = ("total_revenue", "avg_fare", "avg_tip_pct", "avg_distance")
 FARE_PERCENTILES = (25, 50, 75, 95, 99)
 
 
-def borough_summary(clean: DataFrame, names: Sequence[str] = SUMMARY_MEASURES) -> DataFrame:
+def borough_summary(enriched: DataFrame, zones: DataFrame, names: Sequence[str] = SUMMARY_MEASURES) -> DataFrame:
     """Trips, revenue and averages by pickup borough and distance category, unsorted."""
-    return summarise(clean, SUMMARY_KEYS, names, CENTS)
+    return summarise_by_zone(enriched, zones, SUMMARY_KEYS, names, CENTS)
 
 
 def borough_summary_order() -> list[Column]:
@@ -40,7 +41,8 @@ def hourly_demand(enriched: DataFrame) -> DataFrame:
 
 def revenue_by_borough(enriched: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and average tip for each pickup borough; trips without one have a null borough."""
-    report = summarise(with_zone(enriched, zones), ["pickup_borough"], ["total_revenue", "avg_tip_pct"], CENTS)
+    names = ["total_revenue", "avg_tip_pct"]
+    report = roll_up(with_zone(subtotals(enriched, ["pulocationid"], names), zones), ["pickup_borough"], names, CENTS)
     return report.orderBy(F.desc("total_revenue"), "pickup_borough")
 
 
@@ -55,28 +57,33 @@ def trips_without_zone(valid: DataFrame, zones: DataFrame) -> DataFrame:
     return unnamed.withColumn("all_without_zone", unnamed.agg(F.sum("num_trips")).scalar())
 
 
-def avg_fare_pivot(clean: DataFrame, categories: Sequence[str] = DISTANCE_CATEGORIES.names) -> DataFrame:
+def avg_fare_pivot(
+    enriched: DataFrame, zones: DataFrame, categories: Sequence[str] = DISTANCE_CATEGORIES.names
+) -> DataFrame:
     """Average fare with one row per pickup borough and one column per distance category."""
-    grid = clean.groupBy("pickup_borough").pivot("trip_category", list(categories))
+    parts = zone_subtotals(enriched, zones, SUMMARY_KEYS, ["avg_fare"])
+    grid = parts.groupBy("pickup_borough").pivot("trip_category", list(categories)).agg(rolled_up("avg_fare", CENTS))
     headings = {name: f"avg_fare_{name.lower().replace(' ', '_')}" for name in categories}
-    return grid.agg(F.round(F.avg("fare_amount"), CENTS)).withColumnsRenamed(headings).orderBy("pickup_borough")
+    return grid.withColumnsRenamed(headings).orderBy("pickup_borough")
 
 
-def total_above_fare(clean: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+def total_above_fare(valid: DataFrame, zones: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Each borough's takings from trips with a fare strictly above each threshold, in one pass."""
     fare = F.col("fare_amount")
-    return (
-        clean.where(fare > min(thresholds))
+    above = (
+        valid.where(fare > min(thresholds))
         .withColumn("fare_threshold", F.explode(F.lit(sorted(set(thresholds)))))
         .where(fare > F.col("fare_threshold"))
-        .groupBy("fare_threshold", "pickup_borough")
-        .agg(F.sum("total_amount").alias("total"))
     )
+    by = ["fare_threshold", "pickup_borough"]
+    return summarise_by_zone(above, zones, by, ["total_revenue"]).select(*by, F.col("total_revenue").alias("total"))
 
 
-def borough_flows(clean: DataFrame, zones: DataFrame) -> DataFrame:
+def borough_flows(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue from each borough to each, with their share of the borough's pickups."""
-    both_ends = fill_gaps(with_zone(clean, zones, "dropoff"))
+    # Pairs of zones are too many for a task to gain by summing them first, so every trip is named.
+    lookup = broadcast_if_small(zones)
+    both_ends = fill_gaps(with_zone(with_zone(valid, lookup, "pickup"), lookup, "dropoff"))
     flows = summarise(both_ends, ["pickup_borough", "dropoff_borough"], ["total_revenue", "avg_distance"])
     return flows.withColumn("share_of_pickups", share_within("num_trips", ["pickup_borough"]))
 
@@ -87,9 +94,9 @@ def airport_weekend_summary(enriched: DataFrame) -> DataFrame:
     return summarise(enriched, by, ["total_revenue", "avg_fare", "avg_distance"])
 
 
-def fare_tier_shares(clean: DataFrame, tiers: Bands = FARE_TIERS) -> DataFrame:
+def fare_tier_shares(valid: DataFrame, zones: DataFrame, tiers: Bands = FARE_TIERS) -> DataFrame:
     """How each borough's trips and revenue divide among the fare tiers."""
-    report = summarise(tier_by_cuts(clean, tiers), ["pickup_borough", "fare_tier"], ["total_revenue"])
+    report = summarise_by_zone(tier_by_cuts(valid, tiers), zones, ["pickup_borough", "fare_tier"], ["total_revenue"])
     return report.withColumn("share_of_borough", share_within("num_trips", ["pickup_borough"]))
 
 

@@ -7,7 +7,7 @@ from tallyhouse.operators.joins import join_per_key
 from tallyhouse.operators.ranking import top_with_ties
 from tallyhouse.operators.sketches import approx_distinct
 from tallyhouse.sources.workspace import checkpoint
-from tallyhouse.trips.cleaning import PICKUP_TIME, fill_gaps, pickup_date, with_zone
+from tallyhouse.trips.cleaning import PICKUP_TIME, fill_gaps, with_pickup_date, with_zone
 from tallyhouse.trips.measures import summarise
 
 ROUTE = ("pulocationid", "dolocationid")
@@ -41,5 +41,5 @@ def fare_against_route_average(valid: DataFrame) -> DataFrame:
 def routes_per_day(valid: DataFrame) -> DataFrame:
     """Each day's exact number of trips and estimated number of different routes."""
     route_hash = F.when(_has_route(), F.xxhash64(*ROUTE))
-    days = approx_distinct(valid.select(pickup_date(), *ROUTE), ["pickup_date"], route_hash)
+    days = approx_distinct(with_pickup_date(valid), ["pickup_date"], route_hash)
     return days.withColumnsRenamed({"num_rows": "num_trips", "num_distinct": "approx_routes"})

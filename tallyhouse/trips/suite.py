@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.caching import held
 from tallyhouse.sources.workspace import checkpoint
-from tallyhouse.trips.measures import CENTS, summarise
+from tallyhouse.trips.measures import CENTS, roll_up, zone_subtotals
 
 DIMENSIONS = ("pickup_borough", "trip_category", "pickup_hour")
+MEASURES = ("total_revenue", "avg_fare")
 REPORTS = {
     "category": ("trip_category",),
     "hour": ("pickup_hour",),
@@ -21,27 +22,19 @@ REPORTS = {
 
 
 @contextmanager
-def report_suite(clean: DataFrame) -> Iterator[dict[str, DataFrame]]:
+def report_suite(enriched: DataFrame, zones: DataFrame) -> Iterator[dict[str, DataFrame]]:
     """The ``REPORTS`` by name, to be used within the block; the held copy is released after it.
 
     What is held is the clean trips summed by all dimensions together. That answers every report
     and, unlike the trips themselves, stays small.
     """
-    with held(summarise(clean, DIMENSIONS, ["total_revenue", "total_fare"])) as cells:
-        yield {name: _roll_up(cells, by) for name, by in REPORTS.items()}
+    with held(zone_subtotals(enriched, zones, DIMENSIONS, MEASURES)) as cells:
+        yield {name: roll_up(cells, by, MEASURES, CENTS) for name, by in REPORTS.items()}
 
 
-def _roll_up(cells: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    return cells.groupBy(*by).agg(
-        F.sum("num_trips").alias("num_trips"),
-        F.round(F.sum("total_revenue"), CENTS).alias("total_revenue"),
-        F.round(F.sum("total_fare") / F.sum("num_trips"), CENTS).alias("avg_fare"),
-    )
-
-
-def stacked_reports(clean: DataFrame) -> DataFrame:
+def stacked_reports(enriched: DataFrame, zones: DataFrame) -> DataFrame:
     """All the reports in one table, named in ``report``; dimensions that a report lacks are null."""
-    with report_suite(clean) as reports:
+    with report_suite(enriched, zones) as reports:
         named = [report.withColumn("report", F.lit(name)) for name, report in reports.items()]
         stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
-        return checkpoint(stacked.select("report", *DIMENSIONS, "num_trips", "total_revenue", "avg_fare"))
+        return checkpoint(stacked.select("report", *DIMENSIONS, "num_trips", *MEASURES))

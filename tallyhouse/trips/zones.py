@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small, require_unique
+from tallyhouse.operators.joins import require_unique
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.csv_lines import parse_quoted
 from tallyhouse.sources.parquet import is_parquet
@@ -13,17 +13,16 @@ ZONE_FILE_SCHEMA = "locationid int, borough string, zone string, service_zone st
 
 
 def read_zones(spark: SparkSession, location: str) -> DataFrame:
-    """The lookup, marked for broadcast if its size allows.
+    """The lookup, with one row per locationid.
 
-    A ``.parquet`` table is the stored lookup, keyed by locationid. Anything else is a delivered
-    CSV file with header, and is refused if it repeats an id.
+    A ``.parquet`` table is the stored lookup. Anything else is a delivered CSV file with header,
+    and is refused if it repeats an id.
     """
     if is_parquet(location):
-        zones = spark.read.schema(ZONES.schema).parquet(location)
-    else:
-        zones = read_csv(spark, location, ZONES.schema)
-        require_unique(zones, "locationid")
-    return broadcast_if_small(zones)
+        return spark.read.schema(ZONES.schema).parquet(location)
+    zones = read_csv(spark, location, ZONES.schema)
+    require_unique(zones, "locationid")
+    return zones
 
 
 def parse_zone_lines(lines: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from tallyhouse.operators.ranking import top_with_ties
 from tallyhouse.operators.running_totals import falling_stretches, quantile_cuts, running_totals, sorted_stretches
 from tallyhouse.operators.splits import split_sizes, with_split
 from tallyhouse.plans.census_profiles import train_test_split
-from tallyhouse.plans.trip_inputs import load_clean
-from tallyhouse.sources.tables import CENSUS, TRIPS, literal_table
+from tallyhouse.plans.trip_inputs import load_enriched
+from tallyhouse.sources.tables import CENSUS, TRIPS, ZONES, literal_table
 from tallyhouse.trips.suite import report_suite
 from tests.helpers import assert_rows, nothing_is_cached, plan_of, rows_of
 
@@ -81,7 +81,8 @@ def test_kept_and_rejected_rows_together_are_the_table(spark, awkward_dir, colum
 
 
 def test_the_report_suite_serves_from_its_copy_and_releases_it_after_a_failure(spark, tiny_dir):
-    with pytest.raises(ZeroDivisionError), report_suite(load_clean(spark, tiny_dir)) as reports:
+    suite = report_suite(load_enriched(spark, tiny_dir), ZONES.read(spark, tiny_dir))
+    with pytest.raises(ZeroDivisionError), suite as reports:
         assert all("InMemoryTableScan" in plan_of(report) for report in reports.values())
         reports["hour"].count() / 0
     assert nothing_is_cached(spark)

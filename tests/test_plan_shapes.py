@@ -51,13 +51,32 @@ def test_row_by_row_queries_neither_shuffle_nor_leave_the_jvm(plan, name):
     assert "Python" not in text
 
 
-def test_the_summary_broadcasts_the_zones_and_shuffles_only_partial_sums(plan):
-    text = plan("borough_category_summary")
+@pytest.mark.parametrize("name", ["borough_flows", "sql_borough_total_above_fare"])
+def test_reports_that_name_each_trip_broadcast_the_zones_and_shuffle_only_partial_sums(plan, name):
+    text = plan(name)
     assert "BroadcastHashJoin LeftOuter BuildRight" in text
     assert "partial_sum(total_amount" in text
     assert _shuffles(text) <= 2
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "borough_category_summary",
+        "revenue_by_borough",
+        "avg_fare_pivot",
+        "borough_total_above_fare",
+        "fare_tier_share_by_borough",
+        "top_zones_per_borough",
+    ],
+)
+def test_borough_reports_sum_the_trips_before_any_join_or_shuffle(plan, name):
+    before_first_sum, _ = plan(name).split("partial_sum(", maxsplit=1)
+    steps = re.findall(r"^\(\d+\) (\w+)", before_first_sum, re.MULTILINE)
+    assert steps[-1] == "HashAggregate"
+    assert set(steps[:-1]) <= {"Scan", "Filter", "Project", "Generate"}
+
+
 @pytest.mark.parametrize("name", ["sql_rank_in_borough", "top_trips_per_borough"])
 def test_trips_are_ranked_without_a_window_over_them(plan, name):
     windows = [step for step in plan(name).split("\n\n") if re.match(r"\(\d+\) Window", step.strip())]
