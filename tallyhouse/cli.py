@@ -1,4 +1,4 @@
-"""The command line: one subcommand for each job and stream, and ``query`` for the named queries."""
+"""The command line: a subcommand for each job and stream, for the named queries and for SQL."""
 
 import argparse
 import inspect
@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import census, gradients, income, matrix, trips, zones
 from tallyhouse.plans import catalog
@@ -15,19 +15,39 @@ from tallyhouse.sources.parquet import write_parquet
 from tallyhouse.streaming import income as income_streams
 from tallyhouse.streaming import trips as trip_streams
 from tallyhouse.streaming.files import Stream
+from tallyhouse.trips.views import register_views
+from tallyhouse.trips.zones import read_zones
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None, show: int = 40) -> None:
-    """Run a named query over a folder of tables; store its rows as Parquet, or show the first ones."""
-    rows = catalog()[name](spark, data_dir)
+def _deliver(rows: DataFrame, output: str | None, show: int) -> None:
     if output:
         write_parquet(rows, output)
     else:
         rows.show(show, truncate=40)
 
 
+def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None, show: int = 40) -> None:
+    """Run a named query over a folder of tables; store its rows as Parquet, or show the first ones."""
+    _deliver(catalog()[name](spark, data_dir), output, show)
+
+
+def explain(spark: SparkSession, name: str, data_dir: str, mode: str = "formatted") -> None:
+    """Show the columns and the plan of a named query's result. Any fits and writes that lead up to it are run."""
+    rows = catalog()[name](spark, data_dir)
+    rows.printSchema()
+    rows.explain(mode)
+
+
+def ask(spark: SparkSession, statement: str, trips: str, zones: str, output: str | None = None, show: int = 40) -> None:
+    """Answer an SQL statement on the views clean_trips and zones; store its rows, or show the first ones."""
+    register_views(spark.read.parquet(trips), read_zones(spark, zones))
+    _deliver(spark.sql(statement), output, show)
+
+
 COMMANDS: tuple[Callable, ...] = (
     query,
+    explain,
+    ask,
     trips.publish_borough_summary,
     trips.publish_quick_summary,
     trips.export_zone_revenue,
@@ -66,7 +86,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             type=int if is_number else str,
             required=is_required,
             default=None if is_required else parameter.default,
-            choices=catalog() if (command, parameter.name) == (query, "name") else None,
+            choices=catalog() if command in (query, explain) and parameter.name == "name" else None,
             metavar=parameter.name.upper(),
         )
 

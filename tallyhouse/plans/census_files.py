@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.census.records import FIELD_NAMES, NUMERIC_COLUMNS
 from tallyhouse.jobs.census import prepare_census, quarantine_census_lines
-from tallyhouse.sources.csv_lines import infer_types
+from tallyhouse.sources.csv_lines import infer_types, parse_inferred
 from tallyhouse.sources.tables import CENSUS_LINES
 from tallyhouse.sources.workspace import scratch_folder
 
@@ -73,3 +73,8 @@ FROM (SELECT unnest({list(FIELD_NAMES)}) AS column_name, unnest(range(15)) AS or
 LEFT JOIN ranked USING (column_name, ordinal)
 GROUP BY column_name, ordinal
 """
+
+
+def census_csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every census line of 15 fields under the inferred types, so that no odd value costs a line."""
+    return parse_inferred(CENSUS_LINES.read(spark, data_dir), FIELD_NAMES)

@@ -111,6 +111,23 @@ def test_the_command_line_runs_jobs_streams_and_queries(spark, tiny_dir, tmp_pat
     cli.main(["query", "--name", "hourly_demand", "--data-dir", tiny_dir], spark)
     assert "pickup_hour" in capsys.readouterr().out
 
+    cli.main(["explain", "--name", "hourly_demand", "--data-dir", tiny_dir], spark)
+    assert "PushedFilters" in capsys.readouterr().out
+
+
+def test_the_command_line_answers_an_analysts_own_statement(spark, awkward_dir, tmp_path):
+    statement = """
+        SELECT pickup_borough, pickup_zone, trip_distance, fare_amount, total_amount,
+               rank() OVER (PARTITION BY pickup_borough ORDER BY total_amount DESC) AS place,
+               round(avg(fare_amount) OVER (PARTITION BY pickup_borough), 2) AS usual_fare
+        FROM clean_trips
+        WHERE pickup_borough NOT IN ('Unknown', 'EWR')
+    """
+    inputs = ["--trips", TRIPS.location(awkward_dir), "--zones", ZONES.location(awkward_dir)]
+    cli.main(["ask", "--statement", statement, *inputs, "--output", str(tmp_path)], spark)
+    expected = rows_of(catalog()["sql_rank_in_borough"](spark, awkward_dir))
+    assert_rows(spark.read.parquet(str(tmp_path)), expected, cent_columns=["usual_fare"])
+
 
 @pytest.mark.parametrize("arguments, names", [([], ["query", "compare-models"]), (["query"], catalog())])
 def test_help_lists_commands_and_queries(capsys, arguments, names):

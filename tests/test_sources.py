@@ -6,13 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.plans import census_files
 from tallyhouse.sources.csv_files import read_csv, write_single_csv
 from tallyhouse.sources.csv_lines import parse_inferred
 from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.parquet import publish_parquet
-from tallyhouse.sources.tables import NUMBERED_LINES, literal_table
+from tallyhouse.sources.tables import CENSUS_LINES, NUMBERED_LINES, literal_table
 from tallyhouse.sources.workspace import scratch_folder, shared_folder
-from tests.helpers import assert_rows, rows_of, settings
+from tests.helpers import assert_rows, rows_of, run_sql, settings
 
 # Made-up names that a careless CSV dialect would damage.
 NAMES = ["a,b", " x ", 'say "hi"', "", None, "a\nb", "a\r\nb", "back\\", '\\"', "#1", "灯台", "\t", '"', "\\N", "null"]
@@ -68,6 +69,22 @@ def test_inferred_types_are_the_narrowest_that_hold_every_value(spark):
     assert rows_of(parsed) == [(0, 1, 2, 3.0, "4", None), (1, -5, 9999999999, 25.0, "x", None)]
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_loading_under_inferred_types_loses_no_value(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    loaded = census_files.census_csv_inferred_load(spark, data_dir)
+    inferred = run_sql(f"{census_files.CENSUS_CSV_INFERRED_TYPES_SQL} ORDER BY ordinal", data_dir)
+    assert loaded.dtypes[1:] == rows_of(inferred.select(["column_name", "inferred_type"]))
+
+    readers = [{"double": float, "string": str}.get(kind, int) for _, kind in loaded.dtypes[1:]]
+    expected = []
+    for line_id, line in rows_of(CENSUS_LINES.read(spark, data_dir)):
+        fields = [field.strip(" ") for field in line.split(",")]
+        if len(fields) == len(readers):
+            expected.append((line_id, *(read(field) if field else None for read, field in zip(readers, fields))))
+    assert_rows(loaded, expected)
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second
