@@ -151,15 +151,20 @@ def _join_segments(roots: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 
 def hand_to_workers(per_round: DataFrame, gradients: DataFrame) -> DataFrame:
     """Repeat each round's single row of ``per_round`` for every worker that ``gradients`` has in it."""
-    teams = gradients.groupBy("round_id", _floor_div(F.col("worker"), TEAM_SIZE).alias("_team")).agg(
-        F.collect_set("worker").alias("_workers")
+    team = _floor_div(F.col("worker"), TEAM_SIZE)
+    teams = gradients.groupBy("round_id", team.alias("_team")).agg(F.collect_set("worker").alias("_workers"))
+    # Most rounds have only team 0, so the search for further teams can skip most of the files.
+    further = (
+        gradients.where(~F.col("worker").between(0, TEAM_SIZE - 1))
+        .groupBy("round_id")
+        .agg(F.collect_set(team).alias("_further"))
     )
-    payload = [name for name in per_round.columns if name != "round_id"]
-    return (
-        teams.join(per_round.hint("merge"), "round_id")
-        .repartition("round_id", "_team")
-        .select("round_id", F.explode("_workers").alias("worker"), *payload)
+    copies = per_round.join(further.hint("merge"), "round_id", "left").select(
+        *per_round.columns, F.explode(F.array_append(F.coalesce("_further", F.array()), 0)).alias("_team")
     )
+    payload = [name for name in per_round.columns if name != "round_id"]
+    served = teams.join(copies.hint("merge"), ["round_id", "_team"])
+    return served.select("round_id", F.explode("_workers").alias("worker"), *payload)
 
 
 def broadcast_from_root(gradients: DataFrame) -> DataFrame:

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallyhouse.operators.salting import SALT, hot_keys, join_null_safe, with_every_salt, with_salt
-from tallyhouse.settings import broadcast_limit, shuffle_partitions
+from tallyhouse.settings import broadcast_limit
 
 _WORD_BYTES = 8
 _FEW_ROWS = 1000
-_PIECES_PER_PARTITION = 4
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column | int:
@@ -49,11 +48,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return sum(size for (size,) in found) <= broadcast_limit(table.sparkSession)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table with a broadcast hint if it is within the limit, else unchanged."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 def require_unique(lookup: DataFrame, key: str) -> None:
     """Raise if a non-null key occurs twice, since a join on it would multiply rows."""
     counts = lookup.where(F.col(key).isNotNull()).groupBy(key).count()
@@ -62,13 +56,25 @@ def require_unique(lookup: DataFrame, key: str) -> None:
         raise ValueError(f"the lookup repeats values of {key}, such as {sorted(examples)}")
 
 
+def _require_inner_or_left(how: str) -> None:
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, small: bool = False) -> DataFrame:
-    """Join on a shared key column.
+    """Add the lookup's other columns by a shared key column; a null key matches nothing.
 
-    ``small`` declares the lookup worth broadcasting, which is done once its size bears that
-    out. Otherwise Spark chooses the strategy. The rows are the same either way.
+    ``small`` declares the lookup worth broadcasting, which is done once its size bears that out;
+    if it does not, frequent keys are salted. Otherwise Spark chooses the strategy, as it also does
+    for a stream, whose keys cannot be counted beforehand. The rows are the same either way.
     """
-    return rows.join(broadcast_if_small(lookup) if small else lookup, key, how)
+    _require_inner_or_left(how)
+    columns = [*rows.columns, *(name for name in lookup.columns if name != key)]
+    if small and fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
+    elif small and not rows.isStreaming:
+        return join_salted(rows, lookup.dropna(subset=key), [key], how)
+    return rows.join(lookup, key, how).select(*columns)
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -78,8 +84,7 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     that none of them fills a task. ``per_key`` is read more than once: pass a stored or
     checkpointed table.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    _require_inner_or_left(how)
     if fits_broadcast(per_key):
         return join_null_safe(rows, F.broadcast(per_key), keys, how)
     return join_salted(rows, per_key, keys, how)
@@ -87,6 +92,6 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
 
 def join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``join_per_key`` for a table that is too large to broadcast. A first pass finds the frequent keys."""
-    hot = hot_keys(rows, keys, _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    hot = hot_keys(rows, keys)
     copies = with_every_salt(per_key, hot).hint("merge")
     return join_null_safe(with_salt(rows, hot), copies, [*keys, SALT], how).drop(SALT)

@@ -5,17 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.settings import shuffle_partitions
 from tallyhouse.sources.workspace import checkpoint
 
 SALT = "_salt"
 _SALTS = "_salts"
+_PIECES_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], pieces: int | None = None) -> DataFrame:
     """The keys that hold more than one of ``pieces`` even parts of the rows, and how many each holds.
 
     There are fewer such keys than ``pieces``, however large the table is, so they can be broadcast.
+    By default there are a few pieces for each shuffle partition.
     """
+    pieces = pieces or _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     salts = counts.select(*keys, F.ceil(share * pieces).cast("int").alias(_SALTS))

@@ -1,5 +1,8 @@
 """Session settings that the library reads, and a session for the command line."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_LIMIT = "spark.tallyhouse.broadcastLimitBytes"
@@ -17,6 +20,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def command_line_session(app_name: str) -> SparkSession:
     """A session for one command. Master, memory and parallelism are left to ``spark-submit``."""
     return (

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.clock import hour_start
 from tallyhouse.operators.quality import all_positive, count_valid, with_loss
+from tallyhouse.settings import overridden
 from tallyhouse.sources import folders
 from tallyhouse.sources.merged_table import MergedTable, table_location
 from tallyhouse.sources.parquet import read_parquet, write_parquet
@@ -22,6 +23,9 @@ from tallyhouse.trips import cleaning, reports
 from tallyhouse.trips.measures import CENTS, summarise
 from tallyhouse.trips.zones import read_zones
 
+# Spark commits a state store per shuffle partition in every batch; a few dozen groups need few of them.
+_SUMMARY_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def _add_each_batch(trips: DataFrame, sums: Callable[[DataFrame], DataFrame], table: MergedTable) -> DataStreamWriter:
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -65,8 +69,9 @@ def follow_borough_summary(
     writer = summary.writeStream.outputMode("complete").foreachBatch(
         lambda rows, _: write_parquet(rows, table, rebalance=True)
     )
-    order = reports.borough_summary_order()
-    return Stream(start(writer, output, every), lambda: read_parquet(spark, table, summary.schema).orderBy(order))
+    with overridden(spark, _SUMMARY_STATE):
+        query = start(writer, output, every)
+    return Stream(query, lambda: read_parquet(spark, table, summary.schema).orderBy(reports.borough_summary_order()))
 
 
 def follow_hourly_zone_demand(

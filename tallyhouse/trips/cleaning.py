@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bands import Bands
 from tallyhouse.functions.clock import is_weekend
 from tallyhouse.functions.numeric import percent, round_half_up
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.quality import keep_positive
 
 PICKUP_TIME = "tpep_pickup_datetime"
@@ -51,11 +51,15 @@ def enrich(trips: DataFrame, categories: Bands = DISTANCE_CATEGORIES) -> DataFra
     )
 
 
-def with_zone(trips: DataFrame, zones: DataFrame, end: str = "pickup") -> DataFrame:
-    """Add ``<end>_borough`` and ``<end>_zone``, for 'pickup' or 'dropoff'; null where the lookup has none."""
+def with_zone(rows: DataFrame, zones: DataFrame, end: str = "pickup", *, summed: bool = False) -> DataFrame:
+    """Add ``<end>_borough`` and ``<end>_zone``, for 'pickup' or 'dropoff'; null where the lookup has none.
+
+    Trips are not shuffled as long as the lookup is within the broadcast limit. Rows that are
+    already ``summed`` per zone are few and even, so their join is left to Spark.
+    """
     key = ZONE_ID[end]
     names = zones.selectExpr(f"locationid AS {key}", f"borough AS {end}_borough", f"zone AS {end}_zone")
-    return trips.join(names, key, "left").select(*trips.columns, f"{end}_borough", f"{end}_zone")
+    return join_lookup(rows, names, key, "left", small=not summed)
 
 
 def fill_gaps(trips: DataFrame) -> DataFrame:
@@ -66,8 +70,5 @@ def fill_gaps(trips: DataFrame) -> DataFrame:
 
 
 def clean_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Validate, enrich and name the pickup zone of raw trips, in a batch or a stream.
-
-    The trips are not shuffled, as long as the lookup is within the broadcast limit.
-    """
-    return fill_gaps(with_zone(enrich(valid_trips(trips)), broadcast_if_small(zones)))
+    """Validate, enrich and name the pickup zone of raw trips, in a batch or a stream."""
+    return fill_gaps(with_zone(enrich(valid_trips(trips)), zones))

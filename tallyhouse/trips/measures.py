@@ -61,7 +61,7 @@ def zone_subtotals(trips: DataFrame, zones: DataFrame, by: Sequence[str], names:
     the work of naming every trip, and leaves no busy zone to skew the join.
     """
     keys = ["pulocationid", *(name for name in by if name not in ("pulocationid", *PICKUP_NAMES))]
-    return fill_gaps(with_zone(subtotals(fill_gaps(trips), keys, names), zones))
+    return fill_gaps(with_zone(subtotals(fill_gaps(trips), keys, names), zones, summed=True))
 
 
 def summarise_by_zone(

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import Bands
-from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ranking import share_within
 from tallyhouse.operators.sketches import approx_quantiles
 from tallyhouse.trips.cleaning import DISTANCE_CATEGORIES, fill_gaps, with_zone
@@ -42,8 +41,8 @@ def hourly_demand(enriched: DataFrame) -> DataFrame:
 def revenue_by_borough(enriched: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and average tip for each pickup borough; trips without one have a null borough."""
     names = ["total_revenue", "avg_tip_pct"]
-    report = roll_up(with_zone(subtotals(enriched, ["pulocationid"], names), zones), ["pickup_borough"], names, CENTS)
-    return report.orderBy(F.desc("total_revenue"), "pickup_borough")
+    parts = with_zone(subtotals(enriched, ["pulocationid"], names), zones, summed=True)
+    return roll_up(parts, ["pickup_borough"], names, CENTS).orderBy(F.desc("total_revenue"), "pickup_borough")
 
 
 def trips_without_zone(valid: DataFrame, zones: DataFrame) -> DataFrame:
@@ -82,8 +81,7 @@ def total_above_fare(valid: DataFrame, zones: DataFrame, thresholds: Sequence[fl
 def borough_flows(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue from each borough to each, with their share of the borough's pickups."""
     # Pairs of zones are too many for a task to gain by summing them first, so every trip is named.
-    lookup = broadcast_if_small(zones)
-    both_ends = fill_gaps(with_zone(with_zone(valid, lookup, "pickup"), lookup, "dropoff"))
+    both_ends = fill_gaps(with_zone(with_zone(valid, zones, "pickup"), zones, "dropoff"))
     flows = summarise(both_ends, ["pickup_borough", "dropoff_borough"], ["total_revenue", "avg_distance"])
     return flows.withColumn("share_of_pickups", share_within("num_trips", ["pickup_borough"]))
 

@@ -21,7 +21,7 @@ def top_routes(valid: DataFrame, zones: DataFrame, count: int = 10) -> DataFrame
     """The routes down to rank ``count`` by trips, ties included, with both zone names."""
     routes = checkpoint(summarise(valid.where(_has_route()), ROUTE, ["total_revenue", "avg_fare"]))
     busiest = top_with_ties(routes, "num_trips", count, "route_rank")
-    named = fill_gaps(with_zone(with_zone(busiest, zones, "pickup"), zones, "dropoff"))
+    named = fill_gaps(with_zone(with_zone(busiest, zones, "pickup", summed=True), zones, "dropoff", summed=True))
     return named.select(*ROUTE, "pickup_zone", "dropoff_zone", "num_trips", "total_revenue", "avg_fare", "route_rank")
 
 

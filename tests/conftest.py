@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.settings import overridden
 from tests import awkward_tables
-from tests.helpers import settings, write_table
+from tests.helpers import write_table
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,7 @@ def spark():
         # A zone with daylight saving, so that wall-clock logic cannot lean on UTC.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
@@ -30,7 +32,7 @@ def spark():
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging the shuffle partitions of small test data into one."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

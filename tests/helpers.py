@@ -1,7 +1,7 @@
 """Build small tables, run DuckDB over a data folder, and compare results."""
 
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -94,19 +94,3 @@ def plan_of(rows):
 
 def nothing_is_cached(spark):
     return spark._jsparkSession.sharedState().cacheManager().isEmpty()
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -8,9 +8,9 @@ from pyspark.ml.functions import vector_to_array
 
 from tallyhouse.ml.encoding import fit_encoding
 from tallyhouse.ml.pipeline import feature_pipeline, model_slots
-from tallyhouse.settings import BROADCAST_LIMIT
+from tallyhouse.settings import BROADCAST_LIMIT, overridden
 from tallyhouse.sources.tables import literal_table
-from tests.helpers import assert_rows, rows_of, settings
+from tests.helpers import assert_rows, rows_of
 
 
 def _stock_pipeline(records, categories):
@@ -46,7 +46,7 @@ def test_a_vocabulary_too_large_to_broadcast_is_encoded_in_full(spark, many_part
     code = "CASE id % 3 WHEN 0 THEN 'frequent' WHEN 1 THEN string(id) END AS code"
     records = spark.range(0, 3600, 1, 4).selectExpr("id", code, "string(id % 2) AS colour", "id % 5 AS size")
     stock = _stock_pipeline(records, ["code", "colour"]).transform(records)
-    with settings(spark, {BROADCAST_LIMIT: "1000"}):
+    with overridden(spark, {BROADCAST_LIMIT: "1000"}):
         encoding = fit_encoding(records, ["code", "colour"], ["size"])
         assert encoding.widths == {"code": 1201, "colour": 2, "size": 1}
         assert_rows(encoding.as_lists(records, "id", scaled=True), _as_lists(stock, "features"))

@@ -1,36 +1,47 @@
 """Joins broadcast only what was measured as small, and spread hot keys otherwise."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.census.records import with_age_category
-from tallyhouse.operators.joins import fits_broadcast, join_per_key, require_unique
-from tallyhouse.settings import BROADCAST_LIMIT
+from tallyhouse.operators.joins import fits_broadcast, join_lookup, join_per_key, require_unique
+from tallyhouse.settings import BROADCAST_LIMIT, overridden
 from tallyhouse.sources.tables import CENSUS, literal_table
-from tests.helpers import assert_rows, plan_of, rows_of, settings
+from tests.helpers import assert_rows, plan_of, rows_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def _broadcast_columns(rows):
+    """The column names of each table that the plan broadcasts."""
+    inputs = re.findall(r"^\(\d+\) BroadcastExchange\nInput (.*)", plan_of(rows), re.MULTILINE)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
 @pytest.mark.parametrize(
     "value",
     ["repeat('x', 4000)", "sequence(1, 500)", "named_struct('a', array(repeat('x', 4000)))", "map(1, repeat('x', 4000))"],
 )
 def test_a_single_wide_row_counts_with_its_content(spark, value):
     table = spark.range(1).selectExpr(f"{value} AS value")
-    with settings(spark, {BROADCAST_LIMIT: "3000"}):
+    with overridden(spark, {BROADCAST_LIMIT: "3000"}):
         assert not fits_broadcast(table)
-    with settings(spark, {BROADCAST_LIMIT: "5000"}):
+    with overridden(spark, {BROADCAST_LIMIT: "5000"}):
         assert fits_broadcast(table)
 
 
-@pytest.mark.parametrize("small, limit, broadcast", [(True, "100000", True), (True, "10", False), (False, "100000", False)])
+@pytest.mark.parametrize(
+    "small, limit, broadcast",
+    [(True, "100000", [["id", "category"]]), (True, "10", [["_right_id", "_salts"]] * 2), (False, "100000", [])],
+)
 def test_a_lookup_is_broadcast_only_if_declared_and_found_small(spark, awkward_dir, small, limit, broadcast):
     census = CENSUS.read(spark, awkward_dir)
     expected = rows_of(with_age_category(census))
-    with settings(spark, {BROADCAST_LIMIT: limit, **NO_AUTOMATIC_BROADCAST}):
+    with overridden(spark, {BROADCAST_LIMIT: limit, **NO_AUTOMATIC_BROADCAST}):
         joined = with_age_category(census, small=small)
-        assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+        assert _broadcast_columns(joined) == broadcast
         assert_rows(joined, expected)
 
 
@@ -40,7 +51,7 @@ def test_broadcast_and_salted_joins_give_the_same_rows(spark, how, limit):
     keys = [1] * 50 + [None] * 30 + [2, 3] + [4] * 30
     names = {1: "hot", None: "null", 2: "rare", 9: "unused"}
     rows = literal_table(spark, [(key,) for key in keys], "key int")
-    with settings(spark, {BROADCAST_LIMIT: limit}):
+    with overridden(spark, {BROADCAST_LIMIT: limit}):
         joined = join_per_key(rows, literal_table(spark, names.items(), "key int, name string"), ["key"], how)
     assert_rows(joined, [(key, names.get(key)) for key in keys if how == "left" or key in names])
 
@@ -48,7 +59,7 @@ def test_broadcast_and_salted_joins_give_the_same_rows(spark, how, limit):
 def test_salting_spreads_exact_copies_over_tasks(spark):
     rows = spark.range(0, 60_000, 1, 16).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key"))
     per_key = spark.range(-1, 60_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
-    with settings(spark, {BROADCAST_LIMIT: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {BROADCAST_LIMIT: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = join_per_key(rows, per_key, ["key"]).withColumn("task", F.spark_partition_id()).toPandas()
     assert len(joined) == 60_000
     assert (joined.double == joined.key * 2).all()
@@ -59,3 +70,12 @@ def test_a_repeated_lookup_key_is_refused_but_repeated_nulls_are_not(spark):
     require_unique(literal_table(spark, [(1,), (None,), (None,)], "key int"), "key")
     with pytest.raises(ValueError, match=r"key, such as \[7\]"):
         require_unique(literal_table(spark, [(1,), (7,), (7,)], "key int"), "key")
+
+
+@pytest.mark.parametrize("small, limit", [(True, "100000"), (True, "0"), (False, "0")])
+def test_a_null_key_finds_nothing_in_a_lookup(spark, small, limit):
+    rows = literal_table(spark, [("a", 1), ("b", None), ("c", 3)], "name string, key int")
+    lookup = literal_table(spark, [(1, "one"), (None, "none"), (None, "none")], "key int, found string")
+    with overridden(spark, {BROADCAST_LIMIT: limit}):
+        joined = join_lookup(rows, lookup, "key", "left", small=small)
+    assert_rows(joined, [("a", 1, "one"), ("b", None, None), ("c", 3, None)])

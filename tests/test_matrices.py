@@ -8,9 +8,10 @@ from tallyhouse.ml import matrix
 from tallyhouse.ml.descent import gradient_descent
 from tallyhouse.operators.layout import partition_count
 from tallyhouse.plans import matrices
+from tallyhouse.settings import overridden
 from tallyhouse.sources.tables import FEATURE_MATRIX, literal_table
 from tests.exact_models import ExactLogistic, sigmoid
-from tests.helpers import assert_rows, nothing_is_cached, settings
+from tests.helpers import assert_rows, nothing_is_cached
 
 
 def _complete_rows(data_dir):
@@ -56,7 +57,7 @@ def test_gradient_descent_takes_the_same_steps_as_numpy(spark, request, data):
     for _ in range(20):
         errors = sigmoid(values @ weights + intercept) - labels
         weights, intercept = 0.99 * weights - errors @ values / len(labels), intercept - errors.mean()
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         found = matrices.feature_matrix_gradient_descent(spark, data_dir)
     assert_rows(found, enumerate([*weights, intercept]), ordered=True)
     assert nothing_is_cached(spark)

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tallyhouse.plans import catalog
-from tests.helpers import plan_of, settings
+from tallyhouse.settings import overridden
+from tests.helpers import plan_of
 
 
 @pytest.fixture
@@ -13,7 +14,7 @@ def plan(spark, tiny_dir):
     """The plan of a query by name, as it would be for tables that Spark does not think small."""
 
     def explain(name):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             return plan_of(catalog()[name](spark, tiny_dir))
 
     return explain

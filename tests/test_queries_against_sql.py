@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.plans import catalog, plain_sql
-from tallyhouse.settings import BROADCAST_LIMIT
-from tests.helpers import assert_rows, nothing_is_cached, run_sql, settings
+from tallyhouse.settings import BROADCAST_LIMIT, overridden
+from tests.helpers import assert_rows, nothing_is_cached, run_sql
 
 QUERIES = {name: query for name, query in catalog().items() if plain_sql(query)}
 JOINING_QUERIES = [
@@ -48,5 +48,5 @@ def test_query_matches_sql(spark, request, data, name):
 
 @pytest.mark.parametrize("name", JOINING_QUERIES)
 def test_query_matches_sql_when_nothing_may_be_broadcast(spark, awkward_dir, name):
-    with settings(spark, {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         _check(spark, name, awkward_dir)

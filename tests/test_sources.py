@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import census_files
+from tallyhouse.settings import overridden
 from tallyhouse.sources.csv_files import read_csv, write_single_csv
 from tallyhouse.sources.csv_lines import parse_inferred
 from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.parquet import publish_parquet
 from tallyhouse.sources.tables import CENSUS_LINES, NUMBERED_LINES, literal_table
 from tallyhouse.sources.workspace import scratch_folder, shared_folder
-from tests.helpers import assert_rows, rows_of, run_sql, settings
+from tests.helpers import assert_rows, rows_of, run_sql
 
 # Made-up names that a careless CSV dialect would damage.
 NAMES = ["a,b", " x ", 'say "hi"', "", None, "a\nb", "a\r\nb", "back\\", '\\"', "#1", "灯台", "\t", '"', "\\N", "null"]
@@ -32,7 +33,7 @@ def test_any_text_survives_a_single_csv_file(spark, tmp_path):
 def test_a_rewrite_replaces_all_folders_whatever_the_session_says(spark, tmp_path):
     schema = "code string, number int"
     rows = [("007", 1), (None, 2), ("a/b", 3)]
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         publish_parquet(literal_table(spark, [("stale", 0)], schema), str(tmp_path), "code")
         assert_rows(publish_parquet(literal_table(spark, rows, schema), str(tmp_path), "code"), rows)
     assert len(list(tmp_path.glob("code=*"))) == 3
@@ -58,7 +59,7 @@ def test_text_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     lines = ["" if number % 50 == 0 else f"line {number} é" for number in range(1, 901)]
     (tmp_path / "a.csv").write_text("\n".join(lines[:200]) + "\n", "utf-8")
     (tmp_path / "b.csv").write_bytes(("\r\n".join(lines[200:]) + "\r\n").encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
         assert_rows(read_lines(spark, str(tmp_path)), enumerate(lines, start=1))
 
 

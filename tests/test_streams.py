@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.plans import streams
+from tallyhouse.settings import overridden
 from tallyhouse.sources.tables import CENSUS, CENSUS_INTAKE, LATE_TRIPS, TRIPS, ZONES
 from tallyhouse.streaming import trips
 from tallyhouse.streaming.income import follow_income_scores
@@ -73,6 +74,15 @@ def test_a_stream_without_files_has_an_empty_table(spark, tiny_dir, tmp_path, fo
     assert follow(spark, str(tmp_path / "inbox"), ZONES.location(tiny_dir), str(tmp_path / "output")).wait().isEmpty()
 
 
+def test_the_summary_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
+    inputs = TRIPS.location(awkward_dir), ZONES.location(awkward_dir)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "500"}):
+        stream = trips.follow_borough_summary(spark, *inputs, str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+        stream.wait()
+    assert stream.query.lastProgress.stateOperators[0].numShufflePartitions < 10
+
+
 def test_scoring_resumes_with_the_model_that_it_started_with(spark, tiny_dir, awkward_dir, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     records = read_records(CENSUS_INTAKE.location(tiny_dir))[:50]
