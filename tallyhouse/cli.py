@@ -75,6 +75,10 @@ COMMANDS: tuple[Callable, ...] = (
 )
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     """One option for each of the function's parameters after the session."""
     _, *parameters = inspect.signature(command).parameters.values()
@@ -94,13 +98,12 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job, a stream or a named query.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    listing = "\n".join(["queries:", *(f"  {name:34}{inspect.getdoc(each)}" for name, each in catalog().items())])
+    listing = "\n".join(["queries:", *(f"  {name:34}{_summary(each)}" for name, each in catalog().items())])
     for command in COMMANDS:
-        description = inspect.getdoc(command)
         subparser = subparsers.add_parser(
             command.__name__.replace("_", "-"),
-            help=description.splitlines()[0].replace("%", "%%"),
-            description=description,
+            help=_summary(command).replace("%", "%%"),
+            description=inspect.getdoc(command),
             epilog=listing if command is query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )

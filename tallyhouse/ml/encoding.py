@@ -72,7 +72,7 @@ class FeatureEncoding:
                 records = join_per_key(records, known, [name], "left")
             entries.append((slot, value))
         number_slots = sorted(in_use.where("category IS NULL").select("slot", "column_name", "divisor").collect())
-        entries += [(slot, f"`{name}` / {divided_by!r}D") for slot, name, divided_by in number_slots]
+        entries += [(slot, f"`{name}` / double('{divided_by}')") for slot, name, divided_by in number_slots]
         # Removing a marker value from an array is compiled, whereas filtering it would be interpreted.
         slots = ", ".join(f"if({value} <> 0, {slot}, -1)" for slot, value in entries)
         values = ", ".join(f"coalesce({value}, 0)" for _, value in entries)

@@ -2,7 +2,8 @@
 
 A window over a whole group sorts it in one task. Here the sort order is first cut into
 *stretches* of about equal size. Each stretch is summed in a window of its own, and starts from
-the total of the stretches before it.
+the total of the stretches before it. A row's stretch is marked in the column ``_stretch``, which
+rises along the order.
 """
 
 import math

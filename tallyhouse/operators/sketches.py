@@ -54,5 +54,5 @@ def approx_quantiles(
         F.kll_sketch_agg_double(F.col(value).cast("double"), size),
         lambda sketch: F.kll_merge_agg_double(sketch, size),
     )
-    ranks = F.expr(f"array({', '.join(f'{fraction!r}D' for fraction in fractions)})")
+    ranks = F.expr(f"array({', '.join(f'{float(fraction)}D' for fraction in fractions)})")
     return groups.select(*by, "num_rows", F.kll_sketch_get_quantile_double("sketch", ranks).alias("quantiles"))

@@ -42,7 +42,11 @@ WITH cells AS ({_CELLS.format(table="census", key="record_id")}), padded AS (
 
 
 def category_index_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the values of each category column by frequency."""
+    """Number the values of each category column by frequency.
+
+    This is the vocabulary that encoding uses. Numbers start at 0 and ties go by code point; null gets
+    no number.
+    """
     return category_index(trim_text(CENSUS.read(spark, data_dir)), CATEGORY_COLUMNS)
 
 
@@ -56,7 +60,10 @@ GROUP BY column_name, category
 
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index and one-hot encode new records with the census vocabulary, keeping unseen values."""
+    """Index and one-hot encode new records with the census vocabulary, keeping unseen values.
+
+    A value that is null or not in the census sets no indicator, so new records never change the width.
+    """
     encoding = fit_encoding(trim_text(CENSUS.read(spark, data_dir)), CATEGORY_COLUMNS)
     return encoding.one_hot(trim_text(CENSUS_INTAKE.read(spark, data_dir)), "intake_id")
 
@@ -75,7 +82,11 @@ SELECT *, [(place = category_index)::INT FOR place IN range(width)] AS one_hot F
 
 
 def feature_scale_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every slot of the feature vector with its source, mean and standard deviation."""
+    """List every slot of the feature vector with its source, mean and standard deviation.
+
+    It is the key for reading a vector or a model's coefficients. Only records with all their numbers
+    count.
+    """
     return fit_census_encoding(trim_text(CENSUS.read(spark, data_dir))).slots.drop("category_index")
 
 
@@ -83,7 +94,11 @@ FEATURE_SCALE_STATS_SQL = f"{WITH_SLOTS_SQL} SELECT * FROM slots"
 
 
 def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine each complete record's indicators and numbers into one sparse, unscaled vector."""
+    """Combine each complete record's indicators and numbers into one sparse, unscaled vector.
+
+    The vector is given as its non-zero slots and their values. The number of records left out for a
+    missing number is logged.
+    """
     census = trim_text(CENSUS.read(spark, data_dir))
     encoding = fit_census_encoding(census)
     log.info("%d records are left out for a missing number", census.count() - encoding.num_records)
@@ -100,7 +115,11 @@ GROUP BY record_id
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit encoding and scaling on the census, and turn the new records into model-ready vectors."""
+    """Fit encoding and scaling on the census, and turn the new records into model-ready vectors.
+
+    Each value is divided by its slot's deviation in the census but not centred, which keeps the vector
+    sparse. Records with a missing number are left out.
+    """
     encoding = fit_census_encoding(trim_text(CENSUS.read(spark, data_dir)))
     intake = trim_text(CENSUS_INTAKE.read(spark, data_dir)).where(is_complete())
     return encoding.as_lists(intake, "intake_id", scaled=True)

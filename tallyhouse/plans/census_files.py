@@ -41,7 +41,11 @@ WITH split AS (
 
 
 def census_prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the census lines into named, typed, trimmed records with an income label."""
+    """Turn the census lines into named, typed, trimmed records with an income label.
+
+    A line is accepted if it has 15 fields and its numbers are whole or missing. Empty fields become
+    null. The numbers of accepted and refused lines and of each label are logged.
+    """
     return prepare_census(spark, CENSUS_LINES.location(data_dir)).rows
 
 
@@ -51,7 +55,11 @@ SELECT line_id, {_TYPED_FIELDS}, (income = '>50K')::INT AS label FROM checked WH
 
 
 def census_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the census lines that do not fit the 15 fields, each with the reason."""
+    """Quarantine the census lines that do not fit the 15 fields, each with the reason.
+
+    These are the lines that ``census_prepare_job`` refuses, unchanged, so that they can be mended and
+    sent again. Blank lines are not among them.
+    """
     return quarantine_census_lines(spark, CENSUS_LINES.location(data_dir), scratch_folder(spark, "census-rejects"))
 
 
@@ -61,7 +69,11 @@ SELECT line_id, line, len(fields)::INT AS num_fields, reason, bad_column FROM ch
 
 
 def census_csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the type of each census field from all its values."""
+    """Work out the type of each census field from all its values.
+
+    A single odd value widens its field from int to bigint, double or string, so the result shows which
+    fields a strict load will stumble over.
+    """
     return infer_types(CENSUS_LINES.read(spark, data_dir), FIELD_NAMES)
 
 
@@ -76,5 +88,9 @@ GROUP BY column_name, ordinal
 
 
 def census_csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every census line of 15 fields under the inferred types, so that no odd value costs a line."""
+    """Load every census line of 15 fields under the inferred types, so that no odd value costs a line.
+
+    This is for a first look at an unfamiliar file. The column types depend on the data; jobs use the
+    declared ones of ``census_prepare_job``.
+    """
     return parse_inferred(CENSUS_LINES.read(spark, data_dir), FIELD_NAMES)

@@ -22,7 +22,11 @@ unnest({list(CATEGORY_COLUMNS)}) AS column_name, trim(unnest([{', '.join(CATEGOR
 
 
 def census_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trim every text column of the census and add the income label."""
+    """Trim every text column of the census and add the income label.
+
+    Padding would make one answer look like several. Only spaces go; tabs, case and '?' stay, and blank
+    text becomes empty rather than null.
+    """
     return prepare(CENSUS.read_as_stored(spark, data_dir))
 
 
@@ -30,7 +34,11 @@ CENSUS_TRIMMED_SQL = f"SELECT * REPLACE ({_TRIMMED}), {LABEL_SQL} AS label FROM
 
 
 def census_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null, blank and unanswered values of each census field."""
+    """Count the null, blank and unanswered values of each census field.
+
+    A null number keeps a record out of training, whereas blank text and '?' become categories of their
+    own, so the three are counted apart.
+    """
     return missing_profile(CENSUS.read(spark, data_dir).drop("record_id"))
 
 
@@ -46,7 +54,11 @@ CENSUS_MISSING_PROFILE_SQL = " UNION ALL ".join(
 
 
 def income_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how unbalanced the income classes are."""
+    """Show how unbalanced the income classes are.
+
+    The larger share is the accuracy that always guessing one label would reach. Records without an
+    income form a null class.
+    """
     return profiles.class_distribution(prepare(CENSUS.read(spark, data_dir)))
 
 
@@ -58,7 +70,11 @@ GROUP BY label
 
 
 def income_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of high earners for every value of every category column."""
+    """The share of high earners for every value of every category column.
+
+    It shows which answers carry a signal before any model is trained. Records without an income are
+    left out, and no record is weighted.
+    """
     return profiles.income_rate_by_category(prepare(CENSUS.read(spark, data_dir)))
 
 
@@ -70,7 +86,11 @@ GROUP BY ALL
 
 
 def age_category_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each census record the category of its age, from a small literal lookup."""
+    """Give each census record the category of its age, from a small literal lookup.
+
+    The key is the remainder of the age by 100, so a null age or a negative remainder finds nothing and
+    gives no row. The number of joined records is logged.
+    """
     joined = with_age_category(prepare(CENSUS.read(spark, data_dir))).select("record_id", "id", "category", "label")
     log.info("%d records found an age category", joined.count())
     return joined
@@ -84,7 +104,11 @@ WHERE age % 100 >= 0
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the census records 80/20 at random, the same way whatever their order or layout."""
+    """Split the census records 80/20 at random, the same way whatever their order or layout.
+
+    A record's part follows from its id and the seed alone, so it stays in that part when the table
+    grows.
+    """
     split = with_split(CENSUS.read(spark, data_dir).select("record_id"), "record_id")
     log.info("split sizes: %s", split_sizes(split))
     return split

@@ -35,7 +35,10 @@ WITH sent AS (
 
 
 def gradient_round_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check for each training round whether its vectors can be combined."""
+    """Check for each training round whether its vectors can be combined.
+
+    It explains why the reductions refuse a round: a null vector, a null element or unequal lengths.
+    """
     return collectives.audit_rounds(GRADIENTS.read(spark, data_dir))
 
 
@@ -43,7 +46,11 @@ GRADIENT_ROUND_AUDIT_SQL = f"{WITH_ROUNDS_SQL} SELECT * FROM audit"
 
 
 def gradient_reduce_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up the vectors of each sound training round, element by element."""
+    """Add up the vectors of each sound training round, element by element.
+
+    A NaN spoils only its own position. Unsound rounds give no row; how many there are, and where they
+    are listed, is logged.
+    """
     return sum_gradients(spark, GRADIENTS.location(data_dir), scratch_folder(spark, "gradient-sums")).rows
 
 
@@ -51,7 +58,11 @@ GRADIENT_REDUCE_SUM_SQL = f"{WITH_ROUNDS_SQL} SELECT round_id, num_workers, grad
 
 
 def gradient_reduce_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The element-wise least, greatest and mean vector of each sound training round."""
+    """The element-wise least, greatest and mean vector of each sound training round.
+
+    A wide range at some position shows a worker drifting from the others. A NaN makes its position NaN
+    in all three.
+    """
     rules = {"gradient_min": collectives.MIN, "gradient_max": collectives.MAX, "gradient_mean": collectives.MEAN}
     combined = combine_gradients(spark, GRADIENTS.location(data_dir), scratch_folder(spark, "gradient-stats"), rules)
     return combined.rows.drop("num_workers")
@@ -61,7 +72,10 @@ GRADIENT_REDUCE_STATS_SQL = f"{WITH_ROUNDS_SQL} SELECT round_id, gradient_min, g
 
 
 def gradient_from_root(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every worker a copy of its training round's root vector."""
+    """Give every worker a copy of its training round's root vector.
+
+    The root is worker 0, and its vector is handed on unchecked. Rounds without a root give no rows.
+    """
     return collectives.broadcast_from_root(GRADIENTS.read(spark, data_dir))
 
 
@@ -73,7 +87,10 @@ WHERE root.worker = 0
 
 
 def gradient_allreduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every worker the element-wise sum of its training round's vectors."""
+    """Give every worker the element-wise sum of its training round's vectors.
+
+    This is what each worker needs to take the same step as the others. Unsound rounds give no rows.
+    """
     sums = gradient_reduce_sum(spark, data_dir).drop("num_workers")
     return collectives.hand_to_workers(sums, GRADIENTS.read(spark, data_dir))
 
@@ -84,7 +101,11 @@ SELECT round_id, worker, gradient_sum FROM sent JOIN reduced USING (round_id)
 
 
 def gradient_chunk_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver each training round's sum in as many chunks as it has workers."""
+    """Deliver each training round's sum in as many chunks as it has workers.
+
+    No recipient then has to take a very long sum whole. The last chunk takes the remainder, so the
+    others are empty if the vector is shorter than the round has workers.
+    """
     return collectives.cut_into_chunks(gradient_reduce_sum(spark, data_dir), "gradient_sum", "chunk_sum")
 
 

@@ -12,43 +12,74 @@ from tallyhouse.sources.workspace import scratch_folder
 
 
 def income_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a logistic regression, score the usable records and measure it on held-out ones."""
+    """Train a logistic regression, score the usable records and measure it on held-out ones.
+
+    Features and model come from the 80% marked 'train' alone. The split sizes and the ROC and
+    precision-recall areas on the others are logged.
+    """
     return jobs.evaluate_logistic(spark, CENSUS.location(data_dir))
 
 
 def income_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a random forest, score the usable records and measure it on held-out ones."""
+    """Train a random forest, score the usable records and measure it on held-out ones.
+
+    Split, features and reports are those of ``income_logistic_job``, so the two can be compared.
+    """
     return jobs.evaluate_forest(spark, CENSUS.location(data_dir))
 
 
 def income_model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw CSV lines, train both classifiers on one split and name the better one."""
+    """From raw CSV lines, train both classifiers on one split and name the better one.
+
+    This is the census job from end to end. It gives one row per model; the higher ROC area on the test
+    rows wins.
+    """
     return jobs.compare_models(spark, CENSUS_LINES.location(data_dir))
 
 
 def income_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what each answer weighs in the logistic model of all usable records."""
+    """List what each answer weighs in the logistic model of all usable records.
+
+    The coefficients are those of the scaled features and can be compared with each other. The intercept
+    has a row of its own.
+    """
     return income.logistic_coefficients(prepare(CENSUS.read(spark, data_dir)))
 
 
 def income_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which census columns the random forest relies on."""
+    """Show which census columns the random forest relies on.
+
+    A category column's indicators are taken together. The importances add up to 1, unless no tree
+    splits.
+    """
     return income.forest_importance(prepare(CENSUS.read(spark, data_dir)))
 
 
 def income_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store the logistic model, then score the new records with the stored copy."""
+    """Train and store the logistic model, then score the new records with the stored copy.
+
+    Every record gets a row. ``num_unknown`` counts the answers that the model has never seen or that
+    are null; with a number missing there is no score.
+    """
     folder = scratch_folder(spark, "income-scores")
     jobs.train_income_model(spark, CENSUS.location(data_dir), f"{folder}/model")
     return jobs.score_intake(spark, CENSUS_INTAKE.location(data_dir), f"{folder}/model", f"{folder}/scores.parquet")
 
 
 def income_penalty_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the penalty of the logistic model by three-fold cross-validation."""
+    """Choose the penalty of the logistic model by three-fold cross-validation.
+
+    All penalties meet the same folds. ``is_best`` marks the highest mean ROC area, on a tie the larger
+    penalty.
+    """
     usable = prepare(CENSUS.read(spark, data_dir)).where(is_usable())
     return cross_validate_penalties(usable, "record_id", CATEGORY_COLUMNS, NUMERIC_COLUMNS)
 
 
 def income_fit_partition_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the logistic fit in 1, 2, 4, 8 and 16 partitions, and name the fastest."""
+    """Time the logistic fit in 1, 2, 4, 8 and 16 partitions, and name the fastest.
+
+    More partitions share out the work of each step but add to its overhead. The times are measured, so
+    they differ from run to run.
+    """
     return partition_sweep(income.training_examples(prepare(CENSUS.read(spark, data_dir)), "record_id"))

@@ -17,26 +17,40 @@ COMPACT_PARTITIONS = 4
 
 
 def trips_grouped_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the clean trips out in 50 partitions, each borough wholly in one, and report the layout."""
+    """Lay the clean trips out in 50 partitions, each borough wholly in one, and report the layout.
+
+    This suits a step that needs a borough in one place. The report shows the price: most partitions
+    stay empty and one holds most of the trips.
+    """
     grouped = layout.group_by_key(load_clean(spark, data_dir), "pickup_borough", BOROUGH_PARTITIONS)
     return layout.rows_per_partition(grouped, "pickup_borough").withColumnRenamed("num_rows", "num_trips")
 
 
 def trips_clustered_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the clean trips out in 50 partitions, a large borough in several, and report the layout."""
+    """Lay the clean trips out in 50 partitions, a large borough in several, and report the layout.
+
+    Small boroughs still lie in one partition each, but no partition is many times the size of an even
+    share.
+    """
     clustered = layout.cluster_by_key(load_clean(spark, data_dir), "pickup_borough", BOROUGH_PARTITIONS, [PICKUP_TIME])
     return layout.rows_per_partition(clustered, "pickup_borough").withColumnRenamed("num_rows", "num_trips")
 
 
 def census_rebalanced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread the census records evenly over 1, 2, 4, 8 and 16 partitions, and report each balance."""
+    """Spread the census records evenly over 1, 2, 4, 8 and 16 partitions, and report each balance.
+
+    Every step of a fit waits for the largest partition, so it should be no larger than the others.
+    """
     census = CENSUS.read(spark, data_dir)
     balances = [layout.balance(layout.spread_evenly(census, count), count) for count in DEFAULT_PARTITION_COUNTS]
     return reduce(DataFrame.union, balances)
 
 
 def trips_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink the valid trips to at most four partitions, and measure their content afterwards."""
+    """Shrink the valid trips to at most four partitions, and measure their content afterwards.
+
+    Merging partitions needs no shuffle, which suits a table that a filter has thinned out.
+    """
     valid = load_valid(spark, data_dir)
     compacted = layout.compact(valid, COMPACT_PARTITIONS)
     return compacted.agg(
@@ -47,5 +61,8 @@ def trips_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the clean trips in each partition, to reveal skew before a costly step."""
+    """Count the clean trips in each partition, to reveal skew before a costly step.
+
+    Empty partitions are listed too. ``skew`` is a partition's size divided by the mean size.
+    """
     return layout.partition_skew(load_clean(spark, data_dir)).withColumnRenamed("num_rows", "num_trips")

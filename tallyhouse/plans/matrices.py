@@ -11,12 +11,19 @@ IS_COMPLETE_ROW_SQL = "len(features) = 50 AND len([value FOR value IN features I
 
 
 def generate_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a repeatable labelled matrix of normal features, as many rows as the stored matrix has."""
+    """Make a repeatable labelled matrix of normal features, as many rows as the stored matrix has.
+
+    It gives load tests a training set of any size with a known answer. Only the stored matrix's row
+    count is used.
+    """
     return matrix.generate(spark, FEATURE_MATRIX.read(spark, data_dir).count())
 
 
 def label_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each row by the sign of the sum of its first two features."""
+    """Label each row by the sign of the sum of its first two features.
+
+    A row that is not exactly 50 finite values is kept, with a null label.
+    """
     return matrix.with_label(FEATURE_MATRIX.read(spark, data_dir)).select("sample_id", "label")
 
 
@@ -27,7 +34,10 @@ FROM feature_matrix
 
 
 def feature_matrix_centred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subtract the mean vector from every complete row."""
+    """Subtract the mean vector from every complete row.
+
+    Incomplete rows give no row and do not affect the means.
+    """
     return matrix.centre(FEATURE_MATRIX.read(spark, data_dir)).select("sample_id", "centred")
 
 
@@ -44,10 +54,18 @@ GROUP BY sample_id
 
 
 def feature_matrix_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a logistic model by 20 steps of data-parallel, full-batch gradient descent."""
+    """Train a logistic model by 20 steps of data-parallel, full-batch gradient descent.
+
+    The result holds a weight for each feature, and the intercept in the last slot. Unlike a
+    quasi-Newton fit, every step can be checked by hand.
+    """
     return gradient_descent(matrix.labelled_rows(FEATURE_MATRIX.read(spark, data_dir)), matrix.DEFAULT_WIDTH)
 
 
 def feature_matrix_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a logistic regression on the matrix, score its rows and measure it on held-out ones."""
+    """Train a logistic regression on the matrix, score its rows and measure it on held-out ones.
+
+    The label is a known function of two features, so a poor test score means a fault in the training
+    and not in the data.
+    """
     return classify_matrix(spark, FEATURE_MATRIX.location(data_dir))

@@ -21,7 +21,11 @@ WITH usable AS (
 
 
 def auc_roc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's exact area under the ROC curve."""
+    """Each model's exact area under the ROC curve.
+
+    It is the chance that a positive case scores above a negative one, a tie counting half; null for a
+    model that lacks either kind.
+    """
     return curves.exact_areas(SCORE_LOG.read(spark, data_dir), _MODEL).drop("auc_pr")
 
 
@@ -38,7 +42,10 @@ GROUP BY model_name
 
 
 def auc_pr_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's exact area under the precision-recall curve."""
+    """Each model's exact area under the precision-recall curve.
+
+    When positive cases are rare, this tells models apart better than the ROC area does.
+    """
     return curves.exact_areas(SCORE_LOG.read(spark, data_dir), _MODEL).drop("auc_roc")
 
 
@@ -56,12 +63,19 @@ GROUP BY model_name, positives, negatives
 
 
 def auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate both areas of each model from a curve of about 1,000 points."""
+    """Estimate both areas of each model from a curve of about 1,000 points.
+
+    The scores are read twice but never shuffled, which suits routine monitoring. The label counts are
+    exact.
+    """
     return curves.binned_areas(SCORE_LOG.read(spark, data_dir), _MODEL)
 
 
 def roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point of each model's ROC and precision-recall curves, for choosing a threshold."""
+    """Every point of each model's ROC and precision-recall curves, for choosing a threshold.
+
+    There is one point per distinct score, counting the cases that score at least as high.
+    """
     return curves.curve(SCORE_LOG.read(spark, data_dir), _MODEL)
 
 
@@ -74,7 +88,11 @@ FROM points
 
 
 def confusion_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's right and wrong decisions at a threshold of one half."""
+    """Each model's right and wrong decisions at a threshold of one half.
+
+    A score of exactly one half is a negative decision. A rate is null where there is nothing to divide
+    by.
+    """
     return curves.confusion(SCORE_LOG.read(spark, data_dir), _MODEL)
 
 

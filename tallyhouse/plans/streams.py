@@ -17,7 +17,10 @@ def _files_of(data_dir: str, *tables: Table) -> str:
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean trips as their files arrive, and append each once to the clean trip table."""
+    """Clean trips as their files arrive, and append each once to the clean trip table.
+
+    Once caught up, the table is the one that ``clean_trips_table`` writes.
+    """
     output = scratch_folder(spark, "clean-trip-stream")
     stream = trip_streams.follow_clean_trips(spark, _files_of(data_dir, TRIPS), ZONES.location(data_dir), output)
     return stream.wait().select(*CLEAN_COLUMNS)
@@ -27,7 +30,10 @@ STREAM_CLEAN_TRIPS_SQL = CLEAN_TRIPS_TABLE_SQL
 
 
 def stream_borough_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the summary by borough and distance category up to date as trip files arrive."""
+    """Keep the summary by borough and distance category up to date as trip files arrive.
+
+    Once caught up, the summary is the one that ``borough_summary_job`` publishes.
+    """
     output = scratch_folder(spark, "borough-summary-stream")
     stream = trip_streams.follow_borough_summary(spark, _files_of(data_dir, TRIPS), ZONES.location(data_dir), output)
     return stream.wait()
@@ -37,7 +43,11 @@ STREAM_BOROUGH_SUMMARY_SQL = BOROUGH_CATEGORY_SUMMARY_SQL
 
 
 def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep trips and revenue per zone and clock hour up to date, correcting past hours for late trips."""
+    """Keep trips and revenue per zone and clock hour up to date, correcting past hours for late trips.
+
+    The trips and the late trips are read as one stream. Every valid trip that has a time counts,
+    however late or stray it is.
+    """
     output = scratch_folder(spark, "hourly-demand-stream")
     return trip_streams.follow_hourly_zone_demand(spark, _files_of(data_dir, TRIPS, LATE_TRIPS), output).wait()
 
@@ -52,7 +62,10 @@ GROUP BY ALL
 
 
 def stream_filter_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch what share of each meter supplier's trips fails validation on each day."""
+    """Watch what share of each meter supplier's trips fails validation on each day.
+
+    A faulty meter update shows here long before it moves the overall share.
+    """
     output = scratch_folder(spark, "filter-loss-stream")
     return trip_streams.follow_filter_loss(spark, _files_of(data_dir, TRIPS), output).wait()
 
@@ -67,7 +80,11 @@ GROUP BY pickup_date, vendorid
 
 
 def stream_income_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score census records as their files arrive, with a stored logistic model."""
+    """Score census records as their files arrive, with a stored logistic model.
+
+    The model is trained once, before the stream starts, so a score does not depend on when its record
+    came.
+    """
     output = scratch_folder(spark, "income-score-stream")
     stream = follow_income_scores(spark, CENSUS.location(data_dir), _files_of(data_dir, CENSUS_INTAKE), output)
     return stream.wait().select("intake_id", "probability", "prediction")

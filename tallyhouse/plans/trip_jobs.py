@@ -18,7 +18,11 @@ def _zone_file(spark: SparkSession, data_dir: str, folder: str) -> str:
 
 
 def borough_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check, clean and summarise the trips by borough and category; publish as Parquet and CSV."""
+    """Check, clean and summarise the trips by borough and category; publish as Parquet and CSV.
+
+    This is the main trip job. The Parquet table serves other jobs and the CSV file serves people.
+    Nulls, removed rows and trips without a borough are logged along the way.
+    """
     folder = scratch_folder(spark, "borough-summary")
     return jobs.publish_borough_summary(
         spark,
@@ -33,7 +37,10 @@ BOROUGH_SUMMARY_JOB_SQL = BOROUGH_CATEGORY_SUMMARY_SQL
 
 
 def quick_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise loosely checked trips by borough and three categories into one CSV file."""
+    """Summarise loosely checked trips by borough and three categories into one CSV file.
+
+    Only fare and distance must be positive, so the many trips without a passenger count are included.
+    """
     folder = scratch_folder(spark, "quick-summary")
     zones = _zone_file(spark, data_dir, folder)
     return jobs.publish_quick_summary(spark, TRIPS.location(data_dir), zones, f"{folder}/summary.csv")
@@ -54,7 +61,11 @@ ORDER BY total_revenue DESC, pickup_borough, trip_category
 
 
 def clean_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean trips, one folder per pickup borough, and read them back."""
+    """Store the clean trips, one folder per pickup borough, and read them back.
+
+    Later work can start from this table and read only the boroughs it needs. The table keeps every trip
+    column; the result shows those that reports use.
+    """
     output = scratch_folder(spark, "clean-trips")
     stored = jobs.store_clean_trips(spark, TRIPS.location(data_dir), ZONES.location(data_dir), output)
     return stored.select(*CLEAN_COLUMNS)
@@ -64,7 +75,11 @@ CLEAN_TRIPS_TABLE_SQL = f"{WITH_CLEAN_SQL} SELECT {', '.join(CLEAN_COLUMNS)} FRO
 
 
 def trips_archived_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the raw trips, one folder per day, and count what each folder holds."""
+    """Archive the raw trips, one folder per day, and count what each folder holds.
+
+    Nothing is filtered: stray dates and trips without a time get folders too. The counts are read back
+    from the archive, so they show whether it is complete.
+    """
     return jobs.archive_by_day(spark, TRIPS.location(data_dir), scratch_folder(spark, "trip-archive"))
 
 
@@ -77,7 +92,11 @@ GROUP BY ALL
 
 
 def zone_revenue_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export revenue per pickup zone as one CSV file, and read it back with its names intact."""
+    """Export revenue per pickup zone as one CSV file, and read it back with its names intact.
+
+    Zone names hold commas, quotes and outer spaces, which Spark's default CSV dialect would alter.
+    Zones with the same borough and name share a row.
+    """
     output = scratch_folder(spark, "zone-revenue")
     return jobs.export_zone_revenue(spark, TRIPS.location(data_dir), ZONES.location(data_dir), output)
 
@@ -91,7 +110,10 @@ GROUP BY ALL
 
 
 def daily_summary_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a daily borough summary, then merge the late trips into the days that they touch."""
+    """Store a daily borough summary, then merge the late trips into the days that they touch.
+
+    The outcome is that of summarising both deliveries together, without reading the first one again.
+    """
     zones, table = ZONES.location(data_dir), scratch_folder(spark, "daily-summary")
     jobs.merge_into_daily_summary(spark, TRIPS.location(data_dir), zones, table, delivery_id=TRIPS.name)
     jobs.merge_into_daily_summary(spark, LATE_TRIPS.location(data_dir), zones, table, delivery_id=LATE_TRIPS.name)

@@ -19,7 +19,11 @@ from tallyhouse.trips.cleaning import POSITIVE_COLUMNS
 
 
 def trip_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw trips and the nulls in each of their columns."""
+    """Count the raw trips and the nulls in each of their columns.
+
+    Run it on a new delivery to see which fields can be relied on. The columns are whichever the files
+    have; NaN, zero and empty text do not count as null.
+    """
     return null_profile(TRIPS.read_as_stored(spark, data_dir))
 
 
@@ -27,7 +31,11 @@ TRIP_NULL_PROFILE_SQL = r"SELECT count(*) AS total_rows, count(*) - count(COLUMN
 
 
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the trips with a positive fare, distance, total and passenger count."""
+    """Keep the trips with a positive fare, distance, total and passenger count.
+
+    This removes reversals, meter tests and trips with one of these values missing. All columns stay as
+    they are, and so do repeated rows.
+    """
     return load_valid(spark, data_dir)
 
 
@@ -35,7 +43,11 @@ VALID_TRIPS_SQL = f"{WITH_VALID_SQL} SELECT * FROM valid"
 
 
 def trip_filter_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trips that validation keeps and removes."""
+    """Count the trips that validation keeps and removes.
+
+    A jump in the removed share points to a faulty delivery. The result is always one row; without trips
+    the share is null.
+    """
     return with_loss(count_valid(TRIPS.read(spark, data_dir), all_positive(POSITIVE_COLUMNS)), decimals=1)
 
 
@@ -48,7 +60,10 @@ FROM trips
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the invalid trips, each with the checks that it failed."""
+    """Quarantine the invalid trips, each with the checks that it failed.
+
+    Together with the valid trips these are the whole delivery, so nothing vanishes unexplained.
+    """
     return quarantine_trips(spark, TRIPS.location(data_dir), scratch_folder(spark, "rejected-trips"))
 
 
@@ -62,7 +77,11 @@ WHERE failed_checks <> ''
 
 
 def trips_without_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which pickup ids leave valid trips without a borough."""
+    """Show which pickup ids leave valid trips without a borough.
+
+    ``in_lookup`` tells an id that the lookup lacks from one whose borough is null, and so what needs
+    mending. Trips without an id form a row of their own.
+    """
     return reports.trips_without_zone(load_valid(spark, data_dir), ZONES.read(spark, data_dir))
 
 
@@ -76,7 +95,10 @@ GROUP BY pulocationid, locationid
 
 
 def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each valid trip its tip percentage, distance category, hour, weekend and airport flags."""
+    """Give each valid trip its tip percentage, distance category, hour, weekend and airport flags.
+
+    Nothing is filled in yet: a missing tip or time leaves the columns derived from it null.
+    """
     return load_enriched(spark, data_dir).select(*ENRICHED_COLUMNS)
 
 

@@ -16,7 +16,10 @@ from tallyhouse.trips import rankings, routes
 
 
 def top_expensive_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most expensive valid trips, the same on every run."""
+    """The ten most expensive valid trips, the same on every run.
+
+    They are the first to check for keying errors. A repeated trip takes as many places as it has rows.
+    """
     return rankings.most_expensive_trips(load_clean(spark, data_dir))
 
 
@@ -29,7 +32,11 @@ LIMIT 10
 
 
 def top_trips_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's five most expensive trips, ties included, beside its average fare."""
+    """Each borough's five most expensive trips, ties included, beside its average fare.
+
+    The average is over all the borough's valid trips and shows how far the leaders stand out. 'Unknown'
+    and 'EWR' are not ranked.
+    """
     return rankings.top_trips_per_borough(load_clean(spark, data_dir))
 
 
@@ -40,7 +47,11 @@ ORDER BY pickup_borough, rank_in_borough, pickup_zone, trip_distance, fare_amoun
 
 
 def top_zones_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's five busiest pickup zones, ties included."""
+    """Each borough's five busiest pickup zones, ties included.
+
+    Their share tells how concentrated the borough's demand is. Zones are told apart by id, since names
+    repeat. 'Unknown' and 'EWR' are not ranked.
+    """
     return rankings.top_zones_per_borough(load_valid(spark, data_dir), ZONES.read(spark, data_dir))
 
 
@@ -56,7 +67,10 @@ QUALIFY rank_in_borough <= 5
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest routes, ties included, with both zone names."""
+    """The ten busiest routes, ties included, with both zone names.
+
+    A route has a direction, and may start and end in the same zone.
+    """
     return routes.top_routes(load_valid(spark, data_dir), ZONES.read(spark, data_dir))
 
 
@@ -74,7 +88,11 @@ QUALIFY route_rank <= 10
 
 
 def peak_hour_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pickup zone's busiest hour, on weekdays and at weekends."""
+    """Each pickup zone's busiest hour, on weekdays and at weekends.
+
+    It tells when to have cars where. Tied hours each give a row, and trips without a time or a zone id
+    are left out.
+    """
     return rankings.peak_hours(load_enriched(spark, data_dir))
 
 

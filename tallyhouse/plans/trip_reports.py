@@ -19,7 +19,11 @@ FARE_THRESHOLDS = (5, 3000)
 
 
 def borough_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, revenue and averages by pickup borough and distance category."""
+    """Trips, revenue and averages by pickup borough and distance category.
+
+    These are the rows that ``borough_summary_job`` publishes, for a look at them without writing
+    anything.
+    """
     summary = reports.borough_summary(load_enriched(spark, data_dir), ZONES.read(spark, data_dir))
     return summary.orderBy(reports.borough_summary_order())
 
@@ -35,7 +39,11 @@ ORDER BY pickup_borough, total_revenue DESC, trip_category
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, revenue and averages for each distance category."""
+    """Trips, revenue and averages for each distance category.
+
+    It shows whether the money comes from many short trips or a few long ones. A trip without a tip
+    amount is left out of the average tip rather than taken as 0.
+    """
     return reports.revenue_by_category(load_enriched(spark, data_dir))
 
 
@@ -50,7 +58,10 @@ ORDER BY total_revenue DESC, trip_category
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and average fare for each hour of the day."""
+    """Trips and average fare for each hour of the day.
+
+    All dates are taken together, to show the daily rhythm that shifts are planned by.
+    """
     return reports.hourly_demand(load_enriched(spark, data_dir))
 
 
@@ -63,7 +74,11 @@ ORDER BY pickup_hour NULLS FIRST
 
 
 def revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, revenue and average tip for each pickup borough, with unmatched trips apart."""
+    """Trips, revenue and average tip for each pickup borough, with unmatched trips apart.
+
+    Those trips get a null borough, so that gaps in the lookup are not mixed up with a borough that the
+    lookup itself calls 'Unknown'.
+    """
     return reports.revenue_by_borough(load_enriched(spark, data_dir), ZONES.read(spark, data_dir))
 
 
@@ -77,7 +92,11 @@ ORDER BY total_revenue DESC, pickup_borough NULLS FIRST
 
 
 def avg_fare_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average fare as a grid of pickup boroughs by distance categories."""
+    """Average fare as a grid of pickup boroughs by distance categories.
+
+    The four fare columns are always there, so a spreadsheet can rely on them; a cell without trips is
+    null.
+    """
     return reports.avg_fare_pivot(load_enriched(spark, data_dir), ZONES.read(spark, data_dir))
 
 
@@ -94,7 +113,11 @@ ORDER BY pickup_borough
 
 
 def borough_total_above_fare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's takings from fares above an everyday and an extreme threshold."""
+    """Each borough's takings from fares above an everyday and an extreme threshold.
+
+    The second shows how much of the revenue is due to keying errors. A trip counts under every
+    threshold that its fare exceeds.
+    """
     return reports.total_above_fare(load_valid(spark, data_dir), ZONES.read(spark, data_dir), FARE_THRESHOLDS)
 
 
@@ -107,7 +130,10 @@ GROUP BY ALL
 
 
 def trip_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category, hour, borough and borough-by-category reports from one pass over the trips."""
+    """The category, hour, borough and borough-by-category reports from one pass over the trips.
+
+    Use it when all four are wanted. They come stacked, told apart by ``report``.
+    """
     return stacked_reports(load_enriched(spark, data_dir), ZONES.read(spark, data_dir))
 
 
@@ -122,7 +148,10 @@ GROUP BY GROUPING SETS ((trip_category), (pickup_hour), (pickup_borough), (picku
 
 
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and revenue from each pickup borough to each drop-off borough."""
+    """Trips and revenue from each pickup borough to each drop-off borough.
+
+    ``share_of_pickups`` tells where a borough's passengers go, trips within the borough included.
+    """
     return reports.borough_flows(load_valid(spark, data_dir), ZONES.read(spark, data_dir))
 
 
@@ -136,7 +165,11 @@ GROUP BY pickup_borough, dropoff_borough
 
 
 def airport_weekend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airport trips against the others, by hour, on weekdays and at weekends."""
+    """Airport trips against the others, by hour, on weekdays and at weekends.
+
+    Flat airport fares behave differently enough to blur the overall averages. Where a missing time or
+    zone leaves a flag open, null is a group of its own.
+    """
     return reports.airport_weekend_summary(load_enriched(spark, data_dir))
 
 
@@ -149,7 +182,11 @@ GROUP BY ALL
 
 
 def fare_against_route_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip's fare as a multiple of its route's average, to expose overcharges and keying errors."""
+    """Each trip's fare as a multiple of its route's average, to expose overcharges and keying errors.
+
+    The average includes the trip itself; ``route_trips`` tells how far it can be trusted. Every valid
+    trip is returned, with nulls if it lacks a zone id.
+    """
     return routes.fare_against_route_average(load_valid(spark, data_dir))
 
 
@@ -165,10 +202,18 @@ FROM valid LEFT JOIN routes USING (pulocationid, dolocationid)
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and the upper tail of each borough's fares."""
+    """Estimate the quartiles and the upper tail of each borough's fares.
+
+    A few keyed-in fares of thousands distort an average but not these. Each value is a real fare, very
+    near the exact place; NaN fares are left out.
+    """
     return reports.fare_quantiles(load_clean(spark, data_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of different routes driven on each day."""
+    """Estimate the number of different routes driven on each day.
+
+    It shows how widely demand is spread, without shuffling the routes themselves. ``num_trips`` is
+    exact and also counts the trips that lack a zone id.
+    """
     return routes.routes_per_day(load_valid(spark, data_dir))

@@ -13,7 +13,11 @@ def _fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tier every trip by a list of cuts."""
+    """Tier every trip by a list of cuts.
+
+    Invalid trips are tiered too. A fare on a cut belongs to the higher tier, and a null or NaN fare is
+    'Unknown'. Prefer this form: it never leaves the JVM.
+    """
     return tiers.tier_by_cuts(_fares(spark, data_dir))
 
 
@@ -21,7 +25,10 @@ FARE_TIERS_SQL = f"SELECT tpep_pickup_datetime, pulocationid, fare_amount, {FARE
 
 
 def fare_tiers_by_value_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tier every trip by Python code that gets one fare at a time."""
+    """Tier every trip by Python code that gets one fare at a time.
+
+    This is the easiest form to write for a rule that cuts cannot state, and the slowest to run.
+    """
     return tiers.tier_by_value_rule(_fares(spark, data_dir), FARE_TIERS.value_rule())
 
 
@@ -29,7 +36,10 @@ FARE_TIERS_BY_VALUE_RULE_SQL = FARE_TIERS_SQL
 
 
 def fare_tiers_by_batch_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tier every trip by Python code that gets many fares at a time."""
+    """Tier every trip by Python code that gets many fares at a time.
+
+    This is the form for a rule that cuts cannot state but pandas or NumPy can.
+    """
     return tiers.tier_by_batch_rule(_fares(spark, data_dir), FARE_TIERS.batch_rule())
 
 
@@ -37,7 +47,11 @@ FARE_TIERS_BY_BATCH_RULE_SQL = FARE_TIERS_SQL
 
 
 def fare_tier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check on every trip that the three forms of the tier rule agree."""
+    """Check on every trip that the three forms of the tier rule agree.
+
+    Run it before one form replaces another, since they easily part ways on null and NaN.
+    ``num_differing`` counts the trips that the cuts tier otherwise.
+    """
     return tiers.tier_agreement(_fares(spark, data_dir), FARE_TIERS, FARE_TIERS.value_rule(), FARE_TIERS.batch_rule())
 
 
@@ -48,7 +62,10 @@ FROM (SELECT {FARE_TIER_SQL} AS fare_tier, count(*) AS num_trips FROM trips GROU
 
 
 def fare_tier_share_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each borough's trips and revenue divide among the fare tiers."""
+    """How each borough's trips and revenue divide among the fare tiers.
+
+    Only valid trips count, so the 'Unknown' tier holds just the NaN fares.
+    """
     return reports.fare_tier_shares(load_valid(spark, data_dir), ZONES.read(spark, data_dir))
 
 

@@ -13,7 +13,10 @@ def _register_both_views(spark: SparkSession, data_dir: str) -> None:
 
 
 def sql_revenue_by_borough_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by known borough and distance category."""
+    """Revenue by known borough and distance category.
+
+    Trips in 'Unknown' are left out, so the report does not add up to all valid trips.
+    """
     _register_both_views(spark, data_dir)
     return views.revenue_by_borough_category(spark)
 
@@ -29,7 +32,10 @@ ORDER BY pickup_borough, total_revenue DESC, trip_category
 
 
 def sql_busiest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest hours of the day, the same on every run."""
+    """The ten busiest hours of the day, the same on every run.
+
+    Ties go to the earlier hour. Trips without a time compete as a null hour.
+    """
     views.register_views(TRIPS.read(spark, data_dir))
     return views.busiest_hours(spark)
 
@@ -44,7 +50,11 @@ LIMIT 10
 
 
 def sql_rank_in_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every trip by total within its borough, beside the borough's average fare."""
+    """Rank every trip by total within its borough, beside the borough's average fare.
+
+    An analyst can then cut the list off at any rank. Equal totals share a rank and leave a gap;
+    'Unknown' and 'EWR' are not ranked.
+    """
     _register_both_views(spark, data_dir)
     return views.rank_in_borough(spark)
 
@@ -68,7 +78,10 @@ SQL_BOROUGH_TOTAL_ABOVE_FARE_SQL = BOROUGH_TOTAL_ABOVE_FARE_SQL
 
 
 def sql_service_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by licence area, from a join of the two views."""
+    """Revenue by licence area, from a join of the two views.
+
+    Trips that match no zone are left out. ``num_zones`` counts the zones that had pickups.
+    """
     _register_both_views(spark, data_dir)
     return views.service_zone_revenue(spark)
 

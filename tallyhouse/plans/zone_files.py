@@ -9,7 +9,11 @@ from tallyhouse.trips.zones import key_problems, parse_zone_lines
 
 
 def zone_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the zone file with a declared schema, keeping lines that fit it only in part."""
+    """Read the zone file with a declared schema, keeping lines that fit it only in part.
+
+    The file is edited by hand, so a bad id or a missing field becomes null instead of stopping the
+    load. ``line_id`` leads back to the line.
+    """
     return parse_zone_lines(ZONE_LINES.read(spark, data_dir))
 
 
@@ -29,7 +33,10 @@ FROM split
 
 
 def zone_csv_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the zone file's repeated and unusable ids before a join multiplies or loses trips."""
+    """Find the zone file's repeated and unusable ids before a join multiplies or loses trips.
+
+    Each problem comes with the first and last line that has it. A sound file gives no rows.
+    """
     return key_problems(zone_csv_load(spark, data_dir))
 
 
@@ -43,7 +50,11 @@ HAVING locationid IS NULL OR count(*) > 1
 
 
 def zone_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the zone lookup, then merge the file of changed and new zones into it."""
+    """Store the zone lookup, then merge the file of changed and new zones into it.
+
+    An id's last line replaces its whole row, nulls included. Lines without an id are ignored and no
+    zone is deleted.
+    """
     table = scratch_folder(spark, "zone-lookup")
     create_zone_lookup(spark, ZONES.location(data_dir), table)
     return merge_zone_file(spark, ZONE_LINES.location(data_dir), table)
