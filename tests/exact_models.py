@@ -62,7 +62,9 @@ class ExactIncomeModel:
         self.fit = ExactLogistic(self._matrix(records), labels_of(records), penalty)
 
     def _matrix(self, records):
-        cells = [[row[name] if value is None else row[name] == value for name, value in self.features] for row in records]
+        cells = [
+            [row[name] if value is None else row[name] == value for name, value in self.features] for row in records
+        ]
         return np.array(cells, dtype=float)
 
     def probabilities(self, records):

@@ -22,7 +22,12 @@ def _broadcast_columns(rows):
 
 @pytest.mark.parametrize(
     "value",
-    ["repeat('x', 4000)", "sequence(1, 500)", "named_struct('a', array(repeat('x', 4000)))", "map(1, repeat('x', 4000))"],
+    [
+        "repeat('x', 4000)",
+        "sequence(1, 500)",
+        "named_struct('a', array(repeat('x', 4000)))",
+        "map(1, repeat('x', 4000))",
+    ],
 )
 def test_a_single_wide_row_counts_with_its_content(spark, value):
     table = spark.range(1).selectExpr(f"{value} AS value")
@@ -32,6 +37,13 @@ def test_a_single_wide_row_counts_with_its_content(spark, value):
         assert fits_broadcast(table)
 
 
+def test_a_long_table_is_measured_to_its_last_row(spark):
+    table = spark.range(5000).selectExpr("repeat('x', if(id = 4999, 500000, 0)) AS value")
+    with overridden(spark, {BROADCAST_LIMIT: "400000"}):
+        assert not fits_broadcast(table)
+        assert fits_broadcast(table.where("value = ''"))
+
+
 @pytest.mark.parametrize(
     "small, limit, broadcast",
     [(True, "100000", [["id", "category"]]), (True, "10", [["_right_id", "_salts"]] * 2), (False, "100000", [])],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import layout
 from tallyhouse.plans import layouts
 from tallyhouse.plans.trip_inputs import WITH_CLEAN_SQL, load_clean
-from tests.helpers import assert_rows, plan_of, rows_of, run_sql, settings
+from tests.helpers import assert_rows, plan_of, rows_of, run_sql
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])

@@ -46,7 +46,9 @@ def test_a_column_of_all_different_values_is_numbered_without_gaps(spark, many_p
     assert_rows(index, [("code", f"{number:04d}", 1, number) for number in range(3000)])
 
 
-@pytest.mark.parametrize("count, expected", [(1, [1]), (2, [1, 2, 2, 2]), (5, [1, 2, 2, 2, 5]), (9, [1, 2, 2, 2, 5, 6])])
+@pytest.mark.parametrize(
+    "count, expected", [(1, [1]), (2, [1, 2, 2, 2]), (5, [1, 2, 2, 2, 5]), (9, [1, 2, 2, 2, 5, 6])]
+)
 def test_top_with_ties_keeps_all_rows_of_the_last_rank(spark, count, expected):
     rows = literal_table(spark, [(value,) for value in (5, 9, 5, 1, 5, 3)], "value int")
     assert sorted(row.rank for row in top_with_ties(rows, "value", count, "rank").collect()) == expected

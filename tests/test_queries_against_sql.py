@@ -24,7 +24,9 @@ JOINING_QUERIES = [
 
 
 def _types(table):
-    return [(field.name, field.type.value_type if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    return [
+        (field.name, field.type.value_type if pa.types.is_list(field.type) else field.type) for field in table.schema
+    ]
 
 
 def _check(spark, name, data_dir):

@@ -31,7 +31,11 @@ def _forget_last_commit(output):
         pytest.param(trips.follow_borough_summary, True, [TRIPS], streams.STREAM_BOROUGH_SUMMARY_SQL, id="summary"),
         pytest.param(trips.follow_filter_loss, False, [TRIPS], streams.STREAM_FILTER_LOSS_SQL, id="loss"),
         pytest.param(
-            trips.follow_hourly_zone_demand, False, [TRIPS, LATE_TRIPS], streams.STREAM_HOURLY_ZONE_DEMAND_SQL, id="demand"
+            trips.follow_hourly_zone_demand,
+            False,
+            [TRIPS, LATE_TRIPS],
+            streams.STREAM_HOURLY_ZONE_DEMAND_SQL,
+            id="demand",
         ),
     ],
 )
