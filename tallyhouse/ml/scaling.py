@@ -25,10 +25,19 @@ def serial_fraction(speedup: float, parallelism: float) -> float | None:
     return (parallelism / speedup - 1) / (parallelism - 1)
 
 
+def _timed_fit(rows: DataFrame) -> tuple[float, float]:
+    """The seconds that a fit takes once ``rows`` are in place, and the loss that it reaches."""
+    with held(rows):
+        rows.count()
+        started = time.perf_counter()
+        model = fit_classifier(logistic_regression(), rows)
+        return time.perf_counter() - started, model.summary.objectiveHistory[-1]
+
+
 def partition_sweep(rows: DataFrame, partition_counts: Sequence[int] = DEFAULT_PARTITION_COUNTS) -> DataFrame:
     """Time the same logistic fit with the rows spread over each number of partitions.
 
-    The rows are encoded and held, and the fit is warmed up, before any clock starts. ``speedup``
+    The rows are encoded and laid out, and the fit is warmed up, before any clock starts. ``speedup``
     and ``serial_fraction`` compare with the smallest count, and ``final_loss`` shows that the
     layout does not change the model. Choose counts that suit the size of the table.
     """
@@ -38,10 +47,7 @@ def partition_sweep(rows: DataFrame, partition_counts: Sequence[int] = DEFAULT_P
         train_rows = examples.count()
         fit_classifier(logistic_regression(max_iterations=2), examples)
         for count in counts:
-            started = time.perf_counter()
-            model = fit_classifier(logistic_regression(), spread_evenly(examples, count))
-            seconds[count] = time.perf_counter() - started
-            losses[count] = model.summary.objectiveHistory[-1]
+            seconds[count], losses[count] = _timed_fit(spread_evenly(examples, count))
 
     def line(count: int) -> tuple:
         speedup = seconds[counts[0]] / seconds[count]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import layout
+from tallyhouse.operators.caching import held
 from tallyhouse.plans import layouts
 from tallyhouse.plans.trip_inputs import WITH_CLEAN_SQL, load_clean
 from tests.helpers import assert_rows, plan_of, rows_of, run_sql
@@ -44,6 +45,13 @@ def test_rebalanced_census_is_even(spark, data_dir):
         assert row.max_rows - 3 <= row.min_rows <= total / row.num_partitions <= row.max_rows
 
 
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_held_rows_keep_the_layout_they_were_given(spark, partitions):
+    with held(layout.spread_evenly(spark.range(100), partitions)) as rows:
+        rows.count()
+        assert layout.partition_count(rows.select("id")) == partitions
+
+
 def test_balance_counts_empty_partitions(spark):
     assert rows_of(layout.balance(layout.spread_evenly(spark.range(0, 3, 1, 1), 8), 8)) == [(8, 3, 0, 1)]
 
