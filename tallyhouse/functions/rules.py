@@ -17,7 +17,7 @@ BatchRule = Callable[[pd.Series], pd.Series | Sequence[Any]]
 def per_value(rule: ValueRule, column: str, result_type: str = "string") -> Column:
     """Call ``rule`` once for each value, nulls (as None) and NaN included.
 
-    The values still travel in Arrow batches, which takes less than half the time of a plain UDF.
+    The values still travel in Arrow batches, and skip the per-row conversions of a plain UDF.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 

@@ -57,8 +57,8 @@ def roll_up(parts: DataFrame, by: Sequence[str], names: Sequence[str], decimals:
 def zone_subtotals(trips: DataFrame, zones: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
     """The ``subtotals`` that the trips would give once named and with gaps filled, by ``by`` and pickup zone.
 
-    The trips are summed per zone id first and only the sums meet the lookup. That saves a third of
-    the work of naming every trip, and leaves no busy zone to skew the join.
+    The trips are summed per zone id first and only the sums meet the lookup. That is less work
+    than naming every trip, and leaves no busy zone to skew the join.
     """
     keys = ["pulocationid", *(name for name in by if name not in ("pulocationid", *PICKUP_NAMES))]
     return fill_gaps(with_zone(subtotals(fill_gaps(trips), keys, names), zones, summed=True))

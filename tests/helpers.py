@@ -85,10 +85,10 @@ def assert_rows(actual, expected, *, ordered=False, cent_columns=()):
         assert all(_same(*cell) for cell in zip(row, wanted_row, slacks, strict=True)), f"{row} != {wanted_row}"
 
 
-def plan_of(rows):
+def plan_of(rows, mode="formatted"):
     """The text of the physical plan."""
     with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 

@@ -93,3 +93,13 @@ def test_an_aggregate_that_is_used_twice_is_computed_once(spark, tiny_dir, name)
 
 def test_the_agreement_check_really_runs_both_python_rules(plan):
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan("fare_tier_agreement"), re.MULTILINE)) == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["census_prepare_job", "enriched_trips", "scaled_features", "generate_labelled_features", "auc_binned"]
+)
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, tiny_dir, name):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(catalog()[name](spark, tiny_dir), "codegen"))
+    # HotSpot interprets any method of more than 8,000 bytes, which makes it several times slower.
+    assert 0 < max(map(int, sizes)) <= 8000
