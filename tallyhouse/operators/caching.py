@@ -6,18 +6,29 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from tallyhouse.settings import overridden
+
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 @contextmanager
-def held(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
+def held(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER, *, compact: bool = False
+) -> Iterator[DataFrame]:
     """Cache ``rows`` from their first use until the block ends, however it ends.
 
     The lineage stays, so blocks that are lost with an executor are computed again. Rows that
     were cached already are left to whoever cached them.
+
+    Spark caches an aggregate in as many partitions as its shuffle has, and every use then runs that
+    many tasks. With ``compact`` it merges the small ones first.
     """
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
+    with overridden(rows.sparkSession, _MERGE_SMALL_PARTITIONS if compact else {}):
+        rows.persist(level)
     try:
-        yield rows.persist(level)
+        yield rows
     finally:
         rows.unpersist()

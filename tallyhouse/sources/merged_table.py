@@ -91,7 +91,7 @@ class MergedTable:
             write_parquet(delivery, self._rows, self._folder_per, rebalance=True)
             folders.mark(self._spark, f"{self._applied}/{marker}")
             return True
-        with held(delivery):
+        with held(delivery, compact=True):
             write_parquet(merge(self._touched_by(delivery), delivery), self._staged)
         folders.mark(self._spark, f"{self._ready}/{marker}")
         self._publish_staged()

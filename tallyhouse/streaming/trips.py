@@ -66,9 +66,7 @@ def follow_borough_summary(
     table = table_location(output)
     if not folders.exists(spark, table):
         write_parquet(literal_table(spark, [], summary.schema), table)
-    writer = summary.writeStream.outputMode("complete").foreachBatch(
-        lambda rows, _: write_parquet(rows, table, rebalance=True)
-    )
+    writer = summary.writeStream.outputMode("complete").foreachBatch(lambda rows, _: write_parquet(rows, table))
     with overridden(spark, _SUMMARY_STATE):
         query = start(writer, output, every)
     return Stream(query, lambda: read_parquet(spark, table, summary.schema).orderBy(reports.borough_summary_order()))

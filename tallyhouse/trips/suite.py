@@ -25,10 +25,10 @@ REPORTS = {
 def report_suite(enriched: DataFrame, zones: DataFrame) -> Iterator[dict[str, DataFrame]]:
     """The ``REPORTS`` by name, to be used within the block; the held copy is released after it.
 
-    What is held is the clean trips summed by all dimensions together. That answers every report
-    and, unlike the trips themselves, stays small.
+    What is held is the clean trips summed by zone and all dimensions together. That answers every
+    report and, unlike the trips themselves, stays small.
     """
-    with held(zone_subtotals(enriched, zones, DIMENSIONS, MEASURES)) as cells:
+    with held(zone_subtotals(enriched, zones, DIMENSIONS, MEASURES), compact=True) as cells:
         yield {name: roll_up(cells, by, MEASURES, CENTS) for name, by in REPORTS.items()}
 
 

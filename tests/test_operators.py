@@ -15,6 +15,7 @@ from tallyhouse.operators.running_totals import falling_stretches, quantile_cuts
 from tallyhouse.operators.splits import split_sizes, with_split
 from tallyhouse.plans.census_profiles import train_test_split
 from tallyhouse.plans.trip_inputs import load_enriched
+from tallyhouse.settings import overridden
 from tallyhouse.sources.tables import CENSUS, TRIPS, ZONES, literal_table
 from tallyhouse.trips.suite import report_suite
 from tests.helpers import assert_rows, nothing_is_cached, plan_of, rows_of
@@ -96,3 +97,10 @@ def test_rows_that_the_caller_cached_stay_cached(spark):
             pass
         assert outer.storageLevel == StorageLevel.DISK_ONLY
     assert nothing_is_cached(spark)
+
+
+def test_a_small_aggregate_can_be_held_in_few_partitions(spark):
+    counts = spark.range(1000).groupBy(F.col("id") % 50).count()
+    with overridden(spark, {"spark.sql.shuffle.partitions": "300"}), held(counts, compact=True):
+        assert counts.count() == 50
+        assert counts.select(F.spark_partition_id()).distinct().count() == 1
