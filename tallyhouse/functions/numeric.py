@@ -1,4 +1,4 @@
-"""Arithmetic and number parsing that behave the same with and without ANSI mode."""
+"""Arithmetic, comparison and number parsing that behave the same with and without ANSI mode."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,16 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
 
 
+def exceeds(column: str, limit: float) -> Column:
+    """Whether a floating-point value is above ``limit``, as NaN is; false for null.
+
+    Parquet statistics can leave NaN out. Pushed to the scan, a plain comparison would then skip a
+    block whose only values above the limit are NaN. Of this form only the null check is pushed.
+    """
+    value = F.col(column)
+    return value.isNotNull() & ((value > limit) | F.isnan(value))
+
+
 def round_half_up(value: Column, decimals: int) -> Column:
     """Round a double, halves away from zero; null, NaN and infinities stay as they are.
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import percent
+from tallyhouse.functions.numeric import exceeds, percent
 
 
 def all_positive(columns: Sequence[str]) -> Column:
@@ -16,8 +16,10 @@ def all_positive(columns: Sequence[str]) -> Column:
 
 
 def keep_positive(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows whose ``columns`` are all above 0."""
-    return rows.where(all_positive(columns))
+    """The rows for which ``all_positive`` holds, by a filter that is safe to push to the scan."""
+    types = rows.select(*columns).dtypes
+    checks = [exceeds(name, 0) if kind in ("float", "double") else F.col(name) > 0 for name, kind in types]
+    return rows.where(reduce(operator.and_, checks, F.lit(True)))
 
 
 def reject_non_positive(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

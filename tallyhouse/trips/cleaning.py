@@ -52,14 +52,14 @@ def enrich(trips: DataFrame, categories: Bands = DISTANCE_CATEGORIES) -> DataFra
 
 
 def with_zone(rows: DataFrame, zones: DataFrame, end: str = "pickup", *, summed: bool = False) -> DataFrame:
-    """Add ``<end>_borough`` and ``<end>_zone``, for 'pickup' or 'dropoff'; null where the lookup has none.
+    """Set ``<end>_borough`` and ``<end>_zone``, for 'pickup' or 'dropoff'; null where the lookup has none.
 
     Trips are not shuffled as long as the lookup is within the broadcast limit. Rows that are
     already ``summed`` per zone are few and even, so their join is left to Spark.
     """
     key = ZONE_ID[end]
     names = zones.selectExpr(f"locationid AS {key}", f"borough AS {end}_borough", f"zone AS {end}_zone")
-    return join_lookup(rows, names, key, "left", small=not summed)
+    return join_lookup(rows.drop(f"{end}_borough", f"{end}_zone"), names, key, "left", small=not summed)
 
 
 def fill_gaps(trips: DataFrame) -> DataFrame:

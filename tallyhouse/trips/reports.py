@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import Bands
+from tallyhouse.functions.numeric import exceeds
 from tallyhouse.operators.ranking import share_within
 from tallyhouse.operators.sketches import approx_quantiles
 from tallyhouse.trips.cleaning import DISTANCE_CATEGORIES, fill_gaps, with_zone
@@ -68,11 +69,10 @@ def avg_fare_pivot(
 
 def total_above_fare(valid: DataFrame, zones: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Each borough's takings from trips with a fare strictly above each threshold, in one pass."""
-    fare = F.col("fare_amount")
     above = (
-        valid.where(fare > min(thresholds))
+        valid.where(exceeds("fare_amount", min(thresholds)))
         .withColumn("fare_threshold", F.explode(F.lit(sorted(set(thresholds)))))
-        .where(fare > F.col("fare_threshold"))
+        .where(F.col("fare_amount") > F.col("fare_threshold"))
     )
     by = ["fare_threshold", "pickup_borough"]
     return summarise_by_zone(above, zones, by, ["total_revenue"]).select(*by, F.col("total_revenue").alias("total"))

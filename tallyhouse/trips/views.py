@@ -27,10 +27,11 @@ ORDER BY num_trips DESC, pickup_hour NULLS LAST
 LIMIT :count
 """
 
+# NaN is spelled out so that the scan does not skip it by Parquet statistics, which can leave it out.
 _TOTAL_ABOVE_FARE = """
 SELECT fare_threshold, pickup_borough, sum(total_amount) AS total
 FROM clean_trips LATERAL VIEW explode(:thresholds) AS fare_threshold
-WHERE fare_amount > array_min(:thresholds) AND fare_amount > fare_threshold
+WHERE (fare_amount > array_min(:thresholds) OR isnan(fare_amount)) AND fare_amount > fare_threshold
 GROUP BY ALL
 """
 

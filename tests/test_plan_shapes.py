@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.plans import catalog
 from tallyhouse.settings import overridden
+from tallyhouse.trips.cleaning import POSITIVE_COLUMNS
 from tests.helpers import plan_of
 
 
@@ -26,8 +27,10 @@ def _shuffles(text):
 
 def test_validity_checks_reach_the_scan_and_unused_columns_are_not_read(plan):
     text = plan("hourly_demand")
-    assert "GreaterThan(fare_amount,0.0)" in text
-    assert "GreaterThan(passenger_count,0)" in text
+    (pushed,) = re.findall(r"PushedFilters: \[(.*)\]", text)
+    # A pushed comparison of doubles could skip NaN values, which are valid.
+    null_checks = {f"IsNotNull({name})" for name in POSITIVE_COLUMNS}
+    assert set(pushed.split(", ")) == {*null_checks, "GreaterThan(passenger_count,0)"}
     assert "tip_amount" not in text
 
 
