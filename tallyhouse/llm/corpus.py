@@ -23,7 +23,7 @@ BENCHMARK = Table("benchmark", "item_id bigint, text string")
 
 KEY = ("doc_id", "text_hash")
 WHITESPACE = " \t\n\v\f\r"
-SLICE_BYTES = 512 * 1024
+_SLICE_BYTES = 512 * 1024
 
 # Joins split a frequent key over many tasks, and shuffle files go as soon as their result is stored.
 _WHILE_STORING = {
@@ -33,6 +33,8 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SliceFunction = Callable[[pa.Array], Mapping[str, Sequence]]
 
 
@@ -107,21 +109,22 @@ def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
-def with_computed(
-    rows: DataFrame, value: Column, schema: str, prepare: Callable[[], SliceFunction], slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
+def with_computed(rows: DataFrame, value: Column, schema: str, prepare: Callable[[], SliceFunction]) -> DataFrame:
     """Add the columns in ``schema``, computed in Python from ``value``, which is never null.
 
     ``prepare`` runs once in each task. The function that it returns gets a slice of values at a
-    time, so its memory does not depend on the size of Spark's Arrow batches.
+    time, so its memory does not depend on the size of Spark's Arrow batches. Those are buffered several
+    times outside the heap; unless the session sets their size, it is lowered to a few slices.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, str(4 * _SLICE_BYTES)))
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            for columns in map(function, slices(batch, slice_bytes)):
+            for columns in map(function, slices(batch, _SLICE_BYTES)):
                 arrays = [pa.array(columns[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
