@@ -14,6 +14,7 @@ The terms are fixed-point integers, so the sum does not depend on that order.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import SliceFunction, stored, with_computed
-from tallyhouse.llm.words import SortedHashes, offsets_of, ranges, sums_between
+from tallyhouse.llm.words import SortedHashes, hash_lists, offsets_of, ranges, sums_between
 from tallyhouse.settings import broadcast_limit
 
 # Stands before the first token of a sequence; any well-mixed number would do.
@@ -34,15 +35,21 @@ _UNITS_PER_COUNT = 2**16
 _UNITS_PER_NAT = 2**20
 _ENTRIES_PER_SHARD = 2**15
 _ENTRY_BYTES = 12
+# Each Python worker holds its own copy of a broadcast.
+_COPIES_PER_EXECUTOR = 8
+_SEARCHED = "n_tokens bigint, units bigint, missed array<bigint>"
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``shards`` has a row for each range of hashes: its ``hashes`` in unsigned order, and their ``weights``."""
+    """``shards`` has a row for each ``tier`` and range of hashes: the sorted ``hashes``, and their ``weights``.
+
+    Tier t holds the n-grams and contexts that occurred 2^t times or more, but not twice as often.
+    """
 
     shards: DataFrame
     order: int
-    n_entries: int
+    tier_sizes: dict[int, int]
 
 
 def _hash(tokens: Sequence[Column]) -> Column:
@@ -85,7 +92,8 @@ def _adjusted_counts(sequences: DataFrame, order: int, min_occurrences: int) ->
     for length in range(order, 0, -1):
         tokens = _last(length)
         hashes = _hash(tokens).alias("hash"), _context_hash(tokens).alias("context"), _hash(tokens[1:]).alias("suffix")
-        levels.append(counts.select("language", F.lit(length).alias("length"), *hashes, "count", is_known))
+        level = counts.select("language", *hashes, "count", "occurrences", is_known)
+        levels.append(level.withColumn("length", F.lit(length)))
         shorter = counts.groupBy("language", *tokens[1:])
         counts = shorter.agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
     return stored(reduce(lambda upper, lower: upper.union(lower), levels), "adjusted-counts")
@@ -110,12 +118,14 @@ def _contexts(counts: DataFrame) -> DataFrame:
         counts.groupBy("language", "length", "context")
         .agg(
             F.sum("count").alias("total"),
+            F.sum("occurrences").alias("uses"),
             F.sum(F.when(F.col("is_known"), 0).otherwise(F.col("count"))).alias("unknown"),
             F.count("*").alias("n_followers"),
             F.array(*classes).alias("classes"),
         )
         .join(stored(_discounts(counts), "discounts"), ["language", "length"])
-        .select("length", "context", "total", "n_followers", "discounts", (freed / F.col("total")).alias("backoff"))
+        .withColumn("backoff", freed / F.col("total"))
+        .select("length", "context", "total", "uses", "n_followers", "discounts", "backoff")
     )
 
 
@@ -132,7 +142,7 @@ def fit(sequences: DataFrame, order: int = 3, min_occurrences: int = 1) -> Ngram
     contexts = stored(_contexts(counts), "contexts")
     uniform = 1 / (F.col("n_followers") + 1)
     backoff = F.col("backoff") * F.when(F.col("length") == 1, uniform).otherwise(1)
-    entries = contexts.select(F.col("context").alias("hash"), F.ln(backoff).alias("weight"))
+    entries = contexts.select("context", F.ln(backoff), "uses").toDF("hash", "weight", "occurrences")
 
     discount = F.col("discounts")[F.least("count", F.lit(3)) - 1]
     inherited = F.col("backoff") * F.col("shorter")
@@ -144,66 +154,73 @@ def fit(sequences: DataFrame, order: int = 3, min_occurrences: int = 1) -> Ngram
             grams = grams.withColumn("shorter", uniform)
         else:
             grams = grams.join(level.select("hash", "probability").toDF("suffix", "shorter"), "suffix")
-        gain = F.ln(probability / inherited)
-        level = stored(grams.select("hash", gain.alias("weight"), probability.alias("probability")), "probabilities")
-        entries = entries.union(level.select("hash", "weight"))
+        gain = F.ln(probability / inherited).alias("weight")
+        level = stored(grams.select("hash", gain, "occurrences", probability.alias("probability")), "probabilities")
+        entries = entries.union(level.drop("probability"))
+    return _pack(entries.where(F.col("weight") != 0), order)
 
-    entries = entries.where(F.col("weight") != 0)
-    n_entries = entries.count()
-    shard = F.shiftrightunsigned("hash", 64 - max((n_entries // _ENTRIES_PER_SHARD).bit_length(), 1))
+
+def _pack(entries: DataFrame, order: int) -> NgramModel:
+    tiered = entries.withColumn("tier", F.floor(F.log2("occurrences")))
+    tier_sizes = dict(tiered.groupBy("tier").count().collect())
+    shard = F.shiftrightunsigned("hash", 63 - (sum(tier_sizes.values()) // _ENTRIES_PER_SHARD).bit_length())
     entry = F.struct("hash", F.rint(F.col("weight") * _UNITS_PER_NAT).cast("int").alias("weight"))
-    shards = entries.groupBy(shard.alias("shard")).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    arrays = shards.select("shard", F.col("entries.hash").alias("hashes"), F.col("entries.weight").alias("weights"))
-    return NgramModel(stored(arrays, "ngram-model"), order, n_entries)
+    shards = tiered.groupBy("tier", shard.alias("shard")).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    arrays = shards.selectExpr("tier", "shard", "entries.hash AS hashes", "entries.weight AS weights")
+    return NgramModel(stored(arrays, "ngram-model"), order, tier_sizes)
 
 
-def _searcher(arrays: Broadcast, order: int) -> SliceFunction:
+def _searcher(head: Broadcast, order: int) -> SliceFunction:
     """Score lists that hold a language and then the padded tokens. The hashes are those of ``_hash``."""
-    index, weights = SortedHashes(arrays.value["hashes"].view(np.uint64)), np.append(arrays.value["weights"], 0)
+    hashes, weights = head.value
+    index, weights = SortedHashes(hashes), np.append(weights, 0)
 
-    def score(lists: pa.Array) -> dict[str, np.ndarray]:
+    def score(lists: pa.Array) -> dict:
         values = lists.flatten().to_numpy().view(np.uint64)
         lengths = pc.list_value_length(lists).to_numpy()
         starts, counts = offsets_of(lengths)[:-1], lengths - order
         places, languages = ranges(starts + order, counts), np.repeat(values[starts], counts)
-        history, units = np.zeros(len(places), np.uint64), np.zeros(len(places), np.int64)
+        history, terms = np.zeros(len(places), np.uint64), []
         for length in range(1, order + 1):
             context = history ^ _rotate(languages, length)
-            units += weights[index.find(context)] + weights[index.find(context ^ values[places])]
+            terms += [context, context ^ values[places]]
             history ^= _rotate(values[places - length], length)
-        return {"units": sums_between(units, offsets_of(counts)) / np.maximum(counts, 1)}
+        wanted, offsets = np.column_stack(terms).ravel(), offsets_of(counts) * len(terms)
+        found = index.find(wanted)
+        missed = np.flatnonzero(found < 0)
+        return {
+            "n_tokens": counts,
+            "units": sums_between(weights[found], offsets),
+            "missed": hash_lists(wanted[missed], np.searchsorted(missed, offsets)),
+        }
 
     return score
 
 
-def _units_by_search(sequences: DataFrame, model: NgramModel) -> DataFrame:
-    shards = model.shards.toArrow().sort_by("shard")
-    whole = {name: pc.list_flatten(shards[name]).to_numpy() for name in ("hashes", "weights")}
-    prepare = partial(_searcher, sequences.sparkSession.sparkContext.broadcast(whole), model.order)
-    return with_computed(sequences, F.concat(F.array("language"), _padded(model.order)), "units double", prepare)
-
-
-def _units_by_join(sequences: DataFrame, model: NgramModel) -> DataFrame:
-    named = sequences.withColumn("sequence", F.xxhash64("language", "tokens"))
-    hashes = [of(_last(length)) for length in range(1, model.order + 1) for of in (_context_hash, _hash)]
-    wanted = _ngrams(named, model.order, "sequence").select("sequence", F.explode(F.array(*hashes)).alias("hashes"))
-    mean = F.sum(F.col("count") * F.zeroifnull("weights")) / (F.sum("count") / len(hashes))
-    per_sequence = (
-        wanted.groupBy("sequence", "hashes")
-        .count()
-        .join(model.shards.select(F.inline(F.arrays_zip("hashes", "weights"))).hint("merge"), "hashes", "left")
-        .groupBy("sequence")
-        .agg(mean.alias("units"))
-    )
-    return named.join(stored(per_sequence, "sequence-scores"), "sequence", "left").drop("sequence")
+def _broadcast_head(shards: DataFrame) -> Broadcast:
+    hashes, weights = (pc.list_flatten(column).to_numpy() for column in shards.select("hashes", "weights").toArrow())
+    by_hash = np.argsort(hashes.view(np.uint64))
+    return shards.sparkSession.sparkContext.broadcast((hashes.view(np.uint64)[by_hash], weights[by_hash]))
 
 
 def with_perplexity(sequences: DataFrame, model: NgramModel) -> DataFrame:
     """Replace ``tokens`` by their ``perplexity``; null without tokens, or in a language that the model lacks.
 
-    A model within the broadcast limit is sent to the sequences. For a larger one, the hashes of the
-    sequences' n-grams are sent to the model. The results are the same.
+    The *head* of the model, as many of its most frequent tiers as the broadcast limit allows, is searched where
+    the sequences lie, and answers nearly all lookups. Only the hashes that it lacks are joined with the rest of
+    the model. So a model may have any size, and where the head ends changes no result.
     """
-    is_small = model.n_entries * _ENTRY_BYTES <= broadcast_limit(sequences.sparkSession)
-    scored = _units_by_search(sequences, model) if is_small else _units_by_join(sequences, model)
-    return scored.withColumn("perplexity", F.exp(-F.nullifzero("units") / _UNITS_PER_NAT)).drop("tokens", "units")
+    room = broadcast_limit(sequences.sparkSession) // (_ENTRY_BYTES * _COPIES_PER_EXECUTOR)
+    tiers = sorted(model.tier_sizes, reverse=True)
+    sizes = accumulate(model.tier_sizes[tier] for tier in tiers)
+    in_head = F.col("tier").isin([tier for tier, size in zip(tiers, sizes) if size <= room])
+    prepare = partial(_searcher, _broadcast_head(model.shards.where(in_head)), model.order)
+    searched = with_computed(sequences, F.concat(F.array("language"), _padded(model.order)), _SEARCHED, prepare)
+    searched = stored(searched.drop("tokens").withColumn("sequence", F.monotonically_increasing_id()), "head-scores")
+
+    tail = model.shards.where(~in_head).select(F.inline(F.arrays_zip("hashes", "weights")))
+    missed = searched.select("sequence", F.explode("missed").alias("hashes"))
+    from_tail = missed.join(tail, "hashes").groupBy("sequence").agg(F.sum("weights").alias("tail_units"))
+    nats = F.try_divide(F.nullifzero(F.col("units") + F.zeroifnull("tail_units")), "n_tokens") / _UNITS_PER_NAT
+    scored = searched.join(from_tail, "sequence", "left")
+    return scored.select(*(name for name in sequences.columns if name != "tokens"), F.exp(-nats).alias("perplexity"))

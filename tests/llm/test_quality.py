@@ -58,7 +58,7 @@ def _textbook_model(sequences, order, min_occurrences):
 
 
 @pytest.mark.parametrize("order, least", [(1, 1), (3, 1), (3, 2)])
-def test_perplexities_match_the_textbook_by_search_and_by_join(spark, order, least):
+def test_perplexities_match_the_textbook_however_much_of_the_model_is_broadcast(spark, order, least):
     draws = random.Random(1)
     languages, vocabulary = ([draws.getrandbits(64) - 2**63 for _ in range(size)] for size in (3, 300))
 
@@ -76,9 +76,9 @@ def test_perplexities_match_the_textbook_by_search_and_by_join(spark, order, lea
     undefined = [(100, languages[0], [], 1.0), (101, languages[2], vocabulary[:5], 1.0)]
     scored = literal_table(spark, training + unseen + undefined, SEQUENCES)
     by_search = dict(rows_of(kneser_ney.with_perplexity(scored, model).select("id", "perplexity")))
-    with overridden(spark, {BROADCAST_LIMIT: "0"}):
-        by_join = dict(rows_of(kneser_ney.with_perplexity(scored, model).select("id", "perplexity")))
-    assert by_search == by_join
+    for limit in ("0", "10000"):
+        with overridden(spark, {BROADCAST_LIMIT: limit}):
+            assert dict(rows_of(kneser_ney.with_perplexity(scored, model).select("id", "perplexity"))) == by_search
     assert by_search.pop(100) is None and by_search.pop(101) is None
     assert by_search == pytest.approx(expected, rel=1e-5)
 
