@@ -45,10 +45,11 @@ STREAM_BOROUGH_SUMMARY_SQL = BOROUGH_CATEGORY_SUMMARY_SQL
 def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep trips and revenue per zone and clock hour up to date, correcting past hours for late trips.
 
-    The trips and the late trips are read as one stream. Every valid trip that has a time counts,
-    however late or stray it is.
+    The stream catches up with the trips, and is resumed once the late trips are there too. Every valid
+    trip that has a time counts, however late or stray it is.
     """
     output = scratch_folder(spark, "hourly-demand-stream")
+    trip_streams.follow_hourly_zone_demand(spark, _files_of(data_dir, TRIPS), output).wait()
     return trip_streams.follow_hourly_zone_demand(spark, _files_of(data_dir, TRIPS, LATE_TRIPS), output).wait()
 
 

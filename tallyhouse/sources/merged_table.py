@@ -101,10 +101,13 @@ class MergedTable:
         return not any(folders.names_in(self._spark, self._applied))
 
     def _touched_by(self, delivery: DataFrame) -> DataFrame:
-        """The stored rows of the delivery's folders. One value per folder is collected."""
+        """The stored rows of the delivery's folders. One value per folder is collected.
+
+        The values travel as text. Python's dates lack some years, and shift on their way back to Spark.
+        """
         if not self._folder_per:
             return self.read()
-        folder = F.col(self._folder_per)
+        folder = F.col(self._folder_per).cast("string")
         values = [value for (value,) in delivery.select(folder).distinct().collect()]
         return self.read().where(folder.isin(values) | (folder.isNull() & F.lit(None in values)))
 

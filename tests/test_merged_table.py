@@ -88,3 +88,11 @@ def test_another_delivery_first_finishes_a_half_copied_one(table, delivery, monk
     table.add("third", delivery([(MONDAY, "a", 1000)]))
     assert not table.add("second", delivery(SECOND))
     assert_rows(table.read(), [(MONDAY, "a", 1001), *BOTH[1:]])
+
+
+def test_a_merge_does_not_read_other_folders(table, delivery, tmp_path):
+    table.add("first", delivery(FIRST))
+    for file in tmp_path.glob(f"*/day={TUESDAY}/*.parquet"):
+        file.write_text("made unreadable for the test")
+    table.add("second", delivery(SECOND))
+    assert_rows(table.read().where(f"day IS DISTINCT FROM '{TUESDAY}'"), [row for row in BOTH if row[0] != TUESDAY])

@@ -5,7 +5,9 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.jobs.trips import merge_into_daily_summary, read_daily_summary
 from tallyhouse.plans import streams
 from tallyhouse.settings import overridden
 from tallyhouse.sources.tables import CENSUS, CENSUS_INTAKE, LATE_TRIPS, TRIPS, ZONES
@@ -59,6 +61,23 @@ def test_each_trip_counts_once(spark, awkward_dir, tmp_path, follow, needs_zones
     assert_rows(result.select(expected.column_names), expected)
 
 
+def test_stray_dates_count_in_full_over_two_deliveries(spark, awkward_dir, tmp_path):
+    days = ["0001-01-01", "0224-01-15", "1582-10-10", "+10001-01-15", None]
+    trip = spark.read.parquet(write_file(tmp_path / "trip.parquet", TRIPS.schema, [ORDINARY_TRIP]))
+    inbox, summary = f"{tmp_path}/inbox", f"{tmp_path}/summary"
+    for copies in (3, 2):
+        times = F.explode(F.lit(days * copies).cast("array<timestamp_ntz>"))
+        trip.withColumn("tpep_pickup_datetime", times).write.parquet(f"{inbox}/{copies}")
+        merge_into_daily_summary(spark, f"{inbox}/{copies}", ZONES.location(awkward_dir), summary, str(copies))
+        losses = trips.follow_filter_loss(spark, f"{inbox}/*", f"{tmp_path}/losses").wait()
+        demand = trips.follow_hourly_zone_demand(spark, f"{inbox}/*", f"{tmp_path}/demand").wait()
+
+    expected = [(day, 5) for day in days]
+    assert_rows(read_daily_summary(spark, summary).selectExpr("string(pickup_date)", "num_trips"), expected)
+    assert_rows(losses.selectExpr("string(pickup_date)", "original_rows"), expected)
+    assert_rows(demand.selectExpr("string(date(hour_start))", "num_trips"), expected[:-1])
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     stream = trips.follow_filter_loss(spark, str(tmp_path / "inbox"), str(tmp_path / "output"), every="1 second")
