@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.collectives import SUM, Rule, reduce_rounds
+from tallyhouse.sources.folders import require_apart
 from tallyhouse.sources.parquet import publish_parquet
 from tallyhouse.sources.tables import GRADIENTS
 
@@ -24,6 +25,7 @@ class CombinedRounds:
 
 def combine_gradients(spark: SparkSession, gradients: str, output: str, rules: Mapping[str, Rule]) -> CombinedRounds:
     """Store a vector per round and named rule. Unsound rounds are listed in the folder ``is_sound=false``."""
+    require_apart(spark, [gradients], [output])
     sent = spark.read.schema(GRADIENTS.schema).parquet(gradients)
     stored = publish_parquet(reduce_rounds(sent, rules), output, "is_sound")
     refused = stored.where(~F.col("is_sound")).select("round_id", "num_workers")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bands import Bands
 from tallyhouse.operators.quality import all_positive, null_counts, reject_non_positive
 from tallyhouse.sources.csv_files import read_csv, write_single_csv
+from tallyhouse.sources.folders import require_apart
 from tallyhouse.sources.merged_table import MergedTable
 from tallyhouse.sources.parquet import publish_parquet, write_parquet
 from tallyhouse.sources.workspace import checkpoint
@@ -55,6 +56,7 @@ def publish_borough_summary(
     The trips are read once. Invalid ones form groups of their own instead of being filtered out,
     so the same aggregation also counts the nulls and the losses.
     """
+    require_apart(spark, [trips, zones], [parquet_output, csv_output])
     raw = spark.read.parquet(trips)
     flagged = cleaning.with_zone(cleaning.enrich(raw), read_zones(spark, zones)).withColumns(
         {"is_valid": all_positive(cleaning.POSITIVE_COLUMNS), "lacks_borough": F.isnull("pickup_borough")}
@@ -88,6 +90,7 @@ def _report_quality(groups: DataFrame) -> TripQuality:
 
 def publish_quick_summary(spark: SparkSession, trips: str, zones: str, output: str) -> DataFrame:
     """Publish one CSV file of revenue by borough and three categories, from loosely checked trips."""
+    require_apart(spark, [trips, zones], [output])
     enriched = cleaning.enrich(cleaning.valid_trips(spark.read.parquet(trips), QUICK_POSITIVE), QUICK_CATEGORIES)
     summary = reports.borough_summary(enriched, read_zones(spark, zones), ["total_revenue", "avg_fare", "avg_tip_pct"])
     order = [F.desc("total_revenue"), *reports.SUMMARY_KEYS]
@@ -97,6 +100,7 @@ def publish_quick_summary(spark: SparkSession, trips: str, zones: str, output: s
 
 def export_zone_revenue(spark: SparkSession, trips: str, zones: str, output: str) -> DataFrame:
     """Export revenue per pickup zone as one CSV file, and return the file as read back."""
+    require_apart(spark, [trips, zones], [output])
     valid, by = cleaning.valid_trips(spark.read.parquet(trips)), cleaning.PICKUP_NAMES
     report = summarise_by_zone(valid, read_zones(spark, zones), by, ["total_revenue", "avg_fare"], CENTS)
     write_single_csv(report, output, by)
@@ -108,17 +112,20 @@ def store_clean_trips(spark: SparkSession, trips: str, zones: str, output: str)
 
     Boroughs are few, so each task writes its own trips to all of them and nothing is shuffled.
     """
+    require_apart(spark, [trips, zones], [output])
     clean = cleaning.clean_trips(spark.read.parquet(trips), read_zones(spark, zones))
     return publish_parquet(clean, output, "pickup_borough")
 
 
 def quarantine_trips(spark: SparkSession, trips: str, output: str) -> DataFrame:
     """Store the invalid trips, each with the checks that it failed."""
+    require_apart(spark, [trips], [output])
     return publish_parquet(reject_non_positive(spark.read.parquet(trips), cleaning.POSITIVE_COLUMNS), output)
 
 
 def archive_by_day(spark: SparkSession, trips: str, output: str) -> DataFrame:
     """Rewrite all raw trips into one folder per pickup day, and return what each day holds."""
+    require_apart(spark, [trips], [output])
     dated = cleaning.with_pickup_date(spark.read.parquet(trips))
     archive = publish_parquet(dated, output, "pickup_date", rebalance=True)
     return archive.groupBy("pickup_date").agg(
@@ -144,6 +151,7 @@ def merge_into_daily_summary(spark: SparkSession, trips: str, zones: str, table:
     The first delivery creates the table; later ones rewrite only the days that they touch. A
     ``delivery_id`` counts once, however often it is applied.
     """
+    require_apart(spark, [trips, zones], [table])
     dated = cleaning.with_pickup_date(cleaning.valid_trips(spark.read.parquet(trips)))
     sums = summarise_by_zone(dated, read_zones(spark, zones), _DAILY_KEYS, ["total_revenue", "total_fare"])
     if not _daily_summary(spark, table).add(delivery_id, sums):

@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.folders import require_apart
 from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.merged_table import MergedTable
 from tallyhouse.sources.tables import ZONES
@@ -16,6 +17,7 @@ def _lookup(spark: SparkSession, table: str) -> MergedTable:
 
 def create_zone_lookup(spark: SparkSession, zones: str, table: str) -> DataFrame:
     """Store a copy of a Parquet zone table as the lookup. A second run leaves the lookup as it is."""
+    require_apart(spark, [zones], [table])
     lookup = _lookup(spark, table)
     lookup.upsert("initial", spark.read.schema(ZONES.schema).parquet(zones))
     return lookup.read()
@@ -26,6 +28,7 @@ def merge_zone_file(spark: SparkSession, lines: str, table: str) -> DataFrame:
 
     Nothing is deleted, and merging the same file again changes nothing.
     """
+    require_apart(spark, [lines], [table])
     lookup = _lookup(spark, table)
     # A file may be edited and delivered again under its old name, so no run is skipped as a repeat.
     lookup.upsert(uuid.uuid4().hex, latest_per_id(parse_zone_lines(read_lines(spark, lines))))

@@ -1,15 +1,16 @@
 """Look into folders and leave marker files in them, on any file system that Spark can write to."""
 
+import os
 import re
-from collections.abc import Collection, Iterator
-from itertools import islice
+from collections.abc import Collection, Iterable
+from itertools import combinations, product
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# What Spark puts into an output folder: bookkeeping, data files, their checksums and column=value folders.
-_SPARK_OUTPUT = re.compile(r"\.?(_|part-|spark-staging-)|[^=]+=")
-_ENTRIES_INSPECTED = 100
+# What Spark puts into an output folder: bookkeeping, data files and their checksums. Folders named column=value
+# hold more of the same.
+_SPARK_OUTPUT = re.compile(r"\.?(_|part-|spark-staging-)")
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -29,20 +30,52 @@ def mark(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
-def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+def _paths_of(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one piece however many they are."""
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0") if paths else ""
+    return joined.split("\0") if joined else []
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of ``folder``; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
-    if file_system.exists(path):
-        entries = file_system.listStatusIterator(path)
-        while entries.hasNext():
-            yield entries.next().getPath().getName()
+    paths = _paths_of(spark, file_system.listStatus(path)) if file_system.exists(path) else []
+    return [each.rpartition("/")[2] for each in paths]
 
 
 def require_replaceable(spark: SparkSession, location: str, expected: Collection[str] = ()) -> None:
-    """Raise if ``location`` is plainly not an earlier output, since overwriting would delete what is there.
+    """Raise if anything at ``location`` is not from an earlier output, since overwriting would delete it.
 
     This guards against a mistyped location. ``expected`` names further entries that an output may have.
     """
-    for name in islice(names_in(spark, location), _ENTRIES_INSPECTED):
-        if not _SPARK_OUTPUT.match(name) and name not in expected:
+    for name in names_in(spark, location):
+        if _SPARK_OUTPUT.match(name) or name in expected:
+            continue
+        file_system, path = _resolve(spark, f"{location}/{name}")
+        if "=" not in name or not file_system.isDirectory(path):
             raise FileExistsError(f"refusing to replace {location}: {name} was not written by Spark")
+        require_replaceable(spark, f"{location}/{name}")
+
+
+def _canonical(spark: SparkSession, location: str) -> str:
+    """The one spelling of a location, with local links followed and a slash at the end."""
+    file_system, path = _resolve(spark, location)
+    uri = file_system.makeQualified(path).toUri()
+    inner = os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else uri.getPath()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{inner.rstrip('/')}/"
+
+
+def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str | None]) -> None:
+    """Raise if an output is, holds or lies within an input or another output. An input may be a pattern.
+
+    Raw data that Spark wrote looks just like an earlier output, so a job calls this before it writes anything.
+    """
+    read = set()
+    for location in inputs:
+        file_system, pattern = _resolve(spark, location)
+        read.update(_canonical(spark, each) for each in {location, *_paths_of(spark, file_system.globStatus(pattern))})
+    written = [_canonical(spark, location) for location in outputs if location]
+    for output, other in [*product(written, read), *combinations(written, 2)]:
+        if output.startswith(other) or other.startswith(output):
+            raise ValueError(f"refusing to write to {output}: it overlaps {other}")

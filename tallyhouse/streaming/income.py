@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.census import income
 from tallyhouse.jobs.income import train_income_model
+from tallyhouse.sources.folders import require_apart
 from tallyhouse.sources.tables import CENSUS_INTAKE
 from tallyhouse.streaming.files import Stream, append_to_table, arriving_files
 
@@ -21,6 +22,7 @@ def follow_income_scores(
     The first start trains the model on ``census`` and stores it in ``<output>/model``. A restart
     loads that copy, so equal answers get equal scores even if the census has changed since.
     """
+    require_apart(spark, [census, intake], [output])
     model = f"{output}/model"
     if not income.is_stored(spark, model):
         train_income_model(spark, census, model)
