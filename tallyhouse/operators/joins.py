@@ -15,6 +15,7 @@ from tallyhouse.settings import broadcast_limit
 
 _WORD_BYTES = 8
 _FEW_ROWS = 1000
+_STREAM_SALTS = 16
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column | int:
@@ -65,14 +66,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """Add the lookup's other columns by a shared key column; a null key matches nothing.
 
     ``small`` declares the lookup worth broadcasting, which is done once its size bears that out;
-    if it does not, frequent keys are salted. Otherwise Spark chooses the strategy, as it also does
-    for a stream, whose keys cannot be counted beforehand. The rows are the same either way.
+    if it does not, frequent keys are salted. Otherwise Spark chooses the strategy.
+    The rows are the same either way.
     """
     _require_inner_or_left(how)
     columns = [*rows.columns, *(name for name in lookup.columns if name != key)]
     if small and fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif small and not rows.isStreaming:
+    elif small:
         return join_salted(rows, lookup.dropna(subset=key), [key], how)
     return rows.join(lookup, key, how).select(*columns)
 
@@ -91,7 +92,14 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
 
 
 def join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """``join_per_key`` for a table that is too large to broadcast. A first pass finds the frequent keys."""
-    hot = hot_keys(rows, keys)
-    copies = with_every_salt(per_key, hot).hint("merge")
-    return join_null_safe(with_salt(rows, hot), copies, [*keys, SALT], how).drop(SALT)
+    """``join_per_key`` for a table that is too large to broadcast. A first pass finds the frequent keys.
+
+    The keys of a stream cannot be counted beforehand, so all of them are cut into a few pieces.
+    """
+    if rows.isStreaming:
+        salted = rows.withColumn(SALT, F.spark_partition_id() % _STREAM_SALTS)
+        copies = per_key.withColumn(SALT, F.explode(F.lit(list(range(_STREAM_SALTS)))))
+    else:
+        hot = hot_keys(rows, keys)
+        salted, copies = with_salt(rows, hot), with_every_salt(per_key, hot)
+    return join_null_safe(salted, copies.hint("merge"), [*keys, SALT], how).drop(SALT)

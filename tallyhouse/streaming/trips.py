@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.clock import hour_start
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.operators.quality import all_positive, count_valid, with_loss
 from tallyhouse.settings import overridden
 from tallyhouse.sources import folders
@@ -43,6 +44,7 @@ def follow_clean_trips(
     files_per_batch: int | None = None,
 ) -> Stream:
     """Clean arriving trips and append them to a table with one folder per pickup borough."""
+    folders.require_apart(spark, [trips, zones], [output])
     arriving = arriving_files(spark, trips, TRIPS.schema, files_per_batch)
     return append_to_table(cleaning.clean_trips(arriving, read_zones(spark, zones)), output, every, "pickup_borough")
 
@@ -60,14 +62,16 @@ def follow_borough_summary(
     The lookup bounds the number of groups, so they live in Spark's state store, and each batch
     replaces the whole stored summary.
     """
+    folders.require_apart(spark, [trips, zones], [output])
     arriving = arriving_files(spark, trips, TRIPS.schema, files_per_batch)
-    clean = cleaning.clean_trips(arriving, read_zones(spark, zones))
-    summary = summarise(clean, reports.SUMMARY_KEYS, reports.SUMMARY_MEASURES, CENTS)
+    lookup = read_zones(spark, zones)
+    summary = summarise(cleaning.clean_trips(arriving, lookup), reports.SUMMARY_KEYS, reports.SUMMARY_MEASURES, CENTS)
     table = table_location(output)
     if not folders.exists(spark, table):
         write_parquet(literal_table(spark, [], summary.schema), table)
     writer = summary.writeStream.outputMode("complete").foreachBatch(lambda rows, _: write_parquet(rows, table))
-    with overridden(spark, _SUMMARY_STATE):
+    # If the lookup is too large to broadcast, the trips themselves are shuffled and need all partitions.
+    with overridden(spark, _SUMMARY_STATE if fits_broadcast(lookup) else {}):
         query = start(writer, output, every)
     return Stream(query, lambda: read_parquet(spark, table, summary.schema).orderBy(reports.borough_summary_order()))
 
@@ -76,6 +80,7 @@ def follow_hourly_zone_demand(
     spark: SparkSession, trips: str, output: str, every: str | None = None, files_per_batch: int | None = None
 ) -> Stream:
     """Keep trips and revenue per pickup zone and clock hour up to date; late trips correct past hours."""
+    folders.require_apart(spark, [trips], [output])
     table = MergedTable(
         spark,
         output,
@@ -98,6 +103,7 @@ def follow_filter_loss(
     spark: SparkSession, trips: str, output: str, every: str | None = None, files_per_batch: int | None = None
 ) -> Stream:
     """Keep track of how many of each meter supplier's trips fail validation on each day."""
+    folders.require_apart(spark, [trips], [output])
     table = MergedTable(
         spark,
         output,
