@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fits_broadcast, join_salted
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.operators.running_totals import sorted_stretches
+from tallyhouse.settings import shuffle_partitions
 from tallyhouse.trips.cleaning import UNKNOWN, clean_trips, enrich, fill_gaps, valid_trips
 from tallyhouse.trips.rankings import UNRANKED_BOROUGHS
 
@@ -21,7 +22,7 @@ ORDER BY pickup_borough, total_revenue DESC, trip_category
 
 _BUSIEST_HOURS = """
 SELECT pickup_hour, count(*) AS num_trips, round(avg(fare_amount), 2) AS avg_fare
-FROM clean_trips
+FROM clean_trips_without_zones
 GROUP BY ALL
 ORDER BY num_trips DESC, pickup_hour NULLS LAST
 LIMIT :count
@@ -77,18 +78,36 @@ SELECT /*+ BROADCAST(ranks) */ {", ".join(_RANKED_COLUMNS)}, rank_in_borough, bo
 FROM clean_trips JOIN {{ranks}} AS ranks USING (pickup_borough, total_amount)
 """
 
+# Fewer than :pieces totals can each hold more than that part of the trips, so ``frequent`` is small.
+_RANK_IN_BOROUGH_SALTED = f"""
+WITH frequent AS (
+    SELECT * FROM (
+        SELECT pickup_borough, total_amount, ceil(:pieces * trips / (SELECT sum(trips) FROM {{totals}})) AS salts
+        FROM {{totals}}
+    )
+    WHERE salts > 1
+), salted_trips AS (
+    SELECT /*+ BROADCAST(frequent) */ {", ".join(_RANKED_COLUMNS)}, spark_partition_id() % coalesce(salts, 1) AS salt
+    FROM clean_trips LEFT JOIN frequent USING (pickup_borough, total_amount)
+    WHERE NOT array_contains(:unranked, pickup_borough)
+), salted_ranks AS (
+    SELECT /*+ BROADCAST(frequent) */ *, explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt
+    FROM {{ranks}} LEFT JOIN frequent USING (pickup_borough, total_amount)
+)
+SELECT /*+ MERGE(salted_ranks) */ {", ".join(_RANKED_COLUMNS)}, rank_in_borough, borough_avg_fare
+FROM salted_trips JOIN salted_ranks USING (pickup_borough, total_amount, salt)
+"""
+
 
 def register_views(trips: DataFrame, zones: DataFrame | None = None) -> None:
-    """Offer raw trips, cleaned, as the view ``clean_trips``, and the lookup as ``zones``.
+    """Offer raw trips, cleaned, as the view ``clean_trips_without_zones``.
 
-    Without a lookup, ``clean_trips`` lacks pickup_borough and pickup_zone.
+    Given a lookup, offer it as ``zones``, and the trips with pickup_borough and pickup_zone as ``clean_trips``.
     """
-    if zones is None:
-        clean = fill_gaps(enrich(valid_trips(trips)))
-    else:
-        clean = clean_trips(trips, zones)
+    fill_gaps(enrich(valid_trips(trips))).createOrReplaceTempView("clean_trips_without_zones")
+    if zones is not None:
         zones.createOrReplaceTempView("zones")
-    clean.createOrReplaceTempView("clean_trips")
+        clean_trips(trips, zones).createOrReplaceTempView("clean_trips")
 
 
 def revenue_by_borough_category(spark: SparkSession) -> DataFrame:
@@ -124,4 +143,5 @@ def rank_in_borough(spark: SparkSession) -> DataFrame:
     # The ranks have a row for each total, and one column fewer.
     if fits_broadcast(totals):
         return spark.sql(_RANK_IN_BOROUGH, ranks=ranks)
-    return join_salted(spark.table("clean_trips").select(*_RANKED_COLUMNS), ranks, ["pickup_borough", "total_amount"])
+    arguments = {"unranked": list(UNRANKED_BOROUGHS), "pieces": 4 * shuffle_partitions(spark)}
+    return spark.sql(_RANK_IN_BOROUGH_SALTED, args=arguments, totals=totals, ranks=ranks)
