@@ -8,23 +8,18 @@ rises along the order.
 
 import math
 from collections.abc import Sequence
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.operators.sketches import approx_quantiles
 from tallyhouse.settings import shuffle_partitions
-from tallyhouse.sources.tables import literal_table
 from tallyhouse.sources.workspace import checkpoint
 
 _STRETCH = "_stretch"
 _IS_CARRY = "_is_carry"
 _STRETCHES_PER_PARTITION = 4
-_FEW_ROWS = 1000
 
 
 def quantile_cuts(rows: DataFrame, value: str) -> list[float]:
@@ -90,12 +85,7 @@ def running_totals(
 def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the int ``name``: each row's place in its group's ``order``, from 0. The order must not have ties.
 
-    The result is computed at once and is cheap to read again. A few rows become a literal table,
-    which spares them the shuffles and checkpoints that any number of rows go through.
+    The result is computed at once and is cheap to read again.
     """
-    first = rows.limit(_FEW_ROWS + 1).orderBy(*by, *order).collect()
-    if len(first) <= _FEW_ROWS:
-        placed = [(*row, place) for _, group in groupby(first, itemgetter(*by)) for place, row in enumerate(group)]
-        return literal_table(rows.sparkSession, placed, StructType(list(rows.schema)).add(name, "integer"))
     counted = running_totals(sorted_stretches(rows.withColumn(name, F.lit(1)), by, order), by, order, [name])
     return checkpoint(counted.select(*rows.columns, (F.col(f"{name}_so_far") - 1).cast("int").alias(name)))
