@@ -1,56 +1,114 @@
-"""Jobs that take in headerless census CSV files."""
+"""Jobs that take in headerless census CSV files. A blank line is neither accepted nor refused, but skipped."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.census.records import check_lines, with_label
-from tallyhouse.sources.csv_lines import accepted, refused
+from tallyhouse.census.records import HIGH_INCOME, check_lines, with_label
+from tallyhouse.operators.caching import held
+from tallyhouse.sources.csv_lines import BLANK, accepted, refused
+from tallyhouse.sources.folders import require_apart, require_replaceable
 from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.parquet import publish_parquet
 
 log = logging.getLogger(__name__)
 
+_LABELS = (0, 1, None)
+
+
+def _count_lines(checked: DataFrame) -> Row:
+    reason, label = F.col("reason"), (F.col("record.income") == HIGH_INCOME).cast("int")
+    per_label = [F.count_if(reason.isNull() & label.eqNullSafe(each)).alias(f"label_{each}") for each in _LABELS]
+    verdicts = {"accepted": reason.isNull(), "refused": reason != BLANK, "skipped": reason == BLANK}
+    return checked.agg(*(F.count_if(holds).alias(name) for name, holds in verdicts.items()), *per_label).first()
+
 
-@dataclass(frozen=True)
 class PreparedCensus:
-    """The accepted records, how many lines were accepted and refused, and the count of each label."""
+    """The accepted records as ``rows``. The counts of lines and labels are taken when they are first asked for."""
 
-    rows: DataFrame
-    accepted_lines: int
-    refused_lines: int
-    labels: dict[int | None, int]
+    def __init__(self, rows: DataFrame, count: Callable[[], Row]) -> None:
+        self.rows = rows
+        self._count = count
+
+    @cached_property
+    def _counts(self) -> Row:
+        return self._count()
+
+    @property
+    def accepted_lines(self) -> int:
+        return self._counts["accepted"]
+
+    @property
+    def refused_lines(self) -> int:
+        return self._counts["refused"]
+
+    @property
+    def labels(self) -> dict[int | None, int]:
+        """The number of accepted lines with each label that occurs."""
+        return {label: count for label in _LABELS if (count := self._counts[f"label_{label}"])}
 
     def percentage(self, label: int | None) -> float:
         """The label's percentage of the accepted lines."""
         return 100 * self.labels[label] / self.accepted_lines
 
 
-def prepare_census(spark: SparkSession, lines: str, output: str | None = None) -> PreparedCensus:
+@dataclass(frozen=True)
+class IngestedCensus:
+    """Both outputs as stored, and what became of the lines."""
+
+    records: DataFrame
+    quarantine: DataFrame
+    accepted_lines: int
+    refused_lines: int
+    skipped_lines: int
+
+
+def prepare_census(spark: SparkSession, lines: str, output: str | None = None, gapless: bool = False) -> PreparedCensus:
     """Turn census CSV lines into named, typed, trimmed and labelled records.
 
-    Blank lines are neither accepted nor refused. With an ``output``, the records are stored there
-    as Parquet.
+    With an ``output``, the records are stored there as Parquet and each line is parsed only once. Without
+    one, asking for a count costs a pass. ``gapless`` numbers the lines of text files from 1.
     """
-    checked = check_lines(read_lines(spark, lines))
-    verdicts = with_label(checked.select(F.isnull("reason").alias("is_accepted"), "record.income"))
-    counts = verdicts.groupBy("is_accepted", "label").agg(F.count("*").alias("lines")).collect()
-    labels = {row.label: row.lines for row in counts if row.is_accepted}
-    records = with_label(accepted(checked))
-    result = PreparedCensus(
-        rows=publish_parquet(records, output) if output else records,
-        accepted_lines=sum(labels.values()),
-        refused_lines=sum(row.lines for row in counts if not row.is_accepted),
-        labels=labels,
-    )
-    log.info("%d lines accepted, %d refused", result.accepted_lines, result.refused_lines)
-    for label, count in labels.items():
-        log.info("label %s: %d records (%.2f%%)", label, count, result.percentage(label))
+    require_apart(spark, [lines], [output])
+    checked = check_lines(read_lines(spark, lines, gapless=gapless))
+    if output:
+        # An Observation would spare the cache, but in Spark 4.1 it keeps the session's MLlib models from scoring.
+        with held(checked.select("line_id", "reason", "record")) as parsed:
+            counts = _count_lines(parsed)
+            result = PreparedCensus(publish_parquet(with_label(accepted(parsed)), output), lambda: counts)
+    else:
+        result = PreparedCensus(with_label(accepted(checked)), lambda: _count_lines(checked))
+    if log.isEnabledFor(logging.INFO):
+        log.info("%d lines accepted, %d refused", result.accepted_lines, result.refused_lines)
+        for label, count in result.labels.items():
+            log.info("label %s: %d records (%.2f%%)", label, count, result.percentage(label))
     return result
 
 
-def quarantine_census_lines(spark: SparkSession, lines: str, output: str) -> DataFrame:
+def quarantine_census_lines(spark: SparkSession, lines: str, output: str, gapless: bool = False) -> DataFrame:
     """Store the census lines that do not fit the 15 fields, each with the reason."""
-    return publish_parquet(refused(check_lines(read_lines(spark, lines))), output)
+    require_apart(spark, [lines], [output])
+    return publish_parquet(refused(check_lines(read_lines(spark, lines, gapless=gapless))), output)
+
+
+def ingest_census_files(spark: SparkSession, files: str, output: str, quarantine: str) -> IngestedCensus:
+    """Load a folder of census text files into a typed table and a quarantine, accounting for every line.
+
+    The files are read and parsed once, and nothing is shuffled. A refused line is stored unchanged, with its
+    reason and its file. A rerun replaces both outputs.
+    """
+    require_apart(spark, [files], [output, quarantine])
+    require_replaceable(spark, quarantine)
+    checked = check_lines(spark.read.text(files).selectExpr("value AS line", "_metadata.file_path AS file"))
+    is_accepted = F.col("reason").isNull()
+    refusal = F.when(~is_accepted, F.struct("line", "reason", "bad_column", "file")).alias("refusal")
+    with held(checked.select("reason", F.when(is_accepted, F.col("record")).alias("record"), refusal)) as parsed:
+        records = publish_parquet(with_label(parsed.where(is_accepted).select("record.*")), output)
+        refusals = publish_parquet(refused(parsed).select("refusal.*"), quarantine)
+        counts = _count_lines(parsed)[:3]
+    log.info("%d lines accepted, %d refused, %d skipped", *counts)
+    return IngestedCensus(records, refusals, *counts)

@@ -101,7 +101,8 @@ def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     census = trim_text(CENSUS.read(spark, data_dir))
     encoding = fit_census_encoding(census)
-    log.info("%d records are left out for a missing number", census.count() - encoding.num_records)
+    if log.isEnabledFor(logging.INFO):
+        log.info("%d records are left out for a missing number", census.count() - encoding.num_records)
     return encoding.as_lists(census.where(is_complete()), "record_id", scaled=False)
 
 

@@ -92,7 +92,8 @@ def age_category_join(spark: SparkSession, data_dir: str) -> DataFrame:
     gives no row. The number of joined records is logged.
     """
     joined = with_age_category(prepare(CENSUS.read(spark, data_dir))).select("record_id", "id", "category", "label")
-    log.info("%d records found an age category", joined.count())
+    if log.isEnabledFor(logging.INFO):
+        log.info("%d records found an age category", joined.count())
     return joined
 
 
@@ -110,5 +111,6 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     grows.
     """
     split = with_split(CENSUS.read(spark, data_dir).select("record_id"), "record_id")
-    log.info("split sizes: %s", split_sizes(split))
+    if log.isEnabledFor(logging.INFO):
+        log.info("split sizes: %s", split_sizes(split))
     return split

@@ -17,6 +17,7 @@ from tallyhouse.sources.tables import literal_table
 
 # Each type holds all the values of the one before it.
 WIDENING_TYPES = ("int", "bigint", "double", "string")
+BLANK = "blank"
 
 
 def _field_types(schema: str) -> dict[str, str]:
@@ -62,9 +63,9 @@ def parse_quoted(lines: DataFrame, schema: str) -> DataFrame:
 
 
 def check_plain(lines: DataFrame, schema: str) -> DataFrame:
-    """Each line of a plain file that is not blank, with its typed fields and a verdict.
+    """Each ``line`` of a plain file with its other columns, its typed fields as ``record``, and a verdict.
 
-    ``reason`` is null for a line that fits ``schema``. Otherwise it is 'field_count', or
+    ``reason`` is null for a line that fits ``schema``. Otherwise it is 'blank', 'field_count', or
     'bad_number' with the first offending field in ``bad_column``.
     """
     types = _field_types(schema)
@@ -76,16 +77,17 @@ def check_plain(lines: DataFrame, schema: str) -> DataFrame:
         if kind != "string"
     ]
     is_whole = F.col("num_fields") == len(types)
-    reason = F.when(~is_whole, "field_count").when(F.isnotnull("bad_column"), "bad_number")
+    reason = (
+        F.when(F.trim("line") == "", BLANK).when(~is_whole, "field_count").when(F.isnotnull("bad_column"), "bad_number")
+    )
     # Each step reads the columns of the one before. As a single expression, the parsing would be
     # repeated, and compile to a method too long for the JVM to optimise.
     return (
-        without_blank_lines(lines)
-        .withColumn("_fields", F.split("line", ","))
+        lines.withColumn("_fields", F.split("line", ","))
         .withColumns({"num_fields": F.size("_fields"), **texts})
         .withColumn("record", record)
         .withColumn("bad_column", F.when(is_whole, F.coalesce(*misfits, F.lit(None).cast("string"))))
-        .select("line_id", "line", "num_fields", _evaluated_once(reason).alias("reason"), "bad_column", "record")
+        .select(*lines.columns, "num_fields", _evaluated_once(reason).alias("reason"), "bad_column", "record")
     )
 
 
@@ -95,8 +97,8 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def refused(checked: DataFrame) -> DataFrame:
-    """The lines that failed ``check_plain``, unchanged and with the reason."""
-    return checked.where(F.col("reason").isNotNull()).drop("record")
+    """The lines that failed ``check_plain``, unchanged and with the reason. Blank lines are not among them."""
+    return checked.where(F.col("reason") != BLANK).drop("record")
 
 
 def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,21 +1,29 @@
 """Text files as tables of numbered lines, so that a refused line can be traced to its place."""
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_per_key
+from tallyhouse.operators.running_totals import running_totals, sorted_stretches
 from tallyhouse.sources.parquet import is_parquet
-from tallyhouse.sources.tables import NUMBERED_LINES, literal_table
+from tallyhouse.sources.tables import NUMBERED_LINES
 from tallyhouse.sources.workspace import checkpoint
 
+# monotonically_increasing_id counts a task's rows in this many bits.
+_ROW_BITS = 33
+
+
+def read_lines(spark: SparkSession, location: str, *, gapless: bool = False) -> DataFrame:
+    """(line_id, line) from a ``.parquet`` table of these columns, or else from text files.
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """(line_id, line) from a ``.parquet`` table of these columns, or else from text files."""
+    The ids of text lines are unique and rise through the files in the order of their names. They come with the
+    scan itself, have gaps, and depend on how Spark splits the files. ``gapless`` ids count from 1 and are the same
+    on any cluster, at the price of one copy of the text.
+    """
     if is_parquet(location):
         return spark.read.schema(NUMBERED_LINES).parquet(location)
-    return _number_text_lines(spark, location)
+    lines = _ordered_text_lines(spark, location)
+    return _without_gaps(lines) if gapless else lines
 
 
 def without_blank_lines(lines: DataFrame) -> DataFrame:
@@ -23,25 +31,34 @@ def without_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.trim("line") != "")
 
 
-def _number_text_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Number lines from 1, through the files in order of their names.
+def _with_total_before(rows: DataFrame, order: str, amount: str) -> DataFrame:
+    summed = running_totals(sorted_stretches(rows, [], [order]), [], [order], [amount])
+    return summed.withColumn("before", F.col(f"{amount}_so_far") - F.col(amount))
+
 
-    Each task counts its own file splits; only one count per split is collected. The checkpoint
-    pins the splits, which Spark may cut differently once the number of executors changes.
+def _ordered_text_lines(spark: SparkSession, location: str) -> DataFrame:
+    """An id holds the block at which the line's split starts, and below it the line's place in its task.
+
+    Blocks are as small as Spark's smallest split, and are counted through all files from their sizes alone.
     """
-    split = ["file_path", "file_block_start"]
-    text = checkpoint(
-        spark.read.text(location).select(
-            *(f"_metadata.{name}" for name in split),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
-    splits = sorted(text.groupBy(*split).agg(F.min("serial").alias("first"), F.count("*").alias("lines")).collect())
-    first_ids = accumulate((row.lines for row in splits), initial=1)
-    shifts = literal_table(
-        spark,
-        [(row.file_path, row.file_block_start, first_id - row.first) for row, first_id in zip(splits, first_ids)],
-        "file_path string, file_block_start bigint, shift bigint",
+    settings = spark._jsparkSession.sessionState().conf()
+    block_bytes = max(min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()), 1)
+    files = spark.read.format("binaryFile").load(location)
+    sizes = files.selectExpr("_metadata.file_path", f"length DIV {block_bytes} + 1 AS blocks")
+    first_blocks = _with_total_before(sizes, "file_path", "blocks").selectExpr("xxhash64(file_path) AS file", "before")
+    text = spark.read.text(location).selectExpr(
+        "xxhash64(_metadata.file_path) AS file",
+        f"_metadata.file_block_start DIV {block_bytes} AS block",
+        f"monotonically_increasing_id() % {2**_ROW_BITS} AS place",
+        "value AS line",
     )
-    return join_per_key(text, shifts, split).select((F.col("serial") + F.col("shift")).alias("line_id"), "line")
+    numbered = join_per_key(text, checkpoint(first_blocks), ["file"])
+    return numbered.selectExpr(f"(before + block) * {2**_ROW_BITS} + place AS line_id", "line")
+
+
+def _without_gaps(lines: DataFrame) -> DataFrame:
+    """The checkpoint pins the splits, which Spark may cut differently once the number of executors changes."""
+    pinned = checkpoint(lines).withColumn("split", F.shiftright("line_id", _ROW_BITS))
+    splits = pinned.groupBy("split").agg(F.min("line_id").alias("first"), F.count("*").alias("lines"))
+    shifts = checkpoint(_with_total_before(splits, "split", "lines").selectExpr("split", "before + 1 - first AS shift"))
+    return join_per_key(pinned, shifts, ["split"]).selectExpr("line_id + shift AS line_id", "line")

@@ -14,7 +14,7 @@ from tallyhouse.sources.parquet import read_parquet
 from tallyhouse.sources.tables import CENSUS_LINES, LATE_TRIPS, TRIPS, ZONES
 from tallyhouse.trips.zones import read_zones
 from tests import awkward_tables
-from tests.helpers import assert_rows, rows_of, run_sql
+from tests.helpers import assert_rows, rows_of, run_sql, write_file
 
 
 def test_borough_summary_replaces_both_outputs_and_reports_quality(spark, tiny_dir, awkward_dir, tmp_path):
@@ -45,6 +45,41 @@ def test_a_zone_file_with_a_repeated_id_stops_the_job_before_it_writes(spark, ti
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    "given, output",
+    [("raw/day=1", name) for name in ("raw/day=1", "raw/x/../day=1/", "raw", "raw/day=1/out", "link")]
+    + [("raw/day=*", "raw/day=1")],
+)
+def test_a_job_never_writes_over_its_own_input(spark, tiny_dir, tmp_path, given, output):
+    file = write_file(tmp_path / "raw/day=1/part-0.parquet", TRIPS.schema, [awkward_tables.ORDINARY_TRIP])
+    (tmp_path / "link").symlink_to(tmp_path / "raw")
+    with pytest.raises(ValueError, match="overlaps"):
+        trips.store_clean_trips(spark, f"{tmp_path}/{given}", ZONES.location(tiny_dir), f"file://{tmp_path}/{output}")
+    assert Path(file).exists()
+
+
+def test_census_files_are_read_once_and_every_line_is_accounted_for(spark, tmp_path, monkeypatch):
+    # These answers, and the damaged lines, are made up for the test.
+    line = "39, Private, 7, HS, 9, Single, ?, Own, White, , 0, 0, 40, Peru, >50K"
+    files, outputs = tmp_path / "files", [str(tmp_path / name) for name in ("records", "quarantine")]
+    files.mkdir()
+    (files / "a.csv").write_bytes(f"{line}\r\n\r\n{line}\rcut, short\n".encode())
+    (files / "b.csv").write_text(f"   \nx{line}")
+    census.ingest_census_files(spark, str(files), *outputs)
+    publish = census.publish_parquet
+
+    def publish_and_spoil_the_input(rows, location):
+        stored = publish(rows, location)
+        (files / "b.csv").write_text("")
+        return stored
+
+    monkeypatch.setattr(census, "publish_parquet", publish_and_spoil_the_input)
+    result = census.ingest_census_files(spark, str(files), *outputs)
+    assert (result.accepted_lines, result.refused_lines, result.skipped_lines) == (2, 2, 2)
+    assert_rows(result.records.select("age", "occupation", "sex", "label"), [(39, "?", None, 1)] * 2)
+    assert_rows(result.quarantine.select("line", "reason"), [("cut, short", "field_count"), (f"x{line}", "bad_number")])
+
+
 def test_trip_files_with_other_spellings_and_narrower_types_are_accepted(spark, tiny_dir, tmp_path):
     delivered = TRIPS.read(spark, tiny_dir).selectExpr(
         "* EXCEPT (pulocationid, dolocationid, passenger_count)",

@@ -1,5 +1,6 @@
 """Round trips through CSV, text and Parquet, and the shared workspace."""
 
+import re
 from math import inf, nan
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.parquet import publish_parquet
 from tallyhouse.sources.tables import CENSUS_LINES, NUMBERED_LINES, literal_table
 from tallyhouse.sources.workspace import scratch_folder, shared_folder
-from tests.helpers import assert_rows, rows_of, run_sql
+from tests.helpers import assert_rows, plan_of, rows_of, run_sql
 
 # Made-up names that a careless CSV dialect would damage.
 NAMES = ["a,b", " x ", 'say "hi"', "", None, "a\nb", "a\r\nb", "back\\", '\\"', "#1", "灯台", "\t", '"', "\\N", "null"]
@@ -48,6 +49,16 @@ def test_files_that_spark_did_not_write_are_never_replaced(spark, tmp_path, writ
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("foreign", ["notes.txt", "day=1/notes.txt", "x=notes.txt"])
+def test_one_foreign_file_among_many_of_sparks_stops_the_write(spark, tmp_path, foreign):
+    (tmp_path / "day=1").mkdir()
+    for name in [*(f"part-{number:05}.parquet" for number in range(400)), foreign]:
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        publish_parquet(spark.range(3), str(tmp_path))
+    assert (tmp_path / foreign).exists()
+
+
 def test_what_a_stopped_write_left_behind_is_replaced(spark, tmp_path):
     (tmp_path / "_temporary" / "0").mkdir(parents=True)
     (tmp_path / "id=7").mkdir()
@@ -60,7 +71,10 @@ def test_text_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join(lines[:200]) + "\n", "utf-8")
     (tmp_path / "b.csv").write_bytes(("\r\n".join(lines[200:]) + "\r\n").encode())
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
-        assert_rows(read_lines(spark, str(tmp_path)), enumerate(lines, start=1))
+        assert_rows(read_lines(spark, str(tmp_path), gapless=True), enumerate(lines, start=1))
+        in_one_pass = read_lines(spark, str(tmp_path))
+        assert re.findall(r"^\(\d+\) (Scan text|Exchange)", plan_of(in_one_pass), re.MULTILINE) == ["Scan text"]
+        assert [line for _, line in sorted(dict(rows_of(in_one_pass)).items())] == lines
 
 
 def test_inferred_types_are_the_narrowest_that_hold_every_value(spark):
