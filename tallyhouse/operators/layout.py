@@ -38,10 +38,23 @@ def spread_evenly(rows: DataFrame, partitions: int) -> DataFrame:
     return rows.repartition(partitions)
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that lie in too few partitions to keep half of the cores busy; else leave them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return spread_evenly(rows, cores) if 2 * partition_count(rows) < cores else rows
+def spread_by_size(rows: DataFrame, target_rows: int) -> tuple[DataFrame, int]:
+    """Deal the rows evenly over as many partitions of ``target_rows`` as they need; return them and that number.
+
+    The partitions grow in number with the table, not in size. A first pass counts the rows.
+    """
+    if target_rows < 1:
+        raise ValueError("a partition must hold at least one row")
+    partitions = max(-(-rows.count() // target_rows), 1)
+    return spread_evenly(rows, partitions), partitions
+
+
+def in_fixed_order(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Place the rows by their unique ``key`` alone, whatever the files, the cores and their earlier order.
+
+    Do this after any joins: Spark drops a sort that only feeds a join.
+    """
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def compact(rows: DataFrame, limit: int) -> DataFrame:

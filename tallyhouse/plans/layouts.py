@@ -14,6 +14,7 @@ from tallyhouse.trips.measures import measures
 
 BOROUGH_PARTITIONS = 50
 COMPACT_PARTITIONS = 4
+RECORDS_PER_PARTITION = 8_000
 
 
 def trips_grouped_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,15 @@ def census_rebalanced(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, balances)
 
 
+def census_sized_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread the census records over even partitions of at most about 8,000, and show where each one lies.
+
+    Unlike a fixed number of partitions, a fixed size keeps the tasks of a fit small however the table grows.
+    """
+    records, partitions = layout.spread_by_size(CENSUS.read(spark, data_dir), RECORDS_PER_PARTITION)
+    return records.withColumns({"num_partitions": F.lit(partitions), "partition_id": F.spark_partition_id()})
+
+
 def trips_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the valid trips to at most four partitions, and measure their content afterwards.
 

@@ -79,3 +79,17 @@ def test_partition_row_counts_are_the_sizes_of_the_partitions(spark, data_dir):
 def test_skew_compares_each_partition_with_the_mean(spark):
     rows = spark.range(0, 30, 1, 3).where("id < 15")
     assert_rows(layout.partition_skew(rows), [(0, 10, 2 / 3, 2.0), (1, 5, 1 / 3, 1.0), (2, 0, 0.0, 0.0)])
+
+
+@pytest.mark.parametrize("size, source_partitions", [(1001, 1), (20_000, 1), (20_000, 37)])
+def test_sized_partitions_grow_in_number_and_not_in_size(spark, size, source_partitions):
+    rows, partitions = layout.spread_by_size(spark.range(0, size, 1, source_partitions).select(F.lit("same")), 1000)
+    sizes = [row.num_rows for row in layout.rows_per_partition(rows).collect()]
+    assert partitions == -(-size // 1000) and sum(sizes) == size
+    assert sizes == pytest.approx([size / partitions] * partitions, rel=0.05)
+
+
+def test_sized_census_partitions_keep_every_record(spark, data_dir):
+    placed = layouts.census_sized_partitions(spark, data_dir)
+    inside = placed.where("partition_id < num_partitions").drop("num_partitions", "partition_id")
+    assert_rows(inside, run_sql("SELECT * FROM census", data_dir))
