@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.trip_table import restate_zones
+from tallyhouse.jobs.trips import store_clean_trips
 from tallyhouse.jobs.zones import create_zone_lookup, merge_zone_file
-from tallyhouse.sources.tables import ZONE_LINES, ZONES
+from tallyhouse.plans.trip_inputs import WITH_VALID_SQL
+from tallyhouse.sources.tables import TRIPS, ZONE_LINES, ZONES
 from tallyhouse.sources.workspace import scratch_folder
 from tallyhouse.trips.zones import key_problems, parse_zone_lines
 
@@ -66,3 +69,26 @@ FROM (FROM ({ZONE_CSV_LOAD_SQL}) UNION ALL BY NAME FROM zones)
 WHERE locationid IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY locationid ORDER BY line_id DESC NULLS LAST) = 1
 """
+
+
+def zone_revision_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean trips, carry the revised zone file into them, and report the trips and revenue that moved.
+
+    Only the borough folders that hold or receive a changed trip are rewritten. Trips that stay in their borough
+    are reported too, so the rows add up to all valid trips.
+    """
+    table = scratch_folder(spark, "restated-trips")
+    store_clean_trips(spark, TRIPS.location(data_dir), ZONES.location(data_dir), table)
+    return restate_zones(spark, table, ZONE_LINES.location(data_dir))
+
+
+ZONE_REVISION_RESTATEMENT_JOB_SQL = f"""{WITH_VALID_SQL}
+SELECT coalesce(zones.borough, 'Unknown') AS old_borough, coalesce(revised.borough, 'Unknown') AS new_borough,
+       count(*) AS num_trips,
+       count(*) FILTER (coalesce(zones.zone, 'Unknown') <> coalesce(revised.zone, 'Unknown')) AS renamed_trips,
+       sum(total_amount) AS total_revenue
+FROM valid
+LEFT JOIN zones ON pulocationid = zones.locationid
+LEFT JOIN ({ZONE_LOOKUP_UPSERT_SQL}) AS revised ON pulocationid = revised.locationid
+GROUP BY ALL
+"""
