@@ -1,8 +1,10 @@
 """Models that predict a high income from the other census answers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,8 @@ from tallyhouse.ml.classifiers import (
     predict,
     random_forest,
 )
-from tallyhouse.ml.encoding import FeatureEncoding, fit_encoding
+from tallyhouse.ml.encoding import FEATURES, FeatureEncoding, fit_encoding, load_encoding
 from tallyhouse.ml.holdout import Holdout, train_and_test
-from tallyhouse.ml.pipeline import FEATURES, count_unknown, feature_pipeline, model_slots
 from tallyhouse.operators.caching import held
 from tallyhouse.operators.quality import trim_text
 from tallyhouse.operators.splits import DEFAULT_SEED, TRAIN, part, with_split
@@ -28,25 +29,27 @@ _STORED_MARKER = "_SUCCESS"
 
 
 @dataclass(frozen=True)
-class Experiment:
-    """The sizes of one train/test split, and how each classifier fared on it."""
+class IncomeModel:
+    """A feature encoding and the classifier fitted on it. The vocabulary stays a table, whatever its size."""
 
-    train_rows: int
-    test_rows: int
-    unusable_rows: int
-    holdouts: dict[str, Holdout]
+    encoding: FeatureEncoding
+    classifier: Model
 
 
 @dataclass(frozen=True)
-class IncomeModel:
-    """A feature encoding, and a pipeline that applies it and then the classifier fitted on it."""
+class Evaluation:
+    """A model that is ready to ``score``, its scores for all usable records, and how it fared on the test part.
 
-    encoding: FeatureEncoding
-    pipeline: PipelineModel
+    Without train records there is no model. The areas are None unless the test records have both labels.
+    """
 
-    @property
-    def classifier(self) -> Model:
-        return self.pipeline.stages[-1]
+    model: IncomeModel | None
+    scores: DataFrame
+    train_rows: int
+    test_rows: int
+    unusable_rows: int
+    auc_roc: float | None
+    auc_pr: float | None
 
 
 def fit_census_encoding(trimmed: DataFrame) -> FeatureEncoding:
@@ -54,66 +57,82 @@ def fit_census_encoding(trimmed: DataFrame) -> FeatureEncoding:
     return fit_encoding(trimmed.where(is_complete()), CATEGORY_COLUMNS, NUMERIC_COLUMNS)
 
 
+def split_usable(prepared: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The usable records with their ``split``: 80% to train on and 20% to test."""
+    return with_split(prepared.where(is_usable()), key, seed=seed)
+
+
 def training_examples(prepared: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The 80% of the usable records that ``run_experiment`` trains on, with their ``features``."""
-    train = part(with_split(prepared.where(is_usable()), key, seed=seed), TRAIN)
-    return feature_pipeline(fit_census_encoding(train)).transform(train)
+    """The records that ``run_experiment`` trains on, with their ``features``."""
+    train = part(split_usable(prepared, key, seed), TRAIN)
+    return fit_census_encoding(train).with_features(train)
 
 
 def run_experiment(
-    prepared: DataFrame, key: str, classifiers: Mapping[str, Estimator], seed: int = DEFAULT_SEED
-) -> Experiment:
+    prepared: DataFrame,
+    key: str,
+    classifiers: Mapping[str, Estimator],
+    seed: int = DEFAULT_SEED,
+    outputs: Mapping[str, str | None] | None = None,
+) -> dict[str, Evaluation]:
     """Split the usable records 80/20, fit all the classifiers on one part and measure them on the other.
 
-    Only the train rows shape the features.
+    Only the train rows shape the features. ``outputs`` may name a location for each classifier's scores.
     """
-    usable = with_split(prepared.where(is_usable()), key, seed=seed)
+    usable = split_usable(prepared, key, seed)
     encoding = fit_census_encoding(part(usable, TRAIN))
-    examples = feature_pipeline(encoding).transform(laid_out_for(usable, classifiers.values()))
-    holdouts = train_and_test(examples, key, classifiers)
-    (test_rows,) = {holdout.test_rows for holdout in holdouts.values()}
-    return Experiment(encoding.num_records, test_rows, prepared.count() - encoding.num_records - test_rows, holdouts)
+    examples = laid_out_for(encoding.with_features(usable), key, encoding.num_records, classifiers.values())
+    all_rows = prepared.count()
 
+    def evaluation(holdout: Holdout) -> Evaluation:
+        model = None if holdout.model is None else IncomeModel(encoding, holdout.model)
+        sizes = holdout.train_rows, holdout.test_rows
+        return Evaluation(model, holdout.scores, *sizes, all_rows - sum(sizes), holdout.auc_roc, holdout.auc_pr)
 
-def fit_on_all(prepared: DataFrame, classifier: Estimator) -> IncomeModel:
+    return {name: evaluation(each) for name, each in train_and_test(examples, key, classifiers, outputs).items()}
+
+
+def fit_on_all(prepared: DataFrame, classifier: Estimator, key: str = "record_id") -> IncomeModel:
     """Fit encoding and classifier on every usable record."""
     usable = prepared.where(is_usable())
     encoding = fit_census_encoding(usable)
-    features = feature_pipeline(encoding)
-    with held(features.transform(laid_out_for(usable, [classifier])).select("label", FEATURES)) as examples:
-        return IncomeModel(encoding, PipelineModel([*features.stages, fit_classifier(classifier, examples)]))
+    if not encoding.num_records:
+        raise ValueError("there are no usable records to train on")
+    encoded = laid_out_for(encoding.with_features(usable), key, encoding.num_records, [classifier])
+    with held(encoded.select("label", FEATURES)) as examples:
+        return IncomeModel(encoding, fit_classifier(classifier, examples))
 
 
 def logistic_coefficients(prepared: DataFrame) -> DataFrame:
     """What each scaled feature weighs in the converged logistic model, and the intercept."""
-    model = fit_on_all(prepared, converged_logistic_regression())
-    weights = model.classifier.coefficients.toArray().tolist()
-    rows = [(row.column_name, row.category, row.feature_std, weights[row.slot]) for row in model_slots(model.encoding)]
-    return literal_table(
-        prepared.sparkSession,
-        [*rows, ("intercept", None, None, model.classifier.intercept)],
+    spark, model = prepared.sparkSession, fit_on_all(prepared, converged_logistic_regression())
+    coefficients = model.classifier.coefficients.toArray()
+    weights = spark.createDataFrame(pa.table({"slot": np.arange(len(coefficients)), "coefficient": coefficients}))
+    intercept = literal_table(
+        spark,
+        [("intercept", None, None, model.classifier.intercept)],
         "column_name string, category string, feature_std double, coefficient double",
     )
+    return model.encoding.slots.join(weights, "slot").select(*intercept.columns).union(intercept)
 
 
 def forest_importance(prepared: DataFrame) -> DataFrame:
     """Each column's share of the impurity that the random forest removes, its indicators taken together."""
-    model = fit_on_all(prepared, random_forest())
-    importance = dict.fromkeys((*CATEGORY_COLUMNS, *NUMERIC_COLUMNS), 0.0)
-    shares = model.classifier.featureImportances.toArray().tolist()
-    for row in model_slots(model.encoding):
-        importance[row.column_name] += shares[row.slot]
+    model, columns = fit_on_all(prepared, random_forest()), (*CATEGORY_COLUMNS, *NUMERIC_COLUMNS)
+    ends = np.cumsum([model.encoding.widths[name] for name in columns])
+    shares = np.split(model.classifier.featureImportances.toArray(), ends)
     return literal_table(
         prepared.sparkSession,
-        [(name, model.encoding.num_records, share) for name, share in importance.items()],
+        [(name, model.encoding.num_records, float(own.sum())) for name, own in zip(columns, shares)],
         "column_name string, train_rows bigint, importance double",
     )
 
 
 def store_model(spark: SparkSession, model: IncomeModel, location: str) -> None:
-    """Store encoding, scaling and classifier as one MLlib pipeline, replacing what is there."""
-    folders.require_replaceable(spark, location, expected=("metadata", "stages"))
-    model.pipeline.write().overwrite().save(location)
+    """Store the classifier as an MLlib pipeline and encoding and scaling beside it, replacing what is there."""
+    folders.require_replaceable(spark, location, expected=("metadata", "stages", "encoding"))
+    PipelineModel([model.classifier]).write().overwrite().save(location)
+    model.encoding.store(f"{location}/encoding")
     folders.mark(spark, f"{location}/{_STORED_MARKER}")
 
 
@@ -122,19 +141,19 @@ def is_stored(spark: SparkSession, location: str) -> bool:
     return folders.exists(spark, f"{location}/{_STORED_MARKER}")
 
 
-def load_model(spark: SparkSession, location: str) -> PipelineModel:
-    """The stored pipeline. One that was only partly written is refused."""
+def load_model(spark: SparkSession, location: str) -> IncomeModel:
+    """The stored model. One that was only partly written is refused."""
     if not is_stored(spark, location):
         raise FileNotFoundError(f"no complete model is stored at {location}")
-    return PipelineModel.load(location)
+    return IncomeModel(load_encoding(spark, f"{location}/encoding"), PipelineModel.load(location).stages[-1])
 
 
-def score(pipeline: PipelineModel, records: DataFrame, key: str = "intake_id") -> DataFrame:
-    """Score untrimmed records, in a batch or a stream.
+def score(model: IncomeModel, records: DataFrame, keep: Sequence[str] = ("intake_id",)) -> DataFrame:
+    """Score untrimmed records, in a batch or a stream, and return the ``keep`` columns with the scores.
 
     ``num_unknown`` counts the category answers that the model cannot use. A record with a
     missing number gets a null ``probability`` and ``prediction``.
     """
-    scored = predict(pipeline, trim_text(records))
+    scored = predict(model.classifier, model.encoding.with_features(trim_text(records)))
     answers = [F.when(is_complete(), F.col(name)).alias(name) for name in ("probability", "prediction")]
-    return scored.select(key, count_unknown(scored, CATEGORY_COLUMNS).alias("num_unknown"), *answers)
+    return scored.select(*keep, "num_unknown", *answers)

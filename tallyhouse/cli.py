@@ -8,9 +8,10 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import census, gradients, income, matrix, trips, zones
+from tallyhouse.jobs import census, gradients, income, matrix, trip_table, trips, zones
 from tallyhouse.plans import catalog
 from tallyhouse.settings import command_line_session
+from tallyhouse.sources.folders import require_apart
 from tallyhouse.sources.parquet import write_parquet
 from tallyhouse.streaming import income as income_streams
 from tallyhouse.streaming import trips as trip_streams
@@ -28,6 +29,7 @@ def _deliver(rows: DataFrame, output: str | None, show: int) -> None:
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None, show: int = 40) -> None:
     """Run a named query over a folder of tables; store its rows as Parquet, or show the first ones."""
+    require_apart(spark, [f"{data_dir}/*.parquet"], [output])
     _deliver(catalog()[name](spark, data_dir), output, show)
 
 
@@ -40,6 +42,7 @@ def explain(spark: SparkSession, name: str, data_dir: str, mode: str = "formatte
 
 def ask(spark: SparkSession, statement: str, trips: str, zones: str, output: str | None = None, show: int = 40) -> None:
     """Answer an SQL statement on the views clean_trips and zones; store its rows, or show the first ones."""
+    require_apart(spark, [trips, zones], [output])
     register_views(spark.read.parquet(trips), read_zones(spark, zones))
     _deliver(spark.sql(statement), output, show)
 
@@ -55,13 +58,17 @@ COMMANDS: tuple[Callable, ...] = (
     trips.quarantine_trips,
     trips.archive_by_day,
     trips.merge_into_daily_summary,
+    trip_table.compact_trip_files,
+    trip_table.restate_zones,
     zones.create_zone_lookup,
     zones.merge_zone_file,
+    census.ingest_census_files,
     census.prepare_census,
     census.quarantine_census_lines,
     income.evaluate_logistic,
     income.evaluate_forest,
     income.compare_models,
+    income.release_income_model,
     income.train_income_model,
     income.score_intake,
     gradients.sum_gradients,
@@ -83,10 +90,14 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     """One option for each of the function's parameters after the session."""
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
+        option = f"--{parameter.name.replace('_', '-')}"
+        if parameter.annotation is bool:
+            parser.add_argument(option, action="store_true")
+            continue
         is_number = int in (parameter.annotation, *get_args(parameter.annotation))
         is_required = parameter.default is inspect.Parameter.empty
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            option,
             type=int if is_number else str,
             required=is_required,
             default=None if is_required else parameter.default,

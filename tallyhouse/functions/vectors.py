@@ -2,8 +2,10 @@
 
 import math
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def is_finite_vector(column: str, width: int) -> Column:
@@ -25,3 +27,13 @@ def one_hot(index: Column, width: Column) -> Column:
     zero = F.lit(0)
     marked = F.concat(F.array_repeat(zero, index), F.array(F.lit(1)), F.array_repeat(zero, width - index - 1))
     return F.when(index < width, marked).otherwise(F.array_repeat(zero, width))
+
+
+def sparse_vector(width: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector from rising ``indices`` and their ``values``.
+
+    Spark has no function for this, but it reads a vector from the JSON of its fields, exactly and within the JVM.
+    """
+    parts = {"type": F.lit(0), "size": F.lit(width), "indices": indices, "values": values}
+    fields = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]

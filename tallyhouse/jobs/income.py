@@ -1,17 +1,23 @@
-"""Jobs that train, compare, store and apply income models."""
+"""Jobs that train, compare, store, release and apply income models."""
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.census import income
+from tallyhouse.census.income import Evaluation, IncomeModel
 from tallyhouse.census.records import prepare
 from tallyhouse.jobs.census import prepare_census
 from tallyhouse.ml.classifiers import converged_logistic_regression, logistic_regression, random_forest
 from tallyhouse.operators.caching import held
 from tallyhouse.operators.splits import DEFAULT_SEED
-from tallyhouse.sources.parquet import publish_parquet
+from tallyhouse.sources.folders import exists, require_apart
+from tallyhouse.sources.parquet import publish_parquet, write_parquet
 from tallyhouse.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -19,64 +25,130 @@ log = logging.getLogger(__name__)
 LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
 
+_FOLDERS = {LOGISTIC: "logistic", FOREST: "forest"}
+_MANIFEST = "manifest.parquet"
+_COMPARISON = (
+    "model string, usable_rows bigint, train_rows bigint, test_rows bigint, auc_roc double, auc_pr double, "
+    "is_better boolean"
+)
 
-def _report(experiment: income.Experiment) -> None:
-    log.info(
-        "%d train, %d test and %d unusable records",
-        experiment.train_rows,
-        experiment.test_rows,
-        experiment.unusable_rows,
-    )
-    for name, holdout in experiment.holdouts.items():
-        log.info("%s on the test rows: ROC area %s, precision-recall area %s", name, holdout.auc_roc, holdout.auc_pr)
 
+@dataclass(frozen=True)
+class Release:
+    """Each model with its test metrics, the name of the released one, and the scores of the stored copies."""
 
-def _evaluate(census: DataFrame, name: str, classifier: Estimator, output: str | None, seed: int) -> DataFrame:
-    experiment = income.run_experiment(prepare(census), "record_id", {name: classifier}, seed)
-    _report(experiment)
-    scores = experiment.holdouts[name].scores
-    return publish_parquet(scores, output) if output else scores
+    evaluations: dict[str, Evaluation]
+    released: str | None
+    scores: DataFrame
+
+
+def _reported(evaluations: dict[str, Evaluation]) -> dict[str, Evaluation]:
+    for name, each in evaluations.items():
+        log.info("%s: %d train, %d test and %d unusable", name, each.train_rows, each.test_rows, each.unusable_rows)
+        log.info("%s on the test rows: ROC area %s, precision-recall area %s", name, each.auc_roc, each.auc_pr)
+    return evaluations
+
+
+def _evaluate(
+    spark: SparkSession, census: str, name: str, classifier: Estimator, output: str | None, seed: int
+) -> Evaluation:
+    require_apart(spark, [census], [output])
+    records = prepare(spark.read.parquet(census))
+    return _reported(income.run_experiment(records, "record_id", {name: classifier}, seed, {name: output}))[name]
 
 
 def evaluate_logistic(
     spark: SparkSession, census: str, output: str | None = None, seed: int = DEFAULT_SEED
-) -> DataFrame:
+) -> Evaluation:
     """Train a logistic regression on 80% of the usable records, score all, and measure it on the rest."""
-    return _evaluate(spark.read.parquet(census), LOGISTIC, logistic_regression(), output, seed)
+    return _evaluate(spark, census, LOGISTIC, logistic_regression(), output, seed)
 
 
-def evaluate_forest(spark: SparkSession, census: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def evaluate_forest(
+    spark: SparkSession, census: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> Evaluation:
     """Train a random forest on 80% of the usable records, score all, and measure it on the rest."""
-    return _evaluate(spark.read.parquet(census), FOREST, random_forest(seed=seed), output, seed)
+    return _evaluate(spark, census, FOREST, random_forest(seed=seed), output, seed)
+
+
+def _evaluate_both(records: DataFrame, key: str, seed: int) -> dict[str, Evaluation]:
+    classifiers = {LOGISTIC: logistic_regression(), FOREST: random_forest(seed=seed)}
+    return _reported(income.run_experiment(records, key, classifiers, seed))
+
 
+def _better(evaluations: Mapping[str, Evaluation]) -> str:
+    """The higher ROC area wins. On a tie or without areas it is the logistic regression, which is cheaper to run."""
+    return max((LOGISTIC, FOREST), key=lambda name: evaluations[name].auc_roc or 0.0)
 
-def compare_models(spark: SparkSession, lines: str, seed: int = DEFAULT_SEED) -> DataFrame:
+
+def _comparison(spark: SparkSession, evaluations: Mapping[str, Evaluation]) -> DataFrame:
+    def line(name: str, each: Evaluation) -> tuple:
+        sizes = each.train_rows, each.test_rows
+        return name, sum(sizes), *sizes, each.auc_roc, each.auc_pr, name == _better(evaluations)
+
+    return literal_table(spark, (line(*item) for item in evaluations.items()), _COMPARISON)
+
+
+def compare_models(spark: SparkSession, lines: str, seed: int = DEFAULT_SEED, gapless: bool = False) -> DataFrame:
     """From census CSV lines, train both classifiers on one split and name the better one.
 
-    The higher ROC area wins. On a tie it is the logistic regression, which is cheaper to run.
+    The split follows the line ids. For text files, ``gapless`` ids make it the same on clusters of any size.
     """
-    classifiers = {LOGISTIC: logistic_regression(), FOREST: random_forest(seed=seed)}
-    with held(prepare_census(spark, lines).rows) as records:
-        experiment = income.run_experiment(records, "line_id", classifiers, seed)
-    _report(experiment)
-    better = max(classifiers, key=lambda name: experiment.holdouts[name].auc_roc or 0.0)
-    log.info("the better model is the %s", better)
-    sizes = (experiment.train_rows + experiment.test_rows, experiment.train_rows, experiment.test_rows)
-    return literal_table(
-        spark,
-        [(name, *sizes, each.auc_roc, each.auc_pr, name == better) for name, each in experiment.holdouts.items()],
-        "model string, usable_rows bigint, train_rows bigint, test_rows bigint, auc_roc double, auc_pr double, "
-        "is_better boolean",
-    )
-
-
-def train_income_model(spark: SparkSession, census: str, model: str) -> None:
+    with held(prepare_census(spark, lines, gapless=gapless).rows) as records:
+        evaluations = _evaluate_both(records, "line_id", seed)
+    log.info("the better model is the %s", _better(evaluations))
+    return _comparison(spark, evaluations)
+
+
+def release_income_model(spark: SparkSession, census: str, release: str, seed: int = DEFAULT_SEED) -> Release:
+    """Train both classifiers on one split, store them with their test areas, and release the better one.
+
+    ``release`` gets a folder for each model, and a manifest that is emptied first and filled last. So a stopped
+    run releases nothing rather than a mixture of two. Without records to train on, nothing is touched.
+    """
+    require_apart(spark, [census], [release])
+    records = prepare(spark.read.parquet(census))
+    evaluations = _evaluate_both(records, "record_id", seed)
+    manifest = _comparison(spark, evaluations).withColumnRenamed("is_better", "is_released")
+    kept = ("record_id", "split", "label")
+    released, scores = None, {name: each.scores for name, each in evaluations.items()}
+    if evaluations[LOGISTIC].train_rows:
+        write_parquet(manifest.limit(0), f"{release}/{_MANIFEST}")
+        usable = income.split_usable(records, "record_id", seed)
+        for name, folder in _FOLDERS.items():
+            income.store_model(spark, evaluations[name].model, f"{release}/{folder}")
+            scores[name] = income.score(income.load_model(spark, f"{release}/{folder}"), usable, kept)
+        write_parquet(manifest.coalesce(1), f"{release}/{_MANIFEST}")
+        released = _better(evaluations)
+        log.info("released the %s", released)
+
+    def with_metrics(name: str) -> DataFrame:
+        areas = [F.lit(getattr(evaluations[name], area)).cast("double").alias(area) for area in ("auc_roc", "auc_pr")]
+        marked = F.lit(name == released).alias("is_released")
+        return scores[name].select(F.lit(name).alias("model"), *kept, "probability", *areas, marked)
+
+    return Release(evaluations, released, reduce(DataFrame.union, map(with_metrics, evaluations)))
+
+
+def load_released_model(spark: SparkSession, release: str) -> IncomeModel:
+    """The model that ``release_income_model`` released."""
+    released = spark.read.parquet(f"{release}/{_MANIFEST}").where("is_released").first()
+    if not released:
+        raise FileNotFoundError(f"no model is released at {release}")
+    return income.load_model(spark, f"{release}/{_FOLDERS[released.model]}")
+
+
+def train_income_model(spark: SparkSession, census: str, model: str) -> IncomeModel:
     """Fit the logistic model on every usable record, and store it with its encoding and scaling."""
+    require_apart(spark, [census], [model])
     fitted = income.fit_on_all(prepare(spark.read.parquet(census)), converged_logistic_regression())
     income.store_model(spark, fitted, model)
     log.info("stored a model of %d features, from %d records", fitted.encoding.width, fitted.encoding.num_records)
+    return fitted
 
 
 def score_intake(spark: SparkSession, intake: str, model: str, output: str) -> DataFrame:
-    """Score new records with the stored model, replacing the table of scores."""
-    return publish_parquet(income.score(income.load_model(spark, model), spark.read.parquet(intake)), output)
+    """Score new records with a stored model, or with the one of a release, replacing the table of scores."""
+    require_apart(spark, [intake, model], [output])
+    load = load_released_model if exists(spark, f"{model}/{_MANIFEST}") else income.load_model
+    return publish_parquet(income.score(load(spark, model), spark.read.parquet(intake)), output)

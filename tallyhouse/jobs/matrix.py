@@ -6,9 +6,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.ml.classifiers import logistic_regression
-from tallyhouse.ml.holdout import train_and_test
+from tallyhouse.ml.holdout import Holdout, train_and_test
 from tallyhouse.ml.matrix import DEFAULT_WIDTH, generate, labelled_rows
 from tallyhouse.operators.splits import DEFAULT_SEED, with_split
+from tallyhouse.sources.folders import require_apart
 from tallyhouse.sources.parquet import publish_parquet
 
 log = logging.getLogger(__name__)
@@ -28,10 +29,11 @@ def classify_matrix(
     key: str = "sample_id",
     width: int = DEFAULT_WIDTH,
     seed: int = DEFAULT_SEED,
-) -> DataFrame:
+) -> Holdout:
     """Train a logistic regression on 80% of the complete rows, score all, and measure it on the rest."""
+    require_apart(spark, [matrix], [output])
     rows = with_split(labelled_rows(spark.read.parquet(matrix), width), key, seed=seed)
     examples = rows.withColumn("features", array_to_vector("features"))
-    (holdout,) = train_and_test(examples, key, {"logistic": logistic_regression()}).values()
+    (holdout,) = train_and_test(examples, key, {"logistic": logistic_regression()}, {"logistic": output}).values()
     log.info("on the test rows: ROC area %s, precision-recall area %s", holdout.auc_roc, holdout.auc_pr)
-    return publish_parquet(holdout.scores, output) if output else holdout.scores
+    return holdout

@@ -11,12 +11,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.ml.pipeline import FEATURES
-from tallyhouse.operators.layout import spread_over_cores
+from tallyhouse.ml.encoding import FEATURES
+from tallyhouse.operators.layout import in_fixed_order
 from tallyhouse.operators.splits import DEFAULT_SEED
 
 DEFAULT_PENALTY = 0.01
 DECISION_THRESHOLD = 0.5
+# A forest's rows lie in this many partitions, and in one more for every so many training rows.
+FOREST_PARTITIONS = 8
+FOREST_ROWS_PER_PARTITION = 250_000
 
 # Declaring the classes spares a forest a pass over the labels, and gives it two even if only one
 # occurs. A logistic regression must not be told: it would then take all zeros for all ones.
@@ -44,14 +47,15 @@ def random_forest(trees: int = 100, max_depth: int = 5, seed: int = DEFAULT_SEED
     return RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="sqrt")
 
 
-def laid_out_for(rows: DataFrame, classifiers: Iterable[Estimator]) -> DataFrame:
-    """The rows, in enough partitions for the classifiers.
+def laid_out_for(rows: DataFrame, key: str, train_rows: int, classifiers: Iterable[Estimator]) -> DataFrame:
+    """The rows, in the layout that the classifiers need.
 
-    Growing and walking trees costs far more per row than reading does, so for a forest even a small
-    input needs all cores. The short steps of a logistic regression would only be slowed by that.
+    MLlib draws a forest's bootstrap by partition and position. So that the same rows and seed always give the
+    same forest, both follow from the key and the number of rows alone. A logistic regression needs no shuffle.
     """
-    has_forest = any(isinstance(classifier, RandomForestClassifier) for classifier in classifiers)
-    return spread_over_cores(rows) if has_forest else rows
+    if not any(isinstance(classifier, RandomForestClassifier) for classifier in classifiers):
+        return rows
+    return in_fixed_order(rows, key, FOREST_PARTITIONS + train_rows // FOREST_ROWS_PER_PARTITION)
 
 
 def fit_classifier(classifier: Estimator, rows: DataFrame) -> Model:
@@ -71,8 +75,10 @@ def predict(model: Transformer, rows: DataFrame) -> DataFrame:
     )
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Run ``work`` on all items at once, so that one fit's jobs use the cores that another leaves idle."""
-    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], at_once: int | None = None
+) -> list[Result]:
+    """Run ``work`` on several items ``at_once``, by default all, so that one fit uses the cores another leaves idle."""
+    with ThreadPoolExecutor(max_workers=at_once or len(items)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]

@@ -11,13 +11,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.vectors import one_hot
+from tallyhouse.functions.vectors import one_hot, sparse_vector
 from tallyhouse.operators.categories import category_values, frequency_order
 from tallyhouse.operators.joins import fits_broadcast, join_per_key
 from tallyhouse.operators.running_totals import number_within
+from tallyhouse.sources.parquet import write_parquet
+from tallyhouse.sources.tables import literal_table
+
+FEATURES = "features"
+_LAYOUT = "categories array<string>, numbers array<string>, widths map<string,bigint>, num_records bigint"
 
 
 @dataclass(frozen=True)
@@ -58,31 +63,57 @@ class FeatureEncoding:
 
         If ``scaled``, a value is divided by its slot's deviation, and a constant slot gives 0.
         """
+        encoded = self._encode(records, scaled)
+        return encoded.select(key, F.lit(self.width).alias("width"), "slots", "slot_values")
+
+    def with_features(self, records: DataFrame) -> DataFrame:
+        """Add the scaled MLlib vector ``features``, and ``num_unknown``: the categories that are null or unknown.
+
+        The records may be a stream. A null number counts as 0.
+        """
+        vector = sparse_vector(self.width, F.col("slots"), F.col("slot_values"))
+        return self._encode(records, scaled=True).withColumn(FEATURES, vector).drop("slots", "slot_values")
+
+    def _encode(self, records: DataFrame, scaled: bool) -> DataFrame:
         divisor = F.col("feature_std") if scaled else F.lit(1.0)
-        in_use = self.slots.select("column_name", "category", "slot", divisor.alias("divisor")).where("divisor > 0")
-        all_small = fits_broadcast(in_use)
-        entries = []
+        table = self.slots.select("column_name", "category", "slot", divisor.alias("divisor"))
+        all_small = fits_broadcast(table)
+        joined, entries = records, []
         for name in self.categories:
             slot, value = f"`_slot_{name}`", f"`_value_{name}`"
-            known = in_use.where(F.col("column_name") == name)
-            known = known.selectExpr(f"category AS `{name}`", f"slot AS {slot}", f"1 / divisor AS {value}")
+            known = table.where(F.col("column_name") == name)
+            known = known.selectExpr(f"category AS `{name}`", f"slot AS {slot}", f"try_divide(1, divisor) AS {value}")
             if all_small:
-                records = records.join(F.broadcast(known), name, "left")
+                joined = joined.join(F.broadcast(known), name, "left")
             else:
-                records = join_per_key(records, known, [name], "left")
+                joined = join_per_key(joined, known, [name], "left")
             entries.append((slot, value))
-        number_slots = sorted(in_use.where("category IS NULL").select("slot", "column_name", "divisor").collect())
-        entries += [(slot, f"`{name}` / double('{divided_by}')") for slot, name, divided_by in number_slots]
+        unknown = " + ".join(["0", *(f"int({slot} IS NULL)" for slot, _ in entries)])
+        numbers = table.where("category IS NULL AND divisor > 0").select("slot", "column_name", "divisor").collect()
+        entries += [(slot, f"`{name}` / double('{divided_by}')") for slot, name, divided_by in sorted(numbers)]
         # Removing a marker value from an array is compiled, whereas filtering it would be interpreted.
         slots = ", ".join(f"if({value} <> 0, {slot}, -1)" for slot, value in entries)
         values = ", ".join(f"coalesce({value}, 0)" for _, value in entries)
-        return records.selectExpr(
-            f"`{key}`",
-            f"{self.width} AS width",
+        return joined.selectExpr(
+            *(f"`{name}`" for name in records.columns),
+            f"{unknown} AS num_unknown",
             f"array_remove(array({slots}), -1) AS slots",
             f"array_remove(array({values}), 0D) AS slot_values",
         )
 
+    def store(self, location: str) -> None:
+        """Store the slots and the columns as two Parquet tables within the folder ``location``."""
+        layout = [(self.categories, self.numbers, dict(self.widths), self.num_records)]
+        write_parquet(self.slots, f"{location}/slots.parquet")
+        write_parquet(literal_table(self.slots.sparkSession, layout, _LAYOUT), f"{location}/layout.parquet")
+
+
+def load_encoding(spark: SparkSession, location: str) -> FeatureEncoding:
+    """What ``FeatureEncoding.store`` stored. The slots are read from there whenever they are applied."""
+    categories, numbers, widths, num_records = spark.read.schema(_LAYOUT).parquet(f"{location}/layout.parquet").first()
+    slots = spark.read.parquet(f"{location}/slots.parquet")
+    return FeatureEncoding(tuple(categories), tuple(numbers), slots, widths, num_records)
+
 
 def fit_encoding(records: DataFrame, categories: Sequence[str], numbers: Sequence[str] = ()) -> FeatureEncoding:
     """Learn vocabularies and deviations from ``records``, whose ``numbers`` must not be null."""
@@ -113,8 +144,9 @@ def _tally(records: DataFrame, categories: Sequence[str], numbers: Sequence[str]
     """One row per value of each category column, and one per numeric column; ``place`` tells the column."""
     cells = [f"struct(`{name}` AS category, double(NULL) AS number)" for name in categories]
     cells += [f"struct(string(NULL) AS category, double(`{name}`) AS number)" for name in numbers]
-    # Merging the tasks' variances can leave a trace of float error even for a constant column.
-    std = F.when(F.min("number") < F.max("number"), F.stddev_samp("number")).otherwise(0.0)
+    # Merging the tasks' variances leaves a trace of float error that depends on the files, even for a constant column.
+    rounded = F.format_string("%.11e", F.stddev_samp("number")).try_cast("double")
+    std = F.when(F.min("number") < F.max("number"), rounded).otherwise(0.0)
     return (
         records.selectExpr(f"posexplode(array({', '.join(cells)})) AS (place, cell)")
         .select("place", "cell.*")

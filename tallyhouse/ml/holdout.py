@@ -9,36 +9,51 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ml.classifiers import fit_classifier, predict, side_by_side
 from tallyhouse.ml.curves import exact_areas
-from tallyhouse.ml.pipeline import FEATURES
+from tallyhouse.ml.encoding import FEATURES
 from tallyhouse.operators.caching import held
-from tallyhouse.operators.splits import TEST, TRAIN, part
+from tallyhouse.operators.splits import TEST, TRAIN, part, split_sizes
+from tallyhouse.sources.parquet import publish_parquet
 from tallyhouse.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
 class Holdout:
-    """A fitted classifier, its scores for the train and test rows, and its areas on the test rows."""
+    """A fitted classifier, its scores for the train and test rows, and its areas on the test rows.
 
-    model: Model
+    Without train rows there is no model, and any scores are null. The areas need both labels among the test rows.
+    """
+
+    model: Model | None
     scores: DataFrame
+    train_rows: int
     test_rows: int
-    auc_roc: float | None
-    auc_pr: float | None
+    auc_roc: float | None = None
+    auc_pr: float | None = None
 
 
-def train_and_test(rows: DataFrame, key: str, classifiers: Mapping[str, Estimator]) -> dict[str, Holdout]:
+def train_and_test(
+    rows: DataFrame, key: str, classifiers: Mapping[str, Estimator], outputs: Mapping[str, str | None] | None = None
+) -> dict[str, Holdout]:
     """Fit each classifier on the train rows, score all rows and measure it on the test rows.
 
-    ``rows`` have ``key``, ``split``, ``label`` and ``features``; they are computed once for all
-    classifiers. The scores are checkpointed, so nothing stays cached.
+    ``rows`` have ``key``, ``split``, ``label`` and ``features``; they are computed once for all classifiers.
+    A classifier's scores are written once: as Parquet if ``outputs`` has a location under its name, else as
+    a checkpoint. Nothing stays cached.
     """
-    with held(rows.select(key, "split", "label", FEATURES)) as examples:
-
-        def run(classifier: Estimator) -> Holdout:
-            model = fit_classifier(classifier, part(examples, TRAIN))
-            scores = checkpoint(predict(model, examples).select(key, "split", "label", "probability", "prediction"))
-            tested = part(scores, TEST).withColumn("score", F.col("probability"))
-            measured = exact_areas(tested, ["split"]).selectExpr("positives + negatives", "auc_roc", "auc_pr").first()
-            return Holdout(model, scores, *(measured or (0, None, None)))
-
-        return dict(zip(classifiers, side_by_side(rows.sparkSession, run, list(classifiers.values()))))
+    columns = [key, "split", "label"]
+    with held(rows.select(*columns, FEATURES)) as examples:
+        counted = split_sizes(examples)
+        sizes = counted.get(TRAIN, 0), counted.get(TEST, 0)
+
+        def run(name: str) -> Holdout:
+            model = fit_classifier(classifiers[name], part(examples, TRAIN)) if TRAIN in counted else None
+            if model is None:
+                scores = examples.selectExpr(*columns, "double(NULL) AS probability", "int(NULL) AS prediction")
+            else:
+                scores = predict(model, examples).select(*columns, "probability", "prediction")
+            output = (outputs or {}).get(name)
+            scores = publish_parquet(scores, output) if output else checkpoint(scores)
+            areas = exact_areas(part(scores, TEST).withColumn("score", F.col("probability")), ["split"])
+            return Holdout(model, scores, *sizes, *(areas.select("auc_roc", "auc_pr").dropna().first() or ()))
+
+        return dict(zip(classifiers, side_by_side(rows.sparkSession, run, list(classifiers))))

@@ -5,13 +5,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.draws import uniform
 from tallyhouse.ml.classifiers import fit_classifier, logistic_regression
-from tallyhouse.ml.pipeline import FEATURES
+from tallyhouse.ml.encoding import FEATURES
 from tallyhouse.operators.caching import held
 from tallyhouse.operators.layout import spread_evenly
 from tallyhouse.sources.tables import literal_table
 
 DEFAULT_PARTITION_COUNTS = (1, 2, 4, 8, 16)
+DEFAULT_SWEEP_ROWS = 1_000_000
+# Not the seed of the train/test split, with which the sample would otherwise be correlated.
+_SAMPLE_SEED = 7
 
 
 def serial_fraction(speedup: float, parallelism: float) -> float | None:
@@ -34,16 +38,25 @@ def _timed_fit(rows: DataFrame) -> tuple[float, float]:
         return time.perf_counter() - started, model.summary.objectiveHistory[-1]
 
 
-def partition_sweep(rows: DataFrame, partition_counts: Sequence[int] = DEFAULT_PARTITION_COUNTS) -> DataFrame:
+def partition_sweep(
+    rows: DataFrame,
+    key: str,
+    partition_counts: Sequence[int] = DEFAULT_PARTITION_COUNTS,
+    max_rows: int = DEFAULT_SWEEP_ROWS,
+) -> DataFrame:
     """Time the same logistic fit with the rows spread over each number of partitions.
 
     The rows are encoded and laid out, and the fit is warmed up, before any clock starts. ``speedup``
     and ``serial_fraction`` compare with the smallest count, and ``final_loss`` shows that the
-    layout does not change the model. Choose counts that suit the size of the table.
+    layout does not change the model.
+
+    The smallest count may be a single task. So the fit is timed on at most ``max_rows`` of the labelled rows,
+    drawn by ``key``; ``train_rows`` tells how many.
     """
     counts = sorted(set(partition_counts))
     seconds, losses = {}, {}
-    with held(rows.select("label", FEATURES)) as examples:
+    sample = rows.where(uniform(key, _SAMPLE_SEED) * rows.count() < max_rows).select("label", FEATURES)
+    with held(sample.limit(max_rows)) as examples:
         train_rows = examples.count()
         fit_classifier(logistic_regression(max_iterations=2), examples)
         for count in counts:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ml.classifiers import converged_logistic_regression, fit_classifier, predict, side_by_side
 from tallyhouse.ml.curves import exact_areas
-from tallyhouse.ml.encoding import fit_encoding
-from tallyhouse.ml.pipeline import FEATURES, feature_pipeline
+from tallyhouse.ml.encoding import FEATURES, fit_encoding
 from tallyhouse.operators.caching import held
 from tallyhouse.operators.splits import DEFAULT_SEED, with_fold
 from tallyhouse.sources.tables import literal_table
@@ -26,17 +25,18 @@ def cross_validate_penalties(
     penalties: Sequence[float] = DEFAULT_PENALTIES,
     folds: int = 3,
     seed: int = DEFAULT_SEED,
+    parallel_fits: int = 2,
 ) -> DataFrame:
     """Each penalty's mean held-out ROC area. ``is_best`` marks the highest, on a tie the larger penalty.
 
     A held-out fold shapes neither the features nor the model. Unlike ``CrossValidator`` over a
     pipeline, this fits and applies each fold's encoding once for all the penalties.
+
+    One fold's vectors are cached at a time. Each of the ``parallel_fits`` holds a copy of its training part.
     """
     folded = with_fold(records, key, folds, seed)
     penalties = sorted({float(penalty) for penalty in penalties})
-    scores = side_by_side(
-        records.sparkSession, lambda fold: _held_out_scores(folded, fold, categories, numbers, penalties), range(folds)
-    )
+    scores = [_held_out_scores(folded, fold, categories, numbers, penalties, parallel_fits) for fold in range(folds)]
     results = (
         exact_areas(reduce(DataFrame.union, scores), ["penalty", "fold"])
         .groupBy("penalty")
@@ -52,11 +52,18 @@ def cross_validate_penalties(
 
 
 def _held_out_scores(
-    folded: DataFrame, fold: int, categories: Sequence[str], numbers: Sequence[str], penalties: Sequence[float]
+    folded: DataFrame,
+    fold: int,
+    categories: Sequence[str],
+    numbers: Sequence[str],
+    penalties: Sequence[float],
+    parallel_fits: int,
 ) -> DataFrame:
     is_held_out = F.col("fold") == fold
-    pipeline = feature_pipeline(fit_encoding(folded.where(~is_held_out), categories, numbers))
-    with held(pipeline.transform(folded).select("fold", "label", FEATURES)) as examples:
+    encoding = fit_encoding(folded.where(~is_held_out), categories, numbers)
+    if not encoding.num_records:
+        raise ValueError("there are no usable records to train on")
+    with held(encoding.with_features(folded).select("fold", "label", FEATURES)) as examples:
 
         def scores_at(penalty: float) -> DataFrame:
             model = fit_classifier(converged_logistic_regression(penalty), examples.where(~is_held_out))
@@ -64,4 +71,5 @@ def _held_out_scores(
                 F.lit(penalty).alias("penalty"), "fold", "label", F.col("probability").alias("score")
             )
 
-        return checkpoint(reduce(DataFrame.union, side_by_side(folded.sparkSession, scores_at, penalties)))
+        scores = side_by_side(folded.sparkSession, scores_at, penalties, parallel_fits)
+        return checkpoint(reduce(DataFrame.union, scores))

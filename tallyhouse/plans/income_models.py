@@ -17,7 +17,7 @@ def income_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Features and model come from the 80% marked 'train' alone. The split sizes and the ROC and
     precision-recall areas on the others are logged.
     """
-    return jobs.evaluate_logistic(spark, CENSUS.location(data_dir))
+    return jobs.evaluate_logistic(spark, CENSUS.location(data_dir)).scores
 
 
 def income_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def income_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Split, features and reports are those of ``income_logistic_job``, so the two can be compared.
     """
-    return jobs.evaluate_forest(spark, CENSUS.location(data_dir))
+    return jobs.evaluate_forest(spark, CENSUS.location(data_dir)).scores
 
 
 def income_model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,15 @@ def income_model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.compare_models(spark, CENSUS_LINES.location(data_dir))
 
 
+def income_model_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store both classifiers, release the better one, and score the records with the stored copies.
+
+    There is a row for each usable record and model, with that model's test areas. As the probabilities come
+    from storage, they show that what was released is what was measured.
+    """
+    return jobs.release_income_model(spark, CENSUS.location(data_dir), scratch_folder(spark, "income-release")).scores
+
+
 def income_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each answer weighs in the logistic model of all usable records.
 
@@ -80,6 +89,6 @@ def income_fit_partition_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time the logistic fit in 1, 2, 4, 8 and 16 partitions, and name the fastest.
 
     More partitions share out the work of each step but add to its overhead. The times are measured, so
-    they differ from run to run.
+    they differ from run to run. The timed fit takes at most a million of the training records.
     """
-    return partition_sweep(income.training_examples(prepare(CENSUS.read(spark, data_dir)), "record_id"))
+    return partition_sweep(income.training_examples(prepare(CENSUS.read(spark, data_dir)), "record_id"), "record_id")

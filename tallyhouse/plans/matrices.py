@@ -68,4 +68,4 @@ def feature_matrix_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     The label is a known function of two features, so a poor test score means a fault in the training
     and not in the data.
     """
-    return classify_matrix(spark, FEATURE_MATRIX.location(data_dir))
+    return classify_matrix(spark, FEATURE_MATRIX.location(data_dir)).scores

@@ -1,4 +1,4 @@
-"""The feature encoding, as joins and as a pipeline, against MLlib's own estimators."""
+"""The feature encoding, as lists and as vectors, against MLlib's own estimators."""
 
 import numpy as np
 import pytest
@@ -6,8 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from tallyhouse.ml.encoding import fit_encoding
-from tallyhouse.ml.pipeline import feature_pipeline, model_slots
+from tallyhouse.ml.encoding import fit_encoding, load_encoding
 from tallyhouse.settings import BROADCAST_LIMIT, overridden
 from tallyhouse.sources.tables import literal_table
 from tests.helpers import assert_rows, rows_of
@@ -36,7 +35,7 @@ def test_the_encoding_equals_an_indexer_encoder_assembler_and_scaler(spark):
     fresh = literal_table(spark, [(6, "blue", 3), (7, "amber", 0), (8, "unseen", -1), (9, None, 7)], schema)
     encoding, stock = fit_encoding(known, ["colour"], ["size"]), _stock_pipeline(known, ["colour"]).transform(fresh)
 
-    found = feature_pipeline(encoding).transform(fresh).select(vector_to_array("features"))
+    found = encoding.with_features(fresh).select(vector_to_array("features"))
     assert_rows(found, rows_of(stock.select(vector_to_array("features"))), ordered=True)
     assert_rows(encoding.as_lists(fresh, "id", scaled=False), _as_lists(stock, "assembled"))
     assert_rows(encoding.as_lists(fresh, "id", scaled=True), _as_lists(stock, "features"))
@@ -52,11 +51,13 @@ def test_a_vocabulary_too_large_to_broadcast_is_encoded_in_full(spark, many_part
         assert_rows(encoding.as_lists(records, "id", scaled=True), _as_lists(stock, "features"))
 
 
-def test_too_wide_a_model_is_refused_rather_than_cut(spark):
-    encoding = fit_encoding(spark.range(11).selectExpr("nullif(string(id), '0') AS code"), ["code"])
-    assert len(model_slots(encoding, max_width=10)) == 10
-    with pytest.raises(ValueError, match="too many values"):
-        model_slots(encoding, max_width=9)
+def test_a_stored_encoding_gives_the_same_vectors_and_knows_constant_values(spark, tmp_path):
+    records = spark.range(9).selectExpr("id", "nullif(string(id % 3), '0') AS code", "'x' AS same", "id / 7 AS size")
+    encoding = fit_encoding(records, ["code", "same"], ["size"])
+    encoding.store(str(tmp_path))
+    encoded = load_encoding(spark, str(tmp_path)).with_features(records)
+    assert _as_lists(encoded, "features") == rows_of(encoding.as_lists(records, "id", scaled=True))
+    assert_rows(encoded.select("id", "num_unknown"), [(key, int(key % 3 == 0)) for key in range(9)])
 
 
 def test_an_encoding_without_any_category_value_holds_only_the_numbers(spark):
@@ -64,4 +65,4 @@ def test_an_encoding_without_any_category_value_holds_only_the_numbers(spark):
     encoding = fit_encoding(records, ["colour"], ["size"])
     assert rows_of(encoding.as_lists(records, "id", scaled=False)) == [(1, 1, [0], [3.0])]
     assert rows_of(encoding.as_lists(records, "id", scaled=True)) == [(1, 1, [], [])]
-    assert _as_lists(feature_pipeline(encoding).transform(records), "features") == [(1, 1, [], [])]
+    assert _as_lists(encoding.with_features(records), "features") == [(1, 1, [], [])]

@@ -1,17 +1,19 @@
 """The income models against exact single-machine fits and on held-out records."""
 
 import logging
-import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.census import income
-from tallyhouse.census.records import CATEGORY_COLUMNS, NUMERIC_COLUMNS, prepare
+from tallyhouse.census.records import CATEGORY_COLUMNS, NUMERIC_COLUMNS, is_usable, prepare
 from tallyhouse.jobs import income as jobs
-from tallyhouse.ml.scaling import serial_fraction
+from tallyhouse.ml import tuning
+from tallyhouse.ml.scaling import partition_sweep, serial_fraction
 from tallyhouse.operators.splits import with_fold, with_split
-from tallyhouse.plans import census_files, income_models, streams
+from tallyhouse.plans import census_files, income_models, matrices, streams
+from tallyhouse.settings import BROADCAST_LIMIT, overridden
 from tallyhouse.sources.tables import CENSUS, CENSUS_INTAKE
 from tests.exact_models import ExactIncomeModel, is_complete, labels_of, pr_area, read_records, roc_area, usable
 from tests.helpers import nothing_is_cached, write_table
@@ -39,18 +41,24 @@ def _check_scores(scores, records):
     return ExactIncomeModel(train).probabilities(records)
 
 
-def test_logistic_job_is_close_to_the_exact_fit_and_reports_test_areas(spark, data_dir, caplog):
-    with caplog.at_level(logging.INFO, "tallyhouse"):
-        scores = income_models.income_logistic_job(spark, data_dir).orderBy("record_id").toPandas()
-    exact = _check_scores(scores, _usable_records(data_dir))
-    assert np.abs(scores.probability - exact).mean() < 0.002
-
+def _check_metrics(evaluation, scores, data_dir):
     test = scores[scores.split == "test"]
     unusable = len(read_records(CENSUS.location(data_dir))) - len(scores)
-    assert f"{len(scores) - len(test)} train, {len(test)} test and {unusable} unusable" in caplog.text
-    areas = re.search(r"ROC area (\S+), precision-recall area (\S+)", caplog.text).groups()
+    sizes = evaluation.train_rows, evaluation.test_rows, evaluation.unusable_rows
+    assert sizes == (len(scores) - len(test), len(test), unusable)
     expected = roc_area(test.probability, test.label), pr_area(test.probability, test.label)
-    assert tuple(map(float, areas)) == pytest.approx(expected)
+    assert (evaluation.auc_roc, evaluation.auc_pr) == pytest.approx(expected)
+
+
+def test_logistic_job_is_close_to_the_exact_fit_and_reports_test_areas(spark, data_dir, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "tallyhouse"):
+        result = jobs.evaluate_logistic(spark, CENSUS.location(data_dir), str(tmp_path))
+    scores = spark.read.parquet(str(tmp_path)).orderBy("record_id").toPandas()
+    exact = _check_scores(scores, _usable_records(data_dir))
+    assert np.abs(scores.probability - exact).mean() < 0.002
+    _check_metrics(result, scores, data_dir)
+    assert f"{result.train_rows} train, {result.test_rows} test and {result.unusable_rows} unusable" in caplog.text
+    assert f"ROC area {result.auc_roc}, precision-recall area {result.auc_pr}" in caplog.text
 
 
 def test_forest_ranks_held_out_records_about_as_well_as_logistic_regression(spark, sample_dir):
@@ -60,6 +68,56 @@ def test_forest_ranks_held_out_records_about_as_well_as_logistic_regression(spar
     assert roc_area(scores.probability[test], scores.label[test]) > roc_area(logistic[test], scores.label[test]) - 0.05
 
 
+def test_the_forest_is_the_same_for_one_file_and_for_eight(spark, tiny_dir, tmp_path):
+    scattered = write_table(CENSUS, tmp_path, read_records(CENSUS.location(tiny_dir))[::-1], files=8)
+    first, second = (jobs.evaluate_forest(spark, census) for census in (CENSUS.location(tiny_dir), scattered))
+    assert sorted(first.scores.collect()) == sorted(second.scores.collect())
+
+
+def test_a_release_stores_what_was_measured_and_a_stopped_one_releases_nothing(spark, tiny_dir, tmp_path, monkeypatch):
+    census, release = CENSUS.location(tiny_dir), str(tmp_path / "release")
+    result = jobs.release_income_model(spark, census, release)
+    rows = result.scores.orderBy("record_id").toPandas()
+    for name, evaluation in result.evaluations.items():
+        scores = rows[rows.model == name]
+        _check_metrics(evaluation, scores, tiny_dir)
+        assert scores.probability.tolist() == evaluation.scores.orderBy("record_id").toPandas().probability.tolist()
+        assert set(zip(scores.auc_roc, scores.is_released)) == {(evaluation.auc_roc, name == result.released)}
+    assert result.evaluations[result.released].auc_roc == rows.auc_roc.max()
+    in_memory = income.score(result.evaluations[result.released].model, CENSUS_INTAKE.read(spark, tiny_dir))
+    from_release = jobs.score_intake(spark, CENSUS_INTAKE.location(tiny_dir), release, str(tmp_path / "scores"))
+    assert sorted(from_release.collect()) == sorted(in_memory.collect())
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(income, "load_model", None)
+        jobs.release_income_model(spark, census, release, seed=1)
+    with pytest.raises(FileNotFoundError):
+        jobs.load_released_model(spark, release)
+    again = jobs.release_income_model(spark, census, release, seed=1)
+    assert jobs.load_released_model(spark, release).encoding.num_records == again.evaluations[jobs.FOREST].train_rows
+
+
+def test_a_vocabulary_of_any_size_trains_is_stored_and_scores_a_stream(spark, tmp_path):
+    answers = dict.fromkeys(CATEGORY_COLUMNS, F.lit("same")) | dict.fromkeys(NUMERIC_COLUMNS, F.lit(1))
+    answers |= {"occupation": F.expr("'job ' || id"), "income": F.expr("if(id % 4 = 0, '>50K', '<=50K')")}
+    records = spark.range(260_000).withColumns(answers)
+    records.withColumnRenamed("id", "record_id").write.parquet(CENSUS.location(tmp_path))
+    records.where("id % 999 = 0").withColumnRenamed("id", "intake_id").write.parquet(CENSUS_INTAKE.location(tmp_path))
+    with overridden(spark, {BROADCAST_LIMIT: "100000"}):
+        scores = streams.stream_income_scoring(spark, str(tmp_path)).collect()
+    assert {row.intake_id: row.prediction for row in scores} == {key: key % 4 == 0 for key in range(0, 260_000, 999)}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [income_models.income_logistic_job, income_models.income_model_release_job, matrices.feature_matrix_classifier],
+)
+def test_without_usable_rows_there_are_no_scores(spark, empty_dir, query):
+    scores = query(spark, empty_dir)
+    assert scores.isEmpty()
+    assert {("split", "string"), ("label", "int"), ("probability", "double")} <= set(scores.dtypes)
+
+
 def test_forest_copes_with_awkward_records_and_repeats_itself(spark, awkward_dir):
     first, second = (income_models.income_forest_job(spark, awkward_dir).orderBy("record_id") for _ in range(2))
     _check_scores(first.toPandas(), _usable_records(awkward_dir))
@@ -150,6 +208,31 @@ def test_partition_sweep_fits_the_same_model_in_every_layout(spark, awkward_dir)
     assert [row for row in rows if row.is_fastest] == [min(rows, key=lambda row: row.fit_seconds)]
 
 
+def test_partition_sweep_keeps_to_its_bound_on_rows(spark, tiny_dir):
+    examples = income.training_examples(prepare(CENSUS.read(spark, tiny_dir)), "record_id")
+    assert 150 < partition_sweep(examples, "record_id", [1], max_rows=200).first().train_rows <= 200
+
+
+def test_tuning_holds_one_fold_and_runs_one_fit_at_a_time_if_told_so(spark, tiny_dir, monkeypatch):
+    fit, hold, running = tuning.fit_classifier, tuning.held, []
+
+    def fit_alone(classifier, rows):
+        running.append(classifier)
+        model = fit(classifier, rows)
+        assert running == [classifier]
+        running.clear()
+        return model
+
+    def hold_alone(rows):
+        assert nothing_is_cached(spark)
+        return hold(rows)
+
+    monkeypatch.setattr(tuning, "fit_classifier", fit_alone)
+    monkeypatch.setattr(tuning, "held", hold_alone)
+    records = prepare(CENSUS.read(spark, tiny_dir)).where(is_usable())
+    assert tuning.cross_validate_penalties(records, "record_id", ["sex"], ["age"], [1, 2], parallel_fits=1).count() == 2
+
+
 def test_serial_fraction_inverts_amdahls_law():
     assert serial_fraction(1 / (0.1 + 0.9 / 36), 36) == pytest.approx(0.1)
     assert serial_fraction(1.0, 1) is None
@@ -159,7 +242,8 @@ def test_serial_fraction_inverts_amdahls_law():
 @pytest.mark.parametrize("job", [jobs.evaluate_logistic, jobs.evaluate_forest])
 def test_a_single_class_is_always_predicted(spark, tiny_dir, tmp_path, job, answer, label):
     census = write_table(CENSUS, tmp_path, [record | {"income": answer} for record in _usable_records(tiny_dir)[:40]])
-    assert {(row.probability, row.prediction) for row in job(spark, census).collect()} == {(label, label)}
+    scores = job(spark, census).scores
+    assert {(row.probability, row.prediction) for row in scores.collect()} == {(label, label)}
 
 
 def test_training_without_usable_records_is_refused(spark, empty_dir):
