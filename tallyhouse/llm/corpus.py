@@ -84,10 +84,12 @@ def keyed(docs: DataFrame, *columns: Column) -> DataFrame:
 def selected(docs: DataFrame, report: DataFrame, *, once: bool = False) -> DataFrame:
     """The rows of ``docs`` that ``report`` names. With ``once``, one of all rows equal in id and text."""
     key = unused_name()
-    rows = docs.withColumn(key, F.struct("doc_id", _text_hash()))
+    named = report.select(F.struct(*KEY).alias(key))
+    # Left to the join, this cast would hide that the rows lie by key already, and they would be shuffled again.
+    rows = docs.withColumn(key, F.struct("doc_id", _text_hash()).cast(dict(named.dtypes)[key]))
     if once:
         rows = rows.dropDuplicates([key])
-    return rows.join(report.select(F.struct(*KEY).alias(key)), key, "left_semi").drop(key)
+    return rows.join(named, key, "left_semi").drop(key)
 
 
 def updated(docs: DataFrame, report: DataFrame, value: str, change: Callable[[Column], dict[str, Column]]) -> DataFrame:

@@ -49,7 +49,9 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 def _full_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
     """Read the corpus again for the shingles of those nodes that share a bucket."""
     wanted = stored(nodes.join(members.select("node").distinct(), "node", "left_semi").drop("set_id"), "candidates")
-    once = texts.select(_document().alias("document"), "text").dropDuplicates(["document"])
+    # With the very type of the stored key, dropping repeated rows and joining take one shuffle between them.
+    document = _document().cast(wanted.schema["document"].dataType).alias("document")
+    once = texts.select(document, "text").dropDuplicates(["document"])
     shingled = with_computed(once.join(wanted, "document"), F.col("text"), SHINGLED, minhash.shingler)
     return stored(shingled.select("node", "n_shingles", "signature", "shingles"), "candidate-sets")
 
