@@ -9,11 +9,11 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import stored
+from tallyhouse.llm.corpus import splittable, stored
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return stored(edges.groupBy("node").agg(F.min("parent").alias("lowest")), "lowest-parents")
+    return splittable(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -39,11 +39,7 @@ SliceFunction = Callable[[pa.Array], Mapping[str, Sequence]]
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` into a new Parquet table in the shared folder, where they outlive any executor.
-
-    Spark splits a skewed join only if neither side is a pending aggregate. So values per key are
-    stored before they are joined to rows in which one key may be very frequent.
-    """
+    """Compute ``rows`` into a new Parquet table in the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
     location = scratch_folder(spark, purpose)
     with overridden(spark, _WHILE_STORING):
@@ -51,6 +47,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined back to rows in which one key may be very frequent.
+
+    Spark splits a frequent key over many tasks only if neither side of the join still lies as its aggregation
+    left it. A ``stored`` aggregate serves as well.
+    """
+    return per_key.hint("rebalance")
+
+
 def unused_name() -> str:
     """A name for a working column that no caller's column has."""
     return f"_{uuid.uuid4().hex}"

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.corpus import KEY, keyed, selected, stored, with_computed
+from tallyhouse.llm.corpus import KEY, keyed, selected, splittable, stored, with_computed
 from tallyhouse.llm.minhash import SHINGLED, SIGNED, MinHash
 
 
@@ -41,14 +41,14 @@ def _nodes(signed: DataFrame) -> DataFrame:
 def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """The nodes of every bucket that has several, with its ``size`` and each node's ``centrality``."""
     entries = nodes.select("node", F.explode(minhash.buckets(F.col("signature"))).alias("bucket"))
-    sizes = stored(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1), "bucket-sizes")
+    sizes = splittable(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     centrality = F.sum("size").over(Window.partitionBy("node"))
     return stored(entries.join(sizes, "bucket").withColumn("centrality", centrality), "bucket-members")
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
     """Read the corpus again for the shingles of those nodes that share a bucket."""
-    wanted = stored(nodes.join(members.select("node").distinct(), "node", "left_semi").drop("set_id"), "candidates")
+    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
     # With the very type of the stored key, dropping repeated rows and joining take one shuffle between them.
     document = _document().cast(wanted.schema["document"].dataType).alias("document")
     once = texts.select(document, "text").dropDuplicates(["document"])
@@ -62,7 +62,7 @@ def _links_to_hubs(members: DataFrame, sets: DataFrame, minhash: MinHash) -> Dat
         return pairs.join(values.toDF("node", "own"), "node").join(values.toDF("hub", "other"), "hub")
 
     hubs = members.groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "node")).alias("hub"))
-    pairs = members.join(stored(hubs, "hubs"), "bucket").where(F.col("node") != F.col("hub")).select("node", "hub")
+    pairs = members.join(splittable(hubs), "bucket").where(F.col("node") != F.col("hub")).select("node", "hub")
     own, other = F.col("own"), F.col("other")
     plausible = with_both(pairs.distinct(), "signature").where(minhash.may_be_alike(own, other)).select("node", "hub")
     sizes = (F.size(each).cast("bigint") for each in (F.array_intersect(own, other), own, other))
@@ -106,7 +106,7 @@ def _links_in_tiles(unsettled: DataFrame, sets: DataFrame, minhash: MinHash, blo
     block = F.when(is_major, -1 - F.pmod(draw, "major_blocks")).otherwise(F.pmod(draw, "minor_blocks"))
     partners = F.sequence(F.when(is_major, 0).otherwise(-F.col("major_blocks")), F.col("minor_blocks") - 1)
     copies = (
-        unsettled.join(stored(layouts, "tile-layouts"), "bucket")
+        unsettled.join(splittable(layouts), "bucket")
         .join(sets.select("node", "shingles"), "node")
         .select("*", block.alias("own"), F.explode(F.array_remove(partners, block)).alias("to"))
         .withColumns({"low": F.least("own", "to"), "high": F.greatest("own", "to")})
@@ -138,7 +138,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_sh
     components = connected_components(components.union(further_links))
 
     placed = _with_root(nodes, components)
-    keepers = stored(placed.groupBy("root").agg(F.min("document").alias("keeper")), "keepers")
+    keepers = splittable(placed.groupBy("root").agg(F.min("document").alias("keeper")))
     keeper = F.coalesce("keeper", _document())
     return signed.join(placed.join(keepers, "root").select("set_id", "keeper"), "set_id", "left").select(
         *KEY, "n_shingles", keeper["doc_id"].alias("component_id"), (keeper == _document()).alias("kept")
