@@ -31,7 +31,6 @@ SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WIDTH = 3
 _MEASURES = ", ".join([*(f"{name} bigint" for name in SIGNALS), "family bigint", "tokens array<bigint>"])
-_LEAST_SPREAD = 0.05
 
 
 def _shape_table() -> np.ndarray:
@@ -89,20 +88,21 @@ def _measurer(literal_length: int) -> SliceFunction:
     return measure
 
 
-def perplexity_bands(scored: DataFrame, width: float, min_families: int) -> DataFrame:
-    """Each language's ``min_perplexity`` and ``max_perplexity``: Tukey's fences on the log perplexity.
+def perplexity_bands(scored: DataFrame, factor: float, min_families: int) -> DataFrame:
+    """Each language's ``min_perplexity`` and ``max_perplexity``: its median log perplexity over and times ``factor``.
 
-    A family of copies counts once. The logarithms are rounded to thousandths, so that exact quartiles
-    of any number of documents need only a small histogram.
+    A band from the spread instead would widen with the very junk and boilerplate that it is meant to catch.
+    A family of copies counts once. The logarithms are rounded to thousandths, so that the exact median
+    of any number of documents needs only a small histogram.
     """
     per_family = scored.groupBy("language", "family").agg(F.round(F.ln(F.min("perplexity")), 3).alias("nats"))
-    low, high = F.col("quartiles")[0], F.col("quartiles")[1]
-    margin = width * F.greatest(high - low, F.lit(_LEAST_SPREAD))
+    limits = {"min_perplexity": F.exp(F.col("usual") / factor), "max_perplexity": F.exp(F.col("usual") * factor)}
     return (
         per_family.groupBy("language")
-        .agg(F.percentile("nats", [0.25, 0.75]).alias("quartiles"), F.count("nats").alias("n_families"))
+        .agg(F.median("nats").alias("usual"), F.count("nats").alias("n_families"))
         .where(F.col("n_families") >= min_families)
-        .select("language", F.exp(low - margin).alias("min_perplexity"), F.exp(high + margin).alias("max_perplexity"))
+        .withColumns(limits)
+        .select("language", *limits)
     )
 
 
@@ -114,15 +114,15 @@ def assess_quality(
     max_repeat_percent: int = 50,
     order: int = 3,
     literal_length: int = 3,
-    band_width: float = 5.0,
+    band_factor: float = 2.0,
     min_families: int = 20,
 ) -> DataFrame:
     """Report every row's ``SIGNALS``, its ``perplexity`` and band, ``base_failed``, and whether it is ``kept``.
 
     Words are separated by ASCII white space. A document has *base_failed* with fewer than ``min_words``, or
     if over ``max_repeat_percent`` of them lie in three-word windows that it repeats. Otherwise it is kept
-    unless its perplexity lies more than ``band_width`` interquartile ranges outside its language's
-    quartiles. Words of up to ``literal_length`` code points are modelled as they are. Every document is
+    if its log perplexity is within a factor of ``band_factor``, either way, of the median in its
+    language. Words of up to ``literal_length`` code points are modelled as they are. Every document is
     counted, but copies and near copies share the weight of one, so that being copied does not make a text
     look predictable. A language with fewer than ``min_families`` different passing documents has no band.
 
@@ -139,7 +139,7 @@ def assess_quality(
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     scored = kneser_ney.with_perplexity(measured, kneser_ney.fit(weighted, order, min_occurrences=2))
     scored = stored(scored.withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive), "perplexities")
-    bands = stored(perplexity_bands(scored.where(~F.col("base_failed")), band_width, min_families), "bands")
+    bands = stored(perplexity_bands(scored.where(~F.col("base_failed")), band_factor, min_families), "bands")
     in_band = F.coalesce(F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity")), F.lit(True))
     kept = (~F.col("base_failed") & in_band).alias("kept")
     return scored.join(bands, "language", "left").select(
