@@ -23,7 +23,8 @@ BENCHMARK = Table("benchmark", "item_id bigint, text string")
 
 KEY = ("doc_id", "text_hash")
 WHITESPACE = " \t\n\v\f\r"
-_SLICE_BYTES = 512 * 1024
+# The working arrays of a larger slice would be handed back to the system, and faulted in again, every time.
+_SLICE_BYTES = 128 * 1024
 
 # Joins split a frequent key over many tasks, and shuffle files go as soon as their result is stored.
 _WHILE_STORING = {
@@ -121,10 +122,10 @@ def with_computed(rows: DataFrame, value: Column, schema: str, prepare: Callable
 
     ``prepare`` runs once in each task. The function that it returns gets a slice of values at a
     time, so its memory does not depend on the size of Spark's Arrow batches. Those are buffered several
-    times outside the heap; unless the session sets their size, it is lowered to a few slices.
+    times outside the heap; unless the session sets their size, it is lowered to 2 MiB.
     """
     settings = rows.sparkSession.conf
-    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, str(4 * _SLICE_BYTES)))
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, str(2 * 1024 * 1024)))
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
