@@ -1,7 +1,6 @@
 """The feature encoding, as lists and as vectors, against MLlib's own estimators."""
 
 import numpy as np
-import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array

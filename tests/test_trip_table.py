@@ -56,7 +56,8 @@ def test_compaction_gives_the_fewest_bounded_files_and_then_leaves_them(spark, t
 def test_restating_rewrites_only_affected_folders_and_only_once(spark, table, zone_file):
     untouched = _files(table, "007")
     moves = [("", "Eastby", 100, 0), ("007", "007", 100, 0), ("N/A", "Unknown", 100, 100)]
-    assert_rows(restate_zones(spark, table, zone_file).drop("total_revenue"), [*moves, ("Northam", "Northam", 700, 100)])
+    moves += [("Northam", "Northam", 700, 100)]
+    assert_rows(restate_zones(spark, table, zone_file).drop("total_revenue"), moves)
     assert_rows(_places(spark, table), RESTATED)
     restated = _files(table)
     restate_zones(spark, table, zone_file)
