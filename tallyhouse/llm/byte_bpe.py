@@ -25,7 +25,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import SliceFunction, whole_text, with_computed
+from tallyhouse.llm.batches import SliceFunction, with_computed
+from tallyhouse.llm.corpus import whole_text
 
 # The split pattern of the GPT-2 family. No token reaches from one match into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -1,16 +1,11 @@
-"""The corpus tables, and the steps that all text operators share."""
+"""The corpus tables, and the steps that all text operators share. Built-in functions only."""
 
 import string
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from tallyhouse.settings import overridden
 from tallyhouse.sources.tables import Table
@@ -23,8 +18,6 @@ BENCHMARK = Table("benchmark", "item_id bigint, text string")
 
 KEY = ("doc_id", "text_hash")
 WHITESPACE = " \t\n\v\f\r"
-# The working arrays of a larger slice would be handed back to the system, and faulted in again, every time.
-_SLICE_BYTES = 128 * 1024
 
 # Joins split a frequent key over many tasks, and shuffle files go as soon as their result is stored.
 _WHILE_STORING = {
@@ -34,10 +27,6 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-SliceFunction = Callable[[pa.Array], Mapping[str, Sequence]]
-
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` into a new Parquet table in the shared folder, where they outlive any executor."""
@@ -104,39 +93,3 @@ def updated(docs: DataFrame, report: DataFrame, value: str, change: Callable[[Co
     values = report.select(*KEY, value).dropDuplicates(list(KEY)).select(F.struct(*KEY), value).toDF(key, found)
     joined = docs.withColumn(key, F.struct("doc_id", _text_hash())).join(values, key, "left")
     return joined.withColumns(change(F.col(found))).drop(key, found)
-
-
-def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Cut texts or lists of numbers into runs of about ``size`` bytes. No single value is cut."""
-    if pa.types.is_list(values.type):
-        lengths = 8 * pc.list_value_length(values).to_numpy().astype(np.int64)
-    else:
-        lengths = pc.binary_length(values).to_numpy().astype(np.int64)
-    starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], len(values)]):
-        yield values[start:end]
-
-
-def with_computed(rows: DataFrame, value: Column, schema: str, prepare: Callable[[], SliceFunction]) -> DataFrame:
-    """Add the columns in ``schema``, computed in Python from ``value``, which is never null.
-
-    ``prepare`` runs once in each task. The function that it returns gets a slice of values at a
-    time, so its memory does not depend on the size of Spark's Arrow batches. Those are buffered several
-    times outside the heap; unless the session sets their size, it is lowered to 2 MiB.
-    """
-    settings = rows.sparkSession.conf
-    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, str(2 * 1024 * 1024)))
-    fields = StructType.fromDDL(schema)
-    arrow_fields = list(to_arrow_type(fields))
-
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = prepare()
-        for batch in batches:
-            for columns in map(function, slices(batch, _SLICE_BYTES)):
-                arrays = [pa.array(columns[field.name], field.type) for field in arrow_fields]
-                yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
-
-    # Later filters cannot pass a generator, and so do not make Spark call the function a second time.
-    result = unused_name()
-    computed = rows.withColumn(result, F.explode(F.array(F.arrow_udf(compute, fields)(value))))
-    return computed.drop(*fields.names).select("*", f"{result}.*").drop(result)

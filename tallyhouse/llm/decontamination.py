@@ -15,7 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import SliceFunction, ascii_lower, stored, unused_name, whole_text, with_computed
+from tallyhouse.llm.batches import SliceFunction, with_computed
+from tallyhouse.llm.corpus import ascii_lower, stored, unused_name, whole_text
 from tallyhouse.llm.spans import let, replace_spans, running
 from tallyhouse.llm.words import SortedHashes, Words, all_but, ranges
 from tallyhouse.settings import broadcast_limit

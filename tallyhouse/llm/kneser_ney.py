@@ -23,7 +23,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import SliceFunction, stored, with_computed
+from tallyhouse.llm.batches import SliceFunction, with_computed
+from tallyhouse.llm.corpus import stored
 from tallyhouse.llm.words import SortedHashes, hash_lists, offsets_of, ranges, sums_between
 from tallyhouse.settings import broadcast_limit
 

@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import WHITESPACE, SliceFunction
+from tallyhouse.llm.batches import SliceFunction
+from tallyhouse.llm.corpus import WHITESPACE
 from tallyhouse.llm.words import Words, all_but, hash_lists, mix, offsets_of
 
 SIGNED = "n_shingles bigint, set_id binary, signature array<int>"

@@ -17,8 +17,9 @@ the threshold without having met, and it is spread over as many tasks as it has
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import with_computed
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.corpus import KEY, keyed, selected, splittable, stored, with_computed
+from tallyhouse.llm.corpus import KEY, keyed, selected, splittable, stored
 from tallyhouse.llm.minhash import SHINGLED, SIGNED, MinHash
 
 

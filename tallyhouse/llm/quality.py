@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import kneser_ney
-from tallyhouse.llm.corpus import KEY, WHITESPACE, SliceFunction, keyed, selected, stored, with_computed
+from tallyhouse.llm.batches import SliceFunction, with_computed
+from tallyhouse.llm.corpus import KEY, WHITESPACE, keyed, selected, stored
 from tallyhouse.llm.words import (
     SortedHashes,
     Words,

@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import KEY, keyed, stored, updated, whole_text, with_computed
+from tallyhouse.llm.batches import with_computed
+from tallyhouse.llm.corpus import KEY, keyed, stored, updated, whole_text
 from tallyhouse.llm.spans import replace_spans
 
 # Known forms: a pattern whose group is the secret, and that group's least length.

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import window_classifier
-from tallyhouse.llm.corpus import SliceFunction, keyed, stored, whole_text, with_computed
+from tallyhouse.llm.batches import SliceFunction, with_computed
+from tallyhouse.llm.corpus import keyed, stored, whole_text
 from tallyhouse.llm.window_classifier import Classifier, Model
 
 
