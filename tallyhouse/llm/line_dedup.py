@@ -12,41 +12,41 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import KEY, WHITESPACE, ascii_lower, digest, keyed, stored, updated, whole_text
 from tallyhouse.llm.spans import let
+from tallyhouse.operators.salting import SALT, hot_keys, with_salt
 
 
 def _line_hashes(docs: DataFrame, min_length: int) -> DataFrame:
     """The ``position`` and ``hash`` of every line that is long enough to be dropped."""
     stripped = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITESPACE)))
     lines = keyed(docs).select(*KEY, F.posexplode(stripped).alias("position", "line"))
-    return lines.where(F.length("line") >= min_length).select(
-        *KEY, "position", digest(ascii_lower(F.col("line"))).alias("hash"), F.spark_partition_id().alias("origin")
-    )
+    line_hash = digest(ascii_lower(F.col("line"))).alias("hash")
+    return lines.where(F.length("line") >= min_length).select(*KEY, "position", line_hash)
 
 
 def _surplus(lines: DataFrame, min_documents: int) -> DataFrame:
     """The occurrences of widespread lines outside their first document, in the order of falling ids.
 
-    The ranges cut through a frequent hash, so that no line fills a task. Only the first hash of a range can
-    have begun in an earlier one. Those hashes, one per range at most, are summed up apart and broadcast.
+    The occurrences are shuffled once, into ranges of hashes, and read off in their sorted order. A hash that
+    would fill a good part of a range is salted into pieces. There are only a few of those for each range,
+    so their first document and their number of documents are summed up apart and broadcast.
     """
-    order = [F.desc("doc_id"), "position"]
-    ranged = lines.repartitionByRange("hash", *order, "text_hash", "origin").sortWithinPartitions("hash", *order)
-    ranged = stored(ranged.select(*KEY, "position", "hash", F.spark_partition_id().alias("range")), "line-ranges")
-
-    leading = ranged.groupBy("range").agg(F.min("hash").alias("hash")).select("hash")
-    across_ranges = (
-        ranged.join(F.broadcast(leading), "hash", "left_semi")
+    frequent = hot_keys(lines, ["hash"])
+    across_pieces = (
+        lines.join(frequent, "hash", "left_semi")
         .select("hash", "doc_id")
         .distinct()
         .groupBy("hash")
         .agg(F.max("doc_id").alias("overall_first"), F.count("*").alias("overall_documents"))
     )
-    run = Window.partitionBy("range", "hash")
+    piece, order = ["hash", SALT], [F.desc("doc_id"), "position"]
+    salted = with_salt(lines, frequent, spread_by=["doc_id", "position"])
+    ranged = salted.repartitionByRange(*piece).sortWithinPartitions(*piece, *order)
+    run = Window.partitionBy(*piece)
     return (
         ranged.withColumn("first", F.first("doc_id").over(run.orderBy(*order)))
         .withColumn("rank", F.dense_rank().over(run.orderBy(order[0])))
         .withColumn("documents", F.max("rank").over(run))
-        .join(F.broadcast(across_ranges), "hash", "left")
+        .join(F.broadcast(across_pieces), "hash", "left")
         .where(F.coalesce("overall_documents", "documents") >= min_documents)
         .where(~F.equal_null("doc_id", F.coalesce("overall_first", "first")))
     )

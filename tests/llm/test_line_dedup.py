@@ -2,8 +2,10 @@
 
 from collections import defaultdict
 
+from tallyhouse.llm import line_dedup
+from tallyhouse.llm.corpus import stored
 from tallyhouse.llm.line_dedup import apply_bitmaps, keep_bitmaps
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import ascii_lower, documents, numbered, odd_rows, same_rows, with_clashes
 
 NOTICE = "All rights are reserved."
@@ -47,6 +49,15 @@ def test_bitmaps_are_run_length_coded_and_serve_very_long_texts(spark):
     assert dict(rows_of(apply_bitmaps(docs, bitmaps).select("doc_id", "text")))[1] == "x\n" * 100_000
 
 
+def test_occurrences_are_sorted_once_and_a_frequent_line_fills_no_range(spark, many_partitions):
+    docs = documents(spark, numbered([f"{NOTICE}\nline {i} is in one document" for i in range(4000)]))
+    surplus = line_dedup._surplus(stored(line_dedup._line_hashes(docs, 20), "line-hashes"), 3)
+    plan = plan_of(surplus, "simple")
+    assert plan.count("rangepartitioning") == plan.count("- Sort ") == 1
+    per_range = dict(rows_of(surplus.selectExpr("spark_partition_id() AS part").groupBy("part").count()))
+    assert sum(per_range.values()) == 3999 and max(per_range.values()) < 1500
+
+
 def test_no_documents_have_no_lines(spark):
     docs = documents(spark, [])
     assert apply_bitmaps(docs, keep_bitmaps(docs)).count() == 0
