@@ -94,11 +94,11 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         if parameter.annotation is bool:
             parser.add_argument(option, action="store_true")
             continue
-        is_number = int in (parameter.annotation, *get_args(parameter.annotation))
+        types = (parameter.annotation, *get_args(parameter.annotation))
         is_required = parameter.default is inspect.Parameter.empty
         parser.add_argument(
             option,
-            type=int if is_number else str,
+            type=next((number for number in (int, float) if number in types), str),
             required=is_required,
             default=None if is_required else parameter.default,
             choices=catalog() if command in (query, explain) and parameter.name == "name" else None,
@@ -106,11 +106,12 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job, a stream or a named query.")
+def build_parser(commands: Sequence[Callable] = COMMANDS, program: str = "tallyhouse") -> argparse.ArgumentParser:
+    """A subcommand for each function, all of which take the session first."""
+    parser = argparse.ArgumentParser(prog=program, description="Run one of these commands on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     listing = "\n".join(["queries:", *(f"  {name:34}{_summary(each)}" for name, each in catalog().items())])
-    for command in COMMANDS:
+    for command in commands:
         subparser = subparsers.add_parser(
             command.__name__.replace("_", "-"),
             help=_summary(command).replace("%", "%%"),
@@ -123,12 +124,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, in ``spark`` if given. Reports go to the log."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    *,
+    commands: Sequence[Callable] = COMMANDS,
+    program: str = "tallyhouse",
+) -> None:
+    """Run one of the ``commands``, in ``spark`` if given. Reports go to the log."""
+    options = vars(build_parser(commands, program).parse_args(arguments))
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    result = command(spark or command_line_session(f"tallyhouse {command.__name__}"), **options)
+    result = command(spark or command_line_session(f"{program} {command.__name__}"), **options)
     if isinstance(result, Stream):
         result.query.awaitTermination()
