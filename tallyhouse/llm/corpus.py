@@ -28,15 +28,19 @@ _WHILE_STORING = {
 }
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` into a new Parquet table in the shared folder, where they outlive any executor."""
+def stored_at(rows: DataFrame, location: str) -> DataFrame:
+    """Compute ``rows`` into a Parquet table at a location that must not exist yet, and return them as stored."""
     spark = rows.sparkSession
-    location = scratch_folder(spark, purpose)
     with overridden(spark, _WHILE_STORING):
         rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` into a new Parquet table in the shared folder, where they outlive any executor."""
+    return stored_at(rows, scratch_folder(rows.sparkSession, purpose))
+
+
 def splittable(per_key: DataFrame) -> DataFrame:
     """An aggregate, ready to be joined back to rows in which one key may be very frequent.
 

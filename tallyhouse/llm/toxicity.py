@@ -4,14 +4,19 @@ Training takes a sample of bounded size. Scoring reads every window of every tex
 """
 
 from functools import partial
+from io import BytesIO
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import window_classifier
 from tallyhouse.llm.batches import SliceFunction, with_computed
 from tallyhouse.llm.corpus import keyed, stored, whole_text
 from tallyhouse.llm.window_classifier import Classifier, Model
+from tallyhouse.sources.tables import literal_table
+
+_MODEL_FILE = "arrays binary"
 
 
 def _first_per_label(rows: DataFrame, order: str, count: int) -> DataFrame:
@@ -57,6 +62,19 @@ def train_toxicity(
     return window_classifier.fit(sample["text"].to_pylist(), sampled, [weights[each] for each in sampled], steps, seed)
 
 
+def save_model(spark: SparkSession, model: Model, location: str) -> None:
+    """Store a model at a new location, on any file system of Spark's: one Parquet row with a NumPy archive."""
+    archive = BytesIO()
+    np.savez(archive, word_hashes=model.word_hashes, gram_hashes=model.gram_hashes, **model.network)
+    literal_table(spark, [(archive.getvalue(),)], _MODEL_FILE).write.parquet(location)
+
+
+def load_model(spark: SparkSession, location: str) -> Model:
+    """The model that ``save_model`` stored."""
+    arrays = dict(np.load(BytesIO(spark.read.schema(_MODEL_FILE).parquet(location).first().arrays)))
+    return Model(arrays.pop("word_hashes"), arrays.pop("gram_hashes"), arrays)
+
+
 def _scorer(model: Model) -> SliceFunction:
     classifier = Classifier(model)
     return lambda texts: {"score": classifier.scores(texts.to_pylist())}
