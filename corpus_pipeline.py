@@ -10,6 +10,7 @@ In every stage: further input columns, whatever their names, are ignored and not
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.cli import main
 from tallyhouse.llm.byte_bpe import encode_texts, read_ranks
 from tallyhouse.llm.corpus import BENCHMARK, DOCUMENTS, stored
 from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
@@ -17,6 +18,7 @@ from tallyhouse.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tallyhouse.llm.quality import assess_quality, drop_rejected
 from tallyhouse.llm.queries import VOCABULARY, token_digests
+from tallyhouse.llm.stages import run_stages
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -80,3 +82,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def publish(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Apply all stages and keep each result under the output. A stopped run resumes after its last whole stage."""
+    return run_stages(spark, STAGES, data_dir, output)
+
+
+if __name__ == "__main__":
+    main(commands=[publish], program="corpus_pipeline.py")
