@@ -70,16 +70,19 @@ def merge(data: bytes, ranks: Ranks) -> Tokens:
 
 
 def join(left: Tokens, right: Tokens, encode: Callable[[bytes], Tokens]) -> Tokens:
-    """The encoding of the bytes of two encodings. The window doubles on whichever side is not yet stable."""
-    if not left or not right:
+    """The encoding of the bytes of two encodings. The window doubles on whichever side is not yet stable.
+
+    An edge whose token comes out as it went in needs no test: its pair is still one from within that half.
+    """
+    if not left or not right or encode(left[-1] + right[0]) == (left[-1], right[0]):
         return left + right
     back = ahead = 1
     while True:
-        before, after = left[:-back], right[ahead:]
-        window = encode(b"".join(left[-back:] + right[:ahead]))
-        if before and encode(before[-1] + window[0]) != (before[-1], window[0]):
+        before, seam, after = left[:-back], left[-back:] + right[:ahead], right[ahead:]
+        window = encode(b"".join(seam))
+        if before and window[0] != seam[0] and encode(before[-1] + window[0]) != (before[-1], window[0]):
             back *= 2
-        elif after and encode(window[-1] + after[0]) != (window[-1], after[0]):
+        elif after and window[-1] != seam[-1] and encode(window[-1] + after[0]) != (window[-1], after[0]):
             ahead *= 2
         else:
             return before + window + after

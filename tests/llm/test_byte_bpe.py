@@ -44,6 +44,17 @@ def test_the_window_grows_as_far_as_a_merge_ripples():
     assert join((b"a",), (b"aa",) * 50, encode) == (b"aa",) * 50 + (b"a",)
 
 
+def test_a_stable_seam_is_the_only_pair_that_is_encoded_again():
+    windows = []
+
+    def encode(data):
+        windows.append(data)
+        return merge(data, SINGLE_BYTES)
+
+    assert join((b"a", b"b"), (b"c", b"d"), encode) == (b"a", b"b", b"c", b"d")
+    assert windows == [b"bc"]
+
+
 def test_hard_texts_match_the_library(ranks):
     draws, codec, expected = random.Random(4), TreeCodec(ranks), _library_encoder(ranks)
     bits = [*" \n\t\xa0\x1c\x85'aé中1²!\U0001f600", "  ", "'s", "'ll", "The"]
