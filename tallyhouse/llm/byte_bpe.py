@@ -89,7 +89,10 @@ def join(left: Tokens, right: Tokens, encode: Callable[[bytes], Tokens]) -> Toke
 
 
 class _Memo(dict):
-    """A function's results for short arguments. It starts afresh when full, which bounds its memory."""
+    """A function's results for short arguments, at most ``entries`` of them.
+
+    When full it forgets the newer half, since frequent arguments tend to be among the first to come.
+    """
 
     def __init__(self, function: Callable, entries: int):
         self._function, self._entries = function, entries
@@ -98,7 +101,8 @@ class _Memo(dict):
         result = self._function(argument)
         if len(argument) <= _CACHED_LENGTH:
             if len(self) >= self._entries:
-                self.clear()
+                while len(self) > self._entries // 2:
+                    self.popitem()
             self[argument] = result
         return result
 
@@ -113,7 +117,7 @@ class TreeCodec:
         self._split, self._find_cut = regex.compile(SPLIT_PATTERN).findall, regex.compile(_SAFE_CUT).search
         self._merge = _Memo(partial(merge, ranks=ranks), 100_000).__getitem__
         self._subtrees = _Memo(self._encode_bytes, 100_000)
-        self._matches = _Memo(self._encode_match, 340_000)
+        self._matches = _Memo(self._encode_match, 690_000)
 
     def _encode_bytes(self, data: bytes) -> Tokens:
         middle = len(data) // 2
@@ -143,8 +147,19 @@ class TreeCodec:
         return data[: np.frombuffer(offsets, np.int32)[len(ids)]].to_pybytes()
 
 
-def _encoder(ranks: Broadcast, decode_again: bool) -> SliceFunction:
-    codec = TreeCodec(ranks.value)
+def _share(rows: DataFrame, ranks: Ranks) -> Broadcast:
+    return rows.sparkSession.sparkContext.broadcast({"ranks": ranks})
+
+
+def _codec(shared: Broadcast) -> TreeCodec:
+    """A worker keeps its copy of a broadcast from task to task, so a codec left in it keeps what it has memoised."""
+    if "codec" not in shared.value:
+        shared.value["codec"] = TreeCodec(shared.value["ranks"])
+    return shared.value["codec"]
+
+
+def _encoder(shared: Broadcast, decode_again: bool) -> SliceFunction:
+    codec = _codec(shared)
 
     def encode(texts: pa.Array) -> dict[str, list[bytes]]:
         ids = [codec.encode(text) for text in texts.to_pylist()]
@@ -153,8 +168,8 @@ def _encoder(ranks: Broadcast, decode_again: bool) -> SliceFunction:
     return encode
 
 
-def _decoder(ranks: Broadcast) -> SliceFunction:
-    codec = TreeCodec(ranks.value)
+def _decoder(shared: Broadcast) -> SliceFunction:
+    codec = _codec(shared)
     return lambda ids: {"decoded": [codec.decode(each) for each in ids.to_pylist()]}
 
 
@@ -167,7 +182,7 @@ def encode_texts(docs: DataFrame, ranks: Ranks, *, decode_again: bool = False) -
     equal ranks the leftmost comes first. Repeated rows all stay, and no rows give no rows. Other columns,
     null or not, pass through unless they have the name of an added one.
     """
-    prepare = partial(_encoder, docs.sparkSession.sparkContext.broadcast(ranks), decode_again)
+    prepare = partial(_encoder, _share(docs, ranks), decode_again)
     schema = "token_ids binary, decoded binary" if decode_again else "token_ids binary"
     encoded = with_computed(docs.drop("n_tokens"), whole_text(), schema, prepare)
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / ID_BYTES).cast("bigint"))
@@ -175,5 +190,5 @@ def encode_texts(docs: DataFrame, ranks: Ranks, *, decode_again: bool = False) -
 
 def decode_ids(rows: DataFrame, ranks: Ranks) -> DataFrame:
     """Add, or replace, the bytes ``decoded`` from ``token_ids``. Null gives no bytes; an unknown id is an error."""
-    prepare = partial(_decoder, rows.sparkSession.sparkContext.broadcast(ranks))
+    prepare = partial(_decoder, _share(rows, ranks))
     return with_computed(rows, F.coalesce("token_ids", F.lit(b"")), "decoded binary", prepare)

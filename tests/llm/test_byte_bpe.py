@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import byte_bpe, queries
 from tallyhouse.llm.byte_bpe import SPLIT_PATTERN, TreeCodec, decode_ids, encode_texts, join, merge, read_ranks
 from tallyhouse.llm.corpus import DOCUMENTS
 from tests.helpers import rows_of
@@ -55,6 +55,13 @@ def test_a_stable_seam_is_the_only_pair_that_is_encoded_again():
     assert windows == [b"bc"]
 
 
+def test_a_full_memo_stays_bounded_and_keeps_its_first_results():
+    memo = byte_bpe._Memo(str.upper, 10)
+    for word in (f"w{i}" for i in range(100)):
+        assert memo[word] == word.upper() and len(memo) <= 10
+    assert list(memo)[:5] == ["w0", "w1", "w2", "w3", "w4"] and "w99" in memo
+
+
 def test_hard_texts_match_the_library(ranks):
     draws, codec, expected = random.Random(4), TreeCodec(ranks), _library_encoder(ranks)
     bits = [*" \n\t\xa0\x1c\x85'aé中1²!\U0001f600", "  ", "'s", "'ll", "The"]
