@@ -13,6 +13,7 @@ both its edges are unchanged too.
 import base64
 import os
 import struct
+import weakref
 from collections.abc import Callable
 from functools import partial
 from heapq import heapify, heappop, heappush
@@ -116,8 +117,10 @@ class TreeCodec:
         self._vocabulary = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         self._split, self._find_cut = regex.compile(SPLIT_PATTERN).findall, regex.compile(_SAFE_CUT).search
         self._merge = _Memo(partial(merge, ranks=ranks), 100_000).__getitem__
-        self._subtrees = _Memo(self._encode_bytes, 100_000)
-        self._matches = _Memo(self._encode_match, 690_000)
+        # Bound methods would form a cycle, and the memos of finished jobs would pile up in a worker.
+        codec = weakref.proxy(self)
+        self._subtrees = _Memo(partial(TreeCodec._encode_bytes, codec), 100_000)
+        self._matches = _Memo(partial(TreeCodec._encode_match, codec), 690_000)
 
     def _encode_bytes(self, data: bytes) -> Tokens:
         middle = len(data) // 2

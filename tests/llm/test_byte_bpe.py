@@ -4,6 +4,7 @@ import random
 import struct
 import sys
 import unicodedata
+import weakref
 from functools import partial
 
 import pytest
@@ -62,6 +63,11 @@ def test_a_full_memo_stays_bounded_and_keeps_its_first_results():
     assert list(memo)[:5] == ["w0", "w1", "w2", "w3", "w4"] and "w99" in memo
 
 
+def test_a_codec_is_freed_without_the_cycle_collector():
+    reference = weakref.ref(TreeCodec(SINGLE_BYTES))
+    assert reference() is None
+
+
 def test_hard_texts_match_the_library(ranks):
     draws, codec, expected = random.Random(4), TreeCodec(ranks), _library_encoder(ranks)
     bits = [*" \n\t\xa0\x1c\x85'aé中1²!\U0001f600", "  ", "'s", "'ll", "The"]
