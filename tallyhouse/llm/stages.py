@@ -1,41 +1,60 @@
-"""Run a chain of stages into a folder, so that a run that was stopped goes on after its last finished stage.
+"""Run a chain of stages into a folder, so that a second run repeats only what is unfinished or out of date.
 
-Each try at a stage writes to a new ``<output>/<number>-<name>/attempt-<k>``, and marks it once it is whole.
-What a failed try left behind is passed over, and never read or deleted.
+Each try at a stage writes to a new ``<output>/<number>-<name>/attempt-<k>``. Once it is whole, it is marked with
+a fingerprint of the files that it was made from. What a failed try left behind, and results made from other
+files, are passed over and never deleted.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import DOCUMENTS, stored_at
 from tallyhouse.sources.folders import exists, mark, require_apart
+from tallyhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-_FINISHED = "_FINISHED"
 
 
-def _finished_or_new(spark: SparkSession, folder: str) -> str:
+def _fingerprint(spark: SparkSession, locations: list[str]) -> str:
+    """A hash of the paths, sizes and times of all data files at the locations. Their contents are not read."""
+    files = spark.read.load(locations, format="binaryFile", recursiveFileLookup=True)
+    combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.zeroifnull(combined))).first()[0]
+
+
+def _finished_or_new(spark: SparkSession, folder: str, marker: str) -> str:
     attempts = (f"{folder}/attempt-{number}" for number in count(1))
-    return next(each for each in attempts if exists(spark, f"{each}/{_FINISHED}") or not exists(spark, each))
+    return next(each for each in attempts if exists(spark, f"{each}/{marker}") or not exists(spark, each))
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, output: str) -> DataFrame:
+def run_stages(
+    spark: SparkSession,
+    stages: Sequence[tuple[str, Stage]],
+    data_dir: str,
+    output: str,
+    side_tables: Mapping[str, Sequence[Table]] | None = None,
+) -> DataFrame:
     """Take the ``documents`` of a folder through named stages, log the rows after each, and return the last result.
 
-    Finished stages are taken as they are, so other documents or changed stages need another ``output``.
+    ``side_tables`` has, by a stage's name, the further tables of ``data_dir`` that it reads. A finished stage is
+    taken as it is while the files of these and of its documents are unchanged. Otherwise it runs again, and
+    so do all after it. A change to a stage's code is not noticed: give the stage another name.
     """
     require_apart(spark, [f"{data_dir}/*.parquet"], [output])
-    docs = DOCUMENTS.read(spark, data_dir)
+    docs, location = DOCUMENTS.read(spark, data_dir), DOCUMENTS.location(data_dir)
     for number, (name, stage) in enumerate(stages, 1):
-        location = _finished_or_new(spark, f"{output}/{number}-{name}")
+        inputs = [location, *(table.location(data_dir) for table in (side_tables or {}).get(name, ()))]
+        marker = f"_FINISHED-{_fingerprint(spark, inputs)}"
+        location = _finished_or_new(spark, f"{output}/{number}-{name}", marker)
         if not exists(spark, location):
             stored_at(stage(spark, docs, data_dir), location)
-            mark(spark, f"{location}/{_FINISHED}")
+            mark(spark, f"{location}/{marker}")
         docs = spark.read.parquet(location)
         if log.isEnabledFor(logging.INFO):
             log.info("%d documents after %s, in %s", docs.count(), name, location)

@@ -1,38 +1,89 @@
-"""A chain of stages resumes where it stopped, without reading what a failed try left behind."""
+"""A chain of stages resumes where it stopped, and repeats the stages whose input has changed."""
 
 import pytest
 
-from tallyhouse.llm.corpus import DOCUMENTS
+from tallyhouse.llm.corpus import BENCHMARK, DOCUMENTS
 from tallyhouse.llm.stages import run_stages
-from tests.helpers import rows_of, write_file, write_table
+from tests.helpers import write_file, write_table
 
 
-def test_a_stopped_run_repeats_only_the_unfinished_stage(spark, tmp_path):
-    data_dir, output, calls = str(tmp_path / "data"), str(tmp_path / "out"), []
-    write_table(DOCUMENTS, data_dir, [{"doc_id": i} for i in range(10)])
+@pytest.fixture
+def data_dir(tmp_path):
+    folder = str(tmp_path / "data")
+    write_file(f"{folder}/documents.parquet/first.parquet", DOCUMENTS.schema, [{"doc_id": i} for i in range(10)])
+    write_file(f"{folder}/benchmark.parquet/first.parquet", BENCHMARK.schema, [{"item_id": 2}])
+    return folder
 
-    def keeping(condition):
-        def stage(spark, docs, data_dir):
-            calls.append(condition)
-            return docs.where(condition)
 
-        return stage
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "out")
 
+
+def keeping(condition, calls):
+    def stage(spark, docs, data_dir):
+        calls.append(condition)
+        return docs.where(condition)
+
+    return stage
+
+
+def ids_of(docs):
+    return sorted(row.doc_id for row in docs.collect())
+
+
+def test_a_stopped_run_repeats_only_the_unfinished_stage(spark, data_dir, output, tmp_path):
     def stopping(spark, docs, data_dir):
         # This half-written table is made up for the test.
         write_file(f"{output}/2-large/attempt-1/part-0.parquet", DOCUMENTS.schema, [{"doc_id": 99}])
         raise InterruptedError
 
-    even = ("even", keeping("doc_id % 2 = 0"))
+    calls = []
+    even = ("even", keeping("doc_id % 2 = 0", calls))
     with pytest.raises(InterruptedError):
         run_stages(spark, [even, ("large", stopping)], data_dir, output)
     for _ in range(2):
-        result = run_stages(spark, [even, ("large", keeping("doc_id > 4"))], data_dir, output)
-        assert sorted(rows_of(result.select("doc_id"))) == [(6,), (8,)]
+        assert ids_of(run_stages(spark, [even, ("large", keeping("doc_id > 4", calls))], data_dir, output)) == [6, 8]
     assert calls == ["doc_id % 2 = 0", "doc_id > 4"]
     assert (tmp_path / "out/2-large/attempt-1/part-0.parquet").exists()
 
 
+@pytest.mark.parametrize(("file", "expected"), [("second", [6, 8, 12]), ("first", [12])])
+def test_added_or_replaced_documents_go_through_every_stage(spark, data_dir, output, file, expected):
+    stages = [("even", keeping("doc_id % 2 = 0", [])), ("large", keeping("doc_id > 4", []))]
+    earlier = run_stages(spark, stages, data_dir, output)
+    write_file(f"{data_dir}/documents.parquet/{file}.parquet", DOCUMENTS.schema, [{"doc_id": 11}, {"doc_id": 12}])
+    assert ids_of(run_stages(spark, stages, data_dir, output)) == expected
+    assert ids_of(earlier) == [6, 8]
+
+
+def test_a_finished_stage_is_repeated_after_a_different_predecessor(spark, data_dir, output):
+    large = ("large", keeping("doc_id > 4", []))
+    run_stages(spark, [("even", keeping("doc_id % 2 = 0", [])), large], data_dir, output)
+    assert ids_of(run_stages(spark, [("odd", keeping("doc_id % 2 = 1", [])), large], data_dir, output)) == [5, 7, 9]
+
+
+def test_a_changed_side_table_repeats_only_the_stages_from_its_reader_on(spark, data_dir, output):
+    def unlisted(spark, docs, data_dir):
+        return docs.join(BENCHMARK.read(spark, data_dir).selectExpr("item_id AS doc_id"), "doc_id", "left_anti")
+
+    calls, side_tables = [], {"unlisted": [BENCHMARK]}
+    even, small = ("even", keeping("doc_id % 2 = 0", calls)), ("small", keeping("doc_id < 7", calls))
+    stages = [even, ("unlisted", unlisted), small]
+    assert ids_of(run_stages(spark, stages, data_dir, output, side_tables)) == [0, 4, 6]
+    write_file(f"{data_dir}/benchmark.parquet/second.parquet", BENCHMARK.schema, [{"item_id": 4}])
+    assert ids_of(run_stages(spark, stages, data_dir, output, side_tables)) == [0, 6]
+    assert calls == ["doc_id % 2 = 0", "doc_id < 7", "doc_id < 7"]
+
+
+def test_a_stage_that_keeps_nothing_is_finished_too(spark, data_dir, output):
+    calls = []
+    stages = [("none", keeping("false", calls)), ("all", keeping("true", calls))]
+    for _ in range(2):
+        assert ids_of(run_stages(spark, stages, data_dir, output)) == []
+    assert calls == ["false", "true"]
+
+
 def test_the_output_may_not_lie_in_an_input_table(spark, tmp_path):
     with pytest.raises(ValueError, match="overlaps"):
         run_stages(spark, [], str(tmp_path), f"{write_table(DOCUMENTS, tmp_path, [])}/out")
