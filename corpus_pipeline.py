@@ -85,8 +85,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Apply all stages and keep each result under the output. A stopped run resumes after its last whole stage."""
-    return run_stages(spark, STAGES, data_dir, output)
+    """Apply all stages and keep each result under the output. Only unfinished and outdated stages are run."""
+    return run_stages(spark, STAGES, data_dir, output, side_tables={"decontamination": [BENCHMARK]})
 
 
 if __name__ == "__main__":
