@@ -72,5 +72,13 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert lenient[1] == "Write to zeb* Quaxley, at [EMAIL]"
 
 
+def test_a_name_is_hidden_however_far_it_stands_from_the_address(spark):
+    body = "write to the office " * 50
+    letters = [f"Quaxley {body}{'.' * i} zq@mail.example 192.0.2.7" for i in range(5)]
+    docs = documents(spark, numbered(letters + [f"quay {body}"] * 100))
+    found = dict(rows_of(sanitise(docs).select("doc_id", "sanitised")))
+    assert [found[i] for i in range(5)] == [f"qua* {body}{'.' * i} [EMAIL] [IP]" for i in range(5)]
+
+
 def test_no_documents_have_no_personal_data(spark):
     assert sanitise(documents(spark, [])).count() == 0
