@@ -1,10 +1,12 @@
 """Reject documents that are short or repetitive, or whose perplexity is far from usual for their language.
 
-The language model is counted from the very corpus that it judges. Over whole words it would learn each
-document by heart and find all of them likely. So it is a class model: short words, which carry the grammar,
-stand for themselves, and a longer word stands for its shape, such as ``Aa,`` for "Tuesday,". Menus, shouting
-and keyword lists are then far more predictable than prose. Garbled or foreign text is far less so, since an
-n-gram that occurs only once counts as unknown and cannot vouch for its own document.
+The language models are counted from the very corpus that they judge. Over whole words they would learn near
+copies by heart and take them for boilerplate. So each document is read in two other ways, and must pass both.
+
+The *character* model reads every code point of every word, and finds gibberish and misread letters unlikely.
+In the *class* model short words, which carry the grammar, stand for themselves, and a longer word stands for
+its shape, such as ``Aa,`` for "Tuesday,". Menus, shouting and keyword lists are then far more predictable than
+prose. In both, an n-gram that occurs only once counts as unknown and cannot vouch for its own document.
 """
 
 from functools import partial
@@ -24,11 +26,13 @@ from tallyhouse.llm.words import (
     all_characters,
     hash_lists,
     mix,
+    offsets_of,
     run_hasher,
     sums_between,
 )
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_SCORES = ("perplexity", "char_perplexity")
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WIDTH = 3
 _MEASURES = ", ".join([*(f"{name} bigint" for name in SIGNALS), "family bigint", "tokens array<bigint>"])
@@ -89,15 +93,51 @@ def _measurer(literal_length: int) -> SliceFunction:
     return measure
 
 
-def perplexity_bands(scored: DataFrame, factor: float, min_families: int) -> DataFrame:
-    """Each language's ``min_perplexity`` and ``max_perplexity``: its median log perplexity over and times ``factor``.
+def _speller() -> SliceFunction:
+    in_word = all_but(WHITESPACE)
+
+    def spell(batch: pa.Array) -> dict:
+        texts = batch.to_pylist()
+        points = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), "<u4")
+        inside = in_word.take(points)
+        places = np.flatnonzero(inside | np.roll(inside, 1))
+        offsets = np.searchsorted(places, offsets_of([len(text) + 1 for text in texts]))
+        # Counted from 1, since 0 mixes to 0, which marks the end of a context.
+        return {"tokens": hash_lists(mix(np.where(inside, points, ord(" ")).take(places) + 1), offsets)}
+
+    return spell
+
+
+def _spelled(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``tokens``: all code points of its words, with one space after each word."""
+    return with_computed(rows, F.col("text"), "tokens array<bigint>", _speller).drop("text")
+
+
+def _with_perplexities(rows: DataFrame, measured: DataFrame, copies: DataFrame, order: int) -> DataFrame:
+    """Fit both models, and replace the ``tokens`` of ``measured`` by ``perplexity`` and ``char_perplexity``.
+
+    The texts of ``rows`` are spelled twice, as their tokens would take more room to store than the corpus.
+    """
+
+    def weighted(texts: DataFrame) -> DataFrame:
+        return texts.join(copies, "text_hash", "left").withColumn("weight", 1 / F.coalesce("count", F.lit(1)))
+
+    characters = kneser_ney.fit(_spelled(weighted(rows)), order, min_occurrences=2)
+    by_characters = kneser_ney.with_perplexity(_spelled(rows.drop("doc_id")), characters)
+    per_text = by_characters.groupBy("language", "text_hash").agg(F.min("perplexity").alias("char_perplexity"))
+    by_classes = kneser_ney.with_perplexity(measured, kneser_ney.fit(weighted(measured), order, min_occurrences=2))
+    return stored(by_classes.join(stored(per_text, "char-perplexities"), ["language", "text_hash"]), "perplexities")
+
+
+def perplexity_bands(scored: DataFrame, factor: float, min_families: int, score: str = "perplexity") -> DataFrame:
+    """Each language's ``min_<score>`` and ``max_<score>``: its median log perplexity over and times ``factor``.
 
     A band from the spread instead would widen with the very junk and boilerplate that it is meant to catch.
     A family of copies counts once. The logarithms are rounded to thousandths, so that the exact median
     of any number of documents needs only a small histogram.
     """
-    per_family = scored.groupBy("language", "family").agg(F.round(F.ln(F.min("perplexity")), 3).alias("nats"))
-    limits = {"min_perplexity": F.exp(F.col("usual") / factor), "max_perplexity": F.exp(F.col("usual") * factor)}
+    per_family = scored.groupBy("language", "family").agg(F.round(F.ln(F.min(score)), 3).alias("nats"))
+    limits = {f"min_{score}": F.exp(F.col("usual") / factor), f"max_{score}": F.exp(F.col("usual") * factor)}
     return (
         per_family.groupBy("language")
         .agg(F.median("nats").alias("usual"), F.count("nats").alias("n_families"))
@@ -107,6 +147,16 @@ def perplexity_bands(scored: DataFrame, factor: float, min_families: int) -> Dat
     )
 
 
+def _judged(scored: DataFrame, band_factor: float, min_families: int) -> DataFrame:
+    """Add the band of each score, and whether the row is ``kept``."""
+    passing, kept = scored.where(~F.col("base_failed")), ~F.col("base_failed")
+    for score in _SCORES:
+        bands = stored(perplexity_bands(passing, band_factor, min_families, score), "bands")
+        scored = scored.join(bands, "language", "left")
+        kept &= F.coalesce(F.col(score).between(F.col(f"min_{score}"), F.col(f"max_{score}")), F.lit(True))
+    return scored.withColumn("kept", kept)
+
+
 def assess_quality(
     docs: DataFrame,
     language: str = "lang",
@@ -118,34 +168,31 @@ def assess_quality(
     band_factor: float = 2.0,
     min_families: int = 20,
 ) -> DataFrame:
-    """Report every row's ``SIGNALS``, its ``perplexity`` and band, ``base_failed``, and whether it is ``kept``.
+    """Report every row's ``SIGNALS``, its perplexities and bands, ``base_failed``, and whether it is ``kept``.
 
     Words are separated by ASCII white space. A document has *base_failed* with fewer than ``min_words``, or
     if over ``max_repeat_percent`` of them lie in three-word windows that it repeats. Otherwise it is kept
-    if its log perplexity is within a factor of ``band_factor``, either way, of the median in its
-    language. Words of up to ``literal_length`` code points are modelled as they are. Every document is
-    counted, but copies and near copies share the weight of one, so that being copied does not make a text
-    look predictable. A language with fewer than ``min_families`` different passing documents has no band.
+    if the logarithms of its ``char_perplexity`` and of its ``perplexity`` in the class model are both within a
+    factor of ``band_factor``, either way, of their medians in its language. Words of up to ``literal_length``
+    code points are classes of their own. Every document is counted, but copies and near copies share the weight
+    of one, so that being copied does not make a text look predictable.
+    A language with fewer than ``min_families`` different passing documents has no band.
 
-    Null or empty text has no words and a null perplexity; a long one is measured whole. A null language is
+    Null or empty text has no words and null perplexities; a long one is measured whole. A null language is
     a language of its own. A value exactly on a limit passes. Repeated rows each get a row, as do null ids.
     No rows give no rows; other columns are not read.
     """
     rows = keyed(docs, F.xxhash64(F.col(language).cast("string"), F.isnull(language)).alias("language"))
     measured = with_computed(rows, F.col("text"), _MEASURES, partial(_measurer, literal_length))
+    is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    measured = measured.withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive)
     measured = stored(measured.drop("text"), "quality-signals")
     families = stored(measured.groupBy("family").count().where(F.col("count") > 1), "families")
-    weighted = measured.join(families, "family", "left").withColumn("weight", 1 / F.coalesce("count", F.lit(1)))
+    copies = stored(measured.join(families, "family").groupBy("text_hash").agg(F.max("count").alias("count")), "copies")
 
-    is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    scored = kneser_ney.with_perplexity(measured, kneser_ney.fit(weighted, order, min_occurrences=2))
-    scored = stored(scored.withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive), "perplexities")
-    bands = stored(perplexity_bands(scored.where(~F.col("base_failed")), band_factor, min_families), "bands")
-    in_band = F.coalesce(F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity")), F.lit(True))
-    kept = (~F.col("base_failed") & in_band).alias("kept")
-    return scored.join(bands, "language", "left").select(
-        *KEY, *SIGNALS, "base_failed", kept, "perplexity", "min_perplexity", "max_perplexity"
-    )
+    judged = _judged(_with_perplexities(rows, measured, copies, order), band_factor, min_families)
+    scores = (f"{prefix}{score}" for score in _SCORES for prefix in ("", "min_", "max_"))
+    return judged.select(*KEY, *SIGNALS, "base_failed", "kept", *scores)
 
 
 def drop_rejected(docs: DataFrame, report: DataFrame) -> DataFrame:

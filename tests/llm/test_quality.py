@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -130,6 +132,23 @@ def test_both_bands_reject_while_mass_copies_of_clean_text_stay(spark):
     assert sorted(row[0] for row in rows_of(kept)) == [-1, *range(9, 709)]
 
 
+def test_every_character_of_every_word_is_a_token():
+    spelled = quality._speller()(pa.array([" ab\t\n\U0001f600a", "", " ", "b\x00 "]))["tokens"].to_pylist()
+    tokens = sum(spelled, [])
+    assert [[tokens.index(token) for token in text] for text in spelled] == [[0, 1, 2, 3, 0, 2], [], [], [1, 7, 2]]
+    assert 0 not in tokens
+
+
+def test_gibberish_in_long_words_is_rejected(spark):
+    # The corrupted text is made up for the test. Its short words, shapes and punctuation are those of the first.
+    draws = random.Random(0)
+    clean = [prose(i, 200) for i in range(100)]
+    gibberish = re.sub(r"\w{4,}", lambda m: "".join(draws.choices(string.ascii_lowercase, k=len(m[0]))), clean[0])
+    found = {row["doc_id"]: row for row in as_dicts(assess_quality(documents(spark, numbered([*clean, gibberish]))))}
+    assert [doc_id for doc_id, row in found.items() if not row["kept"]] == [100]
+    assert found[100]["char_perplexity"] > found[100]["max_char_perplexity"]
+
+
 def test_verdicts_agree_with_the_sample_labels(spark, sample_dir):
     labels = {doc_id: quality for doc_id, quality, _ in sample_rows(sample_dir, "labels")}
     report = as_dicts(queries.perplexity_quality(spark, sample_dir).where("NOT base_failed"))
