@@ -1,6 +1,8 @@
 """Personal data is found as plain regular expressions find it, and terms that disclose it are hidden."""
 
+import math
 import re
+from collections import Counter
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import DOCUMENTS
@@ -64,10 +66,11 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     # "zeb*" could as well be a zebra, whereas "qua*" would still give the name away.
     assert found[1] == "Write to zeb* , at [EMAIL]"
     assert found[3] == f". {'write to the ' * 30}[IP]"
-    assert found[4] == "Yorvik is at [EMAIL]"
+    # No other text has "Yorvik", "yor*" or "is".
+    assert found[4] == "  at [EMAIL]"
     assert [found[i] for i in range(9, len(texts))] == texts[9:]
 
-    # Of 211 documents, 3 have the address and 4 "quaxley": it discloses ln(211 / 4) / ln(211 / 3) = 0.932.
+    # Of 211 documents, 3 have the address and 4 "quaxley": it discloses ln(211 / 4.5) / ln(211 / 3) = 0.905.
     lenient = dict(rows_of(sanitise(docs, max_disclosure=0.94).select("doc_id", "sanitised")))
     assert lenient[1] == "Write to zeb* Quaxley, at [EMAIL]"
 
@@ -80,5 +83,23 @@ def test_a_name_is_hidden_however_far_it_stands_from_the_address(spark):
     assert [found[i] for i in range(5)] == [f"qua* {body}{'.' * i} [EMAIL] [IP]" for i in range(5)]
 
 
+def test_entities_in_any_number_of_texts_are_judged_as_by_counting_all_pairs(spark):
+    addresses = [[f"{kind}{i // n}@mail.example" for kind, n in zip("abcd", (1, 1, 2, 6))][i % 3 :] for i in range(12)]
+    words = [re.findall(r"\w+", prose(i, 40)) + [f"pair{i // 2}", f"six{i // 6}"] for i in range(200)]
+    texts = [" ".join(own + more) for own, more in zip(words, addresses + [[]] * 188)]
+    n_term = Counter(word for own in words for word in set(own))
+    n_entity = Counter(address for own in addresses for address in own)
+    n_both = Counter((address, word) for own, more in zip(words, addresses) for address in more for word in set(own))
+    revealing = {
+        word
+        for (address, word), n in n_both.items()
+        if 1 + math.log(n / (n_term[word] + 0.5)) / math.log(200 / n_entity[address]) > 0.9
+    }
+    result = sanitise(documents(spark, numbered(texts))).selectExpr("doc_id", "inline(findings)").where("kind = 'term'")
+    found = [(i, texts[i][start:end]) for i, start, end in rows_of(result.select("doc_id", "start", "end"))]
+    assert {1, 2, 6} <= {n_term[word] for word in revealing}
+    assert same_rows(found, [(i, word) for i in range(12) for word in words[i] if word in revealing])
+
+
 def test_no_documents_have_no_personal_data(spark):
     assert sanitise(documents(spark, [])).count() == 0
