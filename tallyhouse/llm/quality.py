@@ -176,7 +176,8 @@ def assess_quality(
     factor of ``band_factor``, either way, of their medians in its language. Words of up to ``literal_length``
     code points are classes of their own. Every document is counted, but copies and near copies share the weight
     of one, so that being copied does not make a text look predictable.
-    A language with fewer than ``min_families`` different passing documents has no band.
+    A language with fewer than ``min_families`` different passing documents is no measure for itself. Those
+    documents are judged by models and bands of all languages together, which takes a second fit of the corpus.
 
     Null or empty text has no words and null perplexities; a long one is measured whole. A null language is
     a language of its own. A value exactly on a limit passes. Repeated rows each get a row, as do null ids.
@@ -191,6 +192,13 @@ def assess_quality(
     copies = stored(measured.join(families, "family").groupBy("text_hash").agg(F.max("count").alias("count")), "copies")
 
     judged = _judged(_with_perplexities(rows, measured, copies, order), band_factor, min_families)
+    is_unjudged = ~F.col("base_failed") & F.isnull("min_perplexity")
+    if not judged.where(is_unjudged).isEmpty():
+        as_one = (table.withColumn("language", F.xxhash64(F.lit("all"))) for table in (rows, measured))
+        pooled = _judged(_with_perplexities(*as_one, copies, order), band_factor, min_families=1)
+        per_text = stored(pooled.drop("doc_id").dropDuplicates(["text_hash"]), "pooled-verdicts")
+        rare = judged.where(is_unjudged).select(*KEY).join(per_text, "text_hash")
+        judged = judged.where(~is_unjudged).unionByName(rare)
     scores = (f"{prefix}{score}" for score in _SCORES for prefix in ("", "min_", "max_"))
     return judged.select(*KEY, *SIGNALS, "base_failed", "kept", *scores)
 

@@ -121,15 +121,18 @@ def test_both_bands_reject_while_mass_copies_of_clean_text_stay(spark):
     garbled = " ".join("".join(draws.choices("qxzwj0189", k=3)) for _ in range(150))
     clean = [prose(i, 200) for i in range(400)] + [f"{prose('copied', 200)} {i}" for i in range(300)]
     rows = numbered([*menus, garbled, *clean]) + [(-1, menus[0], "rare", None, None)]
+    rows += [(-2, clean[0], "rare", None, None), *[(-3, garbled, None, None, None)] * 2]
     docs = with_clashes(documents(spark, rows), "kept")
     report = assess_quality(docs)
     found = {row["doc_id"]: row for row in as_dicts(report)}
     assert all(found[i]["perplexity"] < found[i]["min_perplexity"] for i in range(8))
     assert found[8]["perplexity"] > found[8]["max_perplexity"]
-    assert found[-1]["min_perplexity"] is None
+    assert found[-1]["perplexity"] < found[-1]["min_perplexity"]
+    assert found[-3]["perplexity"] > found[-3]["max_perplexity"]
+    assert report.count() == len(rows)
     kept = drop_rejected(docs, report)
     assert kept.columns == docs.columns
-    assert sorted(row[0] for row in rows_of(kept)) == [-1, *range(9, 709)]
+    assert sorted(row[0] for row in rows_of(kept)) == [-2, *range(9, 709)]
 
 
 def test_every_character_of_every_word_is_a_token():
