@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import digest, stored, unused_name, whole_text
 from tallyhouse.llm.spans import let, matches, replace_spans
+from tallyhouse.settings import broadcast_limit
 
 TERM = "term"
 _LETTER = r"[\p{L}\p{M}\p{N}]"
@@ -24,6 +25,8 @@ _WORD = f"{_LETTER}+"
 _STEM_LENGTH = 3
 # Each term is taken to be in half a document more, without the entity, so that one meeting proves less than many.
 _SMOOTHING = 0.5
+# The room that one hash takes in the table of a broadcast join.
+_ENTRY_BYTES = 64
 
 
 def _digits(value: Column) -> Column:
@@ -89,6 +92,11 @@ def mentions_in(text: Column) -> Column:
     return F.when(has_mentions(text), found).otherwise(F.array())
 
 
+def _masked(text: Column, mentions: Column) -> Column:
+    """The text with spaces in the place of its mentions, so that all else keeps its position."""
+    return replace_spans(text, mentions, lambda span, length: F.repeat(F.lit(" "), length))
+
+
 def _stem(term: Column) -> Column:
     """The generalisation of a term: its first letters and a star. A short term has none but itself."""
     starred = F.concat(F.substring(term, 1, _STEM_LENGTH), F.lit("*"))
@@ -101,7 +109,7 @@ def _terms(text: Column) -> Column:
     return let(words, lambda found: F.array_union(found, F.transform(found, _stem)))
 
 
-def _revealing_terms(scanned: DataFrame, marked: DataFrame, n_documents: int, max_disclosure: float) -> DataFrame:
+def _revealing_terms(per_term: DataFrame, marked: DataFrame, n_documents: int, max_disclosure: float) -> DataFrame:
     """Each ``term`` that discloses more than ``max_disclosure`` of an entity, wherever in a text the two stand.
 
     Two shortcuts keep the pairs few and change no result. Entities found in the very same texts have the same
@@ -118,14 +126,11 @@ def _revealing_terms(scanned: DataFrame, marked: DataFrame, n_documents: int, ma
         .agg(F.min("entity").alias("entity")),
         "entity-counts",
     )
-    term = F.explode(_terms(F.col("masked"))).alias("term")
-    per_term = scanned.select(term).groupBy("term").agg(F.count("*").alias("n_term"))
     (loosest,) = per_entity.agg(F.zeroifnull(F.max(max_n_term))).first()
-    per_term = stored(per_term.where(F.col("n_term") <= loosest), "term-counts")
     mutual_information = F.ln(F.col("n_both") / (F.col("n_term") + _SMOOTHING)) + information
     return (
-        marked.select("digest", term)
-        .join(per_term, "term")
+        marked.select("digest", F.explode(_terms(F.col("masked"))).alias("term"))
+        .join(per_term.where(F.col("n_term") <= loosest), "term")
         .join(entities.join(per_entity, "entity"), "digest")
         .where(F.col("n_term") <= max_n_term)
         .groupBy("entity", "term", "n_entity", "n_term")
@@ -136,8 +141,19 @@ def _revealing_terms(scanned: DataFrame, marked: DataFrame, n_documents: int, ma
     )
 
 
-def _term_spans(marked: DataFrame, revealing: DataFrame) -> DataFrame:
-    """For each text with revealing terms, the spans of all their occurrences."""
+def _commonest_harmless(per_term: DataFrame, revealing: DataFrame) -> DataFrame:
+    """The ``hash`` of each frequent term, unless a revealing term has it. They always fit the broadcast limit."""
+    room = broadcast_limit(per_term.sparkSession) // _ENTRY_BYTES
+    hashed = F.xxhash64("term").alias("hash")
+    frequent = per_term.where(F.col("n_term") / per_term.agg(F.sum("n_term")).scalar() * room > 1)
+    return stored(frequent.select(hashed).join(revealing.select(hashed), "hash", "left_anti"), "harmless-terms")
+
+
+def _revealing_words(scanned: DataFrame, per_term: DataFrame, revealing: DataFrame) -> DataFrame:
+    """For each text with revealing terms, its ``words`` that are such: their ``number`` and ``replacement``.
+
+    Every word of every text is looked up. Most are common and harmless, and are settled without a shuffle.
+    """
     risky_stems = revealing.select(F.col("term").alias("stem"), F.lit("").alias("removed"))
     replacements = (
         revealing.withColumn("stem", _stem(F.col("term")))
@@ -145,49 +161,60 @@ def _term_spans(marked: DataFrame, revealing: DataFrame) -> DataFrame:
         .select("term", F.coalesce("removed", "stem").alias("replacement"))
     )
     return (
-        marked.select("digest", F.inline(matches(F.col("masked"), _WORD)))
-        .select("digest", F.struct("start", "end").alias("place"), F.lower("value").alias("term"))
+        scanned.select("digest", F.posexplode(F.regexp_extract_all("masked", F.lit(_WORD), 0)).alias("number", "word"))
+        .select("digest", "number", F.lower("word").alias("term"))
+        .join(F.broadcast(_commonest_harmless(per_term, revealing)), F.xxhash64("term") == F.col("hash"), "left_anti")
         .join(stored(replacements, "term-replacements"), "term")
         .groupBy("digest")
-        .agg(F.collect_list(_span(F.col("place"), F.lit(TERM), F.col("replacement"))).alias("terms"))
+        .agg(F.collect_set(F.struct("number", "replacement")).alias("words"))
     )
 
 
+def _findings(text: Column, mentions: Column, words: Column) -> Column:
+    """The spans of a text's mentions and revealing words, by their start. Null stands for none of either."""
+
+    def located(places: Column) -> Column:
+        return F.transform(words, lambda word: _span(places[word["number"]], F.lit(TERM), word["replacement"]))
+
+    masks = F.transform(mentions, lambda each: each.dropFields("entity"))
+    terms = F.when(words.isNotNull(), let(let(_masked(text, mentions), lambda rest: matches(rest, _WORD)), located))
+    return F.sort_array(F.concat(F.coalesce(masks, F.array()), F.coalesce(terms, F.array())))
+
+
 def sanitise(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """Add ``findings``, spans with their ``kind`` and ``replacement`` by start, and the ``sanitised`` text.
 
     E-mail addresses, IPv4 addresses, card numbers and phone numbers become a tag such as ``[EMAIL]``.
     A term is *revealing* if it discloses more than ``max_disclosure`` of some entity, at any distance and in
-    however few texts. In documents with personal data, a revealing term is generalised to its stem, or
-    removed if the stem is revealing too. Documents without personal data are left alone, and are not shuffled.
+    however few texts. It is generalised to its stem, or removed if the stem is revealing too. That is done in
+    every document, since a term gives its entity away also where no address or number stands beside it.
 
     Null or empty text has no findings and stays as it is; a long one is read whole. Only ``text`` is read,
     so other columns may be null or have any name; those named like the added ones are replaced. Repeated
     rows each count in the probabilities. A disclosure equal to the limit is allowed.
     No rows give no rows.
     """
-    blanked = replace_spans(F.col("text"), F.col("mentions"), lambda span, length: F.repeat(F.lit(" "), length))
+    text = F.col("text")
     scanned = (
         docs.select(whole_text().alias("text"))
-        .withColumn("mentions", F.explode(F.array(mentions_in(F.col("text")))))
-        .select(digest(F.col("text")).alias("digest"), "mentions", blanked.alias("masked"))
+        .withColumn("mentions", F.explode(F.array(mentions_in(text))))
+        .select(digest(text).alias("digest"), "mentions", _masked(text, F.col("mentions")).alias("masked"))
     )
     distinct = scanned.where(F.size("mentions") > 0).groupBy(*scanned.columns).agg(F.count("*").alias("copies"))
     marked = stored(distinct, "personal-texts")
-    revealing = stored(_revealing_terms(scanned, marked, docs.count(), max_disclosure), "revealing")
+    terms = scanned.select(F.explode(_terms(F.col("masked"))).alias("term"))
+    per_term = stored(terms.groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
+    revealing = stored(_revealing_terms(per_term, marked, docs.count(), max_disclosure), "revealing")
 
-    key = unused_name()
-    masks = F.transform("mentions", lambda each: each.dropFields("entity"))
-    per_text = marked.join(_term_spans(marked, revealing), "digest", "left").select(
-        F.col("digest").alias(key), F.sort_array(F.concat(masks, F.coalesce("terms", F.array()))).alias("findings")
-    )
+    key, found = unused_name(), unused_name()
+    per_text = marked.join(_revealing_words(scanned, per_term, revealing), "digest", "full")
+    per_text = stored(per_text.select("digest", F.struct("mentions", "words")).toDF(key, found), "personal-findings")
     rewritten = replace_spans(whole_text(), F.col("findings"), lambda span, length: span["replacement"])
-    rows = docs.drop("findings", "sanitised")
-    affected = (
-        rows.where(has_mentions(whole_text()))
+    return (
+        docs.drop("findings", "sanitised")
         .withColumn(key, digest(whole_text()))
-        .join(stored(per_text, "personal-findings"), key)
-        .withColumn("sanitised", rewritten)
-        .drop(key)
+        .join(per_text, key, "left")
+        .withColumn("findings", _findings(whole_text(), F.col(found)["mentions"], F.col(found)["words"]))
+        .withColumn("sanitised", F.when(F.isnotnull(found), rewritten).otherwise(text))
+        .drop(key, found)
     )
-    return affected.union(rows.where(~has_mentions(whole_text())).select("*", F.array(), "text"))

@@ -4,9 +4,12 @@ import math
 import re
 from collections import Counter
 
+import pytest
+
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import DOCUMENTS
 from tallyhouse.llm.personal_data import sanitise
+from tallyhouse.settings import BROADCAST_LIMIT, overridden
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, numbered, odd_rows, prose, same_rows, sample_rows, sha256, with_clashes
 
@@ -83,6 +86,17 @@ def test_a_name_is_hidden_however_far_it_stands_from_the_address(spark):
     assert [found[i] for i in range(5)] == [f"qua* {body}{'.' * i} [EMAIL] [IP]" for i in range(5)]
 
 
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_LIMIT: "0"}])
+def test_a_revealing_name_is_hidden_in_texts_without_an_address_too(spark, settings):
+    texts = [*["Zebulon Quaxley at zq@mail.example"] * 20, *["\U0001f600 QUAXLEY met Zebulon at Quaxley's"] * 2]
+    with overridden(spark, settings):
+        result = sanitise(documents(spark, numbered(texts + ["met at the zebra"] * 300)))
+        found = {row[0]: row[1:] for row in rows_of(result.select("doc_id", "sanitised", "findings.start"))}
+    assert found[0] == ("zeb*  at [EMAIL]", [0, 8, 19])
+    assert found[20] == found[21] == ("\U0001f600  met zeb* at 's", [2, 14, 25])
+    assert found[22] == ("met at the zebra", [])
+
+
 def test_entities_in_any_number_of_texts_are_judged_as_by_counting_all_pairs(spark):
     addresses = [[f"{kind}{i // n}@mail.example" for kind, n in zip("abcd", (1, 1, 2, 6))][i % 3 :] for i in range(12)]
     words = [re.findall(r"\w+", prose(i, 40)) + [f"pair{i // 2}", f"six{i // 6}"] for i in range(200)]
