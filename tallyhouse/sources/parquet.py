@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from tallyhouse.settings import overridden
 from tallyhouse.sources.folders import require_replaceable
 
+# A task keeps a file open for each folder, instead of holding all its rows in memory to sort them by folder.
+# One that meets this many folders sorts its remaining rows after all.
+FOLDERS_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def is_parquet(location: str) -> bool:
     """Whether the name of the file or folder marks it as Parquet."""
@@ -30,12 +35,9 @@ def write_parquet(
     folders = [folder_per] if folder_per else []
     if rebalance:
         rows = rows.hint("rebalance", *folders)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static")
-        .partitionBy(*folders)
-        .parquet(location)
-    )
+    writer = rows.write.mode("overwrite").partitionBy(*folders)
+    with overridden(rows.sparkSession, FOLDERS_SIDE_BY_SIDE if folder_per else {}):
+        writer.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static").parquet(location)
 
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType, folder_per: str | None = None) -> DataFrame:

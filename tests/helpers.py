@@ -1,6 +1,7 @@
 """Build small tables, run DuckDB over a data folder, and compare results."""
 
 import math
+import time
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -8,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -92,5 +94,20 @@ def plan_of(rows, mode="formatted"):
     return text.getvalue()
 
 
+def files_begun(location, last_id, expected):
+    """A column: the data files under ``location`` as the row with ``last_id`` is read, waiting a while for them."""
+
+    def count(ids):
+        found = 0
+        for _ in range(100 if last_id in ids.to_pylist() else 0):
+            found = len(list(Path(location).rglob("part-*.parquet")))
+            if found == expected:
+                break
+            time.sleep(0.2)
+        return pa.array([found] * len(ids))
+
+    return F.arrow_udf(count, "bigint")("id").alias("files_begun")
+
+
 def nothing_is_cached(spark):
     return spark._jsparkSession.sharedState().cacheManager().isEmpty()

@@ -15,7 +15,7 @@ from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.parquet import publish_parquet
 from tallyhouse.sources.tables import CENSUS_LINES, NUMBERED_LINES, literal_table
 from tallyhouse.sources.workspace import scratch_folder, shared_folder
-from tests.helpers import assert_rows, plan_of, rows_of, run_sql
+from tests.helpers import assert_rows, files_begun, plan_of, rows_of, run_sql
 
 # Made-up names that a careless CSV dialect would damage.
 NAMES = ["a,b", " x ", 'say "hi"', "", None, "a\nb", "a\r\nb", "back\\", '\\"', "#1", "灯台", "\t", '"', "\\N", "null"]
@@ -111,3 +111,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_task_writes_its_folders_before_it_has_read_all_its_rows(spark, tmp_path):
+    ids = spark.range(0, 50_000, 1, 1)
+    rows = ids.select((F.col("id") % 3).alias("group"), files_begun(tmp_path, last_id=49_999, expected=3))
+    stored = publish_parquet(rows, str(tmp_path / "table"), "group")
+    assert rows_of(stored.agg(F.count("*"), F.max("files_begun"))) == [(50_000, 3)]
