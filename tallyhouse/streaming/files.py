@@ -1,28 +1,32 @@
 """What all the streams share: the file source and the way they are started."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.settings import overridden
 from tallyhouse.sources.merged_table import table_location
-from tallyhouse.sources.parquet import read_parquet
+from tallyhouse.sources.parquet import FOLDERS_SIDE_BY_SIDE, read_parquet
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A started query, and a way to read the table that it maintains."""
+    """A started query, a way to read the table that it maintains, and the session settings that it runs under."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    settings: ExitStack = field(default_factory=ExitStack)
 
     def wait(self) -> DataFrame:
         """Block until the query ends, raising if it failed, and return the table."""
-        try:
-            self.query.awaitTermination()
-        finally:
-            self.query.stop()
+        with self.settings:
+            try:
+                self.query.awaitTermination()
+            finally:
+                self.query.stop()
         return self.read()
 
 
@@ -46,9 +50,16 @@ def start(writer: DataStreamWriter, output: str, every: str | None) -> Streaming
 
 
 def append_to_table(rows: DataFrame, output: str, every: str | None, folder_per: str | None = None) -> Stream:
-    """Append each row once to a Parquet table; Spark's sink log hides the files of unfinished batches."""
-    table = table_location(output)
+    """Append each row once to a Parquet table; Spark's sink log hides the files of unfinished batches.
+
+    Folders are written side by side. The sink reads that setting from the session for every batch, so it
+    stays in force until ``wait`` returns.
+    """
+    spark, table = rows.sparkSession, table_location(output)
     writer = rows.writeStream.format("parquet").option("path", table)
     if folder_per:
         writer = writer.partitionBy(folder_per)
-    return Stream(start(writer, output, every), lambda: read_parquet(rows.sparkSession, table, rows.schema, folder_per))
+    with ExitStack() as settings:
+        settings.enter_context(overridden(spark, FOLDERS_SIDE_BY_SIDE if folder_per else {}))
+        query = start(writer, output, every)
+        return Stream(query, lambda: read_parquet(spark, table, rows.schema, folder_per), settings.pop_all())

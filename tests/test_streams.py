@@ -12,10 +12,11 @@ from tallyhouse.plans import streams
 from tallyhouse.settings import overridden
 from tallyhouse.sources.tables import CENSUS, CENSUS_INTAKE, LATE_TRIPS, TRIPS, ZONES
 from tallyhouse.streaming import trips
+from tallyhouse.streaming.files import append_to_table, arriving_files
 from tallyhouse.streaming.income import follow_income_scores
 from tests.awkward_tables import ORDINARY_TRIP
 from tests.exact_models import read_records
-from tests.helpers import assert_rows, run_sql, write_file
+from tests.helpers import assert_rows, files_begun, run_sql, write_file
 
 
 def _forget_last_commit(output):
@@ -120,3 +121,12 @@ def test_scoring_resumes_with_the_model_that_it_started_with(spark, tiny_dir, aw
     scores = sorted(deliver_and_run(50, awkward_dir).collect())
     assert [row.intake_id for row in scores] == list(range(100))
     assert [row[1:] for row in scores[:50]] == [row[1:] for row in scores[50:]]
+
+
+def test_a_stream_writes_its_folders_before_it_has_read_a_whole_file(spark, tmp_path):
+    write_file(tmp_path / "inbox" / "ids.parquet", "id bigint", ({"id": number} for number in range(50_000)))
+    ids = arriving_files(spark, str(tmp_path / "inbox"), "id bigint")
+    rows = ids.select((F.col("id") % 3).alias("group"), files_begun(tmp_path, last_id=49_999, expected=3))
+    stored = append_to_table(rows, str(tmp_path / "output"), None, "group").wait()
+    assert_rows(stored.agg(F.count("*"), F.max("files_begun")), [(50_000, 3)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
