@@ -5,7 +5,6 @@ import math
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 
 def is_finite_vector(column: str, width: int) -> Column:
@@ -32,8 +31,10 @@ def one_hot(index: Column, width: Column) -> Column:
 def sparse_vector(width: int, indices: Column, values: Column) -> Column:
     """An MLlib vector from rising ``indices`` and their ``values``.
 
-    Spark has no function for this, but it reads a vector from the JSON of its fields, exactly and within the JVM.
+    Spark has no function or cast for this, but Arrow batches of a vector's fields may be declared to be vectors.
+    They pass through Python untouched, so no number is printed or parsed.
     """
     parts = {"type": F.lit(0), "size": F.lit(width), "indices": indices, "values": values}
     fields = F.struct(*(part.alias(name) for name, part in parts.items()))
-    return F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]
+    typed = fields.cast(VectorUDT.sqlType().simpleString())
+    return F.arrow_udf(lambda batch: batch, VectorUDT())(typed)

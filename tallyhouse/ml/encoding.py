@@ -3,7 +3,7 @@
 The vector has one 0/1 indicator for each known value of each category column, most frequent
 first, followed by the numeric columns. A null or unknown category sets no indicator.
 
-Fitting takes a single aggregation, because an indicator's mean and deviation follow from its
+Fitting needs no vectors, because an indicator's mean and deviation follow from its
 count. What is fitted is a table and is applied by joins, so a column may have any number of values.
 """
 
@@ -142,19 +142,29 @@ def fit_encoding(records: DataFrame, categories: Sequence[str], numbers: Sequenc
 
 def _tally(records: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
     """One row per value of each category column, and one per numeric column; ``place`` tells the column."""
-    cells = [f"struct(`{name}` AS category, double(NULL) AS number)" for name in categories]
-    cells += [f"struct(string(NULL) AS category, double(`{name}`) AS number)" for name in numbers]
-    # Merging the tasks' variances leaves a trace of float error that depends on the files, even for a constant column.
-    rounded = F.format_string("%.11e", F.stddev_samp("number")).try_cast("double")
-    std = F.when(F.min("number") < F.max("number"), rounded).otherwise(0.0)
-    return (
-        records.selectExpr(f"posexplode(array({', '.join(cells)})) AS (place, cell)")
-        .select("place", "cell.*")
-        .groupBy("place", "category")
-        .agg(F.count("*").alias("num_records"), F.avg("number").alias("mean"), std.alias("std"))
+    counted = F.count("*").alias("num_records")
+    answers = F.array(*(F.col(f"`{name}`").cast("string") for name in categories)).cast("array<string>")
+    tallies = records.select(F.posexplode(answers).alias("place", "category")).groupBy("place", "category").agg(counted)
+    tallies = tallies.withColumns(dict.fromkeys(("mean", "std"), F.lit(None).cast("double")))
+    if not numbers:
+        return tallies
+    moments = F.array(*(_moments(F.col(f"`{name}`").cast("double")) for name in numbers)).alias("moments")
+    return tallies.union(
+        records.agg(counted, moments)
+        .where(F.col("num_records") > 0)
+        .select("num_records", F.posexplode("moments").alias("place", "own"))
+        .select(F.col("place") + len(categories), F.lit(None), "num_records", "own.*")
     )
 
 
+def _moments(number: Column) -> Column:
+    """The ``mean`` and the sample deviation ``std`` of a numeric column."""
+    # Merging the tasks' variances leaves a trace of float error that depends on the files, even for a constant column.
+    rounded = F.format_string("%.11e", F.stddev_samp(number)).try_cast("double")
+    std = F.when(F.min(number) < F.max(number), rounded).otherwise(0.0)
+    return F.struct(F.avg(number).alias("mean"), std.alias("std"))
+
+
 def _indicator_moments(num_records: int) -> tuple[Column, Column]:
     """The mean and sample deviation of a slot that is 1 in a tally's records and 0 in the others."""
     ones = F.col("num_records")

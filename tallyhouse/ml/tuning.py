@@ -64,6 +64,8 @@ def _held_out_scores(
     if not encoding.num_records:
         raise ValueError("there are no usable records to train on")
     with held(encoding.with_features(folded).select("fold", "label", FEATURES)) as examples:
+        # Fits that start together would each set out to fill the cache.
+        examples.count()
 
         def scores_at(penalty: float) -> DataFrame:
             model = fit_classifier(converged_logistic_regression(penalty), examples.where(~is_held_out))

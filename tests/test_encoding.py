@@ -5,10 +5,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
+from tallyhouse.functions.vectors import sparse_vector
 from tallyhouse.ml.encoding import fit_encoding, load_encoding
 from tallyhouse.settings import BROADCAST_LIMIT, overridden
 from tallyhouse.sources.tables import literal_table
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, plan_of, rows_of
 
 
 def _stock_pipeline(records, categories):
@@ -65,3 +66,11 @@ def test_an_encoding_without_any_category_value_holds_only_the_numbers(spark):
     assert rows_of(encoding.as_lists(records, "id", scaled=False)) == [(1, 1, [0], [3.0])]
     assert rows_of(encoding.as_lists(records, "id", scaled=True)) == [(1, 1, [], [])]
     assert _as_lists(encoding.with_features(records), "features") == [(1, 1, [], [])]
+
+
+def test_vectors_are_built_exactly_and_without_printing_their_numbers(spark):
+    rows = [(1, 4, [0, 1, 3], [0.1 + 0.2, 5e-324, -np.inf]), (2, 4, [], [])]
+    lists = literal_table(spark, rows, "id int, width int, slots array<int>, amounts array<double>").repartition(2)
+    vectors = lists.withColumn("features", sparse_vector(4, lists.slots, lists.amounts))
+    assert "json" not in plan_of(vectors).lower()
+    assert sorted(_as_lists(vectors, "features")) == rows
