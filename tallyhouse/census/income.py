@@ -74,10 +74,13 @@ def run_experiment(
     classifiers: Mapping[str, Estimator],
     seed: int = DEFAULT_SEED,
     outputs: Mapping[str, str | None] | None = None,
+    *,
+    lazy_scores: bool = False,
 ) -> dict[str, Evaluation]:
     """Split the usable records 80/20, fit all the classifiers on one part and measure them on the other.
 
     Only the train rows shape the features. ``outputs`` may name a location for each classifier's scores.
+    Other scores are checkpointed, or with ``lazy_scores`` computed whenever they are read.
     """
     usable = split_usable(prepared, key, seed)
     encoding = fit_census_encoding(part(usable, TRAIN))
@@ -89,7 +92,8 @@ def run_experiment(
         sizes = holdout.train_rows, holdout.test_rows
         return Evaluation(model, holdout.scores, *sizes, all_rows - sum(sizes), holdout.auc_roc, holdout.auc_pr)
 
-    return {name: evaluation(each) for name, each in train_and_test(examples, key, classifiers, outputs).items()}
+    holdouts = train_and_test(examples, key, classifiers, outputs, lazy_scores=lazy_scores)
+    return {name: evaluation(each) for name, each in holdouts.items()}
 
 
 def fit_on_all(prepared: DataFrame, classifier: Estimator, key: str = "record_id") -> IncomeModel:

@@ -73,7 +73,7 @@ def evaluate_forest(
 
 def _evaluate_both(records: DataFrame, key: str, seed: int) -> dict[str, Evaluation]:
     classifiers = {LOGISTIC: logistic_regression(), FOREST: random_forest(seed=seed)}
-    return _reported(income.run_experiment(records, key, classifiers, seed))
+    return _reported(income.run_experiment(records, key, classifiers, seed, lazy_scores=True))
 
 
 def _better(evaluations: Mapping[str, Evaluation]) -> str:

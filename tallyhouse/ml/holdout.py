@@ -32,13 +32,19 @@ class Holdout:
 
 
 def train_and_test(
-    rows: DataFrame, key: str, classifiers: Mapping[str, Estimator], outputs: Mapping[str, str | None] | None = None
+    rows: DataFrame,
+    key: str,
+    classifiers: Mapping[str, Estimator],
+    outputs: Mapping[str, str | None] | None = None,
+    *,
+    lazy_scores: bool = False,
 ) -> dict[str, Holdout]:
     """Fit each classifier on the train rows, score all rows and measure it on the test rows.
 
     ``rows`` have ``key``, ``split``, ``label`` and ``features``; they are computed once for all classifiers.
     A classifier's scores are written once: as Parquet if ``outputs`` has a location under its name, else as
-    a checkpoint. Nothing stays cached.
+    a checkpoint. With ``lazy_scores`` that checkpoint has only the test rows, which the areas need, and the
+    returned scores are computed whenever they are read. Nothing stays cached.
     """
     columns = [key, "split", "label"]
     with held(rows.select(*columns, FEATURES)) as examples:
@@ -52,8 +58,12 @@ def train_and_test(
             else:
                 scores = predict(model, examples).select(*columns, "probability", "prediction")
             output = (outputs or {}).get(name)
-            scores = publish_parquet(scores, output) if output else checkpoint(scores)
-            areas = exact_areas(part(scores, TEST).withColumn("score", F.col("probability")), ["split"])
+            if lazy_scores and not output:
+                tested = checkpoint(part(scores, TEST))
+            else:
+                scores = publish_parquet(scores, output) if output else checkpoint(scores)
+                tested = part(scores, TEST)
+            areas = exact_areas(tested.withColumn("score", F.col("probability")), ["split"])
             return Holdout(model, scores, *sizes, *(areas.select("auc_roc", "auc_pr").dropna().first() or ()))
 
         return dict(zip(classifiers, side_by_side(rows.sparkSession, run, list(classifiers))))

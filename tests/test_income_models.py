@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.census import income
 from tallyhouse.census.records import CATEGORY_COLUMNS, NUMERIC_COLUMNS, is_usable, prepare
 from tallyhouse.jobs import income as jobs
-from tallyhouse.ml import tuning
+from tallyhouse.ml import holdout, tuning
 from tallyhouse.ml.scaling import partition_sweep, serial_fraction
 from tallyhouse.operators.splits import with_fold, with_split
 from tallyhouse.plans import census_files, income_models, matrices, streams
@@ -97,6 +97,20 @@ def test_a_release_stores_what_was_measured_and_a_stopped_one_releases_nothing(s
     assert jobs.load_released_model(spark, release).encoding.num_records == again.evaluations[jobs.FOREST].train_rows
 
 
+def test_a_release_leaves_the_scoring_of_train_records_to_the_stored_copies(spark, tiny_dir, tmp_path, monkeypatch):
+    checkpoint, scored = holdout.checkpoint, []
+
+    def checkpoint_and_note(rows):
+        stored = checkpoint(rows)
+        scored.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(holdout, "checkpoint", checkpoint_and_note)
+    result = jobs.release_income_model(spark, CENSUS.location(tiny_dir), str(tmp_path))
+    assert scored == [result.evaluations[jobs.FOREST].test_rows] * 2
+    assert result.scores.count() == 2 * len(_usable_records(tiny_dir))
+
+
 def test_a_vocabulary_of_any_size_trains_is_stored_and_scores_a_stream(spark, tmp_path):
     answers = dict.fromkeys(CATEGORY_COLUMNS, F.lit("same")) | dict.fromkeys(NUMERIC_COLUMNS, F.lit(1))
     answers |= {"occupation": F.expr("'job ' || id"), "income": F.expr("if(id % 4 = 0, '>50K', '<=50K')")}
