@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+import regex
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import DOCUMENTS
@@ -53,7 +54,19 @@ def test_known_kinds_match_plain_regular_expressions(spark, sample_dir, tmp_path
     documents(spark, rows).write.parquet(DOCUMENTS.location(tmp_path))
     found = rows_of(queries.sanitised_personal_data(spark, str(tmp_path)))
     assert same_rows([row[:6] for row in found], [_expected(*row[:2]) for row in rows])
-    assert all(sha256(re.sub(r",term:.*", "", row[6])) == row[5] for row in found)
+    assert all(sha256(re.sub(r"(^|,)term:.*", "", row[6])) == row[5] for row in found)
+
+    # Texts without personal data lose exactly the terms that the others lose.
+    texts = {row[0]: row[1] for row in rows}
+    places = [(row[0], *place) for row in found if any(row[1:5]) for place in re.findall(r"term:(\d+):(\d+)", row[6])]
+    revealing = {texts[doc_id][int(start) : int(end)].lower() for doc_id, start, end in places}
+
+    def term_spans(text):
+        words = regex.finditer(r"[\p{L}\p{M}\p{N}]+", text or "")
+        return ",".join(f"term:{word.start()}:{word.end()}" for word in words if word[0].lower() in revealing)
+
+    plain = [(row[0], term_spans(row[1])) for row in rows if not any(_expected(*row[:2])[1:5])]
+    assert same_rows([(row[0], row[6]) for row in found if not any(row[1:5])], plain)
 
 
 def test_revealing_terms_are_generalised_or_removed(spark):
