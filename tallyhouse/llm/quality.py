@@ -30,6 +30,7 @@ from tallyhouse.llm.words import (
     run_hasher,
     sums_between,
 )
+from tallyhouse.operators.joins import join_lookup
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SCORES = ("perplexity", "char_perplexity")
@@ -117,10 +118,12 @@ def _with_perplexities(rows: DataFrame, measured: DataFrame, copies: DataFrame,
     """Fit both models, and replace the ``tokens`` of ``measured`` by ``perplexity`` and ``char_perplexity``.
 
     The texts of ``rows`` are spelled twice, as their tokens would take more room to store than the corpus.
+    Neither texts nor tokens are shuffled as long as ``copies`` is within the broadcast limit.
     """
 
     def weighted(texts: DataFrame) -> DataFrame:
-        return texts.join(copies, "text_hash", "left").withColumn("weight", 1 / F.coalesce("count", F.lit(1)))
+        counted = join_lookup(texts, copies, "text_hash", "left", small=True)
+        return counted.withColumn("weight", 1 / F.coalesce("count", F.lit(1)))
 
     characters = kneser_ney.fit(_spelled(weighted(rows)), order, min_occurrences=2)
     by_characters = kneser_ney.with_perplexity(_spelled(rows.drop("doc_id")), characters)

@@ -14,7 +14,7 @@ from tallyhouse.llm import kneser_ney, quality, queries
 from tallyhouse.llm.quality import SIGNALS, assess_quality, drop_rejected
 from tallyhouse.settings import BROADCAST_LIMIT, overridden
 from tallyhouse.sources.tables import literal_table
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import (
     as_dicts,
     documents,
@@ -152,6 +152,20 @@ def test_gibberish_in_long_words_is_rejected(spark):
     assert found[100]["char_perplexity"] > found[100]["max_char_perplexity"]
 
 
+def test_texts_are_not_shuffled_to_meet_the_weights_of_their_copies(spark, monkeypatch):
+    fit, plans = kneser_ney.fit, []
+
+    def fit_and_note(sequences, *args, **options):
+        plans.append(plan_of(sequences))
+        return fit(sequences, *args, **options)
+
+    monkeypatch.setattr(kneser_ney, "fit", fit_and_note)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assess_quality(documents(spark, numbered([prose(i % 25, 60) for i in range(30)])), order=1)
+    assert len(plans) == 2
+    assert not any("hashpartitioning" in plan for plan in plans)
+
+
 def test_verdicts_agree_with_the_sample_labels(spark, sample_dir):
     labels = {doc_id: quality for doc_id, quality, _ in sample_rows(sample_dir, "labels")}
     report = as_dicts(queries.perplexity_quality(spark, sample_dir).where("NOT base_failed"))
