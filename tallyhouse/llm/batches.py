@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.corpus import unused_name
@@ -20,16 +20,22 @@ SliceFunction = Callable[[pa.Array], Mapping[str, Sequence]]
 
 
 def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Cut texts or lists of numbers into runs of about ``size`` bytes. No single value is cut."""
-    if pa.types.is_list(values.type):
-        lengths = 8 * pc.list_value_length(values).to_numpy().astype(np.int64)
+    """Cut texts, lists of numbers, or structs led by either, into runs of about ``size`` bytes. No value is cut."""
+    bulk = values.field(0) if pa.types.is_struct(values.type) else values
+    if pa.types.is_list(bulk.type):
+        lengths = 8 * pc.list_value_length(bulk).to_numpy().astype(np.int64)
     else:
-        lengths = pc.binary_length(values).to_numpy().astype(np.int64)
+        lengths = pc.binary_length(bulk).to_numpy().astype(np.int64)
     starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end]
 
 
+def _limit_batches(rows: DataFrame) -> None:
+    settings = rows.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, str(2 * 1024 * 1024)))
+
+
 def with_computed(rows: DataFrame, value: Column, schema: str, prepare: Callable[[], SliceFunction]) -> DataFrame:
     """Add the columns in ``schema``, computed in Python from ``value``, which is never null.
 
@@ -37,8 +43,7 @@ def with_computed(rows: DataFrame, value: Column, schema: str, prepare: Callable
     time, so its memory does not depend on the size of Spark's Arrow batches. Those are buffered several
     times outside the heap; unless the session sets their size, it is lowered to 2 MiB.
     """
-    settings = rows.sparkSession.conf
-    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, str(2 * 1024 * 1024)))
+    _limit_batches(rows)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
@@ -53,3 +58,18 @@ def with_computed(rows: DataFrame, value: Column, schema: str, prepare: Callable
     result = unused_name()
     computed = rows.withColumn(result, F.explode(F.array(F.arrow_udf(compute, fields)(value))))
     return computed.drop(*fields.names).select("*", f"{result}.*").drop(result)
+
+
+def per_slice(rows: DataFrame, value: Column, schema: str, prepare: Callable[[], SliceFunction]) -> DataFrame:
+    """Like ``with_computed``, but a slice gives any number of rows, which have only the columns in ``schema``."""
+    _limit_batches(rows)
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = prepare()
+        for batch in batches:
+            for columns in map(function, slices(batch.column(0), _SLICE_BYTES)):
+                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+
+    return rows.select(value.alias("value")).mapInArrow(compute, fields)

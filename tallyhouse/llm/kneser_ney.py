@@ -1,6 +1,7 @@
 """N-gram models with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998), one per language.
 
-A *sequence* is a row with a ``language`` and an array of ``tokens``, all given as 64-bit hashes.
+A *sequence* is a row with a ``language`` and an array of ``tokens``, all given as 64-bit hashes. With a
+*tokeniser* it has a ``text`` instead, whose ``tokens`` are made in the Python worker that counts or scores them.
 
 With g the back-off weight of a context h, and h' that context less its oldest token,
 
@@ -11,7 +12,7 @@ terms, by hash. A log probability is then a plain sum of lookups, which can be d
 The terms are fixed-point integers, so the sum does not depend on that order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
@@ -23,9 +24,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import SliceFunction, with_computed
+from tallyhouse.llm.batches import SliceFunction, per_slice, with_computed
 from tallyhouse.llm.corpus import stored
-from tallyhouse.llm.words import SortedHashes, hash_lists, offsets_of, ranges, sums_between
+from tallyhouse.llm.words import SortedHashes, hash_lists, offsets_of, sums_between
 from tallyhouse.settings import broadcast_limit
 
 # Stands before the first token of a sequence; any well-mixed number would do.
@@ -40,6 +41,8 @@ _ENTRY_BYTES = 12
 _COPIES_PER_EXECUTOR = 8
 _SEARCHED = "n_tokens bigint, units bigint, missed array<bigint>"
 
+Tokeniser = Callable[[], SliceFunction]
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -68,8 +71,34 @@ def _rotate(values: np.ndarray, bits: int) -> np.ndarray:
     return values << np.uint64(bits) | values >> np.uint64(64 - bits)
 
 
-def _padded(order: int) -> Column:
-    return F.concat(F.array_repeat(F.lit(_START), order - 1), "tokens")
+def _source(tokeniser: Tokeniser | None) -> str:
+    return "text" if tokeniser else "tokens"
+
+
+class _DistinctNgrams:
+    """The n-grams of a slice of sequences, each once: their ``languages``, and their ``tokens`` from the last back.
+
+    Token i of the slice ends n-gram ``codes[i]``. Sequence s has the ``counts[s]`` tokens from ``offsets[s]`` on.
+    As in the model, n-grams are told apart by the hashes of ``_hash``.
+    """
+
+    def __init__(self, sequences: pa.StructArray, order: int, tokenise: SliceFunction | None):
+        lists = tokenise(sequences.field("text"))["tokens"] if tokenise else sequences.field("tokens")
+        languages = sequences.field("language").to_numpy().view(np.uint64)
+        self.counts = pc.list_value_length(lists).to_numpy()
+        self.offsets = offsets_of(self.counts)
+        tokens = [lists.flatten().to_numpy().view(np.uint64)]
+        hashes = np.repeat(_rotate(languages, order), self.counts) ^ tokens[0]
+        for back in range(1, order):
+            tokens.append(np.roll(tokens[-1], 1))
+            tokens[back][self.offsets[:-1][self.counts > 0]] = _START
+            hashes ^= _rotate(tokens[back], back)
+        encoded = pc.dictionary_encode(hashes)
+        self.codes = encoded.indices.to_numpy().astype(np.int64)
+        places = np.empty(len(encoded.dictionary), np.int64)
+        places[self.codes] = np.arange(len(hashes))
+        self.languages = np.repeat(languages, self.counts).take(places)
+        self.tokens = [column.take(places) for column in tokens]
 
 
 def _last(length: int) -> list[Column]:
@@ -77,17 +106,28 @@ def _last(length: int) -> list[Column]:
     return [F.col(f"w{back}") for back in reversed(range(length))]
 
 
-def _ngrams(sequences: DataFrame, order: int, *columns: str) -> DataFrame:
-    """One row for each token, with those before it."""
-    shifted = [F.slice(_padded(order), order - back, F.size("tokens")).alias(f"w{back}") for back in range(order)]
-    return sequences.select("language", *columns, F.inline(F.arrays_zip(*shifted)))
+def _counter(order: int, tokeniser: Tokeniser | None) -> SliceFunction:
+    """Give one row for each different n-gram of a slice, with the ``units`` of all its occurrences there."""
+    tokenise = tokeniser and tokeniser()
+
+    def count(sequences: pa.StructArray) -> dict:
+        grams = _DistinctNgrams(sequences, order, tokenise)
+        units = np.zeros(len(grams.languages), np.int64)
+        np.add.at(units, grams.codes, np.repeat(sequences.field("units").to_numpy(), grams.counts))
+        tokens = {f"w{back}": column.view(np.int64) for back, column in enumerate(grams.tokens)}
+        return {"language": grams.languages.view(np.int64), "units": units, **tokens}
 
+    return count
 
-def _adjusted_counts(sequences: DataFrame, order: int, min_occurrences: int) -> DataFrame:
+
+def _adjusted_counts(sequences: DataFrame, order: int, min_occurrences: int, tokeniser: Tokeniser | None) -> DataFrame:
     """Occurrences of the longest n-grams; for shorter ones, the number of different tokens before them."""
-    weighted = sequences.withColumn("units", F.greatest(F.floor(F.col("weight") * _UNITS_PER_COUNT), F.lit(1)))
+    units = F.greatest(F.floor(F.col("weight") * _UNITS_PER_COUNT), F.lit(1)).cast("bigint").alias("units")
+    weighted = F.struct(_source(tokeniser), "language", units)
+    schema = ", ".join(["language bigint", "units bigint", *(f"w{back} bigint" for back in range(order))])
+    subtotals = per_slice(sequences, weighted, schema, partial(_counter, order, tokeniser))
     occurrences = F.ceil(F.sum("units") / _UNITS_PER_COUNT).alias("occurrences")
-    counts = stored(_ngrams(weighted, order, "units").groupBy("language", *_last(order)).agg(occurrences), "ngrams")
+    counts = stored(subtotals.groupBy("language", *_last(order)).agg(occurrences), "ngrams")
     counts, levels = counts.withColumn("count", F.col("occurrences")), []
     is_known = (F.col("occurrences") >= min_occurrences).alias("is_known")
     for length in range(order, 0, -1):
@@ -130,7 +170,9 @@ def _contexts(counts: DataFrame) -> DataFrame:
     )
 
 
-def fit(sequences: DataFrame, order: int = 3, min_occurrences: int = 1) -> NgramModel:
+def fit(
+    sequences: DataFrame, order: int = 3, min_occurrences: int = 1, tokeniser: Tokeniser | None = None
+) -> NgramModel:
     """Count every n-gram of all sequences, and smooth the counts.
 
     An occurrence counts as its sequence's ``weight``, from 0 to 1, and the sums are rounded up. An n-gram with
@@ -139,7 +181,7 @@ def fit(sequences: DataFrame, order: int = 3, min_occurrences: int = 1) -> Ngram
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    counts = _adjusted_counts(sequences, order, min_occurrences)
+    counts = _adjusted_counts(sequences, order, min_occurrences, tokeniser)
     contexts = stored(_contexts(counts), "contexts")
     uniform = 1 / (F.col("n_followers") + 1)
     backoff = F.col("backoff") * F.when(F.col("length") == 1, uniform).otherwise(1)
@@ -171,28 +213,30 @@ def _pack(entries: DataFrame, order: int) -> NgramModel:
     return NgramModel(stored(arrays, "ngram-model"), order, tier_sizes)
 
 
-def _searcher(head: Broadcast, order: int) -> SliceFunction:
-    """Score lists that hold a language and then the padded tokens. The hashes are those of ``_hash``."""
+def _searcher(head: Broadcast, order: int, tokeniser: Tokeniser | None) -> SliceFunction:
+    """Score sequences, looking up each different n-gram of a slice once. The hashes are those of ``_hash``."""
     hashes, weights = head.value
     index, weights = SortedHashes(hashes), np.append(weights, 0)
-
-    def score(lists: pa.Array) -> dict:
-        values = lists.flatten().to_numpy().view(np.uint64)
-        lengths = pc.list_value_length(lists).to_numpy()
-        starts, counts = offsets_of(lengths)[:-1], lengths - order
-        places, languages = ranges(starts + order, counts), np.repeat(values[starts], counts)
-        history, terms = np.zeros(len(places), np.uint64), []
-        for length in range(1, order + 1):
-            context = history ^ _rotate(languages, length)
-            terms += [context, context ^ values[places]]
-            history ^= _rotate(values[places - length], length)
-        wanted, offsets = np.column_stack(terms).ravel(), offsets_of(counts) * len(terms)
-        found = index.find(wanted)
-        missed = np.flatnonzero(found < 0)
+    tokenise = tokeniser and tokeniser()
+
+    def score(sequences: pa.StructArray) -> dict:
+        grams = _DistinctNgrams(sequences, order, tokenise)
+        history, terms = np.zeros(len(grams.languages), np.uint64), []
+        for back in range(order):
+            if back:
+                history ^= _rotate(grams.tokens[back], back)
+            context = history ^ _rotate(grams.languages, back + 1)
+            terms += [context, context ^ grams.tokens[0]]
+        wanted = np.stack(terms)
+        found = index.find(wanted.ravel()).reshape(wanted.shape)
+        is_missed = found < 0
+        incomplete = np.flatnonzero(is_missed.any(axis=0).take(grams.codes))
+        which, term = np.nonzero(is_missed.T[grams.codes[incomplete]])
+        missed = incomplete[which]
         return {
-            "n_tokens": counts,
-            "units": sums_between(weights[found], offsets),
-            "missed": hash_lists(wanted[missed], np.searchsorted(missed, offsets)),
+            "n_tokens": grams.counts,
+            "units": sums_between(weights[found].sum(axis=0, dtype=np.int64).take(grams.codes), grams.offsets),
+            "missed": hash_lists(wanted[term, grams.codes[missed]], np.searchsorted(missed, grams.offsets)),
         }
 
     return score
@@ -204,8 +248,8 @@ def _broadcast_head(shards: DataFrame) -> Broadcast:
     return shards.sparkSession.sparkContext.broadcast((hashes.view(np.uint64)[by_hash], weights[by_hash]))
 
 
-def with_perplexity(sequences: DataFrame, model: NgramModel) -> DataFrame:
-    """Replace ``tokens`` by their ``perplexity``; null without tokens, or in a language that the model lacks.
+def with_perplexity(sequences: DataFrame, model: NgramModel, tokeniser: Tokeniser | None = None) -> DataFrame:
+    """Replace ``tokens`` or ``text`` by a ``perplexity``; null without tokens, or in a language that the model lacks.
 
     The *head* of the model, as many of its most frequent tiers as the broadcast limit allows, is searched where
     the sequences lie, and answers nearly all lookups. Only the hashes that it lacks are joined with the rest of
@@ -215,13 +259,14 @@ def with_perplexity(sequences: DataFrame, model: NgramModel) -> DataFrame:
     tiers = sorted(model.tier_sizes, reverse=True)
     sizes = accumulate(model.tier_sizes[tier] for tier in tiers)
     in_head = F.col("tier").isin([tier for tier, size in zip(tiers, sizes) if size <= room])
-    prepare = partial(_searcher, _broadcast_head(model.shards.where(in_head)), model.order)
-    searched = with_computed(sequences, F.concat(F.array("language"), _padded(model.order)), _SEARCHED, prepare)
-    searched = stored(searched.drop("tokens").withColumn("sequence", F.monotonically_increasing_id()), "head-scores")
+    prepare = partial(_searcher, _broadcast_head(model.shards.where(in_head)), model.order, tokeniser)
+    source = _source(tokeniser)
+    searched = with_computed(sequences, F.struct(source, "language"), _SEARCHED, prepare)
+    searched = stored(searched.drop(source).withColumn("sequence", F.monotonically_increasing_id()), "head-scores")
 
     tail = model.shards.where(~in_head).select(F.inline(F.arrays_zip("hashes", "weights")))
     missed = searched.select("sequence", F.explode("missed").alias("hashes"))
     from_tail = missed.join(tail, "hashes").groupBy("sequence").agg(F.sum("weights").alias("tail_units"))
     nats = F.try_divide(F.nullifzero(F.col("units") + F.zeroifnull("tail_units")), "n_tokens") / _UNITS_PER_NAT
     scored = searched.join(from_tail, "sequence", "left")
-    return scored.select(*(name for name in sequences.columns if name != "tokens"), F.exp(-nats).alias("perplexity"))
+    return scored.select(*(name for name in sequences.columns if name != source), F.exp(-nats).alias("perplexity"))

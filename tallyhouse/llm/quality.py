@@ -95,6 +95,7 @@ def _measurer(literal_length: int) -> SliceFunction:
 
 
 def _speller() -> SliceFunction:
+    """A function from texts to ``tokens``: all code points of their words, with one space after each word."""
     in_word = all_but(WHITESPACE)
 
     def spell(batch: pa.Array) -> dict:
@@ -109,11 +110,6 @@ def _speller() -> SliceFunction:
     return spell
 
 
-def _spelled(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``tokens``: all code points of its words, with one space after each word."""
-    return with_computed(rows, F.col("text"), "tokens array<bigint>", _speller).drop("text")
-
-
 def _with_perplexities(rows: DataFrame, measured: DataFrame, copies: DataFrame, order: int) -> DataFrame:
     """Fit both models, and replace the ``tokens`` of ``measured`` by ``perplexity`` and ``char_perplexity``.
 
@@ -125,8 +121,8 @@ def _with_perplexities(rows: DataFrame, measured: DataFrame, copies: DataFrame,
         counted = join_lookup(texts, copies, "text_hash", "left", small=True)
         return counted.withColumn("weight", 1 / F.coalesce("count", F.lit(1)))
 
-    characters = kneser_ney.fit(_spelled(weighted(rows)), order, min_occurrences=2)
-    by_characters = kneser_ney.with_perplexity(_spelled(rows.drop("doc_id")), characters)
+    characters = kneser_ney.fit(weighted(rows), order, min_occurrences=2, tokeniser=_speller)
+    by_characters = kneser_ney.with_perplexity(rows.drop("doc_id"), characters, tokeniser=_speller)
     per_text = by_characters.groupBy("language", "text_hash").agg(F.min("perplexity").alias("char_perplexity"))
     by_classes = kneser_ney.with_perplexity(measured, kneser_ney.fit(weighted(measured), order, min_occurrences=2))
     return stored(by_classes.join(stored(per_text, "char-perplexities"), ["language", "text_hash"]), "perplexities")

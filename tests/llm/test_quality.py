@@ -5,13 +5,17 @@ import random
 import re
 import string
 from collections import Counter
+from functools import cache
 from itertools import combinations
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import kneser_ney, quality, queries
 from tallyhouse.llm.quality import SIGNALS, assess_quality, drop_rejected
+from tallyhouse.llm.words import SortedHashes
 from tallyhouse.settings import BROADCAST_LIMIT, overridden
 from tallyhouse.sources.tables import literal_table
 from tests.helpers import plan_of, rows_of
@@ -166,6 +170,60 @@ def test_texts_are_not_shuffled_to_meet_the_weights_of_their_copies(spark, monke
     assert not any("hashpartitioning" in plan for plan in plans)
 
 
+def test_an_ngram_is_handed_to_spark_and_looked_up_once_however_often_a_slice_has_it(monkeypatch):
+    sequences = pa.array([{"text": "abc " * 1000, "language": 2**61 + 12345, "units": 3}] * 5)
+    units = kneser_ney._counter(3, quality._speller)(sequences)["units"]
+    occurrences = Counter(_ngrams(list("abc " * 1000), 3))
+    assert sorted(units) == sorted(15 * count for count in occurrences.values())
+
+    find, lookups = SortedHashes.find, []
+
+    def find_and_note(index, wanted):
+        lookups.append(len(wanted))
+        return find(index, wanted)
+
+    monkeypatch.setattr(SortedHashes, "find", find_and_note)
+    no_head = SimpleNamespace(value=(np.empty(0, np.uint64), np.empty(0, np.int32)))
+    searched = kneser_ney._searcher(no_head, 3, quality._speller)(sequences)
+    assert sum(lookups) == 6 * len(occurrences)
+    assert [len(missed) for missed in searched["missed"]] == [6 * 4000] * 5
+
+
+def test_characters_are_counted_and_scored_in_the_worker_that_spells_them(spark, monkeypatch):
+    stored, plans = kneser_ney.stored, []
+
+    def store_and_note(rows, purpose):
+        if purpose in ("ngrams", "head-scores"):
+            plans.append(plan_of(rows, "simple"))
+        return stored(rows, purpose)
+
+    monkeypatch.setattr(kneser_ney, "stored", store_and_note)
+    assess_quality(documents(spark, numbered([prose(i, 60) for i in range(30)])), order=1)
+    assert [len(re.findall("ArrowEvalPython|MapInArrow", plan)) for plan in plans] == [1, 1, 1, 1]
+    assert not any("arrays_zip" in plan for plan in plans)
+
+
+def test_character_perplexities_match_the_textbook_across_slices(spark):
+    texts = ["", "a", " ", prose("long", 30_000), "", *(prose(i, 400) for i in range(80)), "\U0001f600 \x00", ""]
+    languages = [random.Random(seed).getrandbits(63) for seed in (1, 2)]
+    spelled = [list("".join(f"{word} " for word in words_of(text))) for text in texts]
+    textbook = [cache(_textbook_model(spelled[i::2], 3, 2)) for i in (0, 1)]
+    expected = {
+        i: math.exp(-sum(math.log(textbook[i % 2](gram)) for gram in _ngrams(tokens, 3)) / len(tokens))
+        for i, tokens in enumerate(spelled)
+        if tokens
+    }
+    halves = [(i, languages[i % 2], text, 0.5) for i, text in enumerate(texts)]
+    rows = literal_table(spark, halves, "id int, language bigint, text string, weight double").coalesce(1)
+    model = kneser_ney.fit(rows.union(rows), 3, 2, quality._speller)
+    for limit in ("10000", "10000000"):
+        with overridden(spark, {BROADCAST_LIMIT: limit}):
+            scored = kneser_ney.with_perplexity(rows, model, quality._speller)
+        found = dict(rows_of(scored.select("id", "perplexity")))
+        assert [found.pop(i) for i, tokens in enumerate(spelled) if not tokens] == [None] * 4
+        assert found == pytest.approx(expected, rel=1e-5)
+
+
 def test_verdicts_agree_with_the_sample_labels(spark, sample_dir):
     labels = {doc_id: quality for doc_id, quality, _ in sample_rows(sample_dir, "labels")}
     report = as_dicts(queries.perplexity_quality(spark, sample_dir).where("NOT base_failed"))
